@@ -4,15 +4,15 @@ import math
 from fractions import Fraction
 
 import numpy as np
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalklake.execution import materialize, ship_with_tasks, task_count
+from chalklake.execution import materialize, ship_with_tasks
 from chalklake.functions.labels import is_red
 from chalklake.functions.numbers import clamp, percentage, snap_to_zero
 from chalklake.functions.text import sorted_list
 from chalklake.layers.silver import mean_scores
+from chalklake.operators.itemsets import frequent_itemsets
 from chalklake.operators.matrices import partial_item_statistics
 from chalklake.schema import FACT, INDICATOR_CODE, SCHOOL_CODE
 
@@ -23,12 +23,6 @@ _MOMENTS = ("schools", "mean_a", "mean_b", "squares_a", "squares_b", "products")
 _CONSTANT_VARIANCE = 1e-20
 
 
-def _with_common_codes(facts: DataFrame, min_schools: int) -> DataFrame:
-    """Of a table with one row per fact, those whose indicator occurs in at least `min_schools` rows."""
-    common = facts.groupBy(INDICATOR_CODE).count().where(F.col("count") >= min_schools)
-    return facts.join(materialize(common), INDICATOR_CODE, "left_semi").select(*facts.columns)
-
-
 def _pairwise_moments(values: np.ndarray, present: np.ndarray) -> dict[str, np.ndarray]:
     """Means and centred sums for every two indicators, over the schools that have both."""
     moments = {name: np.zeros((values.shape[1],) * 2) for name in _MOMENTS}
@@ -51,7 +45,10 @@ def indicator_correlations(silver: DataFrame, min_schools: int = 3) -> DataFrame
     It is null where either side is constant. Batches of schools are summarised as matrices, and
     their centred sums merged by the formula of Chan, Golub and LeVeque.
     """
-    cells = _with_common_codes(materialize(mean_scores(silver)), min_schools)
+    scores = materialize(mean_scores(silver))
+    # A stray code with too few schools can be in no result, and would only widen the matrices.
+    common = materialize(scores.groupBy(INDICATOR_CODE).count().where(F.col("count") >= min_schools))
+    cells = scores.join(common, INDICATOR_CODE, "left_semi").select(*scores.columns)
     partial = partial_item_statistics(cells, _pairwise_moments, _MOMENTS).where(F.col("item_a") != F.col("item_b"))
 
     pair, schools = Window.partitionBy("item_a", "item_b"), F.col("schools")
@@ -84,15 +81,8 @@ def frequent_red_sets(silver: DataFrame, min_share: Fraction = Fraction(5, 100))
         .distinct()
     )
     school_count = facts.select(SCHOOL_CODE).distinct().count()
-    min_schools = max(math.ceil(school_count * min_share), 1)
-
-    # Only an indicator that is frequent itself can be in a frequent set, which bounds every basket.
-    frequent = _with_common_codes(facts, min_schools)
-    baskets = materialize(frequent.groupBy(SCHOOL_CODE).agg(F.collect_list(INDICATOR_CODE).alias("items")).select("items"))
-    # FP-growth takes a share of its baskets; half a school less makes it come out at the exact count.
-    support = (min_schools - 0.5) / max(baskets.count(), min_schools)
-    model = FPGrowth(minSupport=support, numPartitions=task_count(silver.sparkSession)).fit(baskets)
-    return model.freqItemsets.where(F.size("items") > 1).select(
+    frequent = frequent_itemsets(facts, math.ceil(school_count * min_share))
+    return frequent.where(F.size("items") > 1).select(
         sorted_list("items").alias("kode_list"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("school_count"),

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from chalklake.functions.labels import GOOD_PCT, is_good, is_red
 from chalklake.functions.numbers import percentage
-from chalklake.functions.text import fold, named, sorted_list, strip
-from chalklake.layers.silver import clean_rows, coded_rows, has_province
+from chalklake.functions.text import fold, named, strip
+from chalklake.layers.silver import build_silver, clean_rows, coded_rows, has_province
 from chalklake.operators.cleaning import dedupe_rows
 from chalklake.operators.columns import add_percentage
 from chalklake.operators.reshape import unpivot_measures
+from chalklake.operators.sets import list_distinct
 from chalklake.schema import (
     FACT,
     GOOD_LABELS,
@@ -21,6 +22,7 @@ from chalklake.schema import (
     SCHOOL_CODE,
     SCHOOL_TYPE,
     UNKNOWN,
+    USUAL_LABELS,
 )
 
 
@@ -84,16 +86,22 @@ def duplicate_inflation(silver: DataFrame) -> DataFrame:
     )
 
 
-def label_conflicts(silver: DataFrame) -> DataFrame:
-    """The facts reported with two or more different known labels, and whether good meets red."""
-    labelled = coded_rows(silver).where(F.col(LABEL) != UNKNOWN)
-    facts = labelled.groupBy(*FACT).agg(
-        F.count("*").alias("row_count"),
-        F.size(F.collect_set(LABEL)).cast("bigint").alias("label_count"),
-        sorted_list(F.collect_set(LABEL)).alias("label_list"),
-        (F.bool_or(is_good()) & F.bool_or(is_red())).alias("good_and_red"),
+def label_conflicts(bronze: DataFrame) -> DataFrame:
+    """The facts that Silver holds with two or more known labels, and whether good meets red.
+
+    Repeats cannot make or hide a conflict, so conflicts are found on three columns first, and only
+    their rows are deduplicated and counted.
+    """
+    is_labelled = F.col(LABEL) != UNKNOWN
+    facts = list_distinct(coded_rows(clean_rows(bronze)).where(is_labelled), FACT, USUAL_LABELS, label=F.col(LABEL))
+    conflicts = materialize(facts.where(F.col("label_count") > 1).withColumnRenamed("label", "label_list"))
+    return (
+        build_silver(bronze.join(conflicts, list(FACT)))
+        .where(is_labelled)
+        .groupBy(*conflicts.columns)
+        .agg(F.count("*").alias("row_count"), (F.bool_or(is_good()) & F.bool_or(is_red())).alias("good_and_red"))
+        .select(*FACT, "row_count", "label_count", "label_list", "good_and_red")
     )
-    return facts.where(F.col("label_count") > 1)
 
 
 def label_vocabulary(bronze: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from chalklake.execution import materialize
 from chalklake.functions.labels import GOOD_PCT, is_good, is_red
 from chalklake.functions.numbers import percentage
-from chalklake.functions.text import sorted_list
 from chalklake.layers.gold import region_performance
 from chalklake.layers.silver import coded_rows
 from chalklake.operators.ranking import rank_by_percentage
-from chalklake.schema import FACT, INDICATOR_CODE, LABEL, REGION
+from chalklake.operators.sets import list_distinct
+from chalklake.schema import FACT, INDICATOR_CODE, LABEL, REGION, USUAL_LABELS
 
 IS_NEW = "is_new"
 
@@ -35,19 +35,16 @@ def in_new(value: Column) -> Column:
 
 def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The facts that were 'added' or 'removed', or whose set of labels 'changed'."""
-
-    def labels(label: Column) -> Column:
-        return F.when(F.size(F.collect_set(label)) > 0, sorted_list(F.collect_set(label)))
-
+    facts = list_distinct(
+        coded_rows(both_releases(old, new)),
+        FACT,
+        USUAL_LABELS,
+        old_labels=in_old(F.col(LABEL)),
+        new_labels=in_new(F.col(LABEL)),
+    )
     before, after = F.col("old_labels"), F.col("new_labels")
     outcome = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
-    return (
-        coded_rows(both_releases(old, new))
-        .groupBy(*FACT)
-        .agg(labels(in_old(F.col(LABEL))).alias("old_labels"), labels(in_new(F.col(LABEL))).alias("new_labels"))
-        .where(~before.eqNullSafe(after))
-        .select(*FACT, outcome.alias("outcome"), before, after)
-    )
+    return facts.where(~before.eqNullSafe(after)).select(*FACT, outcome.alias("outcome"), before, after)
 
 
 def label_transitions(old: DataFrame, new: DataFrame) -> DataFrame:

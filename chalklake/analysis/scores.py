@@ -15,41 +15,36 @@ _PROVINCE_AND_NATION = [[INDICATOR_CODE, PROVINCE], [INDICATOR_CODE]]
 def score_outliers(silver: DataFrame) -> DataFrame:
     """The rows whose score lies over 1.5 interquartile ranges outside their indicator's quartiles.
 
-    Quartiles are exact, read off a histogram, and fences are judged in decimal arithmetic.
+    Quartiles are exact, and fences are judged in decimal arithmetic. Both happen once per distinct
+    way of writing a score, and only the outlying ones are joined back to the rows.
     """
     rows = materialize(scored_rows(silver).select(*REGION, *FACT, SCORE))
-    exact = score(data_type=EXACT_SCORE)
-    histogram = (
-        rows.groupBy(INDICATOR_CODE, SCORE)
-        .count()
-        .groupBy(INDICATOR_CODE, exact.alias("value"))
-        .agg(F.sum("count").alias("frequency"))
-    )
+    written = rows.groupBy(INDICATOR_CODE, SCORE).count().withColumn("value", score(data_type=EXACT_SCORE))
+    written = materialize(written)
+    histogram = written.groupBy(INDICATOR_CODE, "value").agg(F.sum("count").alias("frequency"))
+    q1, q3, value = F.col("q1"), F.col("q3"), F.col("value")
 
     def quartile(quarters: int) -> Column:
-        reached = 4 * (F.col("below") + F.col("frequency")) >= quarters * F.col("population")
-        return F.min(F.when(reached, F.col("value")))
+        return F.min(F.when(4 * (F.col("below") + F.col("frequency")) >= quarters * F.col("population"), value))
 
     quartiles = (
         cumulative_counts(histogram, [INDICATOR_CODE], "value")
         .groupBy(INDICATOR_CODE)
         .agg(quartile(1).alias("q1"), quartile(3).alias("q3"))
     )
-    q1, q3, value = F.col("q1"), F.col("q3"), F.col("value")
-    # The fences lie two interquartile ranges either side of the midpoint between the quartiles.
-    return (
-        rows.withColumn("value", exact)
-        .join(materialize(quartiles), INDICATOR_CODE)
-        .where(F.abs(2 * value - (q1 + q3)) > 4 * (q3 - q1))
+    outlying = (
+        written.join(quartiles, INDICATOR_CODE)
+        .where(2 * F.greatest(q1 - value, value - q3) > 3 * (q3 - q1))
         .select(
-            *REGION,
-            *FACT,
+            INDICATOR_CODE,
+            SCORE,
             score().alias("nilai"),
             q1.cast("double"),
             q3.cast("double"),
             F.when(value < q1, "low").otherwise("high").alias("side"),
         )
     )
+    return rows.join(materialize(outlying), [INDICATOR_CODE, SCORE]).select(*REGION, *FACT, "nilai", "q1", "q3", "side")
 
 
 def score_gini(silver: DataFrame) -> DataFrame:

@@ -85,11 +85,10 @@ def red_label_forecast(old: DataFrame, new: DataFrame) -> DataFrame:
         .where(F.col("was_red").isNotNull())
     )
     features = _features()
-    described = (
+    described = materialize(
         _with_context(facts)
         .where(F.col("is_red").isNotNull())
-        .withColumns({name: value.cast("double") for name, value in features.items()})
-        .withColumn("held_out", is_held_out_school())
-    )
+        .select(*FACT, "is_red", *(value.cast("double").alias(name) for name, value in features.items()))
+    ).withColumn("held_out", is_held_out_school())
     risk = _learn_risk(described.where(~F.col("held_out")), list(features))
     return described.select(*FACT, "is_red", "held_out", risk.alias("risk"))

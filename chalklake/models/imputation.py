@@ -7,14 +7,10 @@ from chalklake.execution import materialize
 from chalklake.functions.numbers import clamp, score
 from chalklake.layers.silver import coded_rows, scored_rows
 from chalklake.models.holdout import is_held_out_fact, is_held_out_school
-from chalklake.schema import FACT, INDICATOR_CODE, LABEL, SCHOOL_CODE, UNKNOWN
+from chalklake.schema import FACT, INDICATOR_CODE, LABEL, LEVEL_SCALE, QUALITY_SCALE, SCHOOL_CODE, UNKNOWN
 
 MID_SCALE = 50.0
 
-# Indicators use one of two label scales: lacking, fair, good; or low, fair, high.
-QUALITY_SCALE = ("kurang", "sedang", "baik")
-LEVEL_SCALE = ("rendah", "sedang", "tinggi")
-
 
 def impute_scores(silver: DataFrame, school_prior: float = 3.0, dimension_prior: float = 1.0) -> DataFrame:
     """An `estimate` for every fact that has no score or is `held_out`, learned from the other facts.

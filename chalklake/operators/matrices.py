@@ -1,4 +1,9 @@
-"""Statistics between items, such as indicators, computed as matrix products inside tasks."""
+"""Statistics between items, such as indicators, computed on matrices inside tasks.
+
+The input is a table of (owner, item, value) cells, at most one per owner and item. Spark brings
+each owner's cells together, and a task then sees a few thousand owners at a time as one matrix.
+An owner's items are thus never paired up as rows.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
@@ -6,37 +11,63 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chalklake.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Summary = Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]]
+CELLS_PER_MATRIX = 100_000
 
 
-def partial_item_statistics(cells: DataFrame, summarize: Summary, statistics: Sequence[str]) -> DataFrame:
-    """Summarise a table of (owner, item, value) cells, a few thousand owners at a time.
+def map_matrices(
+    cells: DataFrame, summarize: Callable[[pa.Array, np.ndarray, np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Summarise each batch of owners.
 
-    `summarize` gets an owner-by-item matrix of values, 0 where absent, and one with 1 where a
-    value is present. It returns an item-by-item matrix for each name in `statistics`. The result
-    has a row per batch and two items that share an owner, `item_a <= item_b`, for the caller to
-    aggregate. An owner's items are thus never paired up as rows.
+    `summarize` gets the batch's items in order, an owner-by-item matrix of values that is 0 where
+    there is none, and one that is 1 where there is one.
     """
 
-    def summarize_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, numbers = batch["cells"].flatten().flatten()
-            items = names.unique().sort()
-            place = (batch["cells"].value_parent_indices().to_numpy(), pc.index_in(names, items).to_numpy())
-            values, present = np.zeros((2, len(batch), len(items)))
-            values[place], present[place] = numbers.to_numpy(), 1.0
+    def summarize_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, _whole_owners(batches)):
+            owners, items = batch["owner"].dictionary_encode(), batch["item"].unique().sort()
+            place = (owners.indices.to_numpy(), pc.index_in(batch["item"], items).to_numpy())
+            values, present = np.zeros((2, len(owners.dictionary), len(items)))
+            values[place], present[place] = batch["value"].to_numpy(), 1.0
+            yield summarize(items, values, present)
+
+    by_owner = cells.toDF("owner", "item", "value").repartition("owner").sortWithinPartitions("owner")
+    return by_owner.mapInArrow(summarize_all, schema)
+
+
+def partial_item_statistics(
+    cells: DataFrame, compute: Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]], statistics: Sequence[str]
+) -> DataFrame:
+    """A row per batch of owners and two items that share an owner in it, for the caller to aggregate.
 
-            summary = summarize(values, present)
-            a, b = np.nonzero(np.triu(present.T @ present))
-            columns = [items.take(a), items.take(b), *(summary[name][a, b] for name in statistics)]
-            yield pa.record_batch(columns, names=["item_a", "item_b", *statistics])
+    `compute` turns the matrices of values and presence into an item-by-item matrix for each name in
+    `statistics`, of which the entries with `item_a <= item_b` are used.
+    """
+
+    def summarize(items: pa.Array, values: np.ndarray, present: np.ndarray) -> pa.RecordBatch:
+        computed = compute(values, present)
+        a, b = np.nonzero(np.triu(present.T @ present))
+        columns = [items.take(a), items.take(b), *(computed[name][a, b] for name in statistics)]
+        return pa.record_batch(columns, names=["item_a", "item_b", *statistics])
 
-    owners = cells.toDF("owner", "item", "value").groupBy("owner").agg(F.collect_list(F.struct("item", "value")))
     schema = ", ".join(["item_a string", "item_b string", *(f"{name} double" for name in statistics)])
-    return owners.drop("owner").toDF("cells").mapInArrow(summarize_batches, schema)
+    return map_matrices(cells, summarize, schema)
+
+
+def _whole_owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted cells into larger batches that never part an owner's cells."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= CELLS_PER_MATRIX:
+            cells = pa.concat_batches(waiting)
+            last_owner_start = cells["owner"].index(cells["owner"][-1]).as_py()
+            yield cells[:last_owner_start]
+            waiting = [cells[last_owner_start:]]
+    if waiting:
+        yield pa.concat_batches(waiting)

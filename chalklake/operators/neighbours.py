@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chalklake.execution import materialize, ship_with_tasks, task_count
@@ -24,6 +24,11 @@ _QUERIES_PER_BLOCK = 128
 # Widens every comparison of squared distances by more than their floating-point error.
 _SLACK = 1e-9
 
+# A point's hash goes before it in every key, since Spark sorts numbers far faster than arrays.
+_PLACE = ["spot", "point"]
+_BALL_SCHEMA = "point array<double>, reach double"
+_HIT_SCHEMA = "point array<double>, distance double, neighbour string"
+
 
 def nearest_neighbours(points: DataFrame, k: int, dimensions: int, capacity: int = CELL_CAPACITY) -> DataFrame:
     """For each row of (`id` string, `point` array): its `k` nearest others by distance, then id.
@@ -32,32 +37,33 @@ def nearest_neighbours(points: DataFrame, k: int, dimensions: int, capacity: int
     """
     # Of many ids at one point, only the first k + 1 can be anyone's neighbour, and one asks for all.
     wanted = k + 1
-    sites, levels = _partition(top_rows(points, ["point"], ["id"], wanted, "twin"), dimensions, max(capacity, wanted))
+    points = points.withColumn("spot", F.xxhash64("point"))
+    firsts = top_rows(points, _PLACE, ["id"], wanted, "twin").drop("spot")
+    sites, levels = _partition(firsts, dimensions, max(capacity, wanted))
 
-    def by_cell(df: DataFrame):
+    def by_cell(df: DataFrame) -> GroupedData:
         return df.repartition(task_count(points.sparkSession), "cell").groupBy("cell")
 
-    balls = by_cell(sites.drop("id")).applyInArrow(lambda cell: _radii(cell, wanted), "point array<double>, reach double")
-    visits = balls.withColumns({"cell": F.lit(""), "gaps": F.array_repeat(F.lit(0.0), dimensions)})
+    balls = by_cell(sites.drop("id")).applyInArrow(lambda cell: _radii(cell, wanted), _BALL_SCHEMA)
+    gaps = [f"gap_{axis}" for axis in range(dimensions)]
+    visits = balls.withColumns({"cell": F.lit(""), **dict.fromkeys(gaps, F.lit(0.0))})
     for splits in levels:
-        visits = _descend(visits, splits)
+        visits = _descend(visits, splits, gaps)
 
     found = (
         by_cell(visits.select("cell", "point", "reach"))
         .cogroup(by_cell(sites.select("cell", "id", "point")))
-        .applyInArrow(
-            lambda visitors, cell: _search(visitors, cell, wanted),
-            "point array<double>, distance double, neighbour string",
-        )
+        .applyInArrow(lambda visitors, cell: _search(visitors, cell, wanted), _HIT_SCHEMA)
+        .withColumn("spot", F.xxhash64("point"))
     )
     nearest = (
-        top_rows(found, ["point"], ["distance", "neighbour"], wanted, "position")
-        .groupBy("point")
+        top_rows(found, _PLACE, ["distance", "neighbour"], wanted, "position")
+        .groupBy(*_PLACE)
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
     )
     others = F.slice(F.filter("nearest", lambda near: near["neighbour"] != F.col("id")), 1, k)
     return (
-        points.join(materialize(nearest), "point")
+        points.join(materialize(nearest), _PLACE)
         .select("id", F.posexplode(others).alias("index", "near"))
         .select("id", (F.col("index") + 1).alias("position"), "near.neighbour", "near.distance")
     )
@@ -109,22 +115,33 @@ def _choose_splits(sites: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
-def _descend(visits: DataFrame, splits: DataFrame) -> DataFrame:
+def _descend(visits: DataFrame, splits: DataFrame, gaps: list[str]) -> DataFrame:
     """Pass each visit to a split cell on to the parts within its `reach`, a squared radius.
 
-    `gaps` holds, per axis, how far the point lies outside the cell being visited.
+    The `gaps` columns hold, per axis, how far the point lies outside the cell being visited.
     """
     value = F.get("point", "axis")
     gap = F.greatest(F.get("cuts", F.col("child") - 1) - value, value - F.get("cuts", "child"))
-    gaps = F.transform("gaps", lambda known, axis: F.greatest(known, F.when(axis == F.col("axis"), gap)))
     return (
         visits.join(splits, "cell", "left")
         .withColumn("child", F.explode_outer(F.sequence(F.lit(0), F.array_size("cuts"))))
-        .select("point", "reach", F.concat_ws("", "cell", "child").alias("cell"), gaps.alias("gaps"))
-        .where(F.aggregate("gaps", F.lit(0.0), lambda total, side: total + side * side) <= F.col("reach"))
+        .withColumn("gap", gap)
+        .where(_fits(gaps))
+        .select(
+            "point",
+            "reach",
+            F.concat_ws("", "cell", "child").alias("cell"),
+            *(F.greatest(name, F.when(F.col("axis") == axis, F.col("gap"))).alias(name) for axis, name in enumerate(gaps)),
+        )
     )
 
 
+def _fits(gaps: list[str]) -> Column:
+    """Whether the ball reaches a part that lies `gap` away along the axis of the split."""
+    elsewhere = sum(F.when(F.col("axis") == axis, 0.0).otherwise(F.col(name) * F.col(name)) for axis, name in enumerate(gaps))
+    return elsewhere + F.greatest("gap", F.lit(0.0)) ** 2 <= F.col("reach")
+
+
 def _coordinates(table: pa.Table) -> np.ndarray:
     return table["point"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 

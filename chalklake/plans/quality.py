@@ -33,7 +33,7 @@ def duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schools that report contradicting labels for one indicator."""
-    return quality.label_conflicts(inputs.silver(spark, data_dir))
+    return quality.label_conflicts(inputs.bronze(spark, data_dir))
 
 
 def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

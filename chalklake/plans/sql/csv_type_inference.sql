@@ -12,6 +12,7 @@ SELECT drop_id, col_idx, column_name, count(value) AS filled_count,
         WHEN bool_and(lower(value) IN ('true', 'false')) THEN 'boolean'
         ELSE 'string' END AS inferred_type
 FROM (
-    SELECT drop_id, col_idx, header[col_idx + 1] AS column_name, nullif(fields[col_idx + 1], '') AS value
+    SELECT drop_id, col_idx, header[col_idx + 1] AS column_name,
+        CASE WHEN record_no > 0 THEN nullif(fields[col_idx + 1], '') END AS value
     FROM (SELECT *, CAST(unnest(range(len(header))) AS INT) AS col_idx FROM ${csv_records}))
 GROUP BY drop_id, col_idx, column_name

@@ -31,5 +31,11 @@ UNKNOWN = "tidak diketahui"
 GOOD_LABELS = ("baik",)
 RED_LABELS = ("kurang", "rendah")
 
+# Indicators use one of two label scales: lacking, fair, good; or low, fair, high.
+QUALITY_SCALE = ("kurang", "sedang", "baik")
+LEVEL_SCALE = ("rendah", "sedang", "tinggi")
+# Nearly every row has one of these labels; the last means "not available". Any other is allowed.
+USUAL_LABELS = frozenset([*QUALITY_SCALE, *LEVEL_SCALE, UNKNOWN, "capaian tidak tersedia"])
+
 # The first letter of an indicator code is its dimension.
 DIMENSIONS = ("A", "B", "C", "D", "E")

@@ -115,6 +115,10 @@ def _indicator_plans(columns: ColumnSet) -> Column:
     return F.transform(F.transform(F.transform(F.array_distinct(measures()[INDICATOR]), plan), positions), locate)
 
 
+def _has_values(indicator: Column) -> Column:
+    return F.exists(indicator["metric_positions"], lambda at: F.get("cells", at) != "")
+
+
 def bronze_columns(layouts: DataFrame) -> ColumnSet:
     """The standard columns, and every further identifier and metric of these sheets."""
     names = layouts.select(F.explode(F.array_distinct("columns.column_name")))
@@ -132,8 +136,9 @@ def reshape_sheets(
     carried = [F.col(name) for name in keep if name in layouts.columns and name not in sheet_key(rows)]
     long = (
         merge_repeated_rows(rows, layouts, _indicator_plans(columns).alias("indicators"), *carried)
+        .withColumn("indicators", F.filter("indicators", _has_values))
         .select("*", F.inline_outer("indicators"))
-        .where(F.exists("metric_positions", lambda at: F.get("cells", at) != ""))
+        .where(F.col(INDICATOR).isNotNull())
     )
     values = columns.read(F.col("cells"), F.col("located"), reserved=[*keep, INDICATOR, INDICATOR_CODE])
     values[PROVINCE] = F.when(F.col("has_province"), values[PROVINCE]).otherwise(F.col("sheet"))

@@ -28,12 +28,9 @@ def _fields(record: Column) -> Column:
 
 def with_header(files: DataFrame, text: str = "csv_text") -> DataFrame:
     """Add `header`, the fields of each file's first record. It is empty for a null or empty file."""
-    first = F.col("first_record")
-    return (
-        files.withColumn("first_record", F.regexp_extract(text, _RECORD, 1))
-        .withColumn("header", F.when(first != "", _fields(first)).otherwise(F.array().cast("array<string>")))
-        .drop("first_record")
-    )
+    # Going through an array keeps the text searched once, even where a filter copies this expression.
+    first_records = F.array_compact(F.array_remove(F.array(F.regexp_extract(text, _RECORD, 1)), ""))
+    return files.withColumn("header", F.flatten(F.transform(first_records, _fields)))
 
 
 def explode_records(files: DataFrame, text: str = "csv_text") -> DataFrame:

@@ -4,7 +4,8 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from functools import cache
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 from chalklake.execution import ship_with_tasks
 
@@ -18,6 +19,7 @@ MISSING_TEXTS = frozenset(
 
 # The widest sheet that the file format allows.
 MAX_COLUMNS = 16_384
+_CHUNK_BYTES = 16_384
 
 
 class Workbook:
@@ -33,27 +35,25 @@ class Workbook:
         self._sheet_parts = [parts.get(_link_id(tab)) for tab in tabs]
         self._strings = []
         if "xl/sharedStrings.xml" in self._archive.namelist():
-            self._strings = [_string(item, ns) for item, ns in self._elements("xl/sharedStrings.xml", "si")]
+            self._strings = [_string(item, _namespace(item)) for item in self._children("xl/sharedStrings.xml", "*")]
 
     def rows(self, sheet_idx: int) -> Iterator[tuple[int, list[str | None]]]:
         """The zero-based index and the texts, up to the last value, of each row that has a value."""
-        column_indexes = {}
+        column_index = cache(_column_index)
         row_idx = -1
-        for row, ns in self._elements(self._sheet_parts[sheet_idx], "row"):
+        for row in self._children(self._sheet_parts[sheet_idx], "*/{*}sheetData"):
+            ns = _namespace(row)
             # A row or cell without an address follows the one before it.
             row_idx = int(row.get("r", row_idx + 2)) - 1
-            texts, col_idx = [], -1
+            texts, col_idx = {}, -1
             for cell in row.iter(ns + "c"):
-                letters = cell.get("r", "").rstrip("0123456789")
-                if letters and letters not in column_indexes:
-                    column_indexes[letters] = _column_index(letters)
-                col_idx = column_indexes.get(letters, col_idx + 1)
+                address = cell.get("r")
+                col_idx = column_index(address.rstrip("0123456789")) if address else col_idx + 1
                 text = self._cell_text(cell, ns)
                 if text not in MISSING_TEXTS:
-                    texts += [None] * (col_idx + 1 - len(texts))
                     texts[col_idx] = text
             if texts:
-                yield row_idx, texts
+                yield row_idx, list(map(texts.get, range(max(texts) + 1)))
 
     def _cell_text(self, cell: Element, ns: str) -> str:
         kind = cell.get("t", "n")
@@ -69,14 +69,24 @@ class Workbook:
             return _number(value)
         return str(value not in ("0", "false")) if kind == "b" else value
 
-    def _elements(self, part: str, name: str) -> Iterator[tuple[Element, str]]:
-        """Stream a part's elements of one name, with their namespace, freeing each after use."""
-        qualified = "}" + name
+    def _children(self, part: str, parent_path: str) -> Iterator[Element]:
+        """Stream the children of one element of a part, freeing them as they go."""
+        builder = TreeBuilder()
+        # An element opened around the document gives a view of the tree while it still grows.
+        document = builder.start("document", {})
+        parser = XMLParser(target=builder)
         with self._archive.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag.endswith(qualified) or element.tag == name:
-                    yield element, element.tag.removesuffix(name)
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(parent_path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{parent_path}/*")
+
+
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
 
 
 def _part_name(target: str) -> str:
