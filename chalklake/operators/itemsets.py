@@ -66,8 +66,9 @@ def _count_baskets(baskets: DataFrame, candidates: list[ItemSet]) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(members), np.int64)
         for batch in batches:
-            held = np.zeros((len(vocabulary), len(batch)), bool)
-            items = pc.index_in(batch["items"].flatten(), pa.array(list(vocabulary)))
+            # The last bitmap takes the items that are in no candidate.
+            held = np.zeros((len(vocabulary) + 1, len(batch)), bool)
+            items = pc.index_in(batch["items"].flatten(), pa.array(list(vocabulary))).fill_null(len(vocabulary))
             held[items.to_numpy(), batch["items"].value_parent_indices().to_numpy()] = True
             bitmaps = np.packbits(held, axis=1)
             for start in range(0, len(members), _CANDIDATES_PER_STEP):
