@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from chalklake.errors import NothingToLoadError
 from chalklake.execution import materialize
+from chalklake.layers.lake import Lake
 from chalklake.operators.columns import ensure_column, extract_code, normalize_names, rename_columns, union_sheets
 from chalklake.operators.reshape import METRIC, SEPARATOR, VALUE, pivot_first, split_key, unpivot_measures
-from chalklake.layers.lake import Lake
 from chalklake.schema import INDICATOR, PROVINCE
 from chalklake.sheets.reshape import bronze_columns, reshape_sheets
 from chalklake.sheets.triage import SKIPPED_SHEETS, isolate_bad_sheets
@@ -63,9 +63,9 @@ def land_bronze(spark: SparkSession, source: str, lake: Lake) -> int:
     return store_bronze(read_csv(spark, source), lake)
 
 
-def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The stored Bronze, every column as text. Raises if it is missing or unreadable."""
-    return read_csv(spark, lake.bronze, line_end=LINE_END)
+def read_bronze(spark: SparkSession, lake: Lake, keep_empty: bool = False) -> DataFrame:
+    """The stored Bronze as text, empty text being null unless `keep_empty`. Raises if it is missing or unreadable."""
+    return read_csv(spark, lake.bronze, line_end=LINE_END, keep_empty=keep_empty)
 
 
 def bronze_from_wide_tables(tables: Mapping[str, DataFrame], order_by: str) -> DataFrame:

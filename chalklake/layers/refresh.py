@@ -54,12 +54,14 @@ class Refresh:
         self._run(lambda: load_bronze(rows, self.lake))
 
     def from_long_table(self, bronze: DataFrame) -> None:
-        """Run from rows that already have Bronze's shape."""
-        self._run(lambda: store_bronze(bronze, self.lake))
+        """Run from rows that already have Bronze's shape. Their empty texts stay apart from their nulls."""
+        self._step("bronze", lambda: store_bronze(bronze, self.lake))
+        self.from_stored_bronze(keep_empty=True)
 
-    def from_stored_bronze(self) -> None:
+    def from_stored_bronze(self, keep_empty: bool = False) -> None:
         """Rebuild Silver and Gold."""
-        self._step("silver", lambda: store_silver(build_silver(read_bronze(self.spark, self.lake)), self.lake))
+        bronze = partial(read_bronze, self.spark, self.lake, keep_empty)
+        self._step("silver", lambda: store_silver(build_silver(bronze()), self.lake))
         self.from_stored_silver()
 
     def from_stored_silver(self) -> None:

@@ -14,6 +14,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 LINE_END = "\n"
+# Spark reads empty text as null unless it is given another marker. Unicode bars these from any exchange.
+_IMPOSSIBLE_TEXT = "\ufdd0\ufdef"
 
 # A file with quoted line breaks cannot be split among tasks, so files are kept near 128 MB.
 _CSV_ROWS_PER_FILE = 1_000_000
@@ -37,15 +39,17 @@ def read_csv(
     schema: StructType | None = None,
     infer_types: bool = False,
     line_end: str | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Read CSV files that share one header. Empty fields are null; a missing path is an error.
 
     Columns are text unless `schema` or `infer_types` says otherwise. Inference costs a second
     pass and loses leading zeros. Line ends are detected, and then unified inside quoted values
-    too; naming the `line_end` keeps such values exactly as written.
+    too; naming the `line_end` keeps such values exactly as written. With `keep_empty`, a quoted
+    empty field is empty text, which is how `write_csv` tells that from null.
     """
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, inferSchema=infer_types)
-    return reader.csv(path, schema=schema, lineSep=line_end)
+    return reader.csv(path, schema=schema, lineSep=line_end, nullValue=_IMPOSSIBLE_TEXT if keep_empty else None)
 
 
 def write_parquet(df: DataFrame, path: str) -> int:
