@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalklake.execution import materialize
+from chalklake.functions.hashing import fingerprint
 from chalklake.functions.labels import GOOD_PCT, is_good, is_red
 from chalklake.functions.numbers import percentage
 from chalklake.functions.text import fold, named, strip
@@ -13,11 +14,13 @@ from chalklake.operators.columns import add_percentage
 from chalklake.operators.reshape import unpivot_measures
 from chalklake.operators.sets import list_distinct
 from chalklake.schema import (
+    CLEANED_COLUMNS,
     FACT,
     GOOD_LABELS,
     INDICATOR,
     INDICATOR_CODE,
     LABEL,
+    PROVINCE,
     RED_LABELS,
     REGION,
     SCHOOL_CODE,
@@ -29,7 +32,7 @@ from chalklake.schema import (
 
 def validity_rate(bronze: DataFrame) -> DataFrame:
     """One row: how many of the distinct Bronze rows name a province, and so reach Silver."""
-    counts = dedupe_rows(bronze).agg(
+    counts = dedupe_rows(bronze, [PROVINCE]).agg(
         F.count("*").alias("distinct_rows"),
         F.count_if(has_province()).alias("valid_rows"),
         (F.count("*") - F.count_if(has_province())).alias("invalid_rows"),
@@ -42,9 +45,7 @@ def dropped_rows(bronze: DataFrame) -> DataFrame:
 
     Of n equal rows, n - 1 go as a 'repeat'. The last goes too, as 'no_province', if it has none.
     """
-    losses = F.create_map(
-        F.lit("repeat"), F.col("copies") - 1, F.lit("no_province"), (~has_province()).cast("bigint")
-    )
+    losses = F.create_map(F.lit("repeat"), F.col("copies") - 1, F.lit("no_province"), (~has_province()).cast("bigint"))
     columns = [named(name) for name in bronze.columns]
     return (
         bronze.groupBy(*columns)
@@ -74,10 +75,11 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_inflation(silver: DataFrame) -> DataFrame:
-    """Per district, the rows and good share with and without the rows that cleaning made equal."""
-    copies = F.col("copies")
-    distinct = silver.groupBy(*map(named, silver.columns)).agg(F.count("*").alias("copies"))
+def duplicate_inflation(bronze: DataFrame) -> DataFrame:
+    """Per district, Silver's rows and good share with and without the rows that cleaning made equal."""
+    uncleaned = fingerprint([name for name in bronze.columns if name not in CLEANED_COLUMNS])
+    silver = build_silver(bronze.withColumns(uncleaned).select(*uncleaned, *CLEANED_COLUMNS))
+    distinct, copies = silver.groupBy(*silver.columns).count(), F.col("count")
     return distinct.groupBy(*REGION).agg(
         F.sum(copies).alias("silver_rows"),
         F.count("*").alias("distinct_rows"),
@@ -110,7 +112,7 @@ def label_vocabulary(bronze: DataFrame) -> DataFrame:
 
     A label is `missed` if only stray white space keeps it from counting as good or bad.
     """
-    silver = clean_rows(dedupe_rows(bronze).withColumn("spelling", F.col(LABEL)))
+    silver = clean_rows(dedupe_rows(bronze, [PROVINCE, LABEL]).withColumn("spelling", F.col(LABEL)))
     counted_as = F.when(is_good(), "good").when(is_red(), "bad").otherwise("neither")
     return silver.groupBy(LABEL).agg(
         F.count("*").alias("row_count"),

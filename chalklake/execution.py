@@ -2,14 +2,24 @@
 
 import sys
 import tempfile
-
-from pyspark import cloudpickle
+import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import TypeVar
+
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chalklake.errors import ChalklakeError
 from chalklake.session import is_local
 from chalklake.sources import files
 
+Result = TypeVar("Result")
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
@@ -23,8 +33,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    """A new folder inside the shared one. It lasts until its `scratch_scope`, or else the application, ends."""
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else files.make_temporary_folder(spark, shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, when the block ends, all that it materialized. A stream would otherwise fill the shared folder."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -39,6 +61,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at once, so that the narrow stages of one do not leave the cluster idle.
+
+    All of them run to their end; then the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [run.result() for run in runs]
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan is so small, at most two splits per core, that costly row work would bunch up."""
     return scan.rdd.getNumPartitions() <= 2 * scan.sparkSession.sparkContext.defaultParallelism

@@ -1 +1 @@
-"""Column expressions for text, numbers and labels. All are built from Spark's own functions."""
+"""Column expressions for text, numbers, labels and hashes. All are built from Spark's own functions."""

@@ -19,9 +19,14 @@ WORD_BREAKS = " /-"
 RELEASE_TOKENS = ("2025",)
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def fold(text: Column | str) -> Column:
@@ -60,7 +65,9 @@ def sorted_list(values: Column | str) -> Column:
 
 def heading_to_name(heading: Column | str, drop_tokens: Sequence[str] = RELEASE_TOKENS) -> Column:
     """The column name for a heading: 'Label Capaian 2025' gives 'label_capaian'."""
-    name = F.translate(F.lower(heading), WORD_BREAKS, "_" * len(WORD_BREAKS))
+    name = F.lower(heading)
+    for character in WORD_BREAKS:
+        name = F.replace(name, F.lit(character), F.lit("_"))
     for token in drop_tokens:
         name = F.replace(name, F.lit(token))
     return F.btrim(name, F.lit("_"))

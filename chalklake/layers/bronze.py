@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalklake.errors import NothingToLoadError
-from chalklake.execution import materialize
+from chalklake.execution import materialize, side_by_side
 from chalklake.layers.lake import Lake
 from chalklake.operators.columns import ensure_column, extract_code, normalize_names, rename_columns, union_sheets
 from chalklake.operators.reshape import METRIC, SEPARATOR, VALUE, pivot_first, split_key, unpivot_measures
@@ -31,11 +31,12 @@ def build_bronze(rows: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame
     return reshape_sheets(rows, loaded, bronze_columns(loaded), keep), rejected
 
 
-def quarantine(rejected: DataFrame, path: str, what: str) -> None:
-    """Store what was turned away, replacing the last run's list, and say so in the log."""
+def quarantine(rejected: DataFrame, path: str, what: str) -> int:
+    """Store what was turned away, replacing the last run's list; say so in the log, and return its count."""
     count = write_parquet(rejected.hint("rebalance"), path)
     if count:
         logger.warning("Rejected %d %s; the reasons are in %s", count, what, path)
+    return count
 
 
 def load_bronze(rows: DataFrame, lake: Lake) -> int:
@@ -47,8 +48,12 @@ def load_bronze(rows: DataFrame, lake: Lake) -> int:
     if loaded.isEmpty():
         reasons = dict(rejected.groupBy("reason").count().collect())
         raise NothingToLoadError(f"no sheet could be loaded; rejected sheets by reason: {reasons}")
-    quarantine(rejected, lake.quarantine("sheets"), "sheets or workbooks")
-    return store_bronze(reshape_sheets(rows, loaded, bronze_columns(loaded)), lake)
+    row_count, _ = side_by_side(
+        rows.sparkSession,
+        lambda: store_bronze(reshape_sheets(rows, loaded, bronze_columns(loaded)), lake),
+        lambda: quarantine(rejected, lake.quarantine("sheets"), "sheets or workbooks"),
+    )
+    return row_count
 
 
 def store_bronze(bronze: DataFrame, lake: Lake) -> int:

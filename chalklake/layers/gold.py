@@ -3,25 +3,18 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from chalklake.execution import materialize
+from chalklake.execution import side_by_side
 from chalklake.functions.labels import GOOD, GOOD_PCT, RED, TOTAL, label_counts
 from chalklake.layers.lake import Lake
 from chalklake.operators.cleaning import filter_labels
 from chalklake.operators.columns import add_percentage, union_sheets
-from chalklake.schema import (
-    GOOD_LABELS,
-    INDICATOR,
-    INDICATOR_CODE,
-    LABEL,
-    PROVINCE,
-    RED_LABELS,
-    REGION,
-    SCHOOL_TYPE,
-)
+from chalklake.schema import GOOD_LABELS, INDICATOR, INDICATOR_CODE, LABEL, PROVINCE, RED_LABELS, REGION, SCHOOL_TYPE
 from chalklake.sources.database import Database, read_jdbc, write_jdbc
 from chalklake.sources.storage import write_parquet
 
@@ -29,7 +22,14 @@ logger = logging.getLogger(__name__)
 
 LABEL_COUNT = "jumlah_indikator"
 ISSUE_COUNT = "jumlah_isu_kritis"
-_MART_KEYS = (*REGION, SCHOOL_TYPE, LABEL, INDICATOR_CODE, INDICATOR)
+
+# The Silver columns that the marts read, and the type of every mart column.
+MART_KEYS = (*REGION, SCHOOL_TYPE, LABEL, INDICATOR_CODE, INDICATOR)
+_COLUMN_TYPES = {
+    **dict.fromkeys(MART_KEYS, StringType()),
+    **dict.fromkeys((LABEL_COUNT, ISSUE_COUNT, TOTAL, GOOD, RED), LongType()),
+    GOOD_PCT: DoubleType(),
+}
 
 
 def label_distribution(silver: DataFrame) -> DataFrame:
@@ -55,20 +55,37 @@ def region_performance(
 
 @dataclass(frozen=True)
 class Mart:
+    """A mart's database table, its folder in the lake, how it is built from Silver, and its columns."""
+
     table: str
     folder: str
     build: Callable[[DataFrame], DataFrame]
+    columns: tuple[str, ...]
 
-
-LABEL_DISTRIBUTION = Mart("gold_distribusi_label", "distribusi_label_per_provinsi", label_distribution)
-CRITICAL_ISSUES = Mart("gold_ketimpangan_wilayah", "ketimpangan_indikator_wilayah", critical_issues)
-REGION_PERFORMANCE = Mart("gold_performa_wilayah", "performa_wilayah", region_performance)
-MARTS = (LABEL_DISTRIBUTION, CRITICAL_ISSUES, REGION_PERFORMANCE)
+    @property
+    def schema(self) -> StructType:
+        return StructType([StructField(name, _COLUMN_TYPES[name]) for name in self.columns])
 
 
-def mart_inputs(silver: DataFrame) -> DataFrame:
-    """The columns that the marts read, computed once for all three. For a Silver that is not stored."""
-    return materialize(silver.select(*_MART_KEYS))
+LABEL_DISTRIBUTION = Mart(
+    table="gold_distribusi_label",
+    folder="distribusi_label_per_provinsi",
+    build=label_distribution,
+    columns=(PROVINCE, SCHOOL_TYPE, LABEL, LABEL_COUNT),
+)
+CRITICAL_ISSUES = Mart(
+    table="gold_ketimpangan_wilayah",
+    folder="ketimpangan_indikator_wilayah",
+    build=critical_issues,
+    columns=(*REGION, INDICATOR_CODE, INDICATOR, ISSUE_COUNT),
+)
+REGION_PERFORMANCE = Mart(
+    table="gold_performa_wilayah",
+    folder="performa_wilayah",
+    build=region_performance,
+    columns=(*REGION, TOTAL, GOOD, RED, GOOD_PCT),
+)
+MARTS = (LABEL_DISTRIBUTION, CRITICAL_ISSUES, REGION_PERFORMANCE)
 
 
 def build_gold(silver: DataFrame) -> dict[str, DataFrame]:
@@ -76,27 +93,41 @@ def build_gold(silver: DataFrame) -> dict[str, DataFrame]:
     return {mart.table: mart.build(silver) for mart in MARTS}
 
 
-def publish_mart(mart: Mart, silver: DataFrame, lake: Lake, database: Database | None = None) -> int:
-    """Replace a stored mart, and its database table if there is a database. Returns its row count.
+def read_mart(spark: SparkSession, mart: Mart, lake: Lake) -> DataFrame:
+    return spark.read.schema(mart.schema).parquet(lake.gold(mart.folder))
 
-    The table is filled from the stored mart, so Silver is aggregated once for both.
-    """
-    rows, path = mart.build(silver), lake.gold(mart.folder)
-    row_count = write_parquet(rows, path)
-    if database is not None:
-        write_jdbc(silver.sparkSession.read.schema(rows.schema).parquet(path), database, mart.table)
+
+def _store_mart(mart: Mart, silver: DataFrame, lake: Lake) -> int:
+    row_count = write_parquet(mart.build(silver).to(mart.schema), lake.gold(mart.folder))
     logger.info("%s holds %d rows", mart.table, row_count)
     return row_count
 
 
+def _export_mart(spark: SparkSession, mart: Mart, lake: Lake, database: Database | None) -> None:
+    """Fill the database table from the stored mart, so that Silver is aggregated once for both."""
+    if database is not None:
+        write_jdbc(read_mart(spark, mart, lake), database, mart.table)
+
+
+def publish_mart(mart: Mart, silver: DataFrame, lake: Lake, database: Database | None = None) -> int:
+    """Replace a stored mart, and its database table if there is a database. Returns its row count."""
+    row_count = _store_mart(mart, silver, lake)
+    _export_mart(silver.sparkSession, mart, lake, database)
+    return row_count
+
+
 def publish_gold(silver: DataFrame, lake: Lake, database: Database | None = None) -> None:
+    """Replace the three stored marts at once, and then any database tables one by one."""
+    spark = silver.sparkSession
+    silver_rows, *_ = side_by_side(spark, silver.count, *(partial(_store_mart, mart, silver, lake) for mart in MARTS))
+    logger.info("Gold was built from %d Silver rows", silver_rows)
     for mart in MARTS:
-        publish_mart(mart, silver, lake, database)
+        _export_mart(spark, mart, lake, database)
 
 
 def read_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """The stored marts by table name."""
-    return {mart.table: spark.read.parquet(lake.gold(mart.folder)) for mart in MARTS}
+    return {mart.table: read_mart(spark, mart, lake) for mart in MARTS}
 
 
 def read_gold_tables(spark: SparkSession, database: Database) -> dict[str, DataFrame]:
@@ -107,4 +138,4 @@ def read_gold_tables(spark: SparkSession, database: Database) -> dict[str, DataF
 def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """The three marts as one table, each row naming its `mart`. Columns that a mart lacks are null."""
     stacked = union_sheets([rows.withColumn("mart", F.lit(table)) for table, rows in marts.items()])
-    return stacked.select("mart", *_MART_KEYS, LABEL_COUNT, ISSUE_COUNT, TOTAL, GOOD, RED, GOOD_PCT)
+    return stacked.select("mart", *_COLUMN_TYPES)

@@ -1,6 +1,7 @@
 """Silver: Bronze without exact repeats, with standardised keys and labels, stored by province."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,14 @@ def clean_rows(bronze: DataFrame) -> DataFrame:
     return require_columns(bronze).transform(standardize_text).transform(fill_missing).transform(drop_unknown_keys)
 
 
-def build_silver(bronze: DataFrame) -> DataFrame:
-    """Drop exact repeats, then clean. Rows that become equal only through cleaning all stay."""
-    return clean_rows(dedupe_rows(bronze))
+def build_silver(bronze: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Drop exact repeats, then clean. Rows that become equal only through cleaning all stay.
+
+    Repeats are judged on all columns, so Spark cannot prune any. Name the `columns` that are needed
+    besides the province to get the same rows from a far narrower shuffle.
+    """
+    keep = list(dict.fromkeys([PROVINCE, *columns])) if columns else None
+    return clean_rows(dedupe_rows(require_columns(bronze), keep))
 
 
 def store_silver(silver: DataFrame, lake: Lake) -> int:

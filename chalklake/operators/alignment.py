@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalklake.functions.text import empty_to_null
-
 MAX_FURTHER_COLUMNS = 200
 # "Other columns": a JSON list of the cells whose headings got no column of their own.
 OVERFLOW_COLUMN = "kolom_lain"
@@ -49,35 +47,33 @@ class ColumnSet:
             names.append(name)
         return names
 
-    def locate(self, positions: Column) -> Column:
-        """Where each column lies, given a header as a map from heading to zero-based position."""
-        fields = [F.transform(F.lit(list(self.headings)), lambda name: F.try_element_at(positions, name)).alias("own")]
-        if self.overflow:
-            others = F.map_filter(positions, lambda heading, _: ~heading.isin(*self.headings))
-            fields.append(F.sort_array(F.map_entries(others)).alias("others"))
-        return F.struct(*fields)
+    def locate(self, headers: DataFrame, headings: str, positions: str) -> DataFrame:
+        """Add `located`, which says where each column lies. Of a repeated heading, the first counts.
 
-    def read(self, cells: Column, located: Column, reserved: Sequence[str] = ()) -> dict[str, Column]:
-        """The value of each column, by name, for a row of cells. Empty and absent cells are null."""
+        `headings` and `positions` name two arrays: a header's texts, and their zero-based places.
+        """
 
-        def cell(position: Column) -> Column:
-            return empty_to_null(F.get(cells, position))
+        def first_index(heading: Column) -> Column:
+            return F.array_position(headings, heading).cast("int") - 1
 
-        own = located["own"]
-        columns = {name: cell(own[index]) for index, name in enumerate(self.names(reserved))}
+        fields = [F.transform(F.lit(list(self.headings)), lambda own: F.get(positions, first_index(own))).alias("own")]
         if self.overflow:
-            filled = F.filter(located["others"], lambda other: F.get(cells, other["value"]) != "")
-            pairs = F.transform(filled, lambda other: F.array(other["key"], F.get(cells, other["value"])))
-            columns[OVERFLOW_COLUMN] = F.nullif(F.to_json(pairs), F.lit("[]"))
-        return columns
-
-
-def first_positions(headings: Column, positions: Column | None = None) -> Column:
-    """A map from each heading to where it first occurs: its index, or that index's entry in `positions`."""
-
-    def position(heading: Column) -> Column:
-        index = F.array_position(headings, heading).cast("int") - 1
-        return index if positions is None else F.get(positions, index)
-
-    distinct = F.array_distinct(headings)
-    return F.map_from_arrays(distinct, F.transform(distinct, position))
+            others = F.transform(
+                F.sort_array(F.array_except(headings, F.lit(list(self.headings)))),
+                lambda other: F.struct(other.alias("heading"), F.get(positions, first_index(other)).alias("at")),
+            )
+            fields.append(others.alias("others"))
+        # Spark inlines an array that is used only once, and would then compute it anew for every heading.
+        is_header = F.size(headings) == F.size(positions)
+        return headers.withColumn("located", F.when(is_header, F.struct(*fields)))
+
+    def read(self, rows: DataFrame, cells: str, keep: Sequence[str] = ()) -> DataFrame:
+        """The `keep` columns and then this set's, from rows with `located` and `cells`. Blank cells are null."""
+        # One loop, rather than a lookup per column, keeps the generated code small enough for the JVM to compile.
+        cell = f"get({cells}, at)"
+        picked = rows.withColumn("picked", F.expr(f"transform(located.own, at -> if({cell} != '', {cell}, NULL))"))
+        columns = {name: F.get("picked", index) for index, name in enumerate(self.names(keep))}
+        if self.overflow:
+            pairs = f"transform(located.others, other -> array(other.heading, get({cells}, other.at)))"
+            columns[OVERFLOW_COLUMN] = F.expr(f"nullif(to_json(filter({pairs}, pair -> pair[1] != '')), '[]')")
+        return picked.select(*keep, *columns.values()).toDF(*keep, *columns)

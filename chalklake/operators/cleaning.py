@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from chalklake.errors import SchemaError
-from chalklake.functions.text import fold, named, or_unknown
+from chalklake.functions.hashing import fingerprint
+from chalklake.functions.text import fold, named, or_unknown, quoted
 from chalklake.schema import CLEANED_COLUMNS, LABEL, PROVINCE, RED_LABELS, UNKNOWN
 
 
@@ -17,12 +18,16 @@ def require_columns(df: DataFrame, names: Sequence[str] = (PROVINCE,)) -> DataFr
     return df
 
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
+def dedupe_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Keep one of each set of rows that are equal in all columns, nulls being equal.
 
     Copies collapse inside each task before the shuffle, so a much-repeated row is no hot spot.
+    If only the `keep` columns are wanted, the others cross that shuffle as a 16-byte fingerprint.
     """
-    return df.distinct()
+    if keep is None:
+        return df.distinct()
+    halves, kept = fingerprint([name for name in df.columns if name not in keep]), [quoted(name) for name in keep]
+    return df.withColumns(halves).select(*halves, *kept).distinct().select(*kept)
 
 
 def standardize_text(df: DataFrame, columns: Sequence[str] = CLEANED_COLUMNS) -> DataFrame:

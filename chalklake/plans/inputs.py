@@ -1,4 +1,4 @@
-"""The releases that most jobs start from."""
+"""The releases and official lists that most jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +11,9 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_capaian")
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new release as Silver."""
-    return build_silver(bronze(spark, data_dir))
+def silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The new release as Silver: the province and these columns, or all columns if none is named."""
+    return build_silver(bronze(spark, data_dir), columns)
 
 
 def silver_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +32,13 @@ def prior_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections to the new release."""
     return read_table(spark, data_dir, "capaian_revisions")
+
+
+def register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official districts."""
+    return read_table(spark, data_dir, "district_register")
+
+
+def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official indicators of the new release."""
+    return read_table(spark, data_dir, "indicator_catalog")

@@ -6,7 +6,7 @@ from chalklake.analysis import districts, quality, scores
 from chalklake.layers.bronze import quarantine
 from chalklake.layers.lake import Lake
 from chalklake.plans import inputs
-from chalklake.sources.tables import read_table
+from chalklake.schema import DISTRICT, FACT, SCORE
 
 
 def validity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far rows that differ only in case or padding distort each district's result."""
-    return quality.duplicate_inflation(inputs.silver(spark, data_dir))
+    return quality.duplicate_inflation(inputs.bronze(spark, data_dir))
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +43,14 @@ def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that each school must report but left out or left unlabelled."""
-    catalog = read_table(spark, data_dir, "indicator_catalog")
-    return quality.coverage_gaps(inputs.silver_with_repeats(spark, data_dir), catalog)
+    return quality.coverage_gaps(inputs.silver_with_repeats(spark, data_dir), inputs.catalog(spark, data_dir))
 
 
 def district_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported district names, misspellings included, matched to the official register."""
-    register = read_table(spark, data_dir, "district_register")
-    return districts.match_district_names(inputs.silver(spark, data_dir), register)
+    return districts.match_district_names(inputs.silver(spark, data_dir, DISTRICT), inputs.register(spark, data_dir))
 
 
 def score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that lie far outside the national range of their indicator."""
-    return scores.score_outliers(inputs.silver(spark, data_dir))
+    return scores.score_outliers(inputs.silver(spark, data_dir, DISTRICT, *FACT, SCORE))

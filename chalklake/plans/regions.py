@@ -7,22 +7,33 @@ from chalklake.layers import gold
 from chalklake.layers.lake import Lake
 from chalklake.layers.silver import read_silver, store_silver
 from chalklake.plans import inputs
+from chalklake.schema import (
+    CHANGE,
+    DISTRICT,
+    INDICATOR,
+    INDICATOR_CODE,
+    LABEL,
+    SCHOOL_CODE,
+    SCHOOL_STATUS,
+    SCHOOL_TYPE,
+    SCORE,
+)
 from chalklake.sources.tables import read_table
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels counted per province and school type."""
-    return gold.label_distribution(inputs.silver(spark, data_dir))
+    return gold.label_distribution(inputs.silver(spark, data_dir, SCHOOL_TYPE, LABEL))
 
 
 def critical_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Red labels counted per district and indicator."""
-    return gold.critical_issues(inputs.silver(spark, data_dir))
+    return gold.critical_issues(inputs.silver(spark, data_dir, DISTRICT, INDICATOR_CODE, INDICATOR, LABEL))
 
 
 def region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each district's indicators rated good."""
-    return gold.region_performance(inputs.silver(spark, data_dir))
+    return gold.region_performance(inputs.silver(spark, data_dir, DISTRICT, LABEL))
 
 
 def top_bottom_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +43,7 @@ def top_bottom_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def red_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provinces ranked by their concentration of red labels, an early sign of inequality."""
-    return regions.red_concentration(inputs.silver(spark, data_dir))
+    return regions.red_concentration(inputs.silver(spark, data_dir, LABEL))
 
 
 def province_drilldown(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -44,56 +55,55 @@ def province_drilldown(spark: SparkSession, data_dir: str, root: str | None = No
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label shares for every region level and school type, precomputed for dashboard filters."""
-    return regions.dashboard_cube(inputs.silver(spark, data_dir))
+    return regions.dashboard_cube(inputs.silver(spark, data_dir, DISTRICT, SCHOOL_TYPE, LABEL))
 
 
 def priority_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's three most critical indicators, beside the national picture."""
-    return regions.priority_indicators(inputs.silver(spark, data_dir))
+    return regions.priority_indicators(inputs.silver(spark, data_dir, DISTRICT, INDICATOR_CODE, LABEL))
 
 
 def public_private_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The red share of public against private schools, per province and indicator."""
-    return regions.public_private_gap(inputs.silver(spark, data_dir))
+    return regions.public_private_gap(inputs.silver(spark, data_dir, SCHOOL_STATUS, INDICATOR_CODE, LABEL))
 
 
 def indicator_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts rolled up from sub-indicators to dimensions, per province."""
-    return regions.indicator_tree_rollup(inputs.silver(spark, data_dir))
+    return regions.indicator_tree_rollup(inputs.silver(spark, data_dir, INDICATOR_CODE, LABEL))
 
 
 def early_warning_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts where indicators are red and still falling more often than nationwide."""
-    return regions.early_warning_districts(inputs.silver(spark, data_dir))
+    return regions.early_warning_districts(inputs.silver(spark, data_dir, DISTRICT, LABEL, CHANGE))
 
 
 def district_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between the best and worst official district of each province."""
-    register = read_table(spark, data_dir, "district_register")
-    return districts.district_spread(region_performance(spark, data_dir), register)
+    return districts.district_spread(region_performance(spark, data_dir), inputs.register(spark, data_dir))
 
 
 def red_district_belts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous belts of districts whose red share is above the national one."""
-    register, borders = (read_table(spark, data_dir, name) for name in ("district_register", "district_borders"))
+    register, borders = inputs.register(spark, data_dir), read_table(spark, data_dir, "district_borders")
     return districts.red_district_belts(region_performance(spark, data_dir), register, borders)
 
 
 def performance_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each province's good share, from resampling whole schools."""
-    return intervals.performance_intervals(inputs.silver(spark, data_dir))
+    return intervals.performance_intervals(inputs.silver(spark, data_dir, SCHOOL_CODE, LABEL))
 
 
 def score_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gini coefficient of each indicator's scores, per province and nationwide."""
-    return scores.score_gini(inputs.silver(spark, data_dir))
+    return scores.score_gini(inputs.silver(spark, data_dir, INDICATOR_CODE, SCORE))
 
 
 def inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator's score variance between provinces, between districts and within districts."""
-    return scores.inequality_decomposition(inputs.silver(spark, data_dir))
+    return scores.inequality_decomposition(inputs.silver(spark, data_dir, DISTRICT, INDICATOR_CODE, SCORE))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, middle and high scores of each indicator, per province and nationwide."""
-    return scores.score_quantiles(inputs.silver(spark, data_dir))
+    return scores.score_quantiles(inputs.silver(spark, data_dir, INDICATOR_CODE, SCORE))

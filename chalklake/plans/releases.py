@@ -6,6 +6,7 @@ from chalklake.analysis import identity, linkage, releases
 from chalklake.layers import revisions
 from chalklake.models import forecast
 from chalklake.plans import inputs
+from chalklake.schema import DISTRICT, LABEL
 
 
 def _old_and_new(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -24,7 +25,8 @@ def label_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each district's good share and national rank moved since the last release."""
-    return releases.district_rank_shift(inputs.prior_silver(spark, data_dir), inputs.silver(spark, data_dir))
+    old, new = inputs.prior_silver(spark, data_dir), inputs.silver(spark, data_dir, DISTRICT, LABEL)
+    return releases.district_rank_shift(old, new)
 
 
 def red_label_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from chalklake.analysis import indicators, schools
 from chalklake.models import adjustment, imputation, profiles
 from chalklake.plans import inputs
+from chalklake.schema import DISTRICT, FACT, LABEL, SCHOOL_NAME, SCORE
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.school_profiles(inputs.silver(spark, data_dir))
+    return profiles.school_profiles(inputs.silver(spark, data_dir, *FACT, SCORE))
 
 
 def school_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every school's good share, ranked in its district and nationwide."""
-    return schools.school_scorecard(inputs.silver(spark, data_dir))
+    return schools.school_scorecard(inputs.silver(spark, data_dir, DISTRICT, SCHOOL_NAME, LABEL))
 
 
 def approx_affected_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many schools are red on each indicator, per district, province and nation."""
-    return schools.affected_schools(inputs.silver(spark, data_dir))
+    return schools.affected_schools(inputs.silver(spark, data_dir, DISTRICT, *FACT, LABEL))
 
 
 def school_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def school_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which indicators move together across schools."""
-    return indicators.indicator_correlations(inputs.silver(spark, data_dir))
+    return indicators.indicator_correlations(inputs.silver(spark, data_dir, *FACT, SCORE))
 
 
 def frequent_red_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def frequent_red_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_school_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """School scores corrected for how easy or hard each school's indicators are."""
-    return adjustment.adjusted_scores(inputs.silver(spark, data_dir))
+    return adjustment.adjusted_scores(inputs.silver(spark, data_dir, *FACT, SCORE))
 
 
 def similar_schools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +59,9 @@ def composite_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for missing scores, from each school's other scores and from other schools."""
-    return imputation.impute_scores(inputs.silver(spark, data_dir))
+    return imputation.impute_scores(inputs.silver(spark, data_dir, *FACT, SCORE))
 
 
 def missing_label_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposals for missing labels, from how each indicator's scores map to labels."""
-    return imputation.infer_labels(inputs.silver(spark, data_dir))
+    return imputation.infer_labels(inputs.silver(spark, data_dir, *FACT, SCORE, LABEL))

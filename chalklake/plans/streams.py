@@ -5,7 +5,7 @@ Run again with the same `root`, each resumes from its checkpoint and reads only
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalklake.layers.gold import REGION_PERFORMANCE
+from chalklake.layers.gold import REGION_PERFORMANCE, read_mart
 from chalklake.layers.lake import Lake
 from chalklake.layers.silver import read_silver
 from chalklake.plans import inputs
@@ -33,7 +33,7 @@ def stream_region_performance(spark: SparkSession, data_dir: str, root: str | No
     """Keep the region performance mart current while Silver rows arrive."""
     lake = Lake.at(spark, root)
     catch_up(spark, layers.mart_writer(stream_table(spark, data_dir, "silver_prior"), REGION_PERFORMANCE, lake))
-    return spark.read.parquet(lake.gold(REGION_PERFORMANCE.folder))
+    return read_mart(spark, REGION_PERFORMANCE, lake)
 
 
 def stream_current_labels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,14 +1,14 @@
 """Reports on what a delivery of sheets loses or changes on its way to Bronze."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalklake.functions.numbers import percentage
 from chalklake.operators.columns import add_percentage
-from chalklake.operators.reshape import METRIC
+from chalklake.schema import INDICATOR
 from chalklake.sheets.headers import sheet_key
-from chalklake.sheets.reshape import identified_rows, merge_repeated_rows
-from chalklake.sheets.triage import SKIPPED, is_rejected, measures
+from chalklake.sheets.reshape import identified_rows, merge_repeated_rows, with_layout
+from chalklake.sheets.triage import SKIPPED, is_rejected
 
 
 def isolated_error_rate(layouts: DataFrame) -> DataFrame:
@@ -22,10 +22,6 @@ def isolated_error_rate(layouts: DataFrame) -> DataFrame:
     return add_percentage(both, "rejected_sheets", "selected_sheets", "error_pct")
 
 
-def _filled_measure_cells() -> Column:
-    return F.size(F.filter("measure_positions", lambda at: F.get("cells", at) != ""))
-
-
 def reshape_losses(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per sheet, where its filled measure cells go.
 
@@ -33,9 +29,10 @@ def reshape_losses(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     with the same identifiers, or kept. The kept ones are counted on the reshape's own output.
     """
     key = sheet_key(rows)
-    positions = measures()["col_idx"].alias("measure_positions")
-    before = identified_rows(rows, layouts, positions).select(*key, "filled", _filled_measure_cells().alias("given"))
-    after = merge_repeated_rows(rows, layouts, positions).select(*key, _filled_measure_cells().alias("kept"))
+    positions = "measures.col_idx AS positions"
+    filled_cells = F.size(F.filter("positions", lambda at: F.get("cells", at) != ""))
+    before = identified_rows(rows, layouts, positions).select(*key, "filled", filled_cells.alias("given"))
+    after = with_layout(merge_repeated_rows(rows, layouts), layouts, positions).select(*key, filled_cells.alias("kept"))
 
     dropped = ~F.col("filled")
     totals = (
@@ -56,16 +53,12 @@ def reshape_losses(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 def header_drift(layouts: DataFrame) -> DataFrame:
     """Per column name, how many sheets and files have it, and in how many spellings."""
     uses = F.transform(
-        "columns",
-        lambda column: F.struct(
-            column["column_name"].alias("column_name"),
-            column["is_measure"].alias("is_measure"),
-            F.coalesce(column[METRIC], column["flat_name"]).alias("spelling"),
-        ),
+        F.concat("identifiers", "measures"),
+        lambda column: F.struct(column["column_name"], column[INDICATOR].isNotNull(), column["spelling"]),
     )
     # A sheet that loads spells each name one way, so one row here is one sheet.
     return (
-        layouts.select("file_name", F.inline(F.array_distinct(uses)))
+        layouts.select("file_name", F.inline(F.array_distinct(uses)).alias("column_name", "is_measure", "spelling"))
         .groupBy("column_name", "is_measure")
         .agg(
             F.count("*").alias("sheet_count"),

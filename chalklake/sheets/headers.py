@@ -16,9 +16,6 @@ from chalklake.schema import INDICATOR
 HEADER_ROWS = (6, 7)
 UNNAMED = "Unnamed"
 
-# What is known about each column of a sheet.
-COLUMN_FIELDS = ("col_idx", "flat_name", "is_measure", INDICATOR, METRIC, "column_name")
-
 
 def sheet_key(df: DataFrame) -> list[str]:
     """The columns that name a sheet. Files sent twice under one name differ in `workbook_id`."""
@@ -111,4 +108,5 @@ def classify_columns(headers: DataFrame, sep: str = SEPARATOR) -> DataFrame:
 def header_columns(rows: DataFrame, header: tuple[int, int] = HEADER_ROWS) -> DataFrame:
     """One row per column of every sheet that has a header row, as wide as the sheet's longest row."""
     columns = classify_columns(flatten_headers(summarize_sheets(rows, header)))
-    return columns.where(F.col("col_idx").isNotNull()).select(*sheet_key(rows), *COLUMN_FIELDS)
+    described = ("col_idx", "flat_name", "is_measure", INDICATOR, METRIC, "column_name")
+    return columns.where(F.col("col_idx").isNotNull()).select(*sheet_key(rows), *described)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from chalklake.execution import materialize
 from chalklake.functions.text import empty_to_null, heading_to_name, sorted_list, strip
 from chalklake.operators.columns import STANDARD_NAMES
-from chalklake.operators.reshape import METRIC, SEPARATOR
 from chalklake.schema import (
     CHANGE,
     DISTRICT,
@@ -82,7 +81,11 @@ def _find_headers(rows: DataFrame) -> DataFrame:
             F.when(names_metric, F.struct("row_idx", "cells")).alias("header"),
         )
         .groupBy(*key)
-        .agg(F.min("header").alias("header"), F.max("row_idx").alias("last_row"), F.min("read_error").alias("read_error"))
+        .agg(
+            F.min("header").alias("header"),
+            F.max("row_idx").alias("last_row"),
+            F.min("read_error").alias("read_error"),
+        )
         .withColumn("row_idx", F.col("header.row_idx") - 1)
     )
     return sheets.join(rows.select(*key, "row_idx", F.col("cells").alias("tops")), [*key, "row_idx"]).select(
@@ -146,13 +149,7 @@ def _repair_columns(sheets: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(F.col("text") != F.col("first_text"), "clashing_spellings"),
         F.when(F.col(INDICATOR) != F.col("heading"), "reworded_indicator"),
     )
-    return named.withColumns(
-        {
-            "flat_name": F.concat_ws(SEPARATOR, "heading", "text"),
-            METRIC: F.when(is_measure, F.col("column_name")),
-            "repairs": F.array_compact(repairs),
-        }
-    )
+    return named.withColumns({"spelling": F.col("column_name"), "repairs": F.array_compact(repairs)})
 
 
 def repaired_layouts(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ works on blocks of a sheet rather than on the sheet, so a sheet of any length sp
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalklake.functions.text import empty_to_null, first_word
-from chalklake.operators.alignment import ColumnSet, first_positions
+from chalklake.functions.text import empty_to_null, quoted
+from chalklake.operators.alignment import ColumnSet
+from chalklake.operators.columns import extract_code
+from chalklake.operators.ranking import top_rows
 from chalklake.operators.reshape import METRIC, VALUE
 from chalklake.schema import (
     BRONZE_COLUMNS,
@@ -24,107 +26,108 @@ from chalklake.schema import (
     SCHOOL_TYPE,
 )
 from chalklake.sheets.headers import HEADER_ROWS, sheet_key
-from chalklake.sheets.triage import identifiers, measures
 
 ROWS_PER_BLOCK = 4096
 STANDARD_COLUMNS = ColumnSet((*IDENTIFIER_COLUMNS, *METRIC_COLUMNS))
 _SHOWN_IDENTIFIERS = (DISTRICT, SCHOOL_NAME, SCHOOL_TYPE)
 
+# Of the rows in `repeats`: in each position, the topmost cell that is not blank.
+_FIRST_FILLED = """
+    CASE WHEN size(repeats) = 1 THEN repeats[0].cells
+    ELSE aggregate(
+        sort_array(repeats).cells,
+        CAST(array() AS array<string>),
+        (above, below) -> zip_with(above, coalesce(below, array()), (kept, later) -> if(kept != '', kept, later))
+    ) END"""
 
-def _block(row_idx: str) -> Column:
-    return F.floor(F.col(row_idx) / ROWS_PER_BLOCK)
 
+def _block_key(df: DataFrame) -> list[str]:
+    return [*sheet_key(df), "block"]
 
-def _per_block(layouts: DataFrame, *details: Column | str) -> DataFrame:
-    """The given details of each layout, repeated for every block of its sheet."""
-    chosen = layouts.select(*sheet_key(layouts), (_block("last_row") + 1).alias("block_count"), *details)
-    return chosen.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("block_count") - 1)))
 
+def _per_block(layouts: DataFrame, *details: str) -> DataFrame:
+    """These SQL expressions over each layout, repeated for every block of its sheet."""
+    blocks = f"explode(sequence(0, last_row DIV {ROWS_PER_BLOCK})) AS block"
+    return layouts.selectExpr(*sheet_key(layouts), blocks, *details).repartition(*_block_key(layouts))
 
-def data_rows(rows: DataFrame, layouts: DataFrame, *details: Column) -> DataFrame:
+
+def _join_blocks(rows: DataFrame, details: DataFrame) -> DataFrame:
+    # Layouts grow with the delivery, and compress so well that Spark would take them for small enough to broadcast.
+    return rows.join(details.hint("merge"), _block_key(rows))
+
+
+def with_layout(rows: DataFrame, layouts: DataFrame, *details: str) -> DataFrame:
+    """Add SQL expressions over their sheet's layout to rows that have a `block`."""
+    return _join_blocks(rows, _per_block(layouts, *details))
+
+
+def data_rows(rows: DataFrame, layouts: DataFrame, *details: str) -> DataFrame:
     """The rows below the header of each sheet in `layouts`, with the given details of its layout."""
-    key = sheet_key(rows)
-    blocks = rows.select(*key, _block("row_idx").alias("block"), "row_idx", "cells")
-    joined = blocks.join(_per_block(layouts, "first_row", *details), [*key, "block"])
-    return joined.where(F.col("row_idx") >= F.col("first_row"))
+    blocks = rows.selectExpr(*sheet_key(rows), f"row_idx DIV {ROWS_PER_BLOCK} AS block", "row_idx", "cells")
+    return with_layout(blocks, layouts, "first_row", *details).where("row_idx >= first_row")
 
 
-def identified_rows(rows: DataFrame, layouts: DataFrame, *details: Column) -> DataFrame:
+def identified_rows(rows: DataFrame, layouts: DataFrame, *details: str) -> DataFrame:
     """Data rows with `ids`, their identifier cells from left to right, and whether all are `filled`."""
     return (
-        data_rows(rows, layouts, identifiers()["col_idx"].alias("id_positions"), *details)
-        .withColumn("ids", F.transform("id_positions", lambda at: F.coalesce(F.get("cells", at), F.lit(""))))
+        data_rows(rows, layouts, "identifiers.col_idx AS id_positions", *details)
+        .withColumn("ids", F.expr("transform(id_positions, at -> coalesce(get(cells, at), ''))"))
         .withColumn("filled", ~F.array_contains("ids", ""))
     )
 
 
-def _first_filled(order: str) -> Column:
-    """An aggregate over rows of cells: in each position, the first cell in `order` that is not blank."""
-    group = F.collect_list(F.struct(order, F.coalesce("cells", F.array()).alias("cells")))
-    merged = F.aggregate(
-        F.sort_array(group)["cells"],
-        F.array().cast("array<string>"),
-        lambda above, below: F.zip_with(above, below, lambda kept, later: F.when(kept != "", kept).otherwise(later)),
+def _merge_within_blocks(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*_block_key(rows), "last_row", "ids")
+        .agg(F.min("row_idx").alias("row_idx"), F.collect_list(F.struct("row_idx", "cells")).alias("repeats"))
+        .withColumn("cells", F.expr(_FIRST_FILLED))
     )
-    return F.when(F.size(group) == 1, group[0]["cells"]).otherwise(merged)
 
 
-def merge_repeated_rows(rows: DataFrame, layouts: DataFrame, *details: Column) -> DataFrame:
-    """One row of cells per sheet and identifier values, with the given details of the sheet's layout.
+def merge_repeated_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One row of `cells` per sheet and identifier values, in one of the sheet's blocks.
 
     Rows with a blank identifier are dropped. Rows with equal identifiers merge cell by cell, the
     topmost value winning. They merge within each block and then across blocks, so no group holds
-    more than one block's rows, or one row per block, however often an identifier repeats.
+    more than one block's rows, or one row per block, however often an identifier repeats. The
+    second pass costs a shuffle, and is left out if every sheet fits in one block.
     """
-    key = sheet_key(rows)
-    within_blocks = (
-        identified_rows(rows, layouts)
-        .where("filled")
-        .groupBy(*key, "block", "block_count", "ids")
-        .agg(_first_filled("row_idx").alias("cells"))
-    )
-    # Identifiers are dealt out over the sheet's blocks, so one shuffle serves the merge and the join.
-    across_blocks = (
-        within_blocks.withColumnRenamed("block", "source_block")
-        .withColumn("block", F.pmod(F.xxhash64("ids"), "block_count"))
-        .repartition(*key, "block")
-        .groupBy(*key, "block", "ids")
-        .agg(_first_filled("source_block").alias("cells"))
-    )
-    return across_blocks.join(_per_block(layouts, *details), [*key, "block"])
-
-
-def _indicator_plans(columns: ColumnSet) -> Column:
-    """For each indicator of a layout, the cells that make its Bronze row."""
-
-    def plan(indicator: Column) -> Column:
-        used = F.filter("columns", lambda column: ~column["is_measure"] | (column[INDICATOR] == indicator))
-        return F.struct(indicator.alias(INDICATOR), used.alias("used"))
-
-    def positions(draft: Column) -> Column:
-        return draft.withField("positions", first_positions(draft["used"]["column_name"], draft["used"]["col_idx"]))
-
-    def locate(draft: Column) -> Column:
-        return F.struct(
-            draft[INDICATOR].alias(INDICATOR),
-            F.filter(draft["used"], lambda column: column["is_measure"])["col_idx"].alias("metric_positions"),
-            F.map_contains_key(draft["positions"], PROVINCE).alias("has_province"),
-            columns.locate(draft["positions"]).alias("located"),
-        )
-
-    return F.transform(F.transform(F.transform(F.array_distinct(measures()[INDICATOR]), plan), positions), locate)
-
-
-def _has_values(indicator: Column) -> Column:
-    return F.exists(indicator["metric_positions"], lambda at: F.get("cells", at) != "")
+    merged = _merge_within_blocks(identified_rows(rows, layouts, "last_row").where("filled"))
+    if not layouts.where(F.col("last_row") >= ROWS_PER_BLOCK).isEmpty():
+        # Identifiers are dealt out over the sheet's blocks, so one shuffle serves this merge and the next join.
+        dealt = merged.withColumn("block", F.expr(f"pmod(xxhash64(ids), last_row DIV {ROWS_PER_BLOCK} + 1)"))
+        merged = _merge_within_blocks(dealt.repartition(*_block_key(rows)))
+    return merged.select(*_block_key(rows), "ids", "cells")
 
 
 def bronze_columns(layouts: DataFrame) -> ColumnSet:
     """The standard columns, and every further identifier and metric of these sheets."""
-    names = layouts.select(F.explode(F.array_distinct("columns.column_name")))
+    names = layouts.select(F.explode(F.array_union("identifiers.column_name", "measures.column_name")))
     return ColumnSet.discover(names, STANDARD_COLUMNS.headings)
 
 
+def _indicator_cells(layouts: DataFrame, columns: ColumnSet, carried: Sequence[str]) -> DataFrame:
+    """One row per block and indicator of a sheet, saying which cells make the indicator's Bronze row."""
+    return (
+        _per_block(layouts, "identifiers", "measures", *carried)
+        .withColumn(INDICATOR, F.explode(F.array_distinct(f"measures.{INDICATOR}")))
+        .withColumn("metrics", F.expr(f"filter(measures, measure -> measure.{INDICATOR} = {INDICATOR})"))
+        .withColumn("names", F.concat("identifiers.column_name", "metrics.column_name"))
+        .withColumn("positions", F.concat("identifiers.col_idx", "metrics.col_idx"))
+        .transform(columns.locate, "names", "positions")
+        .transform(extract_code)
+        .selectExpr(
+            *_block_key(layouts),
+            *carried,
+            INDICATOR,
+            INDICATOR_CODE,
+            "located",
+            "metrics.col_idx AS metric_positions",
+            f"if(array_contains(names, '{PROVINCE}'), NULL, sheet) AS default_province",
+        )
+    )
+
+
 def reshape_sheets(
     rows: DataFrame, layouts: DataFrame, columns: ColumnSet = STANDARD_COLUMNS, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -133,39 +136,26 @@ def reshape_sheets(
     A column that a sheet lacks is null, except the province, which is then the sheet's name.
     `keep` names columns to carry along: any of `layouts`, or `ids` for the identifier values.
     """
-    carried = [F.col(name) for name in keep if name in layouts.columns and name not in sheet_key(rows)]
-    long = (
-        merge_repeated_rows(rows, layouts, _indicator_plans(columns).alias("indicators"), *carried)
-        .withColumn("indicators", F.filter("indicators", _has_values))
-        .select("*", F.inline_outer("indicators"))
-        .where(F.col(INDICATOR).isNotNull())
+    carried = [name for name in keep if name in layouts.columns and name not in sheet_key(rows)]
+    long = _join_blocks(merge_repeated_rows(rows, layouts), _indicator_cells(layouts, columns, carried))
+    filled = long.where("exists(metric_positions, at -> get(cells, at) != '')")
+    bronze = (
+        columns.read(filled, "cells", keep=[*keep, INDICATOR, INDICATOR_CODE, "default_province"])
+        .withColumn(PROVINCE, F.coalesce(PROVINCE, "default_province"))
+        .drop("default_province")
     )
-    values = columns.read(F.col("cells"), F.col("located"), reserved=[*keep, INDICATOR, INDICATOR_CODE])
-    values[PROVINCE] = F.when(F.col("has_province"), values[PROVINCE]).otherwise(F.col("sheet"))
-    values[INDICATOR] = F.col(INDICATOR)
-    values[INDICATOR_CODE] = first_word(INDICATOR)
-    return long.select(*keep, *(values[name].alias(name) for name in dict.fromkeys([*BRONZE_COLUMNS, *values])))
+    return bronze.select(*map(quoted, dict.fromkeys([*keep, *BRONZE_COLUMNS, *bronze.columns])))
 
 
 def melt_sheets(rows: DataFrame, layouts: DataFrame, shown: Sequence[str] = _SHOWN_IDENTIFIERS) -> DataFrame:
     """One row per measure cell, blank ones included, with its place and the `shown` identifiers."""
     columns = ColumnSet(tuple(shown))
-    prepared = layouts.withColumn("ids", identifiers()).withColumn(
-        "positions", F.map_from_arrays("ids.column_name", "ids.col_idx")
-    )
-    wide = data_rows(
-        rows,
-        prepared,
-        columns.locate(F.col("positions")).alias("located"),
-        F.transform(measures(), lambda column: column.dropFields("flat_name", "is_measure", "column_name")).alias(
-            "measures"
-        ),
-    )
-    values = columns.read(F.col("cells"), F.col("located"))
+    located = columns.locate(layouts, "identifiers.column_name", "identifiers.col_idx")
+    wide = data_rows(rows, located, "located", "measures")
     return (
-        wide.withColumns(values)
+        columns.read(wide, "cells", keep=[*sheet_key(rows), "row_idx", "cells", "measures"])
         .select("*", F.inline_outer("measures"))
-        .withColumn(VALUE, empty_to_null(F.get("cells", "col_idx")))
+        .withColumns({METRIC: F.col("spelling"), VALUE: empty_to_null(F.get("cells", "col_idx"))})
         .select(*sheet_key(rows), "row_idx", "col_idx", *shown, INDICATOR, METRIC, VALUE)
     )
 
@@ -176,8 +166,5 @@ def preview_sheets(
     """Reshape each sheet's first `n_in` data rows, and keep `n_out` results by identifiers and indicator."""
     key = sheet_key(rows)
     long = reshape_sheets(rows.where(F.col("row_idx") <= header[1] + n_in), layouts, keep=[*key, "ids"])
-    return (
-        long.withColumn("preview_no", F.row_number().over(Window.partitionBy(*key).orderBy("ids", INDICATOR)))
-        .where(F.col("preview_no") <= n_out)
-        .select(*key, "preview_no", *_SHOWN_IDENTIFIERS, INDICATOR, INDICATOR_CODE, *METRIC_COLUMNS)
-    )
+    first = top_rows(long, key, ["ids", INDICATOR], n_out, "preview_no")
+    return first.select(*key, "preview_no", *_SHOWN_IDENTIFIERS, INDICATOR, INDICATOR_CODE, *METRIC_COLUMNS)

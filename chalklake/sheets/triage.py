@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from chalklake.execution import materialize
 from chalklake.operators.reshape import METRIC
-from chalklake.sheets.headers import (
-    COLUMN_FIELDS,
-    HEADER_ROWS,
-    classify_columns,
-    flatten_headers,
-    sheet_key,
-    summarize_sheets,
-)
+from chalklake.schema import INDICATOR
+from chalklake.sheets.headers import HEADER_ROWS, classify_columns, flatten_headers, sheet_key, summarize_sheets
 
 # Lower-cased names of the tabs that hold no province data.
 SKIPPED_SHEETS = ("metadata", "referensi", "cover", "nasional")
@@ -23,16 +17,6 @@ SKIPPED = "skipped"
 LOADED = "loaded"
 
 
-def identifiers() -> Column:
-    """A layout's identifier columns, from left to right."""
-    return F.filter("columns", lambda column: ~column["is_measure"])
-
-
-def measures() -> Column:
-    """A layout's measure columns, from left to right."""
-    return F.filter("columns", lambda column: column["is_measure"])
-
-
 def is_rejected() -> Column:
     return ~F.col("outcome").isin(SKIPPED, LOADED)
 
@@ -51,9 +35,10 @@ def select_sheets(
 def sheet_layouts(
     rows: DataFrame, header: tuple[int, int] = HEADER_ROWS, skip: Collection[str] = SKIPPED_SHEETS
 ) -> DataFrame:
-    """One row per sheet, with its `columns`, its data rows' extent and its `outcome`.
+    """One row per sheet, with its `identifiers`, its `measures`, its data rows' extent and its `outcome`.
 
-    The outcome is the first of these that applies:
+    Both lists run from left to right. They give each column's `col_idx`, indicator and Bronze
+    `column_name`, and the `spelling` that led to this name. The outcome is the first that applies:
 
     - skipped: the sheet's name is in `skip`;
     - read_error: decoding failed somewhere in it;
@@ -62,22 +47,26 @@ def sheet_layouts(
     - name_clash: different headings would fill the same Bronze column;
     - loaded.
     """
-    return gather_layouts(classify_columns(flatten_headers(summarize_sheets(rows, header))), skip)
+    columns = classify_columns(flatten_headers(summarize_sheets(rows, header)))
+    return gather_layouts(columns.withColumn("spelling", F.coalesce(METRIC, "flat_name")), skip)
 
 
 def gather_layouts(columns: DataFrame, skip: Collection[str] = SKIPPED_SHEETS, *extra: Column) -> DataFrame:
     """Fold a table with one row per sheet column into layouts, along with any `extra` aggregates."""
+    column, is_measure = F.struct("col_idx", INDICATOR, "column_name", "spelling"), F.col("is_measure")
     layouts = columns.groupBy(*sheet_key(columns), "first_row", "last_row", "data_rows", "read_error").agg(
-        F.sort_array(F.collect_list(F.when(F.col("col_idx").isNotNull(), F.struct(*COLUMN_FIELDS)))).alias("columns"),
+        F.sort_array(F.collect_list(F.when(~is_measure, column))).alias("identifiers"),
+        F.sort_array(F.collect_list(F.when(is_measure, column))).alias("measures"),
         *extra,
     )
-    names_needed = F.size(identifiers()) + F.size(F.array_distinct(measures()[METRIC]))
+    names_needed = F.size("identifiers") + F.size(F.array_distinct("measures.spelling"))
+    names_given = F.size(F.array_union("identifiers.column_name", "measures.column_name"))
     outcome = (
         F.when(_is_skipped(skip), SKIPPED)
-        .when(F.col("read_error").isNotNull(), "read_error")
+        .when(F.isnotnull("read_error"), "read_error")
         .when(F.col("data_rows") == 0, "no_data")
-        .when(F.size(measures()) == 0, "no_measures")
-        .when(F.size(F.array_distinct("columns.column_name")) < names_needed, "name_clash")
+        .when(F.size("measures") == 0, "no_measures")
+        .when(names_given < names_needed, "name_clash")
         .otherwise(LOADED)
     )
     return layouts.withColumn("outcome", outcome)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalklake.execution import leaves_cores_idle
-from chalklake.operators.alignment import ColumnSet, first_positions
+from chalklake.operators.alignment import ColumnSet
 
 # Every repetition is possessive, so matching takes linear time and no stack on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -54,11 +54,7 @@ def align_records(files: DataFrame, columns: ColumnSet, text: str = "csv_text")
     surplus fields dropped; of a repeated heading, the first counts.
     """
     others = [name for name in files.columns if name != text]
-    headed = with_header(files, text).withColumn("positions", first_positions(F.col("header")))
-    located = headed.select(*others, text, columns.locate(F.col("positions")).alias("located"))
-    values = columns.read(F.col("fields"), F.col("located"), reserved=[*others, "record_no"])
-    return (
-        explode_records(located, text)
-        .where(F.col("record_no") > 0)
-        .select(*others, "record_no", *(value.alias(name) for name, value in values.items()))
-    )
+    headed = with_header(files, text).withColumn("positions", F.transform("header", lambda _, index: index))
+    located = columns.locate(headed, "header", "positions").select(*others, text, "located")
+    records = explode_records(located, text).where(F.col("record_no") > 0)
+    return columns.read(records, "fields", keep=[*others, "record_no"])

@@ -6,6 +6,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalklake.errors import ChalklakeError
+from chalklake.session import is_local
+
 SETTING_PREFIX = "spark.chalklake.jdbc."
 
 # At most eight connections, so that a large cluster does not swamp the database.
@@ -31,8 +34,10 @@ class Database:
         return cls(url, properties) if url else None
 
     @classmethod
-    def embedded(cls) -> "Database":
+    def embedded(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database. Only this process sees it, so it serves local sessions alone."""
+        if not is_local(spark):
+            raise ChalklakeError(f"set {SETTING_PREFIX}url to a database that every executor can reach")
         # Derby stores Spark's strings as CLOBs, which it cannot compare; Spark filters them instead.
         return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"pushDownPredicate": "false"})
 

@@ -1,6 +1,8 @@
 """Small file operations on any Hadoop URI (`file:`, `hdfs:`, `s3a:`), with the session's credentials."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return uri
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name under `parent`, and remove that folder alone when the block ends."""
+    uri = make_temporary_folder(spark, parent)
+    file_system, path = _resolve(spark, uri)
+    try:
+        yield uri
+    finally:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

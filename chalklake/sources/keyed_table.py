@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalklake.execution import materialize
+from chalklake.execution import materialize, scratch_scope
 from chalklake.operators.ranking import latest_rows
 from chalklake.sources import files
 from chalklake.sources.storage import replace_partitions, write_parquet
@@ -37,10 +37,11 @@ class KeyedTable:
             replace_partitions(self._latest(changes), self._rows, _BUCKET)
             return
 
-        changes = materialize(self._latest(changes))
-        touched = [row[_BUCKET] for row in changes.select(_BUCKET).distinct().collect()]
-        stored = self._read(self._rows).where(F.col(_BUCKET).isin(touched))
-        write_parquet(self._latest(stored.unionByName(changes)), self._pending)
+        with scratch_scope(self.spark):
+            changes = materialize(self._latest(changes))
+            touched = [row[_BUCKET] for row in changes.select(_BUCKET).distinct().collect()]
+            stored = self._read(self._rows).where(F.col(_BUCKET).isin(touched))
+            write_parquet(self._latest(stored.unionByName(changes)), self._pending)
         self._finish_pending()
 
     def read(self) -> DataFrame:

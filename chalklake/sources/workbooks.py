@@ -26,8 +26,10 @@ _SHEET_ROW = pa.schema(
 )
 _ROWS_PER_BATCH = 2_000
 
-# With cores to spare, a workbook gets one reader per this many bytes, and they share out its sheets.
-_BYTES_PER_READER = 256 * 1024
+# A workbook gets one reader per this many bytes, and its readers share out its sheets. The first
+# size holds while cores would otherwise stand idle, the second in a delivery that fills the cluster.
+BYTES_PER_READER_WHEN_IDLE = 256 * 1024
+BYTES_PER_READER = 32 * 1024 * 1024
 _MAX_READERS = 32
 
 
@@ -66,16 +68,19 @@ def header_catalog(rows: DataFrame, header_row: int = 0) -> DataFrame:
 
 
 def _share_out(files: DataFrame) -> DataFrame:
-    """One row per workbook and reader. A delivery that fills the cluster is read where it lies."""
-    if not leaves_cores_idle(files):
-        return files.withColumns({"readers": F.lit(1), "reader": F.lit(0)})
+    """One row per workbook and reader. In a delivery that fills the cluster, only outsize workbooks move."""
+    size = F.zeroifnull(F.length("xlsx_bytes"))
     cores = files.sparkSession.sparkContext.defaultParallelism
-    wanted = F.floor(F.coalesce(F.length("xlsx_bytes"), F.lit(0)) / _BYTES_PER_READER) + 1
-    return (
-        files.withColumn("readers", F.least(wanted, F.lit(min(cores, _MAX_READERS))))
-        .withColumn("reader", F.explode(F.sequence(F.lit(0), F.col("readers") - 1)))
-        .repartition(cores)
-    )
+
+    def deal(workbooks: DataFrame, bytes_per_reader: int) -> DataFrame:
+        readers = F.least(F.floor(size / bytes_per_reader) + 1, F.lit(min(cores, _MAX_READERS)))
+        shares = workbooks.withColumn("readers", readers).selectExpr("*", "explode(sequence(0, readers - 1)) AS reader")
+        return shares.repartition(cores)
+
+    if leaves_cores_idle(files):
+        return deal(files, BYTES_PER_READER_WHEN_IDLE)
+    ordinary = files.where(size < BYTES_PER_READER).withColumns({"readers": F.lit(1), "reader": F.lit(0)})
+    return deal(files.where(size >= BYTES_PER_READER), BYTES_PER_READER).unionByName(ordinary)
 
 
 def _decode_share(share: dict, skip: Collection[str], last_row: int | None) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,10 @@
 """Bronze, Silver and Gold, fed by streams. A stream that stops resumes without losing or doubling a row."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chalklake.functions.text import named
+from chalklake.execution import scratch_scope
+from chalklake.functions.hashing import fingerprint
 from chalklake.layers.bronze import build_bronze, decode_workbooks, quarantine
 from chalklake.layers.gold import Mart
 from chalklake.layers.lake import Lake
@@ -21,9 +21,10 @@ def bronze_writer(workbooks: DataFrame, lake: Lake) -> DataStreamWriter:
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        bronze, rejected = build_bronze(decode_workbooks(batch), keep=("workbook_id", "sheet"))
-        quarantine(rejected, f"{lake.quarantine('streamed_sheets')}/batch={batch_id}", "sheets or workbooks")
-        write_parquet(bronze, f"{lake.bronze_batches}/{batch_id}")
+        with scratch_scope(batch.sparkSession):
+            bronze, rejected = build_bronze(decode_workbooks(batch), keep=("workbook_id", "sheet"))
+            quarantine(rejected, f"{lake.quarantine('streamed_sheets')}/batch={batch_id}", "sheets or workbooks")
+            write_parquet(bronze, f"{lake.bronze_batches}/{batch_id}")
 
     return workbooks.writeStream.foreachBatch(load).option("checkpointLocation", lake.state("bronze_stream"))
 
@@ -36,14 +37,10 @@ def read_streamed_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
 def silver_writer(bronze: DataFrame, lake: Lake) -> DataStreamWriter:
     """Append cleaned rows to Silver, dropping exact repeats however far apart they arrive.
 
-    No row may ever be forgotten, so the state holds only a SHA-256 digest of each raw row.
+    No row may ever be forgotten, so the state holds only a 16-byte fingerprint of each raw row.
     """
-    raw_values = F.to_json(F.array(*(named(name).cast("string") for name in bronze.columns)))
-    silver = (
-        clean_rows(bronze.withColumn("raw_digest", F.unhex(F.sha2(raw_values, 256))))
-        .dropDuplicates(["raw_digest"])
-        .drop("raw_digest")
-    )
+    halves = fingerprint(bronze.columns)
+    silver = clean_rows(bronze.withColumns(halves)).dropDuplicates(list(halves)).drop(*halves)
     writer = silver.writeStream.format("parquet").partitionBy(PROVINCE)
     return writer.options(path=lake.silver, checkpointLocation=lake.state("silver_stream"))
 

@@ -86,7 +86,7 @@ def test_a_province_missing_from_the_new_release_disappears(spark, lake):
 
 
 def test_publishing_twice_leaves_each_mart_once_in_both_places(spark, silver, lake):
-    database, expected = Database.embedded(), gold.stack_marts(gold.build_gold(silver)).toArrow()
+    database, expected = Database.embedded(spark), gold.stack_marts(gold.build_gold(silver)).toArrow()
     for _ in range(2):
         gold.publish_gold(silver, lake, database)
     assert_same_rows(gold.stack_marts(gold.read_gold(spark, lake)), expected)

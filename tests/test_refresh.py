@@ -29,7 +29,7 @@ def test_workbook_files_become_marts_and_a_second_copy_changes_nothing(spark, tm
     data = [["1", "Kota A", "Baik"], ["2", "Kota A", "Baik"], ["3", "Kota A", "Kurang"], ["4", "Kota A", "Sedang"]]
     content = workbook({"Utara": sheet([None, None, "A.1 x"], ["No", "Kabupaten/Kota", LABEL_HEADING], *data)})
     (tmp_path / "inbox").mkdir()
-    database = Database.embedded()
+    database = Database.embedded(spark)
     for copies in (1, 2):
         (tmp_path / "inbox" / f"{copies}.xlsx").write_bytes(content)
         report = run_pipeline(spark, str(tmp_path / "inbox"), lake.root, database)

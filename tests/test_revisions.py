@@ -14,7 +14,7 @@ from chalklake.plans import inputs
 from chalklake.plans.statements import statement
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plans import data_files, province_folders
-from tests.support.tables import facts, hour, revisions
+from tests.support.tables import facts, hour, revisions, write_tables
 
 RELEASE = facts({}, {"catatan": "again"}, {"kode_sekolah": None}, {"kode_sekolah": "003", "provinsi": "Timur"})
 
@@ -77,14 +77,15 @@ def test_a_batch_that_was_not_committed_is_booked_again(spark, lake):
         ledger.open(silver)
 
 
-def test_history_joins_equal_labels_across_hours_and_ends_at_withdrawals(spark):
+def test_history_joins_equal_labels_across_hours_and_ends_at_withdrawals(spark, tmp_path):
     labels = {0: "Baik", 0.5: " BAIK", 30: "Baik", 30.2: "Kurang", 30.4: "Baik", 30.6: None, 31: "Baik", 99: "Baik"}
     changes = [
         {"revision_id": number, "revised_at": hour(at), "label_capaian": label, "withdrawn": label is None}
         for number, (at, label) in enumerate(labels.items(), 1)
     ]
     outvoted = {"revision_id": 0, "revised_at": hour(30), "label_capaian": "Rendah"}
-    history = label_history(spark.createDataFrame(revisions(*reversed(changes), changes[0], outvoted)))
+    data_dir = write_tables(tmp_path, capaian_revisions=revisions(*reversed(changes), changes[0], outvoted))
+    history = label_history(inputs.revisions(spark, data_dir))
     expected = [
         (hour(0), hour(30.2), "baik", 3),
         (hour(30.2), hour(30.4), "kurang", 1),

@@ -60,7 +60,7 @@ def test_parquet_is_replaced(spark, tmp_path):
 
 
 def test_a_database_table_is_replaced_and_keeps_its_text(spark):
-    database, rows = Database.embedded(), spark.createDataFrame(list(enumerate(TEXTS)), "number long, text string")
+    database, rows = Database.embedded(spark), spark.createDataFrame(list(enumerate(TEXTS)), "number long, text string")
     write_jdbc(spark.range(3), database, "texts")
     write_jdbc(rows, database, "texts")
     assert_same_rows(read_jdbc(spark, database, "texts"), rows)
