@@ -1,54 +1,21 @@
-"""Reported districts set against the official register and its borders."""
+"""Inequality among the official districts, and how it follows their borders."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalklake.analysis.regions import above_national_share
 from chalklake.execution import materialize
-from chalklake.functions.labels import GOOD_PCT, RED, TOTAL
+from chalklake.functions.labels import GOOD_PCT, RED, TOTAL, is_red
 from chalklake.functions.numbers import percentage
-from chalklake.functions.text import fold
-from chalklake.layers.gold import region_performance
-from chalklake.operators.graph import with_components
-from chalklake.schema import DISTRICT, PROVINCE, REGION, UNKNOWN
-
-
-def _as_in_silver(register: DataFrame) -> DataFrame:
-    return register.withColumns({name: fold(name) for name in REGION})
-
-
-def match_district_names(silver: DataFrame, register: DataFrame, max_edits: int = 3) -> DataFrame:
-    """Each reported district with the nearest official one of its province, if within `max_edits`.
-
-    Only distinct names are compared, and only with official names of a length within reach. Ties
-    go to the smallest `district_id`.
-    """
-    reported = (
-        silver.where(F.col(DISTRICT) != UNKNOWN)
-        .groupBy(*REGION)
-        .agg(F.count("*").alias("row_count"), F.length(DISTRICT).alias("length"))
-    )
-    official_length = F.length(fold(DISTRICT))
-    official = register.select(
-        fold(PROVINCE).alias(PROVINCE),
-        F.explode(F.sequence(official_length - max_edits, official_length + max_edits)).alias("length"),
-        "district_id",
-        F.col(DISTRICT).alias("official_name"),
-    )
-    edits = F.levenshtein(DISTRICT, fold("official_name"), max_edits)
-    candidate = F.when(edits >= 0, F.struct(edits.alias("edit_distance"), "district_id", "official_name"))
-    return (
-        reported.join(official, [PROVINCE, "length"], "left")
-        .groupBy(*REGION, "row_count")
-        .agg(F.min(candidate).alias("match"))
-        .select(*REGION, "row_count", "match.district_id", "match.official_name", "match.edit_distance")
-    )
+from chalklake.operators.cleaning import standardize_text
+from chalklake.operators.graph import simple_edges, with_components
+from chalklake.schema import DISTRICT, INDICATOR_CODE, PROVINCE, REGION
 
 
 def district_spread(performance: DataFrame, register: DataFrame) -> DataFrame:
     """Per province: its best, worst and median official district by good share, and the gap."""
     share = F.col(GOOD_PCT)
-    official = performance.join(_as_in_silver(register), list(REGION), "left_semi")
+    official = performance.join(standardize_text(register), list(REGION), "left_semi")
     return official.groupBy(PROVINCE).agg(
         F.count("*").alias("district_count"),
         F.min_by(DISTRICT, F.struct(-share, DISTRICT)).alias("best_district"),
@@ -67,7 +34,7 @@ def red_district_belts(performance: DataFrame, register: DataFrame, borders: Dat
     """
     lagging = (
         above_national_share(materialize(performance), RED)
-        .join(_as_in_silver(register), list(REGION))
+        .join(standardize_text(register), list(REGION))
         .select("district_id", percentage(RED, TOTAL).alias("red_pct"))
     )
     inner_borders = borders
@@ -75,3 +42,34 @@ def red_district_belts(performance: DataFrame, register: DataFrame, borders: Dat
         inner_borders = inner_borders.join(lagging.select(F.col("district_id").alias(side)), side, "left_semi")
     edges = inner_borders.select("district_id", "neighbor_id")
     return with_components(lagging, "district_id", edges, "belt_id", "belt_size")
+
+
+def red_share_clustering(silver: DataFrame, register: DataFrame, borders: DataFrame) -> DataFrame:
+    """Per indicator, Moran's I of the official districts' red shares, with borders as the neighbourhood.
+
+    Near 1, weak districts lie next to each other, which calls for a regional remedy; near 0, they
+    are scattered. It is null if no two reporting districts touch, or if all have the same share.
+    """
+    shares = materialize(
+        silver.where(F.isnotnull(INDICATOR_CODE))
+        .groupBy(*REGION, INDICATOR_CODE)
+        .agg((F.count_if(is_red()) / F.count("*")).alias("share"))
+        .join(standardize_text(register), list(REGION))
+        .select(INDICATOR_CODE, "district_id", "share")
+    )
+    spread = shares.groupBy(INDICATOR_CODE).agg(
+        F.count("*").alias("district_count"),
+        F.avg("share").alias("mean"),
+        F.when(F.max("share") > F.min("share"), F.var_pop("share")).alias("variance"),
+    )
+    neighbours = (
+        simple_edges(borders.select("district_id", "neighbor_id"))
+        .join(shares.toDF(INDICATOR_CODE, "source", "here"), "source")
+        .join(shares.toDF(INDICATOR_CODE, "target", "there"), [INDICATOR_CODE, "target"])
+    )
+    likeness = (F.col("here") - F.col("mean")) * (F.col("there") - F.col("mean")) / F.col("variance")
+    return (
+        spread.join(neighbours, INDICATOR_CODE, "left")
+        .groupBy(INDICATOR_CODE, "district_count")
+        .agg(F.count("here").alias("border_count"), F.avg(likeness).alias("morans_i"))
+    )

@@ -1,19 +1,25 @@
-"""Which school codes belong to one school."""
+"""Which school codes belong to one school, and which have ended up with the wrong one."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalklake.analysis.releases import IS_NEW, both_releases, in_new, in_old
 from chalklake.execution import materialize
 from chalklake.functions.text import clean
 from chalklake.operators.graph import with_components
+from chalklake.operators.ranking import top_rows
 from chalklake.schema import REGION, SCHOOL_CODE, SCHOOL_NAME, UNKNOWN
 
 IDENTITY = (*REGION, SCHOOL_NAME)
 
 
+def _has_identity() -> Column:
+    return ~F.array_contains(F.array(*IDENTITY), UNKNOWN)
+
+
 def identity_groups(tables: Sequence[DataFrame]) -> DataFrame:
     """Every school code in these raw or cleaned tables, with its group's smallest code and its size.
 
@@ -26,10 +32,46 @@ def identity_groups(tables: Sequence[DataFrame]) -> DataFrame:
         rows.where(F.col(SCHOOL_CODE).isNotNull()).withColumns({name: clean(name) for name in IDENTITY}).distinct()
     )
     shared = (
-        sightings.where(~F.array_contains(F.array(*IDENTITY), UNKNOWN))
+        sightings.where(_has_identity())
         .groupBy(*IDENTITY)
         .agg(F.min(SCHOOL_CODE).alias("first_code"), F.count("*").alias("codes"))
         .where(F.col("codes") > 1)
     )
     edges = sightings.join(materialize(shared), list(IDENTITY)).select(SCHOOL_CODE, "first_code")
     return with_components(sightings.select(SCHOOL_CODE).distinct(), SCHOOL_CODE, edges, "group_code", "group_size")
+
+
+def _codes_then_and_now(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each code of the new release with its school's identity and that school's `old_code`, if it had one.
+
+    Stray rows and rare spellings are outvoted: an identity has the code that most of its rows
+    carry, and a code the identity that most of its rows carry.
+    """
+    sightings = (
+        both_releases(old, new)
+        .where(F.isnotnull(SCHOOL_CODE) & _has_identity())
+        .groupBy(*IDENTITY, IS_NEW, SCHOOL_CODE)
+        .count()
+    )
+    vote = F.struct((-F.col("count")).alias("rarity"), SCHOOL_CODE)
+    identities = (
+        sightings.groupBy(*IDENTITY)
+        .agg(F.min(in_new(vote)).alias("new"), F.min(in_old(vote))[SCHOOL_CODE].alias("old_code"))
+        .where(F.isnotnull("new"))
+        .select(*IDENTITY, "new.*", "old_code")
+    )
+    return top_rows(identities, [SCHOOL_CODE], ["rarity", *IDENTITY], 1, "place").drop("rarity", "place")
+
+
+def slipped_codes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The schools that the old release lists under a code which belongs to another school in the new one.
+
+    A school that was merely recoded leaves its old code unused, and is not listed. Where a code
+    column has slipped, each school carries the next one's code; such a chain is named by its
+    smallest code, `chain_code`, and `chain_size` counts its codes.
+    """
+    schools = materialize(_codes_then_and_now(old, new))
+    in_use = schools.select(F.col(SCHOOL_CODE).alias("old_code"))
+    slipped = materialize(schools.where(F.col("old_code") != F.col(SCHOOL_CODE)).join(in_use, "old_code", "left_semi"))
+    chained = with_components(slipped, SCHOOL_CODE, slipped.select(SCHOOL_CODE, "old_code"), "chain_code", "chain_size")
+    return chained.select(SCHOOL_CODE, *IDENTITY, "old_code", "chain_code", "chain_size")

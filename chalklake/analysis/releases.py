@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from chalklake.execution import materialize
 from chalklake.functions.labels import GOOD_PCT, is_good, is_red
-from chalklake.functions.numbers import percentage
+from chalklake.functions.numbers import FALLING, RISING, change, percentage
+from chalklake.functions.text import fold
 from chalklake.layers.gold import region_performance
-from chalklake.layers.silver import coded_rows
+from chalklake.layers.silver import coded_rows, scored_rows
+from chalklake.operators.columns import add_percentage
 from chalklake.operators.ranking import rank_by_percentage
 from chalklake.operators.sets import list_distinct
-from chalklake.schema import FACT, INDICATOR_CODE, LABEL, REGION, USUAL_LABELS
+from chalklake.schema import CHANGE, FACT, INDICATOR_CODE, LABEL, REGION, SCHOOL_CODE, USUAL_LABELS
 
 IS_NEW = "is_new"
 
@@ -84,3 +86,28 @@ def district_rank_shift(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .withColumn("places_gained", F.col("old_rank") - F.col("new_rank"))
     )
+
+
+def change_contradictions(old: DataFrame, new: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """The schools whose reported changes since last year disagree with their scores in the two releases.
+
+    A row is checked if it has a score, states a number, 'up' or 'down', and its fact had just one
+    score before. A number is wrong if it misses the difference by more than `tolerance`, and a word
+    if the score moved further than that the other way. A school that is wrong nearly throughout
+    has most likely been compared with another school.
+    """
+    old_scores = (
+        scored_rows(coded_rows(old))
+        .groupBy(*FACT)
+        .agg(F.when(F.min("nilai") == F.max("nilai"), F.min("nilai")).alias("old_score"))
+        .dropna()
+    )
+    moved, word = F.col("nilai") - F.col("old_score"), fold(CHANGE)
+    miss = F.coalesce(F.abs(change() - moved), F.when(word == RISING, -moved).when(word == FALLING, moved))
+    schools = (
+        scored_rows(new)
+        .join(materialize(old_scores), list(FACT))
+        .groupBy(SCHOOL_CODE)
+        .agg(F.count(miss).alias("checked_rows"), F.count_if(miss > tolerance).alias("wrong_rows"))
+    )
+    return add_percentage(schools.where(F.col("wrong_rows") > 0), "wrong_rows", "checked_rows", "wrong_pct")

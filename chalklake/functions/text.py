@@ -18,6 +18,9 @@ WHITE_SPACE = (
 WORD_BREAKS = " /-"
 RELEASE_TOKENS = ("2025",)
 
+# A dotted indicator code at the start of an upper-cased text.
+LEADING_CODE = r"\A([A-Z](?:\.[0-9]++)++)\.?(?![0-9A-Z])"
+
 
 def quoted(name: str) -> str:
     """A column name as Spark must be given it if it may hold dots or backticks."""
@@ -58,6 +61,11 @@ def first_word(text: Column | str) -> Column:
     return F.substring_index(text, " ", 1)
 
 
+def leading_code(text: Column | str) -> Column:
+    """The well-formed indicator code that a text starts with, in any case and before any separator; else null."""
+    return empty_to_null(F.regexp_extract(F.upper(text), LEADING_CODE, 1))
+
+
 def sorted_list(values: Column | str) -> Column:
     """An array as one text, in code point order and parted by bars."""
     return F.array_join(F.sort_array(values), "|")

@@ -68,9 +68,9 @@ def land_bronze(spark: SparkSession, source: str, lake: Lake) -> int:
     return store_bronze(read_csv(spark, source), lake)
 
 
-def read_bronze(spark: SparkSession, lake: Lake, keep_empty: bool = False) -> DataFrame:
-    """The stored Bronze as text, empty text being null unless `keep_empty`. Raises if it is missing or unreadable."""
-    return read_csv(spark, lake.bronze, line_end=LINE_END, keep_empty=keep_empty)
+def read_bronze(spark: SparkSession, lake: Lake, keep_empty: bool = False, infer_types: bool = False) -> DataFrame:
+    """The stored Bronze, with the options of `read_csv`. Raises if it is missing or unreadable."""
+    return read_csv(spark, lake.bronze, infer_types=infer_types, line_end=LINE_END, keep_empty=keep_empty)
 
 
 def bronze_from_wide_tables(tables: Mapping[str, DataFrame], order_by: str) -> DataFrame:

@@ -22,14 +22,14 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
     of any length need only logarithmically many passes. Passes are plain aggregates and joins, and
     stop once the count of remaining edges shows that a single task can finish.
     """
-    edges = _simplify(edges.toDF("source", "target"))
+    edges = materialize(simple_edges(edges))
     merges = []
     while edges.count() > small_graph_edges:
         leaders = _choose_leaders(edges, seed=len(merges))
         merges.append(leaders)
         for end in ("source", "target"):
             edges = edges.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
-        edges = _simplify(edges)
+        edges = materialize(simple_edges(edges))
 
     roots = materialize(edges.repartition(1).mapInArrow(_find_roots, edges.schema).toDF("node", "root"))
     for leaders in reversed(merges):
@@ -47,12 +47,10 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame, component: st
     )
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
-    """Each edge once, without loops."""
-    ends = edges.where(F.col("source") != F.col("target")).select(
-        F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    )
-    return materialize(ends.distinct())
+def simple_edges(edges: DataFrame) -> DataFrame:
+    """Each undirected edge of a two-column table once, as `source` and `target`, without loops."""
+    ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
+    return ends.select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target")).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

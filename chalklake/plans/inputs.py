@@ -39,6 +39,11 @@ def register(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "district_register")
 
 
+def borders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official districts that touch."""
+    return read_table(spark, data_dir, "district_borders")
+
+
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official indicators of the new release."""
     return read_table(spark, data_dir, "indicator_catalog")

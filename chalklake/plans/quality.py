@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalklake.analysis import districts, quality, scores
+from chalklake.analysis import matching, quality, scores
 from chalklake.layers.bronze import quarantine
 from chalklake.layers.lake import Lake
 from chalklake.plans import inputs
-from chalklake.schema import DISTRICT, FACT, SCORE
+from chalklake.schema import DISTRICT, FACT, INDICATOR, INDICATOR_CODE, SCORE
 
 
 def validity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,18 @@ def indicator_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported district names, misspellings included, matched to the official register."""
-    return districts.match_district_names(inputs.silver(spark, data_dir, DISTRICT), inputs.register(spark, data_dir))
+    return matching.match_district_names(inputs.silver(spark, data_dir, DISTRICT), inputs.register(spark, data_dir))
+
+
+def province_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official province of every reported place, also where its rows give a title, a code or none."""
+    return matching.match_province_names(inputs.bronze(spark, data_dir), inputs.register(spark, data_dir))
+
+
+def indicator_code_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported indicator codes and headings, malformed and reworded ones included, matched to the catalog."""
+    silver = inputs.silver(spark, data_dir, INDICATOR_CODE, INDICATOR)
+    return matching.match_indicators(silver, inputs.catalog(spark, data_dir))
 
 
 def score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

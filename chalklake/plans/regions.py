@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalklake.analysis import districts, intervals, regions, scores
+from chalklake.analysis import districts, intervals, matching, regions, scores
 from chalklake.layers import gold
 from chalklake.layers.lake import Lake
 from chalklake.layers.silver import read_silver, store_silver
@@ -18,7 +18,6 @@ from chalklake.schema import (
     SCHOOL_TYPE,
     SCORE,
 )
-from chalklake.sources.tables import read_table
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +35,11 @@ def region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.region_performance(inputs.silver(spark, data_dir, DISTRICT, LABEL))
 
 
+def official_region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good share of each official district, counting the rows with a misspelled or missing place too."""
+    return matching.official_performance(inputs.bronze(spark, data_dir), inputs.register(spark, data_dir))
+
+
 def top_bottom_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and ten worst districts by good share."""
     return regions.top_bottom_regions(region_performance(spark, data_dir))
@@ -85,10 +89,16 @@ def district_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def red_district_belts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous belts of districts whose red share is above the national one."""
-    register, borders = inputs.register(spark, data_dir), read_table(spark, data_dir, "district_borders")
+    register, borders = inputs.register(spark, data_dir), inputs.borders(spark, data_dir)
     return districts.red_district_belts(region_performance(spark, data_dir), register, borders)
 
 
+def red_share_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each indicator, how far districts with a high red share lie next to each other."""
+    silver = inputs.silver(spark, data_dir, DISTRICT, INDICATOR_CODE, LABEL)
+    return districts.red_share_clustering(silver, inputs.register(spark, data_dir), inputs.borders(spark, data_dir))
+
+
 def performance_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each province's good share, from resampling whole schools."""
     return intervals.performance_intervals(inputs.silver(spark, data_dir, SCHOOL_CODE, LABEL))

@@ -6,7 +6,7 @@ from chalklake.analysis import identity, linkage, releases
 from chalklake.layers import revisions
 from chalklake.models import forecast
 from chalklake.plans import inputs
-from chalklake.schema import DISTRICT, LABEL
+from chalklake.schema import CHANGE, DISTRICT, FACT, LABEL, SCORE
 
 
 def _old_and_new(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -29,6 +29,12 @@ def district_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.district_rank_shift(old, new)
 
 
+def change_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schools whose reported changes since last year disagree with their scores in the two releases."""
+    old, new = inputs.prior_silver(spark, data_dir), inputs.silver(spark, data_dir, *FACT, SCORE, CHANGE)
+    return releases.change_contradictions(old, new)
+
+
 def red_label_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk, judged from the last release, that each fact is red in the new one."""
     return forecast.red_label_forecast(*_old_and_new(spark, data_dir))
@@ -45,6 +51,11 @@ def school_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups([table(spark, data_dir) for table in tables])
 
 
+def slipped_school_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schools that the last release lists under another school's code, with the right one."""
+    return identity.slipped_codes(*_old_and_new(spark, data_dir))
+
+
 def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections as a history of each fact's label, with validity periods."""
     return revisions.label_history(inputs.revisions(spark, data_dir))

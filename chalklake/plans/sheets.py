@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalklake.execution import materialize
 from chalklake.layers.bronze import quarantine
 from chalklake.layers.lake import Lake
+from chalklake.plans import inputs
 from chalklake.sheets import audit
 from chalklake.sheets.headers import header_columns
 from chalklake.sheets.recovery import recover_sheets
@@ -32,6 +33,12 @@ def workbook_header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_catalog(scan_workbooks(read_table(spark, data_dir, "workbooks"), last_row=0))
 
 
+def workbook_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the daily load: what would become of each sheet with a value, and of each unopenable file."""
+    layouts = sheet_layouts(scan_workbooks(read_table(spark, data_dir, "workbooks")))
+    return layouts.select("workbook_id", "file_name", "sheet", "outcome", "data_rows")
+
+
 def sheet_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's two-row header as a list of identifier and measure columns, with their Bronze names."""
     return header_columns(read_table(spark, data_dir, "sheet_rows"))
@@ -73,4 +80,4 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows recovered from sheets with shifted, merged or reworded headings."""
-    return recover_sheets(read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "indicator_catalog"))
+    return recover_sheets(read_table(spark, data_dir, "sheet_rows"), inputs.catalog(spark, data_dir))

@@ -1,20 +1,5 @@
 -- Each reported district with the nearest official name of its province, within three edits.
--- DuckDB counts edits in bytes, so each character is first replaced by its position among both names' own.
-WITH pairs AS (
-    SELECT reported.provinsi, reported.kabupaten_kota, district_id, register.kabupaten_kota AS official_name,
-        string_split(reported.kabupaten_kota, '') AS ours,
-        regexp_extract_all(lower(trim(register.kabupaten_kota, ' ')), '(?s).') AS theirs,
-        list_distinct(ours || theirs) AS alphabet
-    FROM ${region_performance} AS reported
-    JOIN district_register AS register ON reported.provinsi = lower(trim(register.provinsi, ' '))),
-distances AS (
-    SELECT *, CAST(levenshtein(
-        array_to_string([chr(list_position(alphabet, letter)) FOR letter IN ours], ''),
-        coalesce(array_to_string([chr(list_position(alphabet, letter)) FOR letter IN theirs], ''), '')
-    ) AS INT) AS edit_distance
-    FROM pairs)
+WITH places AS (
+    SELECT *, provinsi AS official_province FROM ${region_performance} WHERE kabupaten_kota <> 'tidak diketahui')
 SELECT provinsi, kabupaten_kota, total_indikator AS row_count, district_id, official_name, edit_distance
-FROM ${region_performance}
-LEFT JOIN (SELECT * FROM distances WHERE edit_distance <= 3) USING (provinsi, kabupaten_kota)
-WHERE kabupaten_kota <> 'tidak diketahui'
-QUALIFY row_number() OVER (PARTITION BY provinsi, kabupaten_kota ORDER BY edit_distance, district_id) = 1
+FROM ${nearest_districts}

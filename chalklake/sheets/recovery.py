@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalklake.execution import materialize
-from chalklake.functions.text import empty_to_null, heading_to_name, sorted_list, strip
+from chalklake.functions.text import LEADING_CODE, empty_to_null, heading_to_name, leading_code, sorted_list, strip
 from chalklake.operators.columns import STANDARD_NAMES
 from chalklake.schema import (
     CHANGE,
@@ -52,8 +52,6 @@ METRIC_WORDINGS = {
     CHANGE: "(?:perubahan|selisih)(?:nilai|skor)?(?:capaian)?(?:(?:dari)?tahunlalu)?",
 }
 
-_LEADING_CODE = r"\A([A-Z](?:\.[0-9]+)+)\.?(?![0-9A-Z])"
-
 
 def _letters(heading: Column | str) -> Column:
     """A heading without case, spacing, punctuation or the release year. Other years keep it apart."""
@@ -104,15 +102,15 @@ def _with_official_heading(columns: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `official`, the catalog's heading for each `heading`: by its code, or by its name if it has none."""
 
     def without_code(heading: str) -> Column:
-        return _letters(F.regexp_replace(F.upper(heading), _LEADING_CODE, ""))
+        return _letters(F.regexp_replace(F.upper(heading), LEADING_CODE, ""))
 
     known = (
         catalog.select(INDICATOR, F.explode(F.array(INDICATOR_CODE, without_code(INDICATOR))).alias("known_as"))
         .groupBy("known_as")
         .agg(F.when(F.min(INDICATOR) == F.max(INDICATOR), F.min(INDICATOR)).alias("official"))
     )
-    code = empty_to_null(F.regexp_extract(F.upper("heading"), _LEADING_CODE, 1))
-    return columns.withColumn("known_as", F.coalesce(code, without_code("heading"))).join(known, "known_as", "left")
+    known_as = F.coalesce(leading_code("heading"), without_code("heading"))
+    return columns.withColumn("known_as", known_as).join(known, "known_as", "left")
 
 
 def _repair_columns(sheets: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -171,6 +171,7 @@ def awkward_tables(seed: int) -> dict[str, pa.Table]:
     borders = [(random.randrange(28), random.randrange(28)) for _ in range(40)]
     duties = [["SD", " smp"], ["sd", "SD"], None, [], [None, "SLB"], [""], ["SMP"], ["SD"]]
     catalog = [(code, f"{code} Resmi", types) for code, types in zip([*_CODES, "F.1"], duties, strict=True)]
+    catalog += [("G.1", "A.1 Nama", None), ("G.2", _ODD_VALUES["indikator"][-1], None)]
     return {
         "bronze_capaian": _bronze(random),
         "silver_prior": _prior_silver(random),

@@ -22,6 +22,13 @@ def test_nulls_are_equal_to_each_other_but_not_to_empty_text(spark):
     assert_same_rows(cleaning.dedupe_rows(spark.createDataFrame(rows * 2, "x string, y string")), rows)
 
 
+def test_columns_that_are_not_kept_still_tell_rows_apart(spark):
+    others = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
+    rows = spark.createDataFrame([("k", *other) for other in others * 2], "`k.1` string, x string, `y``z` string")
+    assert_same_rows(cleaning.dedupe_rows(rows, keep=["k.1"]), [("k",)] * len(others))
+    assert cleaning.dedupe_rows(rows, keep=rows.columns).count() == len(others)
+
+
 def test_values_that_do_not_convert_become_null(spark):
     rows = spark.createDataFrame([("007", "1,5"), ("x", "1.5")], ["a.b", "c"])
     assert_same_rows(cleaning.cast_columns(rows, {"a.b": "int", "c": "double"}), [(7, None), (None, 1.5)])

@@ -1,14 +1,35 @@
-"""Every job with an exact result returns what its SQL statement says, on ordinary and on awkward tables."""
+"""Every job with an exact result returns what its SQL statement says, on ordinary, awkward and empty tables."""
+
+import re
 
 import pytest
 
+from chalklake.errors import ChalklakeError
 from chalklake.plans.catalog import JOBS
 from chalklake.plans.statements import has_statement, statement
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import physical_plan
+
+# These jobs refuse to replace a stored layer with nothing.
+LOADS = {"full_refresh", "refresh_restart", "workbooks_to_bronze", "sheets_to_bronze", "csv_drops_to_silver"}
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython|InMemoryTableScan"
 
 
 @pytest.mark.parametrize("name", list(filter(has_statement, JOBS)))
 def test_job_matches_its_statement(spark, data_dir, name):
     expected = run_sql(statement(name), data_dir)
     assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    result = JOBS[name](spark, data_dir)
+    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - LOADS))
+def test_job_copes_with_empty_tables(spark, empty_dir, name):
+    assert_same_rows(JOBS[name](spark, empty_dir), run_sql(statement(name), empty_dir) if has_statement(name) else [])
+
+
+@pytest.mark.parametrize("name", sorted(LOADS))
+def test_an_empty_delivery_is_refused(spark, empty_dir, name):
+    with pytest.raises(ChalklakeError):
+        JOBS[name](spark, empty_dir)

@@ -5,6 +5,7 @@ import pytest
 
 from chalklake.plans import layers, sheets, streams
 from chalklake.plans.statements import statement
+from chalklake.sources import workbooks
 from chalklake.sources.workbooks import read_workbook_files, scan_workbooks
 from tests.support import tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -73,6 +74,15 @@ def test_the_sheets_of_a_large_workbook_are_shared_among_tasks(spark):
     assert rows.select("task").distinct().count() > 1
 
 
+def test_in_a_large_delivery_only_outsize_workbooks_are_shared(spark, monkeypatch):
+    monkeypatch.setattr(workbooks, "leaves_cores_idle", lambda files: False)
+    monkeypatch.setattr(workbooks, "BYTES_PER_READER", 10_000)
+    small, outsize = (workbook({f"S{number}": {0: ["x" * size]} for number in range(8)}) for size in (1, 10_000))
+    rows = scan(spark, small, outsize, None).selectExpr("workbook_id", "spark_partition_id() AS task").toPandas()
+    assert rows.groupby("workbook_id").size().tolist() == [8, 8, 1]
+    assert (rows.groupby("workbook_id").task.nunique() > 1).tolist() == [False, True, False]
+
+
 def test_files_are_found_in_nested_folders(spark, tmp_path):
     (tmp_path / "inner").mkdir()
     for name in ("a.xlsx", "inner/a.XLSX", "notes.txt"):
@@ -97,6 +107,14 @@ def test_header_catalog_lists_the_first_row(spark, data_dir):
     assert_same_rows(sheets.workbook_header_catalog(spark, data_dir), expected)
 
 
+def test_triage_of_workbooks_is_that_of_their_sheets_and_lists_unopenable_files(spark, data_dir):
+    of_sheets = f"SELECT * REPLACE (CAST(file_name AS BIGINT) AS file_name) FROM ({statement('sheet_triage')})"
+    unopenable = [row[0] for row in rows_of(read_workbooks_plainly(data_dir)) if row[1] is None]
+    expected = rows_of(over_plainly_read_sheets(of_sheets, data_dir))
+    expected += [(workbook_id, None, "read_error", 0) for workbook_id in unopenable]
+    assert_same_rows(sheets.workbook_triage(spark, data_dir).drop("file_name"), expected)
+
+
 @pytest.mark.parametrize(
     ("job", "same_from_sheets"),
     [(layers.workbooks_to_bronze, "sheets_to_bronze"), (layers.full_refresh, "refresh_restart")],
