@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chalklake.execution import materialize, ship_with_tasks
 from chalklake.functions.labels import is_red
-from chalklake.functions.numbers import clamp, percentage, snap_to_zero
+from chalklake.functions.numbers import CONSTANT_VARIANCE, clamp, percentage, snap_to_zero
 from chalklake.functions.text import sorted_list
 from chalklake.layers.silver import mean_scores
 from chalklake.operators.itemsets import frequent_itemsets
@@ -19,8 +19,6 @@ from chalklake.schema import FACT, INDICATOR_CODE, SCHOOL_CODE
 ship_with_tasks(__name__)
 
 _MOMENTS = ("schools", "mean_a", "mean_b", "squares_a", "squares_b", "products")
-# Below this variance, values differ by no more than the error of averaging equal scores.
-_CONSTANT_VARIANCE = 1e-20
 
 
 def _pairwise_moments(values: np.ndarray, present: np.ndarray) -> dict[str, np.ndarray]:
@@ -60,13 +58,14 @@ def indicator_correlations(silver: DataFrame, min_schools: int = 3) -> DataFrame
         return F.sum(F.col(centred_sum) + schools * F.col(left) * F.col(right)) / F.sum(schools)
 
     variance_a, variance_b = merged("squares_a", "shift_a", "shift_a"), merged("squares_b", "shift_b", "shift_b")
+    both_vary = F.least(variance_a, variance_b) > CONSTANT_VARIANCE
     correlation = clamp(merged("products", "shift_a", "shift_b") / F.sqrt(F.nullifzero(variance_a * variance_b)), -1, 1)
     return (
         partial.withColumns({"shift_a": shift("mean_a"), "shift_b": shift("mean_b")})
         .groupBy(F.col("item_a").alias("kode_a"), F.col("item_b").alias("kode_b"))
         .agg(
             F.sum(schools).cast("bigint").alias("school_count"),
-            F.when(F.least(variance_a, variance_b) > _CONSTANT_VARIANCE, snap_to_zero(correlation)).alias("correlation"),
+            F.when(both_vary, snap_to_zero(correlation)).alias("correlation"),
         )
         .where(F.col("school_count") >= min_schools)
     )

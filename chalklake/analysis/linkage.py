@@ -133,12 +133,13 @@ def link_uncoded_schools(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     best = top_rows(per_rule, _RECORD, ["rule", ~F.col("place").startswith(DISTRICT)], 1, "strength")
     found = F.when(F.col("is_single"), F.col("found"))
+    status = F.when(F.col("is_single"), "linked").when(~F.col("is_single"), "ambiguous").otherwise("unmatched")
     return uncoded.join(best, list(_RECORD), "left").select(
         F.when(F.col(IS_NEW), "new").otherwise("old").alias("release"),
         *IDENTITY,
         SCHOOL_TYPE,
         "row_count",
-        F.when(F.col("is_single"), "linked").when(~F.col("is_single"), "ambiguous").otherwise("unmatched").alias("status"),
+        status.alias("status"),
         F.get(F.lit(list(RULES)), "rule").alias("rule"),
         *(found[name].alias(f"linked_{name}") for name in (*IDENTITY, SCHOOL_CODE)),
     )

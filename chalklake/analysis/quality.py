@@ -124,7 +124,8 @@ def label_vocabulary(bronze: DataFrame) -> DataFrame:
 
 def coverage_gaps(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """The indicators that a school's types oblige it to report, but that are 'absent' or 'unlabelled'."""
-    duties = catalog.select(INDICATOR_CODE, F.explode(F.array_distinct(F.transform("jenis_berlaku", fold))).alias("type"))
+    obliged_types = F.array_distinct(F.transform("jenis_berlaku", fold))
+    duties = catalog.select(INDICATOR_CODE, F.explode(obliged_types).alias("type"))
     types = silver.select(SCHOOL_CODE, fold(SCHOOL_TYPE).alias("type")).dropna().distinct()
     required = types.join(duties, "type").select(*FACT, F.lit(True).alias("required"))
     reported = coded_rows(silver).select(*FACT, (F.col(LABEL) != UNKNOWN).alias("labelled"))

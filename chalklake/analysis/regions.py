@@ -96,7 +96,8 @@ def priority_indicators(silver: DataFrame, k: int = 3) -> DataFrame:
         .groupBy(*REGION, INDICATOR_CODE)
         .agg(F.count("*").alias(TOTAL), F.count_if(is_red()).alias(ISSUE_COUNT))
     )
-    national = counts.groupBy(INDICATOR_CODE).agg(percentage(F.sum(ISSUE_COUNT), F.sum(TOTAL)).alias("national_red_pct"))
+    national_share = percentage(F.sum(ISSUE_COUNT), F.sum(TOTAL))
+    national = counts.groupBy(INDICATOR_CODE).agg(national_share.alias("national_red_pct"))
     worst = top_rows(counts.where(F.col(ISSUE_COUNT) > 0), REGION, [F.desc(ISSUE_COUNT), INDICATOR_CODE], k, "priority")
     return worst.join(national, INDICATOR_CODE).select(
         *REGION,

@@ -1,6 +1,6 @@
 """How scores are distributed, and how unequal they are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalklake.execution import materialize
@@ -19,8 +19,7 @@ def score_outliers(silver: DataFrame) -> DataFrame:
     way of writing a score, and only the outlying ones are joined back to the rows.
     """
     rows = materialize(scored_rows(silver).select(*REGION, *FACT, SCORE))
-    written = rows.groupBy(INDICATOR_CODE, SCORE).count().withColumn("value", score(data_type=EXACT_SCORE))
-    written = materialize(written)
+    written = materialize(rows.groupBy(INDICATOR_CODE, SCORE).count().withColumn("value", score(data_type=EXACT_SCORE)))
     histogram = written.groupBy(INDICATOR_CODE, "value").agg(F.sum("count").alias("frequency"))
     q1, q3, value = F.col("q1"), F.col("q3"), F.col("value")
 
@@ -47,28 +46,40 @@ def score_outliers(silver: DataFrame) -> DataFrame:
     return rows.join(materialize(outlying), [INDICATOR_CODE, SCORE]).select(*REGION, *FACT, "nilai", "q1", "q3", "side")
 
 
+def _merge_in_order(parts: DataFrame, by: list[str], order: str) -> DataFrame:
+    """Merge sets of scores whose ranges do not overlap, each with a `size`, a `total` and its inner `gaps`.
+
+    `gaps` sums the differences of all unordered pairs. Between sets, a score counts once for each
+    score below it and negatively for each above.
+    """
+    in_order, size = Window.partitionBy(*by).orderBy(order), F.col("size")
+    below_less_above = 2 * F.sum(size).over(in_order) - size - F.sum(size).over(Window.partitionBy(*by))
+    return (
+        parts.withColumn("gaps", F.col("gaps") + F.col("total") * below_less_above)
+        .groupBy(*by)
+        .agg(*(F.sum(name).alias(name) for name in ("size", "total", "gaps")))
+    )
+
+
 def score_gini(silver: DataFrame) -> DataFrame:
     """The Gini coefficient of each indicator's scores, per province and, under a null province, nationwide.
 
-    In the sum of all pairwise differences, a score counts once for each score below it and
-    negatively for each above, so a histogram gives the exact result without forming a pair.
+    It is exact, yet forms no pair and sorts no whole group: equal scores are counted, then merged
+    into whole-number bands, and a group's 101 bands are merged last.
     """
-    value, frequency, population = F.col("nilai"), F.col("frequency"), F.col("population")
-    histogram = (
+    group, size, total = [INDICATOR_CODE, PROVINCE], F.col("size"), F.col("total")
+    equal_scores = (
         scored_rows(silver)
-        .groupingSets([[*group, "nilai"] for group in _PROVINCE_AND_NATION], INDICATOR_CODE, PROVINCE, "nilai")
-        .agg(F.count("*").alias("frequency"))
+        .groupingSets([[*level, "nilai"] for level in _PROVINCE_AND_NATION], *group, "nilai")
+        .agg(F.count("*").alias("size"))
+        .withColumns({"total": F.col("nilai") * size, "gaps": F.lit(0.0), "band": F.floor("nilai")})
     )
-    below_less_above = 2 * F.col("below") + frequency - population
-    gini = F.sum(value * frequency * below_less_above) / (F.sum(frequency) * F.sum(value * frequency))
-    return (
-        cumulative_counts(histogram, [INDICATOR_CODE, PROVINCE], "nilai")
-        .groupBy(INDICATOR_CODE, PROVINCE)
-        .agg(
-            F.sum(frequency).alias("score_count"),
-            (F.sum(value * frequency) / F.sum(frequency)).alias("mean_score"),
-            F.when(F.count("*") > 1, gini).otherwise(0.0).alias("gini"),
-        )
+    bands = _merge_in_order(equal_scores, [*group, "band"], "nilai")
+    return _merge_in_order(bands, group, "band").select(
+        *group,
+        size.alias("score_count"),
+        (total / size).alias("mean_score"),
+        F.zeroifnull(F.try_divide("gaps", size * total)).alias("gini"),
     )
 
 

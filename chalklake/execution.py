@@ -10,7 +10,8 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalklake.errors import ChalklakeError
 from chalklake.session import is_local
@@ -61,6 +62,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a column that Spark cannot inline.
+
+    The optimizer otherwise copies an expression into the filters and lambdas that use it, where it
+    runs once per copy and element. It leaves a generator alone. Use one per `select` or `withColumn`.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions at once, so that the narrow stages of one do not leave the cluster idle.
 

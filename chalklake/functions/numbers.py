@@ -13,13 +13,20 @@ _SIGNED_NUMBER = r"\A *-?[0-9]+(?:[.,][0-9]+)? *\z"
 # Holds a score to 30 decimals, with enough spare digits for exact differences and small multiples.
 EXACT_SCORE = "decimal(33,30)"
 
+# Below this variance, values differ by no more than the error of averaging equal scores.
+CONSTANT_VARIANCE = 1e-20
+
 # The words for a change: up, down, same.
 RISING, FALLING, STEADY = "naik", "turun", "tetap"
 
 
+def to_number(text: Column | str, data_type: str = "double") -> Column:
+    """A text that is known to be a number, with a decimal point or comma, as that number."""
+    return F.replace(F.trim(text), F.lit(","), F.lit(".")).try_cast(data_type)
+
+
 def _parse(text: Column | str, pattern: str, data_type: str) -> Column:
-    digits = F.replace(F.trim(text), F.lit(","), F.lit("."))
-    return F.when(F.regexp_like(text, F.lit(pattern)), digits.try_cast(data_type))
+    return F.when(F.regexp_like(text, F.lit(pattern)), to_number(text, data_type))
 
 
 def has_score(text: Column | str = SCORE) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chalklake.schema import UNKNOWN
+from chalklake.schema import INDICATOR_CODE, UNKNOWN
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -66,6 +66,11 @@ def leading_code(text: Column | str) -> Column:
     return empty_to_null(F.regexp_extract(F.upper(text), LEADING_CODE, 1))
 
 
+def dimension(code: Column | str = INDICATOR_CODE) -> Column:
+    """The dimension of an indicator, which is the first letter of its code."""
+    return F.substring(code, 1, 1)
+
+
 def sorted_list(values: Column | str) -> Column:
     """An array as one text, in code point order and parted by bars."""
     return F.array_join(F.sort_array(values), "|")

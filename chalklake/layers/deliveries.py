@@ -53,6 +53,10 @@ def union_by_name(drops: DataFrame, headings: Sequence[str] = (*FACT_COLUMNS, *S
     return align_records(drops.select("drop_id", "csv_text"), ColumnSet(tuple(headings)))
 
 
+def _has_province_column() -> Column:
+    return F.array_contains("header", PROVINCE)
+
+
 def validate_files(drops: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Per file: its records, the ragged ones, the required columns it lacks, and an earlier identical file.
 
@@ -64,7 +68,7 @@ def validate_files(drops: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
         "csv_text",
         F.size("header").alias("width"),
         F.array_join(F.array_except(F.lit(list(required)), "header"), ",").alias("missing_columns"),
-        F.array_contains("header", PROVINCE).alias("accepted"),
+        _has_province_column().alias("accepted"),
         F.unhex(F.sha2("csv_text", 256)).alias("digest"),
     )
     checked = materialize(
@@ -127,7 +131,7 @@ def load_silver(drops: DataFrame, lake: Lake) -> int:
     Every column of those files is kept, and counts when exact repeats are dropped. The other files
     are quarantined; if none is left, nothing is written. Returns Silver's row count.
     """
-    reason = F.when(F.size("header") == 0, "empty_file").when(~F.array_contains("header", PROVINCE), "no_province_column")
+    reason = F.when(F.size("header") == 0, "empty_file").when(~_has_province_column(), "no_province_column")
     judged = with_header(drops).withColumn("reason", reason)
     verdicts = materialize(judged.select("drop_id", "file_name", "header", "reason"))
     is_accepted = F.col("reason").isNull()

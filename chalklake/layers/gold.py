@@ -103,26 +103,25 @@ def _store_mart(mart: Mart, silver: DataFrame, lake: Lake) -> int:
     return row_count
 
 
-def _export_mart(spark: SparkSession, mart: Mart, lake: Lake, database: Database | None) -> None:
-    """Fill the database table from the stored mart, so that Silver is aggregated once for both."""
-    if database is not None:
-        write_jdbc(read_mart(spark, mart, lake), database, mart.table)
-
-
 def publish_mart(mart: Mart, silver: DataFrame, lake: Lake, database: Database | None = None) -> int:
-    """Replace a stored mart, and its database table if there is a database. Returns its row count."""
+    """Replace a stored mart, and its database table if there is a database. Returns its row count.
+
+    The table is filled from the stored mart, so Silver is aggregated once for both.
+    """
     row_count = _store_mart(mart, silver, lake)
-    _export_mart(silver.sparkSession, mart, lake, database)
+    if database is not None:
+        write_jdbc(read_mart(silver.sparkSession, mart, lake), database, mart.table, row_count)
     return row_count
 
 
 def publish_gold(silver: DataFrame, lake: Lake, database: Database | None = None) -> None:
     """Replace the three stored marts at once, and then any database tables one by one."""
-    spark = silver.sparkSession
-    silver_rows, *_ = side_by_side(spark, silver.count, *(partial(_store_mart, mart, silver, lake) for mart in MARTS))
+    spark, stores = silver.sparkSession, [partial(_store_mart, mart, silver, lake) for mart in MARTS]
+    silver_rows, *row_counts = side_by_side(spark, silver.count, *stores)
     logger.info("Gold was built from %d Silver rows", silver_rows)
-    for mart in MARTS:
-        _export_mart(spark, mart, lake, database)
+    if database is not None:
+        for mart, row_count in zip(MARTS, row_counts, strict=True):
+            write_jdbc(read_mart(spark, mart, lake), database, mart.table, row_count)
 
 
 def read_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:

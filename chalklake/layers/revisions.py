@@ -91,8 +91,9 @@ def label_history(revisions: DataFrame) -> DataFrame:
     """The periods during which each revised fact held a label, whatever order its revisions came in.
 
     Consecutive revisions with one label form a period, which ends at the next other label or
-    withdrawal. Periods are found hour by hour, and only each hour's first and last are stitched
-    to their neighbours, so a fact that is revised without end is never sorted in one task.
+    withdrawal. The sorted feed is cut into stretches of equal size. Periods are found within
+    each, and only a stretch's first and last are stitched to their neighbours, so a fact that is
+    revised without end is never sorted in one task.
     """
     withdrawn = ""
     dated = coded_rows(revisions).where(F.col("revised_at").isNotNull())
@@ -105,9 +106,9 @@ def label_history(revisions: DataFrame) -> DataFrame:
     moments = latest_rows(states, [*FACT, "valid_from"], ["revision_id"]).withColumns(
         {"valid_to": F.lit(None).cast(dated.schema["revised_at"].dataType), "revision_count": F.lit(1)}
     )
-    hourly = _join_periods(moments, F.unix_date(F.col("valid_from").cast("date")) * 24 + F.hour("valid_from"))
+    periods = _join_periods(moments.repartitionByRange(*FACT, "valid_from"), F.spark_partition_id())
     is_inner = (F.col("run") > 1) & F.col("valid_to").isNotNull()
-    stitched = _join_periods(hourly, F.when(is_inner, F.col("stretch")))
+    stitched = _join_periods(periods, F.when(is_inner, F.col("stretch")))
     return stitched.where(F.col("state") != withdrawn).select(
         *FACT, "valid_from", "valid_to", F.col("state").alias(LABEL), "revision_count"
     )

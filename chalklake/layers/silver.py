@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalklake.execution import materialize
-from chalklake.functions.numbers import change, direction, has_score, score
+from chalklake.functions.numbers import change, direction, has_score, score, to_number
 from chalklake.functions.text import clean
 from chalklake.layers.lake import Lake
 from chalklake.operators.cleaning import (
@@ -18,7 +18,7 @@ from chalklake.operators.cleaning import (
     require_columns,
     standardize_text,
 )
-from chalklake.schema import FACT, INDICATOR_CODE, PROVINCE, UNKNOWN
+from chalklake.schema import FACT, INDICATOR_CODE, PROVINCE, SCORE, UNKNOWN
 from chalklake.sources.storage import read_partitioned, write_partitioned
 
 logger = logging.getLogger(__name__)
@@ -83,10 +83,9 @@ def coded_rows(silver: DataFrame) -> DataFrame:
     return silver.where(F.col(FACT[0]).isNotNull() & F.col(FACT[1]).isNotNull())
 
 
-def scored_rows(silver: DataFrame, data_type: str = "double") -> DataFrame:
+def scored_rows(silver: DataFrame) -> DataFrame:
     """The rows that have an indicator code and a score, which is added as `nilai`."""
-    usable = silver.where(F.col(INDICATOR_CODE).isNotNull() & has_score())
-    return usable.withColumn("nilai", score(data_type=data_type))
+    return silver.where(F.col(INDICATOR_CODE).isNotNull() & has_score()).withColumn("nilai", to_number(SCORE))
 
 
 def mean_scores(silver: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from chalklake.analysis.releases import both_releases, in_new, in_old
 from chalklake.execution import materialize
 from chalklake.functions.labels import is_good, is_red
 from chalklake.functions.numbers import score
+from chalklake.functions.text import dimension
 from chalklake.layers.silver import coded_rows
 from chalklake.models.holdout import is_held_out_school
 from chalklake.schema import FACT, INDICATOR_CODE, SCHOOL_CODE
@@ -43,7 +44,7 @@ def _with_context(facts: DataFrame) -> DataFrame:
         # Red scores are the lower tail of a bell curve, which ends about this far above their mean.
         (F.avg(red_score) + 1.2 * F.stddev_pop(red_score)).alias("red_line"),
     )
-    placed = facts.join(materialize(indicators), INDICATOR_CODE).withColumn("dimension", F.substring(INDICATOR_CODE, 1, 1))
+    placed = facts.join(materialize(indicators), INDICATOR_CODE).withColumn("dimension", dimension())
     lead = F.avg(F.col("old_score") - F.col("indicator_mean")).alias("school_lead")
     return placed.join(materialize(placed.groupBy(SCHOOL_CODE, "dimension").agg(lead)), [SCHOOL_CODE, "dimension"])
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chalklake.execution import materialize
 from chalklake.functions.numbers import clamp, score
+from chalklake.functions.text import dimension
 from chalklake.layers.silver import coded_rows, scored_rows
 from chalklake.models.holdout import is_held_out_fact, is_held_out_school
 from chalklake.schema import FACT, INDICATOR_CODE, LABEL, LEVEL_SCALE, QUALITY_SCALE, SCHOOL_CODE, UNKNOWN
@@ -32,9 +33,8 @@ def impute_scores(silver: DataFrame, school_prior: float = 3.0, dimension_prior:
     )
     overall_mean = indicators.agg(F.try_divide(F.sum("score_sum"), F.sum("score_count"))).scalar()
     baseline = F.coalesce(F.try_divide("score_sum", "score_count"), overall_mean, F.lit(MID_SCALE))
-    placed = cells.join(indicators.select(INDICATOR_CODE, baseline.alias("baseline")), INDICATOR_CODE).withColumn(
-        "dimension", F.substring(INDICATOR_CODE, 1, 1)
-    )
+    baselines = indicators.select(INDICATOR_CODE, dimension().alias("dimension"), baseline.alias("baseline"))
+    placed = cells.join(baselines, INDICATOR_CODE)
 
     school = Window.partitionBy(SCHOOL_CODE)
     school_lead = F.sum("lead_sum").over(school) / (F.sum("lead_count").over(school) + school_prior)

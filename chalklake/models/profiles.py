@@ -1,5 +1,6 @@
 """Models of school profiles: a school's five mean scores, one per dimension."""
 
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -8,14 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalklake.execution import materialize
+from chalklake.execution import materialize, side_by_side
+from chalklake.functions.numbers import CONSTANT_VARIANCE
 from chalklake.layers.silver import coded_rows, scored_rows
 from chalklake.operators.neighbours import nearest_neighbours
 from chalklake.schema import DIMENSIONS, INDICATOR_CODE, SCHOOL_CODE
 
-# Below this variance, a dimension's values differ by no more than the error of averaging equal scores.
-_CONSTANT_VARIANCE = 1e-20
-
 
 def school_profiles(silver: DataFrame) -> DataFrame:
     """One row per school that has scores in all five dimensions, with a column for each."""
@@ -29,7 +28,7 @@ def similar_schools(profiles: DataFrame, k: int = 5) -> DataFrame:
     return nearest_neighbours(points, k, len(DIMENSIONS)).toDF(SCHOOL_CODE, "peer_no", "peer_code", "distance")
 
 
-def school_segments(profiles: DataFrame, k: int = 6, restarts: int = 2) -> DataFrame:
+def school_segments(profiles: DataFrame, k: int = 6, restarts: int = 3) -> DataFrame:
     """Each school's k-means `segment`, and its `distance` from that segment's mean profile.
 
     K-means can settle on a poor solution, so the best of several seeded runs is kept.
@@ -39,7 +38,8 @@ def school_segments(profiles: DataFrame, k: int = 6, restarts: int = 2) -> DataF
         return schools.select(SCHOOL_CODE, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     # A run ends when no centre moves by a tenth of a score point.
-    runs = [KMeans(k=k, seed=seed, tol=0.1, maxIter=50, predictionCol="segment").fit(schools) for seed in range(restarts)]
+    starts = [KMeans(k=k, seed=seed, tol=0.1, maxIter=50, predictionCol="segment") for seed in range(restarts)]
+    runs = side_by_side(schools.sparkSession, *(partial(start.fit, schools) for start in starts))
     segmented = min(runs, key=lambda model: model.summary.trainingCost).transform(schools)
     centres = segmented.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in DIMENSIONS))
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in DIMENSIONS))
@@ -70,7 +70,7 @@ def quality_index(profiles: DataFrame) -> DataFrame:
 def _first_component(covariance: np.ndarray) -> np.ndarray:
     """Weights on the centred dimensions that give their first standardised component, with variance 1."""
     variances = covariance.diagonal()
-    varies = variances > _CONSTANT_VARIANCE
+    varies = variances > CONSTANT_VARIANCE
     if not varies.any():
         return np.zeros(len(variances))
     scales = np.where(varies, variances, np.inf) ** -0.5

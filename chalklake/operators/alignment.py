@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalklake.execution import computed_once
+
 MAX_FURTHER_COLUMNS = 200
 # "Other columns": a JSON list of the cells whose headings got no column of their own.
 OVERFLOW_COLUMN = "kolom_lain"
@@ -47,25 +49,22 @@ class ColumnSet:
             names.append(name)
         return names
 
-    def locate(self, headers: DataFrame, headings: str, positions: str) -> DataFrame:
+    def locate(self, headers: DataFrame, headings: Column, positions: Column) -> DataFrame:
         """Add `located`, which says where each column lies. Of a repeated heading, the first counts.
 
-        `headings` and `positions` name two arrays: a header's texts, and their zero-based places.
+        `headings` and `positions` are two arrays: a header's texts, and their zero-based places.
         """
 
-        def first_index(heading: Column) -> Column:
-            return F.array_position(headings, heading).cast("int") - 1
+        def position(heading: Column) -> Column:
+            return F.get("located.positions", F.array_position("located.headings", heading).cast("int") - 1)
 
-        fields = [F.transform(F.lit(list(self.headings)), lambda own: F.get(positions, first_index(own))).alias("own")]
+        own = F.lit(list(self.headings))
+        fields = [F.transform(own, position).alias("own")]
         if self.overflow:
-            others = F.transform(
-                F.sort_array(F.array_except(headings, F.lit(list(self.headings)))),
-                lambda other: F.struct(other.alias("heading"), F.get(positions, first_index(other)).alias("at")),
-            )
-            fields.append(others.alias("others"))
-        # Spark inlines an array that is used only once, and would then compute it anew for every heading.
-        is_header = F.size(headings) == F.size(positions)
-        return headers.withColumn("located", F.when(is_header, F.struct(*fields)))
+            others = F.sort_array(F.array_except("located.headings", own))
+            fields += [others.alias("other_headings"), F.transform(others, position).alias("others")]
+        header = computed_once(F.struct(headings.alias("headings"), positions.alias("positions")))
+        return headers.withColumn("located", header).withColumn("located", F.struct(*fields))
 
     def read(self, rows: DataFrame, cells: str, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and then this set's, from rows with `located` and `cells`. Blank cells are null."""
@@ -74,6 +73,6 @@ class ColumnSet:
         picked = rows.withColumn("picked", F.expr(f"transform(located.own, at -> if({cell} != '', {cell}, NULL))"))
         columns = {name: F.get("picked", index) for index, name in enumerate(self.names(keep))}
         if self.overflow:
-            pairs = f"transform(located.others, other -> array(other.heading, get({cells}, other.at)))"
+            pairs = f"zip_with(located.other_headings, located.others, (heading, at) -> array(heading, {cell}))"
             columns[OVERFLOW_COLUMN] = F.expr(f"nullif(to_json(filter({pairs}, pair -> pair[1] != '')), '[]')")
         return picked.select(*keep, *columns.values()).toDF(*keep, *columns)

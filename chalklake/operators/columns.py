@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from chalklake.errors import SchemaError
 from chalklake.functions.numbers import percentage

@@ -106,12 +106,13 @@ def _choose_splits(sites: DataFrame, dimensions: int) -> DataFrame:
     inner = F.array_distinct(F.filter(widest["quantiles"], lambda cut: cut > widest["low"]))
     # If most sites tie at the lowest value, no quartile parts them from the rest, but this does.
     fallback = F.coalesce(F.nullif((widest["low"] + widest["high"]) / 2, widest["low"]), widest["high"])
+    diagonal = F.aggregate("axes", F.lit(0.0), lambda total, axis: total + (axis["high"] - axis["low"]) ** 2)
     cells = sites.groupBy("cell").agg(F.array(*map(describe, range(dimensions))).alias("axes"))
     return cells.select(
         "cell",
         widest["axis"].alias("axis"),
         F.when(F.size(inner) > 0, inner).otherwise(F.array(fallback)).alias("cuts"),
-        F.aggregate("axes", F.lit(0.0), lambda total, axis: total + (axis["high"] - axis["low"]) ** 2).alias("diagonal"),
+        diagonal.alias("diagonal"),
     )
 
 
@@ -120,28 +121,17 @@ def _descend(visits: DataFrame, splits: DataFrame, gaps: list[str]) -> DataFrame
 
     The `gaps` columns hold, per axis, how far the point lies outside the cell being visited.
     """
-    value = F.get("point", "axis")
-    gap = F.greatest(F.get("cuts", F.col("child") - 1) - value, value - F.get("cuts", "child"))
+    gap = "greatest(get(cuts, child - 1) - get(point, axis), get(point, axis) - get(cuts, child), 0)"
+    widened = [f"if(axis = {axis}, greatest({name}, gap), {name}) AS {name}" for axis, name in enumerate(gaps)]
     return (
         visits.join(splits, "cell", "left")
-        .withColumn("child", F.explode_outer(F.sequence(F.lit(0), F.array_size("cuts"))))
-        .withColumn("gap", gap)
-        .where(_fits(gaps))
-        .select(
-            "point",
-            "reach",
-            F.concat_ws("", "cell", "child").alias("cell"),
-            *(F.greatest(name, F.when(F.col("axis") == axis, F.col("gap"))).alias(name) for axis, name in enumerate(gaps)),
-        )
+        .selectExpr("*", "explode_outer(sequence(0, array_size(cuts))) AS child")
+        .withColumn("gap", F.expr(gap))
+        .selectExpr("point", "reach", "concat_ws('', cell, child) AS cell", *widened)
+        .where(" + ".join(f"pow({name}, 2)" for name in gaps) + " <= reach")
     )
 
 
-def _fits(gaps: list[str]) -> Column:
-    """Whether the ball reaches a part that lies `gap` away along the axis of the split."""
-    elsewhere = sum(F.when(F.col("axis") == axis, 0.0).otherwise(F.col(name) * F.col(name)) for axis, name in enumerate(gaps))
-    return elsewhere + F.greatest("gap", F.lit(0.0)) ** 2 <= F.col("reach")
-
-
 def _coordinates(table: pa.Table) -> np.ndarray:
     return table["point"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
@@ -183,4 +173,5 @@ def _search(visitors: pa.Table, cell: pa.Table, wanted: int) -> pa.Table:
         best = order[np.arange(len(order)) - np.searchsorted(visitor, visitor) < wanted]
         hits.append((visitor[best], distance[best], site[best]))
     visitor, distance, site = map(np.concatenate, zip(*hits))
-    return pa.table({"point": visitors["point"].take(visitor), "distance": distance, "neighbour": cell["id"].take(site)})
+    point, neighbour = visitors["point"].take(visitor), cell["id"].take(site)
+    return pa.table({"point": point, "distance": distance, "neighbour": neighbour})

@@ -1,19 +1,18 @@
 """The distinct values of each group, where groups are countless and values are few."""
 
+import json
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalklake.functions.text import sorted_list
-
 
 def list_distinct(df: DataFrame, keys: Sequence[str], usual: Collection[str], **values: Column) -> DataFrame:
     """Per group of non-null `keys`, each keyword's distinct non-null texts, in order and parted by bars.
 
     A list is null if there are none, and `<keyword>_count` holds their number. The result equals
     that of `collect_set`, which however builds an object per group and so makes Spark sort its
-    whole input. Here the `usual` values, at most 63, are bits in a plain hash aggregate, and only
+    whole input. Here the handful of `usual` values are bits in a plain hash aggregate, and only
     the rows with any other value are collected. `df` is read twice.
     """
     usual = sorted(usual)
@@ -29,11 +28,13 @@ def list_distinct(df: DataFrame, keys: Sequence[str], usual: Collection[str], **
         .agg(*(F.collect_set(value).alias(f"{name}_others") for name, value in unusual.items()))
     )
 
+    # Looking up the list for each pattern of bits keeps the generated code small enough for the JVM to compile.
+    subsets = [[text for index, text in enumerate(usual) if bits >> index & 1] for bits in range(1 << len(usual))]
+    lists = F.from_json(F.lit(json.dumps(subsets)), "array<array<string>>")
     results = []
     for name in values:
-        bits, rest = F.col(f"{name}_bits"), F.col(f"{name}_others")
-        present = [F.when(bits.bitwiseAND(1 << index) != 0, text) for index, text in enumerate(usual)]
-        count = F.bit_count(bits) + F.zeroifnull(F.array_size(rest))
-        listed = F.when(rest.isNull(), F.concat_ws("|", *present)).otherwise(sorted_list(F.concat(F.array(*present), rest)))
-        results += [F.when(count > 0, listed).alias(name), count.cast("bigint").alias(f"{name}_count")]
+        common, rest = F.get(lists, f"{name}_bits"), F.col(f"{name}_others")
+        texts = F.when(rest.isNull(), common).otherwise(F.sort_array(F.concat(common, rest)))
+        count = F.size(texts).cast("bigint")
+        results += [F.when(count > 0, F.array_join(texts, "|")).alias(name), count.alias(f"{name}_count")]
     return masks.join(others, list(keys), "left").select(*keys, *results)

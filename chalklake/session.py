@@ -23,21 +23,27 @@ _SETTINGS = {
     # Spark's default of 128 groups sends nearly every sketch or list aggregate through a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates over 100 classes. With these, each later batch of a stream finds them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     **STATE_STORE_SETTINGS,
 }
 
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
+    # Facts compress about twentyfold, so even a file of 2 MB is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # On a local disk, listing the province folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def create_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session: on `cores` local cores if given, else wherever spark-submit points."""
     options = dict(_SETTINGS)
     if cores is not None:
-        options |= {
-            "spark.master": f"local[{cores}]",
-            "spark.sql.shuffle.partitions": str(cores),
-            # Facts compress about twentyfold, so even a file of 2 MB is worth several tasks.
-            "spark.sql.files.openCostInBytes": "256k",
-            "spark.ui.showConsoleProgress": "false",
-        }
+        options |= {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), **_LOCAL_SETTINGS}
     return SparkSession.builder.appName("chalklake").config(map=options | dict(settings or {})).getOrCreate()
 
 

@@ -112,9 +112,8 @@ def _indicator_cells(layouts: DataFrame, columns: ColumnSet, carried: Sequence[s
         _per_block(layouts, "identifiers", "measures", *carried)
         .withColumn(INDICATOR, F.explode(F.array_distinct(f"measures.{INDICATOR}")))
         .withColumn("metrics", F.expr(f"filter(measures, measure -> measure.{INDICATOR} = {INDICATOR})"))
-        .withColumn("names", F.concat("identifiers.column_name", "metrics.column_name"))
-        .withColumn("positions", F.concat("identifiers.col_idx", "metrics.col_idx"))
-        .transform(columns.locate, "names", "positions")
+        .withColumn("used", F.concat("identifiers", "metrics"))
+        .transform(columns.locate, F.col("used.column_name"), F.col("used.col_idx"))
         .transform(extract_code)
         .selectExpr(
             *_block_key(layouts),
@@ -123,7 +122,7 @@ def _indicator_cells(layouts: DataFrame, columns: ColumnSet, carried: Sequence[s
             INDICATOR_CODE,
             "located",
             "metrics.col_idx AS metric_positions",
-            f"if(array_contains(names, '{PROVINCE}'), NULL, sheet) AS default_province",
+            f"if(array_contains(used.column_name, '{PROVINCE}'), NULL, sheet) AS default_province",
         )
     )
 
@@ -150,7 +149,7 @@ def reshape_sheets(
 def melt_sheets(rows: DataFrame, layouts: DataFrame, shown: Sequence[str] = _SHOWN_IDENTIFIERS) -> DataFrame:
     """One row per measure cell, blank ones included, with its place and the `shown` identifiers."""
     columns = ColumnSet(tuple(shown))
-    located = columns.locate(layouts, "identifiers.column_name", "identifiers.col_idx")
+    located = columns.locate(layouts, F.col("identifiers.column_name"), F.col("identifiers.col_idx"))
     wide = data_rows(rows, located, "located", "measures")
     return (
         columns.read(wide, "cells", keep=[*sheet_key(rows), "row_idx", "cells", "measures"])

@@ -8,7 +8,7 @@ or CRLF line ends; a byte-order mark and empty lines are ignored.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalklake.execution import leaves_cores_idle
+from chalklake.execution import computed_once, leaves_cores_idle
 from chalklake.operators.alignment import ColumnSet
 
 # Every repetition is possessive, so matching takes linear time and no stack on fields of any length.
@@ -28,9 +28,9 @@ def _fields(record: Column) -> Column:
 
 def with_header(files: DataFrame, text: str = "csv_text") -> DataFrame:
     """Add `header`, the fields of each file's first record. It is empty for a null or empty file."""
-    # Going through an array keeps the text searched once, even where a filter copies this expression.
-    first_records = F.array_compact(F.array_remove(F.array(F.regexp_extract(text, _RECORD, 1)), ""))
-    return files.withColumn("header", F.flatten(F.transform(first_records, _fields)))
+    first_record = F.col("header")
+    header = F.when(first_record != "", _fields(first_record)).otherwise(F.array())
+    return files.withColumn("header", F.regexp_extract(text, _RECORD, 1)).withColumn("header", computed_once(header))
 
 
 def explode_records(files: DataFrame, text: str = "csv_text") -> DataFrame:
@@ -44,7 +44,7 @@ def explode_records(files: DataFrame, text: str = "csv_text") -> DataFrame:
     )
     if leaves_cores_idle(files):
         records = records.repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return records.select(*others, "record_no", _fields(F.col("record")).alias("fields"))
+    return records.select(*others, "record_no", computed_once(_fields(F.col("record"))).alias("fields"))
 
 
 def align_records(files: DataFrame, columns: ColumnSet, text: str = "csv_text") -> DataFrame:
@@ -54,7 +54,7 @@ def align_records(files: DataFrame, columns: ColumnSet, text: str = "csv_text")
     surplus fields dropped; of a repeated heading, the first counts.
     """
     others = [name for name in files.columns if name != text]
-    headed = with_header(files, text).withColumn("positions", F.transform("header", lambda _, index: index))
-    located = columns.locate(headed, "header", "positions").select(*others, text, "located")
+    positions = F.transform("header", lambda _, index: index)
+    located = columns.locate(with_header(files, text), F.col("header"), positions).select(*others, text, "located")
     records = explode_records(located, text).where(F.col("record_no") > 0)
     return columns.read(records, "fields", keep=[*others, "record_no"])

@@ -13,6 +13,7 @@ SETTING_PREFIX = "spark.chalklake.jdbc."
 
 # At most eight connections, so that a large cluster does not swamp the database.
 _DEFAULT_PROPERTIES = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -42,9 +43,19 @@ class Database:
         return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"pushDownPredicate": "false"})
 
 
-def write_jdbc(df: DataFrame, database: Database, table: str) -> None:
-    """Create a table, or replace it wholly."""
-    df.write.jdbc(database.url, table, "overwrite", {**_DEFAULT_PROPERTIES, **database.properties})
+def write_jdbc(df: DataFrame, database: Database, table: str, row_count: int | None = None) -> None:
+    """Create a table, or replace it wholly. A known `row_count` saves counting `df`.
+
+    Every task commits on its own, so one whose executor is lost just after its commit inserts its
+    rows twice. The table is therefore counted, and written anew if that happened.
+    """
+    row_count = df.count() if row_count is None else row_count
+    for _ in range(_WRITE_ATTEMPTS):
+        df.write.jdbc(database.url, table, "overwrite", {**_DEFAULT_PROPERTIES, **database.properties})
+        ((stored,),) = read_jdbc(df.sparkSession, database, f"(SELECT COUNT(*) AS n FROM {table}) counted").collect()
+        if stored == row_count:
+            return
+    raise ChalklakeError(f"table {table} holds {stored} rows rather than {row_count}")
 
 
 def read_jdbc(spark: SparkSession, database: Database, table: str) -> DataFrame:

@@ -11,6 +11,7 @@ from chalklake.layers.lake import Lake
 from chalklake.layers.silver import clean_rows
 from chalklake.schema import PROVINCE
 from chalklake.sources.storage import write_parquet
+from chalklake.streaming.repeats import drop_repeats
 
 
 def bronze_writer(workbooks: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -40,7 +41,7 @@ def silver_writer(bronze: DataFrame, lake: Lake) -> DataStreamWriter:
     No row may ever be forgotten, so the state holds only a 16-byte fingerprint of each raw row.
     """
     halves = fingerprint(bronze.columns)
-    silver = clean_rows(bronze.withColumns(halves)).dropDuplicates(list(halves)).drop(*halves)
+    silver = drop_repeats(clean_rows(bronze.withColumns(halves)), list(halves)).drop(*halves)
     writer = silver.writeStream.format("parquet").partitionBy(PROVINCE)
     return writer.options(path=lake.silver, checkpointLocation=lake.state("silver_stream"))
 

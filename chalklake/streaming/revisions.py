@@ -11,6 +11,7 @@ from chalklake.layers.revisions import VERSION, clean_revisions, is_withdrawn
 from chalklake.layers.silver import clean_rows, coded_rows
 from chalklake.schema import FACT, LABEL, PROVINCE, REGION, SCORE
 from chalklake.sources.keyed_table import KeyedTable
+from chalklake.streaming.repeats import drop_repeats
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -69,7 +70,7 @@ def daily_revisions_writer(revisions: DataFrame, lake: Lake) -> DataStreamWriter
             (is_red() & ~is_withdrawn()).alias("red"),
             (F.col("received_at") > F.col("revised_at") + F.expr(LATE_AFTER)).alias("late"),
         )
-        .dropDuplicates(["revision_id"])
+        .transform(drop_repeats, ["revision_id"])
         .groupBy(PROVINCE, "revised_on")
         .agg(
             F.count("*").alias("revision_count"),
@@ -96,7 +97,7 @@ def downgrade_alerts_writer(revisions: DataFrame, silver: DataFrame, lake: Lake)
         .where(is_red() & ~is_withdrawn())
         .join(good_facts, list(FACT), "left_semi")
         .select("revision_id", "revised_at", *REGION, *FACT, LABEL)
-        .dropDuplicates(["revision_id"])
+        .transform(drop_repeats, ["revision_id"])
     )
     writer = alerts.writeStream.format("parquet")
     return writer.options(path=lake.gold("downgrade_alerts"), checkpointLocation=lake.state("downgrade_alerts_stream"))

@@ -15,6 +15,8 @@ from tests.support.tables import write_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        # A task may fail once, as it may on a cluster.
+        "spark.master": "local[4,2]",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "4g",

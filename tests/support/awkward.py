@@ -72,6 +72,8 @@ def _prior_silver(random: Random) -> pa.Table:
     cleaned = ("provinsi", "kabupaten_kota", "nama_satuan_pendidikan", "label_capaian")
     rows = [_fact(random) for _ in range(500)]
     rows = [row | {name: (row[name] or "").strip(" ").lower() or "tidak diketahui" for name in cleaned} for row in rows]
+    slipped = {f"{school:04d}": f"{school + 1:04d}" for school in range(20, 24)}
+    rows = [row | {"kode_sekolah": slipped.get(row["kode_sekolah"], row["kode_sekolah"])} for row in rows]
     return tables.facts(*_with_repeats(random, rows))
 
 

@@ -76,7 +76,8 @@ def test_the_interval_of_a_small_province_is_that_of_a_plain_bootstrap(spark):
     random = np.random.default_rng(0)
     totals = random.integers(5, 30, 60)
     goods = random.binomial(totals, random.random(60))
-    rows = [("utara", str(at), "baik" if row < goods[at] else "sedang") for at in range(60) for row in range(totals[at])]
+    labels = [["baik"] * good + ["sedang"] * (total - good) for good, total in zip(goods, totals, strict=True)]
+    rows = [("utara", str(school), label) for school in range(60) for label in labels[school]]
     draws = random.integers(0, 60, (20_000, 60))
     shares = goods[draws].sum(axis=1) / totals[draws].sum(axis=1) * 100
     found = performance_intervals(spark.createDataFrame(rows, ["provinsi", "kode_sekolah", "label_capaian"])).first()

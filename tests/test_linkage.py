@@ -9,16 +9,17 @@ from chalklake.layers.silver import clean_rows
 from chalklake.plans import inputs
 from tests.support.tables import facts
 
+MISSPELLED = {"name": "SD Negeri 1 Bukut Raya"}
 # Per case: the uncoded school, the coded schools of the old release, and the status and rule expected.
 CASES = {
     "abbreviated": ({"name": "SDN 1 Bukit-Raya"}, [{}], "linked", "same_name"),
     "word added": ({"name": "SD Negeri 1 Bukit Raya Baru"}, [{}], "linked", "word_added_or_dropped"),
-    "misspelled": ({"name": "SD Negeri 1 Bukut Raya"}, [{}], "linked", "one_typo"),
-    "better of two": ({}, [{}, {"name": "SD Negeri 1 Bukut Raya"}], "linked", "same_name"),
+    "misspelled": (MISSPELLED, [{}], "linked", "one_typo"),
+    "better of two": ({}, [{}, MISSPELLED], "linked", "same_name"),
     "province split": ({"provinsi": "Baru"}, [{}], "linked", "same_name"),
     "district unknown": ({}, [{"kabupaten_kota": None}], "linked", "same_name"),
     "type unknown": ({"jenis_satuan_pendidikan": None}, [{}], "linked", "same_name"),
-    "two alike": ({"name": "SD Negeri 1 Bukat Raya"}, [{}, {"name": "SD Negeri 1 Bukut Raya"}], "ambiguous", "one_typo"),
+    "two alike": ({"name": "SD Negeri 1 Bukat Raya"}, [{}, MISSPELLED], "ambiguous", "one_typo"),
     "other number": ({"name": "SD Negeri 2 Bukit Raya"}, [{}], "unmatched", None),
     "other word": ({"name": "SD Negeri 1 Bukit Hijau"}, [{}], "unmatched", None),
     "other type": ({"jenis_satuan_pendidikan": "SMP"}, [{}], "unmatched", None),
@@ -29,7 +30,8 @@ CASES = {
 @pytest.fixture(scope="module")
 def links(spark):
     def school(case, code, name="SD Negeri 1 Bukit Raya", **others):
-        return {"provinsi": case, "kabupaten_kota": case, "kode_sekolah": code, "nama_satuan_pendidikan": name, **others}
+        place = {"provinsi": case, "kabupaten_kota": case}
+        return {**place, "kode_sekolah": code, "nama_satuan_pendidikan": name, **others}
 
     new = [school(case, None, **uncoded) for case, (uncoded, *_) in CASES.items()]
     old = [school(case, f"{case} {at}", **coded) for case in CASES for at, coded in enumerate(CASES[case][1])]

@@ -10,7 +10,7 @@ from chalklake.layers import gold
 from chalklake.layers.bronze import build_bronze
 from chalklake.layers.lake import Lake
 from chalklake.layers.silver import read_silver, store_silver
-from chalklake.plans import inputs, regions, releases
+from chalklake.plans import deliveries, inputs, regions, releases
 from chalklake.sheets.reshape import ROWS_PER_BLOCK
 from chalklake.sources.tables import read_table
 from tests.support.plans import physical_plan, settings
@@ -60,6 +60,12 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", physical_plan(regions.top_bottom_regions(spark, small_dir)))
 
 
+def test_a_filter_on_csv_records_does_not_parse_them_again(spark, small_dir):
+    records = deliveries.csv_union_by_name(spark, small_dir)
+    plain, filtered = (physical_plan(df).count("regexp_extract") for df in (records, records.where("provinsi > 'a'")))
+    assert filtered == plain
+
+
 def test_short_sheets_cross_one_shuffle_and_stay_in_the_jvm(spark, small_dir):
     bronze, _ = build_bronze(read_table(spark, small_dir, "sheet_rows"))
     assert sum("row_idx" in columns or "ids" in columns for columns in shuffled_columns(bronze)) == 1

@@ -4,14 +4,18 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from chalklake.errors import NothingToLoadError, StepFailedError
 from chalklake.layers import gold
+from chalklake.layers.bronze import read_bronze
 from chalklake.layers.lake import Lake
 from chalklake.layers.refresh import Refresh, run_pipeline
 from chalklake.layers.silver import build_silver
+from chalklake.plans import inputs
+from chalklake.plans.statements import statement
 from chalklake.sources.database import Database
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plans import data_files
 from tests.support.tables import LABEL_HEADING, facts, sheet, workbooks
 from tests.support.xlsx import workbook
@@ -59,6 +63,18 @@ def test_a_restart_resumes_at_the_failed_step(spark, lake, failing):
     assert_same_rows(stored_marts(spark, lake), gold.stack_marts(gold.build_gold(build_silver(release))))
 
 
+def test_tasks_that_die_halfway_neither_double_rows_nor_counts(spark, awkward_dir, lake):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    bronze, refresh = inputs.bronze(spark, awkward_dir), Refresh(spark, lake)
+    refresh.from_long_table(bronze.repartition(3).mapInArrow(die_once, bronze.schema))
+    assert_same_rows(refresh.report().select("layer", "row_count"), run_sql(statement("layer_counts"), awkward_dir))
+    assert_same_rows(read_bronze(spark, lake, keep_empty=True), bronze)
+
+
 def test_a_delivery_without_a_usable_sheet_leaves_the_lake_alone(spark, lake):
     Refresh(spark, lake).from_long_table(spark.createDataFrame(OLD_RELEASE))
     before = data_files(lake.root)

@@ -1,6 +1,7 @@
 """Corrections: merging them into Silver, booking them into the mart, and the history they tell."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from chalklake.layers.silver import build_silver, read_silver, store_silver
 from chalklake.plans import inputs
 from chalklake.plans.statements import statement
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.plans import data_files, province_folders
+from tests.support.plans import data_files, province_folders, settings
 from tests.support.tables import facts, hour, revisions, write_tables
 
 RELEASE = facts({}, {"catatan": "again"}, {"kode_sekolah": None}, {"kode_sekolah": "003", "provinsi": "Timur"})
@@ -77,7 +78,7 @@ def test_a_batch_that_was_not_committed_is_booked_again(spark, lake):
         ledger.open(silver)
 
 
-def test_history_joins_equal_labels_across_hours_and_ends_at_withdrawals(spark, tmp_path):
+def test_history_joins_equal_labels_and_ends_at_withdrawals(spark, tmp_path):
     labels = {0: "Baik", 0.5: " BAIK", 30: "Baik", 30.2: "Kurang", 30.4: "Baik", 30.6: None, 31: "Baik", 99: "Baik"}
     changes = [
         {"revision_id": number, "revised_at": hour(at), "label_capaian": label, "withdrawn": label is None}
@@ -93,3 +94,15 @@ def test_history_joins_equal_labels_across_hours_and_ends_at_withdrawals(spark,
         (hour(31), None, "baik", 2),
     ]
     assert_same_rows(history.drop("kode_sekolah", "kode_indikator"), expected)
+
+
+def test_history_does_not_depend_on_where_a_much_revised_fact_is_cut(spark, tmp_path):
+    labels = Random(0).choices(["Baik", "Kurang", None], [8, 1, 1], k=300) + ["Baik"] * 100
+    changes = [
+        {"revision_id": number, "revised_at": hour(number / 1000), "label_capaian": label, "withdrawn": label is None}
+        for number, label in enumerate(labels)
+    ]
+    data_dir = write_tables(tmp_path, capaian_revisions=revisions(*changes))
+    with settings(spark, {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.enabled": "false"}):
+        history = label_history(inputs.revisions(spark, data_dir)).toArrow()
+    assert_same_rows(history, run_sql(statement("label_history"), data_dir))

@@ -8,14 +8,14 @@ import pytest
 from chalklake.errors import NothingToLoadError
 from chalklake.layers.bronze import bronze_from_wide_tables, build_bronze, load_bronze, read_bronze
 from chalklake.operators.alignment import MAX_FURTHER_COLUMNS, OVERFLOW_COLUMN
-from chalklake.schema import BRONZE_COLUMNS
+from chalklake.schema import BRONZE_COLUMNS, REGION
 from chalklake.sheets.headers import header_columns
 from chalklake.sheets.reshape import ROWS_PER_BLOCK
 from chalklake.sheets.triage import select_sheets, sheet_layouts
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import CHANGE_HEADING, LABEL_HEADING, SCORE_HEADING, sheet, sheet_rows
 
-SHOWN = "provinsi kabupaten_kota jenis_satuan_pendidikan indikator kode_indikator label_capaian perubahan_capaian".split()
+SHOWN = [*REGION, "jenis_satuan_pendidikan", "indikator", "kode_indikator", "label_capaian", "perubahan_capaian"]
 WEST_DATA = [
     ["Kota A", "SD", None, "Naik", "Kurang", "Turun"],
     ["Kota A", "SD", "Baik", "Turun", "Rendah", "Naik"],
@@ -28,7 +28,11 @@ WEST = sheet(
     ["Kabupaten/Kota", "Jenis Satuan Pendidikan", *[LABEL_HEADING, CHANGE_HEADING] * 2],
     *WEST_DATA,
 )
-EAST = sheet([None, None, "A.1 Literasi"], ["Provinsi", "Kabupaten/Kota", LABEL_HEADING], ["Prov. T", "Kota E", "Rendah"])
+EAST = sheet(
+    [None, None, "A.1 Literasi"],
+    ["Provinsi", "Kabupaten/Kota", LABEL_HEADING],
+    ["Prov. T", "Kota E", "Rendah"],
+)
 # The first row mixes two source rows. Kota C is lost to its blank type; Kota E's sheet has no such column.
 BRONZE = [
     ("Barat", "Kota A", "SD", "A.1 Literasi", "A.1", "Baik", "Naik"),

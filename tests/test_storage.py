@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from chalklake.layers.bronze import land_bronze, read_bronze
 from chalklake.sources import keyed_table
@@ -67,6 +68,19 @@ def test_a_database_table_is_replaced_and_keeps_its_text(spark):
     assert read_jdbc(spark, database, "texts").where("text = '007'").count() == 1
 
 
+def test_rows_that_a_retried_task_committed_twice_do_not_stay(spark, monkeypatch):
+    database, write, retries = Database.embedded(spark), DataFrameWriter.jdbc, ["append"]
+
+    def write_and_retry_once(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if retries:
+            write(writer, url, table, retries.pop(), properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_retry_once)
+    write_jdbc(spark.range(3), database, "numbers")
+    assert rows_of(read_jdbc(spark, database, "numbers")) == [(0,), (1,), (2,)]
+
+
 def test_a_database_can_be_named_in_the_session_and_never_shows_its_password(spark):
     assert Database.from_session(spark) is None
     # The address and password are made up for the test.

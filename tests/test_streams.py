@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalklake.errors import SchemaError
+from chalklake.layers.silver import read_silver
 from chalklake.plans import streams
 from chalklake.plans.statements import statement
 from chalklake.sources.tables import stream_table
 from chalklake.streaming.layers import read_streamed_bronze, silver_writer
+from chalklake.streaming.runner import start
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.tables import LABEL_HEADING, sheet, workbooks, write_tables
+from tests.support.tables import LABEL_HEADING, facts, sheet, workbooks, write_tables
 from tests.support.xlsx import workbook
 
 FEEDS = {
@@ -61,6 +63,14 @@ def test_each_workbook_is_added_once_and_may_bring_new_columns(spark, tmp_path,
     assert rows_of(rejected.select("workbook_id", "reason")) == [(1, "read_error")]
 
 
+def test_a_flood_of_copies_does_not_reach_the_task_that_holds_their_state(spark, tmp_path, lake):
+    inbox = write_tables(tmp_path, bronze_capaian=facts(*[{}] * 30_000, {"catatan": "other"}))
+    query = start(spark, silver_writer(stream_table(spark, inbox, "bronze_capaian"), lake).trigger(availableNow=True))
+    query.awaitTermination()
+    assert read_silver(spark, lake).count() == 2
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_stream_without_the_province_column_never_starts(spark, small_dir, lake):
     with pytest.raises(SchemaError):
         silver_writer(stream_table(spark, small_dir, "bronze_capaian").drop("provinsi"), lake)

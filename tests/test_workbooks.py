@@ -59,7 +59,8 @@ def test_a_fault_costs_only_its_own_sheet_or_file(spark):
     rows = scan(spark, content, None, b"", content[:200])
     counts = rows.groupBy("workbook_id", "sheet_idx", "sheet", rows["read_error"].isNotNull()).count()
     unopenable = [(workbook_id, None, None, True, 1) for workbook_id in (2, 3, 4)]
-    assert_same_rows(counts, [(1, 0, "cut", True, 1), (1, 1, "lost", True, 1), (1, 2, "whole", False, 5000), *unopenable])
+    opened = [(1, 0, "cut", True, 1), (1, 1, "lost", True, 1), (1, 2, "whole", False, 5000)]
+    assert_same_rows(counts, opened + unopenable)
 
 
 def test_skipped_sheets_are_not_decoded(spark):
