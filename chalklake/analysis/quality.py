@@ -98,8 +98,10 @@ def label_conflicts(bronze: DataFrame) -> DataFrame:
     is_labelled = F.col(LABEL) != UNKNOWN
     facts = list_distinct(coded_rows(clean_rows(bronze)).where(is_labelled), FACT, USUAL_LABELS, label=F.col(LABEL))
     conflicts = materialize(facts.where(F.col("label_count") > 1).withColumnRenamed("label", "label_list"))
+    # Stored first, because Spark splits a hot key of a join only if no aggregate relies on that join's partitioning.
+    conflicting_rows = materialize(bronze.join(conflicts, list(FACT)))
     return (
-        build_silver(bronze.join(conflicts, list(FACT)))
+        build_silver(conflicting_rows)
         .where(is_labelled)
         .groupBy(*conflicts.columns)
         .agg(F.count("*").alias("row_count"), (F.bool_or(is_good()) & F.bool_or(is_red())).alias("good_and_red"))

@@ -54,7 +54,8 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """The daily run: rebuild Bronze, Silver and Gold from workbooks."""
-    run_pipeline(spark, args.workbooks, args.lake, Database.from_session(spark), args.run_id).show(truncate=False)
+    report = run_pipeline(spark, args.workbooks, args.lake, Database.from_session(spark), args.run_id)
+    report.orderBy("ended_at").show(truncate=False)
 
 
 def _bronze(spark: SparkSession, args: Namespace) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalklake.errors import ChalklakeError
-from chalklake.execution import materialize
+from chalklake.execution import materialize, scratch_scope
 from chalklake.functions.labels import GOOD, RED, TOTAL, is_good, is_red
 from chalklake.layers.gold import REGION_PERFORMANCE, with_good_share
 from chalklake.layers.lake import Lake
@@ -41,14 +41,20 @@ class PerformanceLedger:
         """Take the unrevised Silver as the starting point, and store its mart."""
         if self._pages():
             raise ChalklakeError(f"release {self.release} already has corrections booked")
-        rows = silver.select(*FACT, *REGION, LABEL, F.lit(1).cast("bigint").alias("weight"))
-        write_parquet(rows, self._path("opening_rows"))
-        counts = self._read(self._path("opening_rows")).groupBy(*REGION, LABEL).agg(F.count("*").alias("weight"))
+        # Counting a fact's rows here keeps a much-reported fact from becoming a hot key of every later batch.
+        facts = silver.groupBy(*FACT, *REGION, LABEL).agg(F.count("*").alias("weight"))
+        write_parquet(facts, self._path("opening_facts"))
+        counts = self._read(self._path("opening_facts")).groupBy(*REGION, LABEL).agg(F.sum("weight").alias("weight"))
         write_parquet(counts, self._path("opening_counts"))
         self._publish()
 
     def apply(self, batch: DataFrame) -> None:
         """Book a batch of revisions and update the stored mart."""
+        with scratch_scope(self.spark):
+            self._book(batch)
+        self._publish()
+
+    def _book(self, batch: DataFrame) -> None:
         pages = self._pages()
         winners = winning_revisions(batch)
         if pages:
@@ -59,7 +65,7 @@ class PerformanceLedger:
         additions = materialize(winners.select(*FACT, *REGION, LABEL, *VERSION, weight))
 
         cancellations = (
-            self._read(self._path("opening_rows"), *pages)
+            self._read(self._path("opening_facts"), *pages)
             .drop(*VERSION)
             .join(additions.select(*FACT, *VERSION), list(FACT))
             .groupBy(*FACT, *REGION, LABEL, *VERSION)
@@ -67,7 +73,6 @@ class PerformanceLedger:
             .where(F.col("weight") != 0)
         )
         write_parquet(additions.unionByName(cancellations), self._page(len(pages)))
-        self._publish()
 
     def _publish(self) -> None:
         weight = F.col("weight")

@@ -6,6 +6,7 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,14 @@ from chalklake.sources.workbooks import read_workbook_files
 
 logger = logging.getLogger(__name__)
 
-_REPORT_SCHEMA = "layer string, status string, row_count bigint, seconds double, rows_per_second double, error string"
+_REPORT_SCHEMA = (
+    "layer string, ended_at timestamp, status string, "
+    "row_count bigint, seconds double, rows_per_second double, error string"
+)
 
 
 def new_run_id() -> str:
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)
@@ -76,7 +80,7 @@ class Refresh:
             self._step(mart.table, partial(publish, mart))
 
     def report(self) -> DataFrame:
-        """One row per step tried: its status, stored rows, elapsed seconds, rows per second and any error."""
+        """One row per step tried: its end, status, stored rows, elapsed seconds, rows per second and any error."""
         return self.spark.read.schema(_REPORT_SCHEMA).json(self.lake.run(self.run_id))
 
     def _run(self, make_bronze: Callable[[], int]) -> None:
@@ -103,7 +107,7 @@ class Refresh:
         return f"{self.lake.run(self.run_id)}/{layer}.json"
 
     def _record(self, layer: str, **outcome: object) -> None:
-        record = json.dumps({"layer": layer, **outcome})
+        record = json.dumps({"layer": layer, "ended_at": datetime.now(UTC).isoformat(), **outcome})
         files.write_text(self.spark, self._record_path(layer), record)
         logger.info("Run %s: %s", self.run_id, record)
 

@@ -35,7 +35,7 @@ def clean_rows(bronze: DataFrame) -> DataFrame:
     This is Silver with its exact repeats still in, which is all that a result needs if it depends
     on which rows occur rather than on how often.
     """
-    return require_columns(bronze).transform(standardize_text).transform(fill_missing).transform(drop_unknown_keys)
+    return require_columns(bronze).transform(standardize_text).transform(drop_unknown_keys).transform(fill_missing)
 
 
 def build_silver(bronze: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

@@ -41,8 +41,8 @@ def fill_missing(df: DataFrame, columns: Sequence[str] = CLEANED_COLUMNS, sentin
 
 
 def drop_unknown_keys(df: DataFrame, key: str = PROVINCE, sentinel: str = UNKNOWN) -> DataFrame:
-    """Keep the rows whose key is neither null nor the sentinel."""
-    return df.where(named(key) != sentinel)
+    """Keep the rows whose key is not null, empty or the sentinel."""
+    return df.where(~named(key).isin("", sentinel))
 
 
 def filter_labels(df: DataFrame, labels: Sequence[str] = RED_LABELS) -> DataFrame:

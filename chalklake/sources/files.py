@@ -6,12 +6,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from chalklake.errors import ChalklakeError
+
+# What Java calls the encoding of the POSIX locale.
+_ASCII_ENCODINGS = ("ANSI_X3.4-1968", "US-ASCII")
+
 
 def _resolve(spark: SparkSession, uri: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(uri)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def _file_name_encoding(spark: SparkSession) -> str:
+    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+
+
+def require_unicode_names(spark: SparkSession, uri: str) -> None:
+    """Raise if folders under `uri` cannot have accented names, which Spark would silently garble or skip."""
+    if _file_name_encoding(spark) in _ASCII_ENCODINGS and _resolve(spark, uri)[0].getUri().getScheme() == "file":
+        raise ChalklakeError(f"start Spark in a UTF-8 locale, such as LC_ALL=C.UTF-8, to use the folders of {uri}")
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     file_system, path = _resolve(spark, uri)
     return file_system.exists(path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chalklake.schema import PROVINCE
+from chalklake.sources.files import require_unicode_names
 
 # RFC 4180 quoting, under which padding, quotes, backslashes and line breaks all survive.
 _CSV_DIALECT = {
@@ -77,6 +78,7 @@ def replace_partitions(df: DataFrame, path: str, by: str = PROVINCE) -> int:
 
 
 def _write_folders(df: DataFrame, path: str, by: str, overwrite_mode: str) -> int:
+    require_unicode_names(df.sparkSession, path)
     # Rebalancing gives a small folder one file, and splits a large one over many tasks.
     rows, written = _counted(df.hint("rebalance", by))
     rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(path, "overwrite", partitionBy=by)
@@ -88,6 +90,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | None =
 
     A known `schema` saves listing the folders twice.
     """
+    require_unicode_names(spark, path)
     if schema is None:
         found = spark.read.parquet(path).schema
         schema = StructType([StructField(by, StringType()) if field.name == by else field for field in found])

@@ -10,6 +10,7 @@ from chalklake.layers.gold import Mart
 from chalklake.layers.lake import Lake
 from chalklake.layers.silver import clean_rows
 from chalklake.schema import PROVINCE
+from chalklake.sources.files import require_unicode_names
 from chalklake.sources.storage import write_parquet
 from chalklake.streaming.repeats import drop_repeats
 
@@ -40,6 +41,7 @@ def silver_writer(bronze: DataFrame, lake: Lake) -> DataStreamWriter:
 
     No row may ever be forgotten, so the state holds only a 16-byte fingerprint of each raw row.
     """
+    require_unicode_names(bronze.sparkSession, lake.silver)
     halves = fingerprint(bronze.columns)
     silver = drop_repeats(clean_rows(bronze.withColumns(halves)), list(halves)).drop(*halves)
     writer = silver.writeStream.format("parquet").partitionBy(PROVINCE)

@@ -90,19 +90,29 @@ def read_daily_revisions(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def downgrade_alerts_writer(revisions: DataFrame, silver: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Append one alert for each revision that gives a red label to a fact that Silver shows as good."""
+    """Append one alert for each revision that gives a red label to a fact that Silver shows as good.
+
+    A plain stream-static join would shuffle all good facts for every batch. Here each batch is
+    measured first, so a small one is broadcast and a large one has its hot facts split. Every batch
+    has a folder of its own, which a replay of that batch replaces.
+    """
     good_facts = materialize(coded_rows(silver).where(is_good()).select(*FACT).distinct())
-    alerts = (
+    red_revisions = (
         clean_revisions(revisions)
         .where(is_red() & ~is_withdrawn())
-        .join(good_facts, list(FACT), "left_semi")
         .select("revision_id", "revised_at", *REGION, *FACT, LABEL)
         .transform(drop_repeats, ["revision_id"])
     )
-    writer = alerts.writeStream.format("parquet")
-    return writer.options(path=lake.gold("downgrade_alerts"), checkpointLocation=lake.state("downgrade_alerts_stream"))
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            alerts = good_facts.join(materialize(batch), list(FACT)).select(*batch.columns)
+            write_parquet(alerts.hint("rebalance"), f"{lake.gold('downgrade_alerts')}/{batch_id}")
+
+    writer = red_revisions.writeStream.foreachBatch(alert)
+    return writer.option("checkpointLocation", lake.state("downgrade_alerts_stream"))
 
 
 def read_downgrade_alerts(spark: SparkSession, lake: Lake) -> DataFrame:
     schema = f"{_VERSION_COLUMNS}, {_text_columns(*REGION, *FACT, LABEL)}"
-    return spark.read.schema(schema).parquet(lake.gold("downgrade_alerts"))
+    return spark.read.schema(schema).parquet(lake.gold("downgrade_alerts"), recursiveFileLookup=True)

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
+from chalklake.errors import ChalklakeError
 from chalklake.layers.bronze import land_bronze, read_bronze
-from chalklake.sources import keyed_table
+from chalklake.sources import files, keyed_table
 from chalklake.sources.database import SETTING_PREFIX, Database, read_jdbc, write_jdbc
 from chalklake.sources.keyed_table import KeyedTable
 from chalklake.sources.storage import LINE_END, read_csv, read_partitioned, write_csv, write_parquet, write_partitioned
@@ -47,6 +48,17 @@ def test_partition_keys_come_back_as_the_same_text(spark, tmp_path, keys):
     assert_same_rows(read_partitioned(spark, str(tmp_path)), rows)
 
 
+def test_a_locale_that_would_lose_accented_folders_is_refused(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(1, "é")], ["number", "provinsi"])
+    write_partitioned(rows, str(tmp_path))
+    monkeypatch.setattr(files, "_file_name_encoding", lambda session: "US-ASCII")
+    with pytest.raises(ChalklakeError, match="UTF-8"):
+        read_partitioned(spark, str(tmp_path))
+    with pytest.raises(ChalklakeError, match="UTF-8"):
+        write_partitioned(rows, str(tmp_path))
+    assert province_folders(str(tmp_path)) == {"é"}
+
+
 def test_overwriting_removes_folders_whatever_the_session_prefers(spark, tmp_path):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for keys in ("ab", "bc"):
