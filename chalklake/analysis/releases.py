@@ -1,4 +1,4 @@
-"""What changed between two releases."""
+"""What changed between two releases, and what corrections change in one."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,11 +8,12 @@ from chalklake.functions.labels import GOOD_PCT, is_good, is_red
 from chalklake.functions.numbers import FALLING, RISING, change, percentage
 from chalklake.functions.text import fold
 from chalklake.layers.gold import region_performance
+from chalklake.layers.revisions import is_withdrawn, winning_revisions
 from chalklake.layers.silver import coded_rows, scored_rows
 from chalklake.operators.columns import add_percentage
 from chalklake.operators.ranking import rank_by_percentage
 from chalklake.operators.sets import list_distinct
-from chalklake.schema import CHANGE, FACT, INDICATOR_CODE, LABEL, REGION, SCHOOL_CODE, USUAL_LABELS
+from chalklake.schema import CHANGE, FACT, INDICATOR_CODE, LABEL, PROVINCE, REGION, SCHOOL_CODE, USUAL_LABELS
 
 IS_NEW = "is_new"
 
@@ -111,3 +112,27 @@ def change_contradictions(old: DataFrame, new: DataFrame, tolerance: float = 0.2
         .agg(F.count(miss).alias("checked_rows"), F.count_if(miss > tolerance).alias("wrong_rows"))
     )
     return add_percentage(schools.where(F.col("wrong_rows") > 0), "wrong_rows", "checked_rows", "wrong_pct")
+
+
+def revision_outcomes(silver: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per province, how many facts its winning corrections withdraw, add, raise and lower.
+
+    Red stands below other labels and good above them; a fact with conflicting rows stands at its
+    lowest. Honest mistakes go both ways, so a high `net_raised_pct` is a reason for an audit.
+    """
+    standing, before = F.when(is_red(), 0).when(is_good(), 2).otherwise(1), F.col("before")
+    published = coded_rows(silver).groupBy(*FACT).agg(F.min(standing).alias("before"))
+    raised, lowered = (F.count_if(~is_withdrawn() & moved) for moved in (standing > before, standing < before))
+    return (
+        winning_revisions(revisions)
+        .join(published, list(FACT), "left")
+        .groupBy(PROVINCE)
+        .agg(
+            F.count("*").alias("revised_facts"),
+            F.count_if(is_withdrawn()).alias("withdrawn_facts"),
+            F.count_if(~is_withdrawn() & before.isNull()).alias("added_facts"),
+            raised.alias("raised_facts"),
+            lowered.alias("lowered_facts"),
+            percentage(raised - lowered, F.count("*")).alias("net_raised_pct"),
+        )
+    )

@@ -102,6 +102,7 @@ class PerformanceLedger:
 
 def monthly_batches(revisions: DataFrame) -> list[DataFrame]:
     """The revisions of each calendar month of arrival, oldest first."""
-    month = F.trunc(F.col("received_at").cast("date"), "month")
-    months = sorted(row[0] for row in revisions.select(month).distinct().collect())
-    return [revisions.where(month == first_day) for first_day in months]
+    received = F.col("received_at")
+    months = sorted(row[0] for row in revisions.select(F.trunc(received.cast("date"), "month")).distinct().collect())
+    # A range on the column itself lets the scan skip the other months.
+    return [revisions.where((received >= first) & (received < F.add_months(F.lit(first), 1))) for first in months]

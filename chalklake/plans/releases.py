@@ -56,6 +56,11 @@ def slipped_school_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.slipped_codes(*_old_and_new(spark, data_dir))
 
 
+def revision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each province's corrections mostly raise its labels, lower them, or add and withdraw facts."""
+    return releases.revision_outcomes(inputs.silver_with_repeats(spark, data_dir), inputs.revisions(spark, data_dir))
+
+
 def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections as a history of each fact's label, with validity periods."""
     return revisions.label_history(inputs.revisions(spark, data_dir))

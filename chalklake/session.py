@@ -32,8 +32,9 @@ _SETTINGS = {
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
-    # Facts compress about twentyfold, so even a file of 2 MB is worth several tasks.
+    # Facts and sheets compress about twentyfold, so even a file or shuffle of 2 MB is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # On a local disk, listing the province folders takes less time than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }

@@ -1,6 +1,7 @@
 """Bronze, Silver and Gold, fed by streams. A stream that stops resumes without losing or doubling a row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chalklake.execution import scratch_scope
@@ -36,15 +37,19 @@ def read_streamed_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.parquet(lake.bronze_batches, mergeSchema=True, recursiveFileLookup=True)
 
 
-def silver_writer(bronze: DataFrame, lake: Lake) -> DataStreamWriter:
+def silver_writer(bronze: DataFrame, lake: Lake, files_per_province: int | None = None) -> DataStreamWriter:
     """Append cleaned rows to Silver, dropping exact repeats however far apart they arrive.
 
     No row may ever be forgotten, so the state holds only a 16-byte fingerprint of each raw row.
+    In each batch, every task writes a file per province. With thousands of tasks that is too many:
+    `files_per_province` then bounds their number, at the price of a second shuffle.
     """
     require_unicode_names(bronze.sparkSession, lake.silver)
     halves = fingerprint(bronze.columns)
-    silver = drop_repeats(clean_rows(bronze.withColumns(halves)), list(halves)).drop(*halves)
-    writer = silver.writeStream.format("parquet").partitionBy(PROVINCE)
+    silver = drop_repeats(clean_rows(bronze.withColumns(halves)), list(halves))
+    if files_per_province is not None:
+        silver = silver.repartition(PROVINCE, F.pmod(F.hash(*halves, PROVINCE), files_per_province))
+    writer = silver.drop(*halves).writeStream.format("parquet").partitionBy(PROVINCE)
     return writer.options(path=lake.silver, checkpointLocation=lake.state("silver_stream"))
 
 

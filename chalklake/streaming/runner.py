@@ -3,12 +3,15 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chalklake.session import STATE_STORE_SETTINGS, default_settings
+from chalklake.session import STATE_STORE_SETTINGS, default_settings, is_local
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream, with its state on disk unless the session has chosen a state store of its own."""
-    with default_settings(spark, STATE_STORE_SETTINGS):
+    """Start a stream. Unless the session has chosen otherwise, its state is on disk, locally in a store per core."""
+    defaults = dict(STATE_STORE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, defaults):
         return writer.start()
 
 

@@ -12,8 +12,9 @@ from chalklake.plans import streams
 from chalklake.plans.statements import statement
 from chalklake.sources.tables import stream_table
 from chalklake.streaming.layers import read_streamed_bronze, silver_writer
-from chalklake.streaming.runner import start
+from chalklake.streaming.runner import catch_up, start
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.plans import data_files
 from tests.support.tables import LABEL_HEADING, facts, sheet, workbooks, write_tables
 from tests.support.xlsx import workbook
 
@@ -71,6 +72,12 @@ def test_a_flood_of_copies_does_not_reach_the_task_that_holds_their_state(spark,
     assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_the_files_of_a_batch_can_be_bounded(spark, tmp_path, lake):
+    inbox = write_tables(tmp_path, bronze_capaian=facts(*({"catatan": str(number)} for number in range(100))))
+    catch_up(spark, silver_writer(stream_table(spark, inbox, "bronze_capaian"), lake, files_per_province=1))
+    assert (read_silver(spark, lake).count(), len(data_files(lake.silver))) == (100, 1)
+
+
 def test_a_stream_without_the_province_column_never_starts(spark, small_dir, lake):
     with pytest.raises(SchemaError):
         silver_writer(stream_table(spark, small_dir, "bronze_capaian").drop("provinsi"), lake)
