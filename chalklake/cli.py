@@ -17,7 +17,7 @@ from chalklake.layers.lake import Lake
 from chalklake.layers.reconciliation import stale_marts
 from chalklake.layers.refresh import run_pipeline
 from chalklake.layers.revisions import merge_revisions
-from chalklake.layers.silver import build_silver, read_silver, store_silver
+from chalklake.layers.silver import read_silver, rebuild_silver
 from chalklake.plans.catalog import JOBS
 from chalklake.session import create_session
 from chalklake.sheets.reshape import preview_sheets
@@ -71,7 +71,7 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from the stored Bronze."""
     lake = Lake(args.lake)
-    store_silver(build_silver(read_bronze(spark, lake, infer_types=args.infer_types)), lake)
+    rebuild_silver(read_bronze(spark, lake, infer_types=args.infer_types), lake)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:

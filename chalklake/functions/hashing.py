@@ -11,7 +11,7 @@ from chalklake.functions.text import named
 def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
     """A 128-bit fingerprint of these columns' values, as two named halves.
 
-    Among a trillion different rows, the odds that any two share a fingerprint are about 1e-15.
+    Among a trillion different rows, the odds that any two share a fingerprint by chance are about 1e-15.
     """
     values = [named(name) for name in columns]
     # Spark's hashes skip nulls, so (null, 'a') and ('a', null) differ only through these flags.

@@ -16,7 +16,7 @@ from chalklake.execution import scratch_scope
 from chalklake.layers.bronze import decode_workbooks, load_bronze, read_bronze, store_bronze
 from chalklake.layers.gold import MARTS, Mart, publish_mart
 from chalklake.layers.lake import Lake
-from chalklake.layers.silver import build_silver, read_silver, store_silver
+from chalklake.layers.silver import read_silver, rebuild_silver
 from chalklake.sources import files
 from chalklake.sources.database import Database
 from chalklake.sources.workbooks import read_workbook_files
@@ -65,8 +65,7 @@ class Refresh:
 
     def from_stored_bronze(self, keep_empty: bool = False) -> None:
         """Rebuild Silver and Gold."""
-        bronze = partial(read_bronze, self.spark, self.lake, keep_empty)
-        self._step("silver", lambda: store_silver(build_silver(bronze()), self.lake))
+        self._step("silver", lambda: rebuild_silver(read_bronze(self.spark, self.lake, keep_empty), self.lake))
         self.from_stored_silver()
 
     def from_stored_silver(self) -> None:

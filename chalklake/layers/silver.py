@@ -19,7 +19,7 @@ from chalklake.operators.cleaning import (
     standardize_text,
 )
 from chalklake.schema import FACT, INDICATOR_CODE, PROVINCE, SCORE, UNKNOWN
-from chalklake.sources.storage import read_partitioned, write_partitioned
+from chalklake.sources.storage import counted, read_partitioned, write_partitioned
 
 logger = logging.getLogger(__name__)
 
@@ -55,9 +55,22 @@ def store_silver(silver: DataFrame, lake: Lake) -> int:
     return row_count
 
 
+def rebuild_silver(bronze: DataFrame, lake: Lake) -> int:
+    """Replace the stored Silver with that of `bronze`, and return its row count. Bronze is counted on the way."""
+    rows, seen = counted(bronze)
+    row_count = store_silver(build_silver(rows), lake)
+    if row_count:
+        logger.info("Silver was built from %d Bronze rows", seen.get["rows"])
+    else:
+        # Spark discards the stages of an empty result, and their counts with them.
+        logger.warning("No Bronze row reached Silver")
+    return row_count
+
+
 def read_silver(spark: SparkSession, lake: Lake, schema: StructType | None = None) -> DataFrame:
     """The stored Silver. Raises if it is missing or unreadable."""
-    return read_partitioned(spark, lake.silver, schema)
+    # Spark files empty text under the folder for nulls, and no Silver row has a null province.
+    return read_partitioned(spark, lake.silver, schema).withColumn(PROVINCE, F.coalesce(PROVINCE, F.lit("")))
 
 
 def replace_silver(silver: DataFrame, lake: Lake) -> DataFrame:

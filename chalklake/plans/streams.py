@@ -9,7 +9,7 @@ from chalklake.layers.gold import REGION_PERFORMANCE, read_mart
 from chalklake.layers.lake import Lake
 from chalklake.layers.silver import read_silver
 from chalklake.plans import inputs
-from chalklake.schema import BRONZE_COLUMNS, FACT_COLUMNS
+from chalklake.schema import BRONZE_COLUMNS
 from chalklake.sources.tables import stream_table
 from chalklake.streaming import layers, revisions
 from chalklake.streaming.runner import catch_up
@@ -26,7 +26,7 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str, root: str | None
     """Clean Bronze rows into Silver as they arrive, dropping exact repeats across batches."""
     lake, bronze = Lake.at(spark, root), stream_table(spark, data_dir, "bronze_capaian")
     catch_up(spark, layers.silver_writer(bronze, lake))
-    return read_silver(spark, lake, bronze.schema).select(*FACT_COLUMNS)
+    return read_silver(spark, lake, bronze.schema)
 
 
 def stream_region_performance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chalklake.functions.text import quoted
 from chalklake.schema import PROVINCE
 from chalklake.sources.files import require_unicode_names
 
@@ -22,14 +23,15 @@ _IMPOSSIBLE_TEXT = "\ufdd0\ufdef"
 _CSV_ROWS_PER_FILE = 1_000_000
 
 
-def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    written = Observation()
-    return df.observe(written, F.count("*").alias("rows")), written
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation whose `rows` counts them as the next action runs."""
+    seen = Observation()
+    return df.observe(seen, F.count("*").alias("rows")), seen
 
 
 def write_csv(df: DataFrame, path: str) -> int:
     """Replace a folder of CSV files, each with a header."""
-    rows, written = _counted(df)
+    rows, written = counted(df)
     rows.write.options(**_CSV_DIALECT, lineSep=LINE_END, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path, "overwrite")
     return written.get["rows"]
 
@@ -55,7 +57,7 @@ def read_csv(
 
 def write_parquet(df: DataFrame, path: str) -> int:
     """Replace an unpartitioned Parquet dataset."""
-    rows, written = _counted(df)
+    rows, written = counted(df)
     rows.write.parquet(path, "overwrite")
     return written.get["rows"]
 
@@ -80,7 +82,7 @@ def replace_partitions(df: DataFrame, path: str, by: str = PROVINCE) -> int:
 def _write_folders(df: DataFrame, path: str, by: str, overwrite_mode: str) -> int:
     require_unicode_names(df.sparkSession, path)
     # Rebalancing gives a small folder one file, and splits a large one over many tasks.
-    rows, written = _counted(df.hint("rebalance", by))
+    rows, written = counted(df.hint("rebalance", by))
     rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(path, "overwrite", partitionBy=by)
     return written.get["rows"]
 
@@ -88,10 +90,10 @@ def _write_folders(df: DataFrame, path: str, by: str, overwrite_mode: str) -> in
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None, by: str = PROVINCE) -> DataFrame:
     """Read a partitioned dataset with `by` as text, so that folder '01' does not come back as 1.
 
-    A known `schema` saves listing the folders twice.
+    A known `schema` saves listing the folders twice, and puts `by` back in its place among the columns.
     """
     require_unicode_names(spark, path)
     if schema is None:
         found = spark.read.parquet(path).schema
         schema = StructType([StructField(by, StringType()) if field.name == by else field for field in found])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))

@@ -1,23 +1,23 @@
 """Dropping repeats from a stream."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on one row for each value of `keys`, however far apart its copies arrive.
 
     Unlike its batch counterpart, Spark's streaming deduplication sends every copy through the
-    shuffle to one task. Copies are therefore first thinned out where they are read.
+    shuffle to one task. Copies are therefore first thinned out where they are read, to one in each
+    Arrow batch of some thousand rows. Only the keys leave the JVM for this.
     """
-    keys = list(keys)
 
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(range(len(batch)), pa.int32()))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(values: pa.Array) -> pa.Array:
+        return pa.array(~pa.Table.from_struct_array(values).to_pandas(types_mapper=pd.ArrowDtype).duplicated())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.where(is_first_in_batch.asNondeterministic()(F.struct(*keys))).dropDuplicates(list(keys))

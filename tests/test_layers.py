@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 
 from chalklake.errors import SchemaError
 from chalklake.layers import gold
-from chalklake.layers.silver import build_silver, read_silver, replace_silver, store_silver, with_typed_values
+from chalklake.layers.silver import (
+    build_silver,
+    read_silver,
+    rebuild_silver,
+    replace_silver,
+    store_silver,
+    with_typed_values,
+)
 from chalklake.sources.database import Database
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import province_folders
@@ -77,6 +84,16 @@ def test_the_province_column_is_required_before_any_write(spark, lake):
     assert not Path(lake.root).exists()
 
 
+@pytest.mark.parametrize(
+    ("rows", "stored", "report"),
+    [(DIRTY_BRONZE, 8, "built from 11 Bronze rows"), (DIRTY_BRONZE[-2:], 0, "No Bronze row reached Silver")],
+)
+def test_rebuilding_silver_reports_what_it_read(spark, lake, caplog, rows, stored, report):
+    with caplog.at_level("INFO", "chalklake"):
+        assert rebuild_silver(spark.createDataFrame(rows, SCHEMA), lake) == stored
+    assert report in caplog.text
+
+
 def test_a_province_missing_from_the_new_release_disappears(spark, lake):
     old, new = (spark.createDataFrame(facts(*({"provinsi": name} for name in names))) for names in ("aab", "bbc"))
     store_silver(old, lake)
@@ -85,6 +102,12 @@ def test_a_province_missing_from_the_new_release_disappears(spark, lake):
     assert_same_rows(read_silver(spark, lake).select(*new.columns), new)
 
 
+def test_a_silver_that_is_stored_as_it_is_keeps_an_empty_province(spark, lake):
+    given = spark.createDataFrame(facts({"provinsi": ""}, {"provinsi": " "}))
+    store_silver(given, lake)
+    assert_same_rows(read_silver(spark, lake, given.schema), given)
+
+
 def test_publishing_twice_leaves_each_mart_once_in_both_places(spark, silver, lake):
     database, expected = Database.embedded(spark), gold.stack_marts(gold.build_gold(silver)).toArrow()
     for _ in range(2):

@@ -42,8 +42,9 @@ def test_a_mart_reads_only_its_own_columns_and_labels(stored_silver):
 
 
 def test_the_drilldown_opens_one_folder(stored_silver):
-    (folders,) = detail(reddest_province_breakdown(stored_silver), "PartitionFilters")
-    assert re.search(r"provinsi#\d+ = ", folders)
+    breakdown = reddest_province_breakdown(stored_silver)
+    (folders,) = detail(breakdown, "PartitionFilters")
+    assert re.search(rf"provinsi#.* = {re.escape(breakdown.first().provinsi)}\)", folders)
 
 
 def test_a_report_shuffles_a_fingerprint_in_place_of_unused_columns(spark, small_dir):
