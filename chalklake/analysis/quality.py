@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalklake.execution import materialize
-from chalklake.functions.hashing import fingerprint
 from chalklake.functions.labels import GOOD_PCT, is_good, is_red
 from chalklake.functions.numbers import percentage
 from chalklake.functions.text import fold, named, strip
 from chalklake.layers.silver import build_silver, clean_rows, coded_rows, has_province
-from chalklake.operators.cleaning import dedupe_rows
+from chalklake.operators.cleaning import condense, dedupe_rows
 from chalklake.operators.columns import add_percentage
 from chalklake.operators.reshape import unpivot_measures
 from chalklake.operators.sets import list_distinct
@@ -77,8 +76,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def duplicate_inflation(bronze: DataFrame) -> DataFrame:
     """Per district, Silver's rows and good share with and without the rows that cleaning made equal."""
-    uncleaned = fingerprint([name for name in bronze.columns if name not in CLEANED_COLUMNS])
-    silver = build_silver(bronze.withColumns(uncleaned).select(*uncleaned, *CLEANED_COLUMNS))
+    silver = build_silver(condense(bronze, CLEANED_COLUMNS))
     distinct, copies = silver.groupBy(*silver.columns).count(), F.col("count")
     return distinct.groupBy(*REGION).agg(
         F.sum(copies).alias("silver_rows"),
@@ -99,7 +97,7 @@ def label_conflicts(bronze: DataFrame) -> DataFrame:
     facts = list_distinct(coded_rows(clean_rows(bronze)).where(is_labelled), FACT, USUAL_LABELS, label=F.col(LABEL))
     conflicts = materialize(facts.where(F.col("label_count") > 1).withColumnRenamed("label", "label_list"))
     # Stored first, because Spark splits a hot key of a join only if no aggregate relies on that join's partitioning.
-    conflicting_rows = materialize(bronze.join(conflicts, list(FACT)))
+    conflicting_rows = materialize(condense(bronze, [PROVINCE, *FACT, LABEL]).join(conflicts, list(FACT)))
     return (
         build_silver(conflicting_rows)
         .where(is_labelled)

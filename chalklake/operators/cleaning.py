@@ -18,16 +18,19 @@ def require_columns(df: DataFrame, names: Sequence[str] = (PROVINCE,)) -> DataFr
     return df
 
 
+def condense(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns, and a 16-byte fingerprint in place of the others, which still tells rows apart."""
+    halves = fingerprint([name for name in df.columns if name not in keep])
+    return df.withColumns(halves).select(*halves, *map(quoted, keep))
+
+
 def dedupe_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Keep one of each set of rows that are equal in all columns, nulls being equal.
 
     Copies collapse inside each task before the shuffle, so a much-repeated row is no hot spot.
-    If only the `keep` columns are wanted, the others cross that shuffle as a 16-byte fingerprint.
+    If only the `keep` columns are wanted, the others cross that shuffle as a fingerprint.
     """
-    if keep is None:
-        return df.distinct()
-    halves, kept = fingerprint([name for name in df.columns if name not in keep]), [quoted(name) for name in keep]
-    return df.withColumns(halves).select(*halves, *kept).distinct().select(*kept)
+    return df.distinct() if keep is None else condense(df, keep).distinct().select(*map(quoted, keep))
 
 
 def standardize_text(df: DataFrame, columns: Sequence[str] = CLEANED_COLUMNS) -> DataFrame:

@@ -25,14 +25,7 @@ from chalklake.schema import (
     SCHOOL_TYPE,
     SCORE,
 )
-from chalklake.sheets.headers import (
-    HEADER_ROWS,
-    UNNAMED,
-    header_cells,
-    left_to_right,
-    number_repeats,
-    sheet_key,
-)
+from chalklake.sheets.headers import HEADER_ROWS, UNNAMED, header_cells, left_to_right, number_repeats, sheet_key
 from chalklake.sheets.reshape import bronze_columns, reshape_sheets
 from chalklake.sheets.triage import SKIPPED_SHEETS, gather_layouts, loaded_sheets, select_sheets
 
@@ -71,7 +64,7 @@ def _find_headers(rows: DataFrame) -> DataFrame:
     names_metric = F.lower(F.array_join("cells", " ")).rlike(any_metric) & F.exists(
         "cells", lambda cell: _letters(cell).rlike(rf"\A(?:{any_metric})\z")
     )
-    sheets = (
+    sheets = materialize(
         rows.select(
             *key,
             "row_idx",
@@ -86,7 +79,9 @@ def _find_headers(rows: DataFrame) -> DataFrame:
         )
         .withColumn("row_idx", F.col("header.row_idx") - 1)
     )
-    return sheets.join(rows.select(*key, "row_idx", F.col("cells").alias("tops")), [*key, "row_idx"]).select(
+    # Only the few rows above the lowest header need to join, which spares a shuffle of all the others.
+    upper_rows = rows.where(F.col("row_idx") <= sheets.agg(F.max("row_idx")).scalar())
+    return sheets.join(upper_rows.select(*key, "row_idx", F.col("cells").alias("tops")), [*key, "row_idx"]).select(
         *key,
         "tops",
         F.col("header.cells").alias("lowers"),
