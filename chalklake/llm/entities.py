@@ -48,10 +48,13 @@ _NUMBERS = (
 _TITLED = rf"(?<title>{'|'.join(_TITLE_GENDERS)})\.? (?:(?<given>{_NAME}) )?"
 _PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLED}|(?<listed>{'|'.join(_GENDERS)}) )(?<family>{_NAME})"
 
-# Reads the same in Java and in the `regex` module.
-MENTION = rf"(?<![{_ALNUM}])(?:{_EMAIL}|(?=[0-9+(])(?:{'|'.join(_NUMBERS)})|{_PERSON})(?![{_ALNUM}])"
+# A text without a match of this has no mention. It needs no backtracking, so RE2 tests it in one quick pass.
+HINT = (
+    r"[^ ]@|[0-9](?:[ .()-]{0,2}[0-9]){7}|(?:\.[0-9]+){3}"
+    rf"|(?:{'|'.join(_TITLE_GENDERS | _GENDERS)})\.? \p{{Lu}}"
+)
 
-_MENTION = regex.compile(MENTION)
+_MENTION = regex.compile(rf"(?<![{_ALNUM}])(?:{_EMAIL}|(?=[0-9+(])(?:{'|'.join(_NUMBERS)})|{_PERSON})(?![{_ALNUM}])")
 _LONE_NAME = regex.compile(rf"(?<![{_ALNUM}]){_NAME}(?![{_ALNUM}])")
 
 

@@ -6,17 +6,22 @@ has one surrogate throughout the corpus, however it is formatted, and two entiti
 
 from itertools import count
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from chalklake.execution import materialize
-from chalklake.llm.entities import MENTION, find_mentions
+from chalklake.llm.entities import HINT, find_mentions
 from chalklake.llm.grouping import with_serials
 from chalklake.llm.surrogates import in_format_of, propose
 
 _ENTITY = ["kind", "value"]
-_MENTIONS = "array<struct<start: int, end: int, kind: string, value: string>>"
-_SPANS = "array<struct<start: int, end: int, kind: string>>"
+_SPAN = {"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}
+_SPANS = pa.list_(pa.struct(_SPAN))
+_MENTIONS = pa.list_(pa.struct({**_SPAN, "value": pa.string()}))
+_REWRITTEN = pa.struct({"text": pa.string(), "surrogates": _SPANS})
 
 # After so many attempts a format is taken to be full of real values, and these are no longer avoided.
 _CHOOSY_ATTEMPTS = 32
@@ -30,17 +35,23 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     null or repeated ids are each rewritten, and other columns are ignored.
     """
 
-    @F.udf(_MENTIONS, useArrow=False)
-    def mentions_in(text: str) -> list[tuple]:
-        return list(map(tuple, find_mentions(text)))
+    @F.arrow_udf("boolean")
+    def has_hint(batch: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(batch, HINT).fill_null(False)
 
-    @F.udf(f"text string, surrogates {_SPANS}", useArrow=False)
-    def rewritten(text: str, replacements: list | None) -> tuple:
-        return _rewritten(text, replacements or [])
+    @F.arrow_udf(from_arrow_type(_MENTIONS))
+    def mentions_in(batch: pa.Array) -> pa.Array:
+        return pa.array((find_mentions(text.as_py()) for text in batch), _MENTIONS)
 
-    # Only the texts that the pattern matches in the JVM go on to Python and through a shuffle.
-    texts, suspect = docs.select("doc_id", "text"), F.col("text").rlike(MENTION).eqNullSafe(True)
-    affected = with_serials(texts.where(suspect).withColumn("mentions", mentions_in(F.make_valid_utf8("text"))))
+    @F.arrow_udf(from_arrow_type(_REWRITTEN))
+    def rewritten(batch: pa.Array, replacements: pa.Array) -> pa.Array:
+        pairs = zip(batch, replacements)
+        return pa.array((_rewritten(text.as_py(), spans.as_py() or []) for text, spans in pairs), _REWRITTEN)
+
+    # Only the texts with a hint of personal data are searched in full, stored and shuffled.
+    texts, suspect = docs.select("doc_id", "text"), has_hint("text")
+    hinted = texts.where(suspect).withColumn("text", F.make_valid_utf8("text"))
+    affected = with_serials(hinted.withColumn("mentions", mentions_in("text")))
     mentions = affected.select("serial", F.inline("mentions"))
     replacements = (
         mentions.join(assign_surrogates(mentions, key), _ENTITY)
@@ -48,8 +59,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("replacements"))
     )
     changed = affected.join(replacements, "serial", "left")
-    changed = changed.select("doc_id", rewritten(F.make_valid_utf8("text"), "replacements").alias("new"))
-    untouched = texts.where(~suspect).withColumn("surrogates", F.array().cast(_SPANS))
+    changed = changed.select("doc_id", rewritten("text", "replacements").alias("new"))
+    untouched = texts.where(~suspect).withColumn("surrogates", F.array().cast(from_arrow_type(_SPANS)))
     return changed.select("doc_id", "new.*").unionByName(untouched)
 
 
@@ -61,9 +72,10 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     refused propose again.
     """
 
-    @F.udf("string", useArrow=False)
-    def proposal(kind: str, value: str, attempt: int) -> str:
-        return propose(key, kind, value, attempt)
+    @F.arrow_udf("string")
+    def proposal(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
+        rows = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
+        return pa.array([propose(key, *row) for row in rows], pa.string())
 
     waiting = materialize(entities.select(*_ENTITY).dropna().distinct())
     real = waiting.where(~F.col("kind").isin("female", "male")).toDF("kind", "surrogate")
@@ -79,9 +91,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
             return settled
 
 
-def _rewritten(text: str, replacements: list) -> tuple[str, list[tuple[int, int, str]]]:
+def _rewritten(text: str, replacements: list[dict]) -> tuple[str, list[tuple[int, int, str]]]:
     parts, spans, done, shift = [], [], 0, 0
-    for start, end, kind, surrogate in replacements:
+    for start, end, kind, surrogate in map(dict.values, replacements):
         written = in_format_of(text[start:end], kind, surrogate)
         parts += [text[done:start], written]
         spans.append((start + shift, start + shift + len(written), kind))

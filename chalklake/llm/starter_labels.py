@@ -45,7 +45,7 @@ def labelled_findings(spark: SparkSession, rows: int = 3000, seed: int = 0) -> D
     return constant_table(spark, (_finding(draw) for _ in range(rows)), schema)
 
 
-def labelled_urls(spark: SparkSession, rows: int = 3000, seed: int = 0) -> DataFrame:
+def labelled_urls(spark: SparkSession, rows: int = 6000, seed: int = 0) -> DataFrame:
     """Each a `url`, and whether it is `blocked`."""
     draw = random.Random(seed)
     return constant_table(spark, (_url(draw) for _ in range(rows)), "url: string, blocked: boolean")
@@ -134,4 +134,5 @@ def _url(draw: random.Random) -> dict:
     subdomain = draw.choice(["", "", "www.", "m.", "blog.", "cdn."])
     host = f"{subdomain}{name(blocked and by_host)}.{draw.choice(['com', 'net', 'org', 'info', 'io', 'de'])}"
     slug = name(not by_host and blocked) if not by_host else str(draw.randrange(10_000))
-    return {"url": f"https://{host}/{draw.choice(_SECTIONS)}/{slug}{draw.choice(['', '/', '.html'])}", "blocked": blocked}
+    path = f"/{draw.choice(_SECTIONS)}/{slug}{draw.choice(['', '/', '.html'])}"
+    return {"url": f"https://{host}{path}", "blocked": blocked}

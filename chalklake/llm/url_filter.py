@@ -50,7 +50,7 @@ class UrlModel(NamedTuple):
 
 
 def train_url_model(
-    labelled: DataFrame, buckets: int = 1 << 15, penalty: float = 1e-3, max_rows: int = 200_000, seed: int = 0
+    labelled: DataFrame, buckets: int = 1 << 15, penalty: float = 1e-4, max_rows: int = 200_000, seed: int = 0
 ) -> UrlModel:
     """Fit the model, with an L2 `penalty`, to at most `max_rows` rows of a `url` and whether it is `blocked`.
 
@@ -95,11 +95,11 @@ def split_url(url: Column | str) -> tuple[Column, Column]:
 
 
 def _grams(host: Column, path: Column) -> Column:
-    """A hash of each character n-gram. Those of the host differ from those of the path."""
+    """A hash of each distinct character n-gram. Those of the host differ from those of the path."""
     parts = {"host": F.concat(F.lit("."), host, F.lit(".")), "path": F.concat(F.lower(path), F.lit("/"))}
 
     def hashed(part: str, length: int) -> Column:
         grams = F.regexp_extract_all(parts[part], F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
         return F.transform(grams, lambda gram: F.xxhash64(F.lit(part), gram))
 
-    return F.concat(*(hashed(part, length) for part in parts for length in GRAM_LENGTHS))
+    return F.array_distinct(F.concat(*(hashed(part, length) for part in parts for length in GRAM_LENGTHS)))
