@@ -14,9 +14,8 @@ from chalklake.schema import PROVINCE, SCHOOL_CODE
 
 ship_with_tasks(__name__)
 
-# From this many schools on, a bound is held to within half a standard error of its normal limit.
-MANY_SCHOOLS = 100
-_NORMAL_LIMIT, _LEEWAY = 1.96, 0.5
+# The central 95% of a normal distribution lies within this many standard deviations.
+_NORMAL_LIMIT = 1.96
 
 
 def performance_intervals(silver: DataFrame, replicates: int = 1000, seed: int = 0) -> DataFrame:
@@ -26,9 +25,9 @@ def performance_intervals(silver: DataFrame, replicates: int = 1000, seed: int =
     are interchangeable, so each such kind is drawn once, and the cost of resampling does not grow
     with the number of schools.
 
-    One giant school would make a large province's interval swing on that school's draw alone.
-    With `MANY_SCHOOLS` or more, the bounds are therefore held near those of the cluster-robust
-    standard error; on evenly sized schools that leaves them untouched.
+    What is redrawn is each school's surplus of good rows over the province's share, and the row total
+    stays fixed. The bounds lie 1.96 standard deviations of the replicates from the share, so they do
+    not jump with whether one giant school happens to be drawn.
     """
     schools, good, rows = F.col("schools").cast("double"), F.col("good").cast("double"), F.col("rows").cast("double")
     kinds = materialize(
@@ -45,29 +44,25 @@ def performance_intervals(silver: DataFrame, replicates: int = 1000, seed: int =
             lambda batches: _resample(batches, replicates), f"{PROVINCE} string, replicate long, good long, rows long"
         )
         .groupBy(PROVINCE, "replicate")
-        .agg(percentage(F.sum("good"), F.sum("rows")).alias("share"))
-        .groupBy(PROVINCE)
-        .agg(F.percentile("share", [0.025, 0.975]).alias("bounds"))
+        .agg(F.sum("good").alias("good"), F.sum("rows").alias("rows"))
     )
     totals = kinds.groupBy(PROVINCE).agg(
-        F.sum("schools").alias("school_count"), percentage(F.sum(schools * good), F.sum(schools * rows)).alias(GOOD_PCT)
+        F.sum("schools").alias("school_count"),
+        percentage(F.sum(schools * good), F.sum(schools * rows)).alias(GOOD_PCT),
+        F.sum(schools * rows).alias("row_total"),
     )
     share = F.col(GOOD_PCT)
-    # Summed as decimals, whose total does not depend on the order of the terms.
-    squares = F.sum((schools * (good - rows * share / 100) ** 2).cast("decimal(38,10)"))
-    errors = (
-        kinds.join(totals, PROVINCE)
-        .groupBy(*totals.columns)
-        .agg(percentage(F.sqrt(squares), F.sum(schools * rows)).alias("error"))
-    )
+    deviation = (100 * good - share * rows) / F.col("row_total")
 
-    def bound(index: int, normal_limit: float) -> Column:
-        drawn, error = F.col("bounds")[index], F.col("error")
-        held = clamp(drawn, share + (normal_limit - _LEEWAY) * error, share + (normal_limit + _LEEWAY) * error)
-        return clamp(F.when(F.col("school_count") >= MANY_SCHOOLS, held).otherwise(drawn), 0.0, 100.0)
+    def mean(value: Column) -> Column:
+        # Summed as decimals, whose total does not depend on the order of the terms.
+        return F.sum(value.cast("decimal(38,20)")).cast("double") / replicates
 
-    return errors.join(resampled, PROVINCE).select(
-        *totals.columns, bound(0, -_NORMAL_LIMIT).alias("ci_low"), bound(1, _NORMAL_LIMIT).alias("ci_high")
+    margin = _NORMAL_LIMIT * F.sqrt(F.greatest(mean(deviation**2) - mean(deviation) ** 2, F.lit(0.0)))
+    return (
+        resampled.join(totals, PROVINCE)
+        .groupBy(PROVINCE, "school_count", GOOD_PCT)
+        .agg(clamp(share - margin, 0.0, 100.0).alias("ci_low"), clamp(share + margin, 0.0, 100.0).alias("ci_high"))
     )
 
 

@@ -84,6 +84,16 @@ def test_the_interval_of_a_small_province_is_that_of_a_plain_bootstrap(spark):
     assert [found.ci_low, found.ci_high] == pytest.approx(np.quantile(shares, [0.025, 0.975]), abs=0.3 * shares.std())
 
 
+@pytest.mark.parametrize(("replicates", "is_close"), [(1000, True), (1, False)])
+def test_with_a_giant_school_the_bounds_are_right_because_of_the_replicates(spark, replicates, is_close):
+    totals, goods = np.array([3000] + [20] * 150), np.array([2700] + [4, 5, 9] * 50)
+    rows = [("utara", str(at), "baik" if n < goods[at] else "sedang") for at in range(151) for n in range(totals[at])]
+    silver = spark.createDataFrame(rows, ["provinsi", "kode_sekolah", "label_capaian"])
+    _, _, share, low, high = performance_intervals(silver, replicates).first()
+    error = 100 * math.hypot(*(goods - share / 100 * totals)) / totals.sum()
+    assert ((low, high) == pytest.approx((share - 1.96 * error, share + 1.96 * error), abs=0.3 * error)) == is_close
+
+
 def test_intervals_are_the_same_on_every_run(spark, small_dir):
     silver = inputs.silver(spark, small_dir)
     assert_same_rows(performance_intervals(silver.repartition(7)), performance_intervals(silver))
