@@ -13,7 +13,7 @@ from chalklake.functions.numbers import CONSTANT_VARIANCE, clamp, percentage, sn
 from chalklake.functions.text import sorted_list
 from chalklake.layers.silver import mean_scores
 from chalklake.operators.itemsets import frequent_itemsets
-from chalklake.operators.matrices import partial_item_statistics
+from chalklake.operators.matrices import Meetings, partial_item_statistics
 from chalklake.schema import FACT, INDICATOR_CODE, SCHOOL_CODE
 
 ship_with_tasks(__name__)
@@ -21,30 +21,22 @@ ship_with_tasks(__name__)
 _MOMENTS = ("schools", "mean_a", "mean_b", "squares_a", "squares_b", "products")
 
 
-def _pairwise_moments(values: np.ndarray, present: np.ndarray) -> dict[str, np.ndarray]:
-    """Means and centred sums for every two indicators, over the schools that have both."""
-    moments = {name: np.zeros((values.shape[1],) * 2) for name in _MOMENTS}
-    for a in range(values.shape[1]):
-        having_a = present[:, a] > 0
-        both, others = present[having_a, a:], values[having_a, a:]
-        own = others[:, :1]
-        schools = both.sum(axis=0)
-        mean_a, mean_b = (own * both).sum(axis=0) / schools.clip(1), others.sum(axis=0) / schools.clip(1)
-        x, y = (own - mean_a) * both, (others - mean_b) * both
-        sums = [np.einsum("ij,ij->j", *factors) for factors in ((x, x), (y, y), (x, y))]
-        for name, row in zip(_MOMENTS, [schools, mean_a, mean_b, *sums]):
-            moments[name][a, a:] = row
-    return moments
+def _pairwise_moments(meetings: Meetings) -> dict[str, np.ndarray]:
+    """Means and centred sums for pairs of indicators, over the schools that have both."""
+    schools = meetings.total(np.ones(len(meetings.pair)))
+    mean_a, mean_b = meetings.total(meetings.value_a) / schools, meetings.total(meetings.value_b) / schools
+    x, y = meetings.value_a - mean_a[meetings.pair], meetings.value_b - mean_b[meetings.pair]
+    return dict(zip(_MOMENTS, [schools, mean_a, mean_b, *map(meetings.total, (x * x, y * y, x * y))]))
 
 
 def indicator_correlations(silver: DataFrame, min_schools: int = 3) -> DataFrame:
     """Pearson's correlation of schools' mean scores, for every two indicators that enough schools share.
 
-    It is null where either side is constant. Batches of schools are summarised as matrices, and
+    It is null where either side is constant. Batches of schools are summarised pair by pair, and
     their centred sums merged by the formula of Chan, Golub and LeVeque.
     """
     scores = materialize(mean_scores(silver))
-    # A stray code with too few schools can be in no result, and would only widen the matrices.
+    # A stray code with too few schools can be in no result, and would only add pairs.
     common = materialize(scores.groupBy(INDICATOR_CODE).count().where(F.col("count") >= min_schools))
     cells = scores.join(common, INDICATOR_CODE, "left_semi").select(*scores.columns)
     partial = partial_item_statistics(cells, _pairwise_moments, _MOMENTS).where(F.col("item_a") != F.col("item_b"))

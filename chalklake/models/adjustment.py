@@ -8,28 +8,28 @@ linked set of indicators, weighted by their numbers of schools, sum to 0.
 """
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from chalklake.errors import ChalklakeError
 from chalklake.execution import materialize, ship_with_tasks
 from chalklake.layers.silver import mean_scores
-from chalklake.operators.matrices import partial_item_statistics
-from chalklake.schema import FACT, INDICATOR_CODE, SCHOOL_CODE
+from chalklake.operators.matrices import Meetings, partial_item_statistics
+from chalklake.schema import INDICATOR_CODE, SCHOOL_CODE
 
 ship_with_tasks(__name__)
 
-# Up to this many indicators, their equations (8 MB) are solved in one step.
-DIRECT_SOLVE_LIMIT = 1000
 # Conjugate gradients stop once another turn of averaging would move no offset by more than this.
 _TOLERANCE = 1e-11
 
 
-def adjusted_scores(silver: DataFrame, direct_solve_limit: int = DIRECT_SOLVE_LIMIT) -> DataFrame:
-    """Per school with scores: its number of indicators, its plain mean, and its level net of their offsets."""
+def adjusted_scores(silver: DataFrame, max_turns: int = 2000) -> DataFrame:
+    """Per school with scores: its number of indicators, its plain mean, and its level net of their offsets.
+
+    Raises if the offsets have not settled after `max_turns` turns of the solver.
+    """
     cells = materialize(mean_scores(silver))
-    is_small = cells.select(INDICATOR_CODE).distinct().count() <= direct_solve_limit
-    offsets = _solve_directly(cells) if is_small else _solve_by_conjugate_gradients(cells)
+    offsets = _solve(_equations(cells), max_turns)
     return (
         cells.join(offsets, INDICATOR_CODE)
         .groupBy(SCHOOL_CODE)
@@ -41,63 +41,49 @@ def adjusted_scores(silver: DataFrame, direct_solve_limit: int = DIRECT_SOLVE_LI
     )
 
 
-def _equation_terms(values: np.ndarray, present: np.ndarray) -> dict[str, np.ndarray]:
-    shares = present / present.sum(axis=1, keepdims=True)
-    school_means = (values * shares).sum(axis=1, keepdims=True)
-    return {"overlap": present.T @ shares, "excess": np.diag((values - school_means * present).sum(axis=0))}
-
+def _equation_terms(meetings: Meetings) -> dict[str, np.ndarray]:
+    above_mean = meetings.value_a - meetings.owner_mean
+    return {"overlap": meetings.total(1 / meetings.owner_size), "excess": meetings.total(above_mean)}
 
-def _solve_directly(cells: DataFrame) -> DataFrame:
-    terms = (
-        partial_item_statistics(cells, _equation_terms, ["overlap", "excess"])
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("overlap"), F.sum("excess"))
-        .collect()
-    )
-    index = {code: position for position, code in enumerate(sorted({term.item_a for term in terms}))}
-    overlap, excess = np.zeros((len(index),) * 2), np.zeros(len(index))
-    for code_a, code_b, shared, above_mean in terms:
-        a, b = index[code_a], index[code_b]
-        overlap[a, b] = overlap[b, a] = shared
-        excess[a] += above_mean
-
-    # In these scaled terms, the least-norm solution is the one whose weighted offsets sum to 0.
-    scales = overlap.sum(axis=1) ** -0.5
-    eigenvalues, eigenvectors = np.linalg.eigh(np.eye(len(index)) - overlap * np.outer(scales, scales))
-    inverses = 1 / np.where(eigenvalues > 1e-13, eigenvalues, np.inf)
-    offsets = scales * (eigenvectors @ (inverses * (eigenvectors.T @ (scales * excess))))
-    table = cells.sparkSession.createDataFrame(
-        pa.table({INDICATOR_CODE: pa.array(list(index), pa.string()), "offset": offsets})
-    )
-    return F.broadcast(table)
 
+def _equations(cells: DataFrame) -> DataFrame:
+    """The `overlap` of every two indicators that share a school, in both directions.
 
-def _excess_over_school_means(cells: DataFrame, value: str) -> DataFrame:
-    """Per indicator: its `schools`, and the sum of how far its values lie above their schools' means."""
-    means = materialize(cells.groupBy(SCHOOL_CODE).agg(F.avg(value).alias("school_mean")))
-    return (
-        cells.join(means, SCHOOL_CODE)
-        .groupBy(INDICATOR_CODE)
-        .agg(F.count("*").alias("schools"), F.sum(F.col(value) - F.col("school_mean")).alias("excess"))
+    An indicator's row with itself has its `excess`: the sum of how far its scores lie above their schools' means.
+    """
+    a, b = F.col("item_a"), F.col("item_b")
+    return materialize(
+        partial_item_statistics(cells, _equation_terms, ["overlap", "excess"])
+        .groupBy(a, b)
+        .agg(F.sum("overlap").alias("overlap"), F.when(a == b, F.sum("excess")).alias("excess"))
+        .withColumn(INDICATOR_CODE, F.explode(F.array_distinct(F.array(a, b))))
+        .select(INDICATOR_CODE, F.when(F.col(INDICATOR_CODE) == a, b).otherwise(a).alias("other"), "overlap", "excess")
     )
 
 
-def _solve_by_conjugate_gradients(cells: DataFrame) -> DataFrame:
-    """The same solution for any number of indicators: every vector is a table, and only sums leave it."""
-    residual, direction, excess = F.col("residual"), F.col("direction"), F.col("excess")
-    correction = residual / F.col("schools")
-    state = materialize(_excess_over_school_means(cells, "nilai").withColumnRenamed("excess", "residual"))
-    state = state.withColumns({"offset": F.lit(0.0), "direction": F.lit(0.0)})
-    previous_norm = 1.0
-    while True:
-        norm, largest = state.agg(F.sum(residual * correction), F.max(F.abs(correction))).first()
-        if largest <= _TOLERANCE:
+def _solve(equations: DataFrame, max_turns: int) -> DataFrame:
+    """Each indicator's `offset`, by conjugate gradients in the form of Chronopoulos and Gear.
+
+    A turn is one pass over the equations and never touches the scores. Only three sums leave the cluster.
+    """
+    schools, residual, direction, effect = map(F.col, ("schools", "residual", "direction", "effect"))
+    correction, response = residual / schools, residual - F.col("pull")
+    state = equations.groupBy(INDICATOR_CODE).agg(F.sum("overlap").alias("schools"), F.sum("excess").alias("residual"))
+    state = state.withColumns(dict.fromkeys(("offset", "direction", "effect"), F.lit(0.0)))
+    previous_norm, step = float("inf"), 1.0
+    for _ in range(max_turns):
+        corrections = state.select(F.col(INDICATOR_CODE).alias("other"), correction.alias("correction"))
+        pull = F.sum(F.col("overlap") * F.col("correction")).alias("pull")
+        pulled = state.join(equations.join(corrections, "other").groupBy(INDICATOR_CODE).agg(pull), INDICATOR_CODE)
+        sums = [F.max(F.abs(correction)), F.sum(correction * residual), F.sum(correction * response)]
+        state = materialize(pulled.observe(seen := Observation(), *sums))
+        largest, norm, curvature = seen.get.values()
+        if (largest or 0) <= _TOLERANCE:
             return state.select(INDICATOR_CODE, "offset")
-        state = state.withColumn("direction", correction + norm / previous_norm * direction)
-        pushed = cells.select(*FACT).join(state.select(INDICATOR_CODE, "direction"), INDICATOR_CODE)
-        state = materialize(state.join(_excess_over_school_means(pushed, "direction").drop("schools"), INDICATOR_CODE))
-        step = norm / state.agg(F.sum(direction * excess)).first()[0]
-        state = state.withColumns(
-            {"offset": F.col("offset") + step * direction, "residual": residual - step * excess}
-        ).drop("excess")
-        previous_norm = norm
+
+        memory = norm / previous_norm
+        previous_norm, step = norm, norm / (curvature - memory * norm / step)
+        state = state.withColumns({"direction": correction + memory * direction, "effect": response + memory * effect})
+        state = state.withColumns({"offset": F.col("offset") + step * direction, "residual": residual - step * effect})
+        state = state.drop("pull")
+    raise ChalklakeError(f"the indicators' offsets did not settle in {max_turns} turns")

@@ -1,37 +1,29 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalklake.execution import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
+from chalklake.execution import materialize
 
-# A graph of at most this many edges takes one task a fraction of a second.
-SMALL_GRAPH_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column table of undirected edges: each linked `node`, its `component` and that one's `size`.
 
     A component is named by its smallest node. In each pass every node merges into the neighbour
     with the lowest hash, which shrinks the graph by a constant factor whatever its shape, so chains
     of any length need only logarithmically many passes. Passes are plain aggregates and joins, and
-    stop once the count of remaining edges shows that a single task can finish.
+    go on until no edge is left.
     """
     edges = materialize(simple_edges(edges))
     merges = []
-    while edges.count() > small_graph_edges:
+    while not edges.isEmpty():
         leaders = _choose_leaders(edges, seed=len(merges))
         merges.append(leaders)
         for end in ("source", "target"):
             edges = edges.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
         edges = materialize(simple_edges(edges))
 
-    roots = materialize(edges.repartition(1).mapInArrow(_find_roots, edges.schema).toDF("node", "root"))
+    roots = (merges.pop() if merges else edges).toDF("node", "root")
     for leaders in reversed(merges):
         followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
         roots = materialize(followed.select("node", F.coalesce("root", "leader").alias("root")))
@@ -58,20 +50,3 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("leader")) for end in edges.columns]
     offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ends).alias("offer"))
     return materialize(offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader")))
-
-
-def _find_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over a small graph, giving an edge from every node to its component's root."""
-    parents = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-            parents[root(source)] = root(target)
-    if parents:
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=batch.schema)

@@ -1,87 +1,22 @@
-"""Frequent item sets, for very many baskets over a modest vocabulary."""
+"""Frequent item sets, by MLlib's parallel FP-growth."""
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import combinations, groupby, islice
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalklake.execution import materialize, ship_with_tasks, task_count
-
-ship_with_tasks(__name__)
-
-# The most candidate sets of one size that are sent to every task: a few megabytes.
-MAX_CANDIDATES = 50_000
-_CANDIDATES_PER_STEP = 4096
-
-ItemSet = tuple[str, ...]
+from chalklake.execution import materialize, task_count
 
 
-def frequent_itemsets(contents: DataFrame, min_baskets: int, max_candidates: int = MAX_CANDIDATES) -> DataFrame:
-    """From distinct (basket, item) rows: every set of `items` whose `freq` reaches `min_baskets`.
-
-    Sets grow by one item per pass, as in Agrawal and Shafer's count distribution: every task counts
-    the candidates in its own baskets, so memory does not depend on the number of baskets. Should
-    the candidates be too many to send around, FP-growth takes over, whose trees grow with the
-    variety of baskets but not with the number of sets.
-    """
+def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
+    """From distinct (basket, item) rows: every set of `items` whose `freq` reaches `min_baskets`."""
     contents = contents.toDF("basket", "item").dropna()
-    is_frequent = F.col("freq") >= min_baskets
-    singles = materialize(contents.groupBy("item").agg(F.count("*").alias("freq")).where(is_frequent))
+    singles = materialize(contents.groupBy("item").agg(F.count("*").alias("freq")).where(F.col("freq") >= min_baskets))
+    if singles.isEmpty():
+        return singles.select(F.array("item").alias("items"), "freq")
+
     # Only an item that is frequent itself can be in a frequent set, which bounds every basket.
     gathered = contents.join(singles, "item", "left_semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
     baskets = materialize(gathered.select("items"))
-
-    levels = [singles.select(F.array("item").alias("items"), "freq")]
-    while True:
-        frequent = sorted(tuple(row["items"]) for row in levels[-1].take(max_candidates + 2))
-        candidates = list(islice(_extensions(frequent), max_candidates + 1))
-        if not candidates:
-            return reduce(DataFrame.union, levels)
-        if len(candidates) > max_candidates:
-            return _fp_growth(baskets, min_baskets)
-        levels.append(materialize(_count_baskets(baskets, candidates).where(is_frequent)))
-
-
-def _extensions(frequent: list[ItemSet]) -> Iterator[ItemSet]:
-    """The sets with one more item, all of whose subsets are among these sorted ones."""
-    known = set(frequent)
-    for _, siblings in groupby(frequent, key=lambda items: items[:-1]):
-        for first, second in combinations(siblings, 2):
-            candidate = (*first, second[-1])
-            if known.issuperset(combinations(candidate, len(first))):
-                yield candidate
-
-
-def _count_baskets(baskets: DataFrame, candidates: list[ItemSet]) -> DataFrame:
-    """How many baskets hold each candidate, by intersecting one bitmap of baskets per item."""
-    vocabulary = {item: index for index, item in enumerate({item for items in candidates for item in items})}
-    members = np.array([[vocabulary[item] for item in items] for items in candidates])
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(members), np.int64)
-        for batch in batches:
-            # The last bitmap takes the items that are in no candidate.
-            held = np.zeros((len(vocabulary) + 1, len(batch)), bool)
-            items = pc.index_in(batch["items"].flatten(), pa.array(list(vocabulary))).fill_null(len(vocabulary))
-            held[items.to_numpy(), batch["items"].value_parent_indices().to_numpy()] = True
-            bitmaps = np.packbits(held, axis=1)
-            for start in range(0, len(members), _CANDIDATES_PER_STEP):
-                step = slice(start, start + _CANDIDATES_PER_STEP)
-                holders = np.bitwise_and.reduce(bitmaps[members[step]], axis=1)
-                totals[step] += np.bitwise_count(holders).sum(axis=1, dtype=np.int64)
-        yield pa.record_batch({"items": candidates, "freq": totals})
-
-    partial = baskets.mapInArrow(count, "items array<string>, freq bigint")
-    return partial.groupBy("items").agg(F.sum("freq").alias("freq"))
-
-
-def _fp_growth(baskets: DataFrame, min_baskets: int) -> DataFrame:
     # FP-growth takes a share of its baskets; half a basket less makes it come out at the exact count.
     support = (min_baskets - 0.5) / baskets.count()
     return FPGrowth(minSupport=support, numPartitions=task_count(baskets.sparkSession)).fit(baskets).freqItemsets

@@ -1,11 +1,13 @@
-"""Statistics between items, such as indicators, computed on matrices inside tasks.
+"""Statistics between items, such as indicators, as a sparse matrix that is summed inside tasks.
 
 The input is a table of (owner, item, value) cells, at most one per owner and item. Spark brings
-each owner's cells together, and a task then sees a few thousand owners at a time as one matrix.
-An owner's items are thus never paired up as rows.
+each owner's cells together, and a task then sees a few thousand owners at a time. It fills one row of
+the matrix after another, so its memory follows the cells it holds and not the number of items.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,44 +21,55 @@ ship_with_tasks(__name__)
 CELLS_PER_MATRIX = 100_000
 
 
-def map_matrices(
-    cells: DataFrame, summarize: Callable[[pa.Array, np.ndarray, np.ndarray], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Summarise each batch of owners.
+class Meetings(NamedTuple):
+    """Each time that one item meets itself or a later item in an owner: which `pair` it is, and their values."""
 
-    `summarize` gets the batch's items in order, an owner-by-item matrix of values that is 0 where
-    there is none, and one that is 1 where there is one.
-    """
+    pair: np.ndarray
+    value_a: np.ndarray
+    value_b: np.ndarray
+    owner_size: np.ndarray
+    owner_mean: np.ndarray
 
-    def summarize_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, _whole_owners(batches)):
-            owners, items = batch["owner"].dictionary_encode(), batch["item"].unique().sort()
-            place = (owners.indices.to_numpy(), pc.index_in(batch["item"], items).to_numpy())
-            values, present = np.zeros((2, len(owners.dictionary), len(items)))
-            values[place], present[place] = batch["value"].to_numpy(), 1.0
-            yield summarize(items, values, present)
-
-    by_owner = cells.toDF("owner", "item", "value").repartition("owner").sortWithinPartitions("owner")
-    return by_owner.mapInArrow(summarize_all, schema)
+    def total(self, terms: np.ndarray) -> np.ndarray:
+        """The sum of one term per meeting, for each pair."""
+        return np.bincount(self.pair, terms)
 
 
 def partial_item_statistics(
-    cells: DataFrame, compute: Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]], statistics: Sequence[str]
+    cells: DataFrame, compute: Callable[[Meetings], Mapping[str, np.ndarray]], statistics: Sequence[str]
 ) -> DataFrame:
-    """A row per batch of owners and two items that share an owner in it, for the caller to aggregate.
+    """A row per batch of owners and two items, `item_a <= item_b`, that share an owner in it.
 
-    `compute` turns the matrices of values and presence into an item-by-item matrix for each name in
-    `statistics`, of which the entries with `item_a <= item_b` are used.
+    `compute` gives a value per pair for each name in `statistics`, which the caller then aggregates.
     """
 
-    def summarize(items: pa.Array, values: np.ndarray, present: np.ndarray) -> pa.RecordBatch:
-        computed = compute(values, present)
-        a, b = np.nonzero(np.triu(present.T @ present))
-        columns = [items.take(a), items.take(b), *(computed[name][a, b] for name in statistics)]
-        return pa.record_batch(columns, names=["item_a", "item_b", *statistics])
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, _whole_owners(batches)):
+            for item, partners, meetings in _matrix_rows(batch):
+                computed = compute(meetings)
+                columns = [pa.repeat(item, len(partners)), partners, *(computed[name] for name in statistics)]
+                yield pa.record_batch(columns, names=["item_a", "item_b", *statistics])
 
+    by_owner = cells.toDF("owner", "item", "value").repartition("owner").sortWithinPartitions("owner", "item")
     schema = ", ".join(["item_a string", "item_b string", *(f"{name} double" for name in statistics)])
-    return map_matrices(cells, summarize, schema)
+    return by_owner.mapInArrow(summarize, schema)
+
+
+def _matrix_rows(cells: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.Array, Meetings]]:
+    """For cells sorted by owner and item: each item, the items that it meets, and those meetings."""
+    items, values = cells["item"].unique(), cells["value"].to_numpy()
+    codes, owners = pc.index_in(cells["item"], items).to_numpy(), cells["owner"].dictionary_encode().indices.to_numpy()
+    sizes = np.bincount(owners)
+    owner_ends, means = sizes.cumsum(), np.bincount(owners, values) / sizes
+    by_item = np.argsort(codes, kind="stable")
+    for item, (start, end) in zip(items, pairwise([0, *np.bincount(codes).cumsum()])):
+        own = by_item[start:end]
+        lengths = owner_ends[owners[own]] - own
+        left = np.repeat(own, lengths)
+        right = left + np.arange(len(left)) - np.repeat(lengths.cumsum() - lengths, lengths)
+        partners, pair = np.unique(codes[right], return_inverse=True)
+        owner = owners[left]
+        yield item, items.take(partners), Meetings(pair, values[left], values[right], sizes[owner], means[owner])
 
 
 def _whole_owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

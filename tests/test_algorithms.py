@@ -1,10 +1,12 @@
-"""The distributed algorithms against brute force, with limits set low enough to reach every path."""
+"""The distributed algorithms against brute force."""
 
 import math
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,23 +22,21 @@ from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plans import settings
 
 
-@pytest.mark.parametrize("small_graph_edges", [20, 10_000])
-def test_components_of_a_chain_a_star_and_pairs(spark, small_graph_edges):
+def test_components_of_a_chain_a_star_and_pairs(spark):
     chain = [(node, node + 1) for node in range(200)]
     star = [(1100, node) for node in range(1000, 1100)]
     pairs = [(2001, 2000), (2000, 2001), (2000, 2000), (3000, 3000), (None, 2000)]
-    found = connected_components(spark.createDataFrame(chain + star + pairs, "a long, b long"), small_graph_edges)
+    found = connected_components(spark.createDataFrame(chain + star + pairs, "a long, b long"))
     groups = [range(201), range(1000, 1101), range(2000, 2002)]
     assert_same_rows(found, [(node, group[0], len(group)) for group in groups for node in group])
 
 
-@pytest.mark.parametrize("max_candidates", [3, 1000])
-def test_frequent_sets(spark, max_candidates):
+def test_frequent_sets(spark):
     random = Random(0)
     baskets = [sorted(random.sample("abcdef", random.randint(1, 6))) for _ in range(60)] + [["g"]] * 20
     counts = Counter(items for basket in baskets for size in range(1, 7) for items in combinations(basket, size))
     contents = spark.createDataFrame([(number, item) for number, basket in enumerate(baskets) for item in basket])
-    found = frequent_itemsets(contents, 15, max_candidates).select(F.sort_array("items"), "freq")
+    found = frequent_itemsets(contents, 15).select(F.sort_array("items"), "freq")
     assert_same_rows(found, [(list(items), count) for items, count in counts.items() if count >= 15])
 
 
@@ -86,3 +86,14 @@ def test_correlations_do_not_depend_on_how_schools_are_batched(spark, awkward_di
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = indicator_correlations(spark, awkward_dir).toArrow()
     assert_same_rows(found, run_sql(statement("indicator_correlations"), awkward_dir))
+
+
+def test_thousands_of_stray_codes_fit_in_a_task():
+    cells = [(school, code, 1.0) for school in range(10_000) for code in ("A.1", f"stray {school}")]
+    batch = pa.record_batch(list(zip(*cells)), names=["owner", "item", "value"])
+    tracemalloc.start()
+    pairs = sum(len(partners) for _, partners, _ in matrices._matrix_rows(batch))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert pairs == 20_001
+    assert peak_bytes < 20_000_000

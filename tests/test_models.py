@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from chalklake.errors import ChalklakeError
 from chalklake.layers.silver import build_silver
 from chalklake.models import adjustment, forecast, imputation, profiles
 from chalklake.models.holdout import is_held_out_fact, is_held_out_school
@@ -39,12 +40,13 @@ def test_adjusted_scores_are_the_limit_of_alternating_averages(spark, data_dir):
     assert_same_rows(schools.adjusted_school_scores(spark, data_dir), alternate_averages(cells))
 
 
-@pytest.mark.parametrize("direct_solve_limit", [0, 1000])
-def test_both_solvers_handle_chains_and_unlinked_indicators(spark, direct_solve_limit):
+def test_the_solver_handles_chains_and_unlinked_indicators_or_says_that_it_has_not(spark):
     chain = [("1", "A", 10.0), ("1", "B", 30.0), ("2", "B", 50.0), ("2", "C", 95.0), ("3", "C", 20.0)]
     cells = [*chain, ("4", "X", 40.0), ("4", "Y", 44.0), ("5", "Z", 7.0)]
     silver = silver_of(spark, *(dict(zip([*FACT, "nilai_capaian"], map(str, cell))) for cell in cells))
-    assert_same_rows(adjustment.adjusted_scores(silver, direct_solve_limit), alternate_averages(cells))
+    assert_same_rows(adjustment.adjusted_scores(silver), alternate_averages(cells))
+    with pytest.raises(ChalklakeError, match="did not settle"):
+        adjustment.adjusted_scores(silver, max_turns=1)
 
 
 def test_similar_schools_are_the_true_nearest(spark, data_dir):
