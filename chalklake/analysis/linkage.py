@@ -22,6 +22,9 @@ _RECORD = (IS_NEW, *IDENTITY)
 _MAX_DISTRICT_EDITS = 3
 _ANY_TYPE = "*"
 
+# A place is a province and district, or either alone: provinces get split, and district names get misspelled.
+_OWN_REGION, _SAME_DISTRICT, _SAME_PROVINCE = range(3)
+
 # A form of a name is the name whole, less a word, or less a letter.
 _WHOLE, _LESS_WORD, _LESS_LETTER = range(3)
 # The forms of a counterpart that each form may equal. Two names that both lose a word are two schools.
@@ -66,28 +69,30 @@ def _name_forms(records: DataFrame) -> DataFrame:
     return whole.union(others[0]).union(others[1]).drop("words")
 
 
-def _places() -> Column:
-    """The district and the province, apart: provinces get split, and district names get misspelled."""
+def _with_places(records: DataFrame) -> DataFrame:
+    """Each record once per `scope` in which its `place` is known."""
 
     def key(name: str) -> Column:
         plain = F.regexp_replace(name, r"\Aprov(?:insi)?\b|(?<=\Akab)upaten|[^\p{L}\p{N}]", "")
-        return F.when(F.col(name) != UNKNOWN, F.concat(F.lit(f"{name}:"), plain))
+        return F.when(F.col(name) != UNKNOWN, plain)
 
-    return F.explode(F.array_compact(F.array(key(DISTRICT), key(PROVINCE))))
+    places = F.array(F.concat(key(PROVINCE), F.lit("/"), key(DISTRICT)), key(DISTRICT), key(PROVINCE))
+    return records.select("*", F.posexplode(places).alias("scope", "place")).where(F.col("place").isNotNull())
 
 
 def link_uncoded_schools(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per school without a code in either release, with its counterpart in the other.
 
-    A counterpart has the same type, the same district (or the same province and a district that is
-    unknown or spelled alike), and a name that is alike under one of `RULES`. The strongest rule
-    that finds any decides: `status` is 'linked' if it finds one school, 'ambiguous' if several, and
+    A counterpart has the same type and a name that is alike under one of `RULES`. It is sought in the
+    school's own province and district first. Failing that, it may lie in a district of the same name,
+    or in the same province and a district that is unknown or spelled alike. The strongest rule that
+    finds any decides: `status` is 'linked' if it finds one school, 'ambiguous' if several, and
     'unmatched' if none does. Only a linked school has the `linked_` columns filled.
     """
     records = materialize(_school_records(old, new))
     uncoded = records.where(F.col(SCHOOL_CODE).isNull())
     name_key = ["in_new", "sought_form", "text"]
-    key = [*name_key, "place", "type"]
+    key = [*name_key, "scope", "place", "type"]
 
     searches = materialize(
         _name_forms(uncoded)
@@ -107,9 +112,9 @@ def link_uncoded_schools(old: DataFrame, new: DataFrame) -> DataFrame:
         _name_forms(records)
         .withColumnsRenamed({IS_NEW: "in_new", "form": "sought_form"})
         .join(searches, name_key, "left_semi")
-        .withColumn("place", _places())
+        .transform(_with_places)
         .withColumn("type", F.explode(F.array_compact(F.array(SCHOOL_TYPE, F.lit(_ANY_TYPE)))))
-        .groupBy(*key)
+        .groupBy(*key, F.col(DISTRICT).alias("found_district"))
         .agg(
             F.min(school).alias("first_school"),
             F.max(school).alias("last_school"),
@@ -117,21 +122,20 @@ def link_uncoded_schools(old: DataFrame, new: DataFrame) -> DataFrame:
         )
     )
 
-    districts = (F.col(DISTRICT), F.col("found")[DISTRICT])
-    is_single = F.col("first_school") == F.col("last_school")
+    districts = (F.col(DISTRICT), F.col("found_district"))
     is_near = (
-        F.col("place").startswith(DISTRICT)
+        (F.col("scope") != _SAME_PROVINCE)
         | F.array_contains(F.array(*districts), UNKNOWN)
         | (F.levenshtein(*districts, _MAX_DISTRICT_EDITS) >= 0)
     )
     per_rule = (
-        searches.withColumn("place", _places())
+        _with_places(searches)
         .join(counterparts, key)
-        .where(is_near | ~is_single)
-        .groupBy(*_RECORD, "rule", "place")
+        .where(is_near)
+        .groupBy(*_RECORD, "rule", "scope")
         .agg((F.min("first_school") == F.max("last_school")).alias("is_single"), F.max("found").alias("found"))
     )
-    best = top_rows(per_rule, _RECORD, ["rule", ~F.col("place").startswith(DISTRICT)], 1, "strength")
+    best = top_rows(per_rule, _RECORD, [F.col("scope") != _OWN_REGION, "rule", "scope"], 1, "strength")
     found = F.when(F.col("is_single"), F.col("found"))
     status = F.when(F.col("is_single"), "linked").when(~F.col("is_single"), "ambiguous").otherwise("unmatched")
     return uncoded.join(best, list(_RECORD), "left").select(

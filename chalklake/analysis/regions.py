@@ -1,6 +1,6 @@
 """Label shares compared across provinces and districts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalklake.execution import materialize
@@ -9,7 +9,7 @@ from chalklake.functions.numbers import FALLING, direction, percentage, share_ex
 from chalklake.functions.text import fold
 from chalklake.layers.gold import ISSUE_COUNT, region_performance, with_good_share
 from chalklake.operators.columns import add_percentage
-from chalklake.operators.ranking import rank_by_percentage, top_rows
+from chalklake.operators.ranking import top_rows
 from chalklake.schema import DISTRICT, INDICATOR_CODE, PROVINCE, REGION, SCHOOL_STATUS, SCHOOL_TYPE
 
 # The words for a state school and a private one.
@@ -47,10 +47,8 @@ def top_bottom_regions(performance: DataFrame, k: int = 10) -> DataFrame:
 def red_concentration(silver: DataFrame) -> DataFrame:
     """Provinces ranked by the red share of their rows. Equal shares tie."""
     counts = silver.groupBy(PROVINCE).agg(F.count("*").alias(TOTAL), F.count_if(is_red()).alias(RED))
-    shares = materialize(add_percentage(counts, RED, TOTAL, "persentase_buruk"))
-    return rank_by_percentage(shares, "persentase_buruk", red_rank=()).select(
-        *shares.columns, F.col("red_rank").cast("int")
-    )
+    shares = add_percentage(counts, RED, TOTAL, "persentase_buruk")
+    return shares.withColumn("red_rank", F.rank().over(Window.orderBy(F.desc("persentase_buruk"))))
 
 
 def reddest_province_breakdown(silver: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalklake.execution import materialize
 from chalklake.functions.labels import GOOD_PCT, is_good, is_red
-from chalklake.functions.numbers import FALLING, RISING, change, percentage
+from chalklake.functions.numbers import FALLING, RISING, STEADY, change, percentage
 from chalklake.functions.text import fold
 from chalklake.layers.gold import region_performance
 from chalklake.layers.revisions import is_withdrawn, winning_revisions
@@ -89,13 +89,15 @@ def district_rank_shift(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def change_contradictions(old: DataFrame, new: DataFrame, tolerance: float = 0.25) -> DataFrame:
+def change_contradictions(
+    old: DataFrame, new: DataFrame, tolerance: float = 0.25, steady_within: float = 0.5
+) -> DataFrame:
     """The schools whose reported changes since last year disagree with their scores in the two releases.
 
-    A row is checked if it has a score, states a number, 'up' or 'down', and its fact had just one
-    score before. A number is wrong if it misses the difference by more than `tolerance`, and a word
-    if the score moved further than that the other way. A school that is wrong nearly throughout
-    has most likely been compared with another school.
+    A row is checked if it has a score, states a number, 'up', 'down' or 'same', and its fact had just
+    one score before. 'Same' stands for any move of at most `steady_within`. A statement is wrong if it
+    misses the difference by more than `tolerance`. A school that is wrong nearly throughout has most
+    likely been compared with another school.
     """
     old_scores = (
         scored_rows(coded_rows(old))
@@ -104,12 +106,17 @@ def change_contradictions(old: DataFrame, new: DataFrame, tolerance: float = 0.2
         .dropna()
     )
     moved, word = F.col("nilai") - F.col("old_score"), fold(CHANGE)
-    miss = F.coalesce(F.abs(change() - moved), F.when(word == RISING, -moved).when(word == FALLING, moved))
+    by_word = F.when(word == RISING, -moved).when(word == FALLING, moved)
+    miss = F.coalesce(F.abs(change() - moved), by_word.when(word == STEADY, F.abs(moved) - steady_within))
+    checked, wrong = (F.sum(F.when(condition, F.col("count"))) for condition in (miss.isNotNull(), miss > tolerance))
+    # Counting equal statements first keeps a much-reported fact from becoming a hot key of the join.
     schools = (
-        scored_rows(new)
+        scored_rows(coded_rows(new))
+        .groupBy(*FACT, "nilai", CHANGE)
+        .count()
         .join(materialize(old_scores), list(FACT))
         .groupBy(SCHOOL_CODE)
-        .agg(F.count(miss).alias("checked_rows"), F.count_if(miss > tolerance).alias("wrong_rows"))
+        .agg(checked.alias("checked_rows"), wrong.alias("wrong_rows"))
     )
     return add_percentage(schools.where(F.col("wrong_rows") > 0), "wrong_rows", "checked_rows", "wrong_pct")
 

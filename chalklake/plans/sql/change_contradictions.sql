@@ -13,6 +13,7 @@ judged AS (
         CASE WHEN regexp_full_match(stated, '-?[0-9]+([.,][0-9]+)?')
             THEN abs(try_cast(replace(stated, ',', '.') AS DOUBLE) - moved) > 0.25
             WHEN stated = 'naik' THEN moved < -0.25
+            WHEN stated = 'tetap' THEN abs(moved) - 0.5 > 0.25
             WHEN stated = 'turun' THEN moved > 0.25 END AS is_wrong
     FROM ${scored_silver}
     JOIN old USING (kode_sekolah, kode_indikator))

@@ -16,6 +16,8 @@ CASES = {
     "word added": ({"name": "SD Negeri 1 Bukit Raya Baru"}, [{}], "linked", "word_added_or_dropped"),
     "misspelled": (MISSPELLED, [{}], "linked", "one_typo"),
     "better of two": ({}, [{}, MISSPELLED], "linked", "same_name"),
+    "far namesakes": ({}, [MISSPELLED, {"kabupaten_kota": "Hulu"}, {"kabupaten_kota": "Hilir"}], "linked", "one_typo"),
+    "twin district": ({}, [{}, {"provinsi": "Lain"}], "linked", "same_name"),
     "province split": ({"provinsi": "Baru"}, [{}], "linked", "same_name"),
     "district unknown": ({}, [{"kabupaten_kota": None}], "linked", "same_name"),
     "type unknown": ({"jenis_satuan_pendidikan": None}, [{}], "linked", "same_name"),

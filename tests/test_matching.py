@@ -70,10 +70,10 @@ def test_clustering_is_one_for_like_neighbours_and_minus_one_for_unlike(spark, r
 
 def test_stated_changes_are_checked_against_both_scores(spark):
     old = release(spark, "kode_sekolah nilai_capaian", ("1", "50"), ("1", "50,0"), ("2", "10"), ("2", "90"))
-    right, wrong, unchecked = ["5,1", " NAIK"], ["-5", "Turun"], ["Tetap", None]
+    right, wrong, unchecked = ["5,1", " NAIK"], ["-5", "Turun", "Tetap"], ["Tidak Tersedia", None]
     stated = [(school, "55", change) for school in "12" for change in right + wrong + unchecked]
-    new = release(spark, "kode_sekolah nilai_capaian perubahan_capaian", *stated)
-    assert_same_rows(change_contradictions(old, new), [("1", 4, 2, 50.0)])
+    new = release(spark, "kode_sekolah nilai_capaian perubahan_capaian", *stated, ("1", "49,6", "tetap"))
+    assert_same_rows(change_contradictions(old, new), [("1", 6, 3, 50.0)])
 
 
 def test_slipped_codes_form_a_chain_and_recoded_schools_and_stray_rows_do_not(spark):
