@@ -85,8 +85,8 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, chunk_bytes=_COUNTING_BYTES):
             words = split_words(batch["text"])
-            training = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), words.counts())
-            counts = [np.bincount(codes, minlength=len(words.distinct)) for codes in (words.codes, words.codes[training])]
+            trained = words.codes[np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), words.counts())]
+            counts = [np.bincount(codes, minlength=len(words.distinct)) for codes in (words.codes, trained)]
             yield pa.record_batch([words.distinct, *counts], ["word", "seen", "trained"])
 
     counts = texts.select("held_out", "text").mapInArrow(count, "word string, seen long, trained long")

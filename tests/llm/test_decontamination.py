@@ -61,7 +61,8 @@ def test_partial_containment_finds_every_window_that_holds_enough(spark):
     def shingles(words):
         return {tuple(words[at : at + 3]) for at in range(len(words) - 2)}
 
-    texts = [f"{prose(1, 40)} {edited(ITEM, 7, 20)} {prose(2, 9)}", part(0, 24), part(0, 20), f"{part(15, 30)} {part(0, 15)}"]
+    texts = [f"{prose(1, 40)} {edited(ITEM, 7, 20)} {prose(2, 9)}", part(0, 24), part(0, 20)]
+    texts.append(f"{part(15, 30)} {part(0, 15)}")
     expected = []
     for doc_id, words in enumerate(map(str.split, texts)):
         for start in range(max(len(words) - 29, 1)):

@@ -100,6 +100,7 @@ def test_a_length_that_cannot_be_packed_is_refused(spark, length):
 def test_the_documents_fill_their_sequences(spark, medium_dir):
     rows = rows_of(pq.read_table(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"]))
     packed = queries.packed_documents(spark, medium_dir).collect()
-    assert_same_rows([row[:5] for row in packed], [(*piece, zlib.crc32(ids)) for *piece, ids in cut_plainly(rows, 1024)])
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in cut_plainly(rows, 1024)]
+    assert_same_rows([row[:5] for row in packed], expected)
     fewest = max(math.ceil(sum(row.length for row in packed) / 1024), sum(row.length > 512 for row in packed))
     assert len(sequences_of(packed, 1024)) <= 1.01 * fewest

@@ -18,7 +18,7 @@ from tests.support.plans import physical_plan, settings
 @pytest.fixture(scope="module")
 def mixture(spark):
     """A hot source, a null one, seven of a middle size, and 300 of one row."""
-    source = "CASE WHEN id < 2000 THEN 'hot' WHEN id < 2300 THEN NULL WHEN id < 4703 THEN string(id % 7) ELSE id || '!' END"
+    source = "CASE WHEN id < 2000 THEN -1 WHEN id < 2300 THEN NULL WHEN id < 4703 THEN id % 7 ELSE id END"
     return spark.range(5003).selectExpr("id AS doc_id", f"{source} AS source")
 
 
