@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalklake.errors import ChalklakeError
 from chalklake.execution import materialize
-from chalklake.layers.bronze import decode_workbooks, land_bronze, load_bronze, read_bronze
+from chalklake.layers.bronze import decode_workbooks, load_bronze, read_bronze
+from chalklake.layers.deliveries import land_bronze, load_folder
 from chalklake.layers.gold import publish_gold, read_gold
 from chalklake.layers.lake import Lake
 from chalklake.layers.reconciliation import stale_marts
 from chalklake.layers.refresh import run_pipeline
+from chalklake.layers.reload import reload_sheet
 from chalklake.layers.revisions import merge_revisions
 from chalklake.layers.silver import read_silver, rebuild_silver
+from chalklake.layers.updates import TARGET_FILE_ROWS, compact_silver
 from chalklake.plans.catalog import JOBS
 from chalklake.session import create_session
 from chalklake.sheets.reshape import preview_sheets
-from chalklake.sheets.triage import isolate_bad_sheets, select_sheets
+from chalklake.sheets.triage import isolate_bad_sheets
 from chalklake.sources.database import Database
 from chalklake.sources.storage import write_parquet
 from chalklake.sources.workbooks import header_catalog, read_workbook_files, scan_workbooks
@@ -30,8 +33,9 @@ logger = logging.getLogger(__name__)
 
 _ARGUMENTS = {
     "workbooks": {"help": "an XLSX file, or a folder of them"},
-    "csv": {"help": "a CSV file, or a folder of files with one header"},
-    "revisions": {"help": "a Parquet table of all corrections to the release"},
+    "csv": {"help": "a CSV file, or a folder of them"},
+    "sheet": {"help": "the exact name of a sheet"},
+    "revisions": {"help": "a Parquet table of corrections to the release"},
     "lake": {"help": "the root URI of the stored layers"},
     "name": {"choices": JOBS, "metavar": "name", "help": "a job that the jobs command lists"},
     "data_dir": {"help": "the folder of the input tables"},
@@ -40,6 +44,7 @@ _ARGUMENTS = {
     "--infer-types": {"action": "store_true", "help": "infer column types; this loses leading zeros"},
     "--row": {"type": int, "default": 1, "help": "the header's row number, from 1"},
     "--sheet": {"action": "append", "help": "a sheet to preview; all data sheets by default"},
+    "--file-rows": {"type": int, "default": TARGET_FILE_ROWS, "help": "how many rows a file should hold"},
     "--output": {"help": "store the whole result as Parquet here, replacing what is there"},
     "--show": {"type": int, "default": 50, "help": "how many rows to print if there is no output"},
 }
@@ -64,10 +69,15 @@ def _bronze(spark: SparkSession, args: Namespace) -> None:
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
-    """Replace Bronze with CSV records that are already in long form."""
+    """Land CSV files that are already in long form byte for byte, and replace Bronze with their records."""
     land_bronze(spark, args.csv, Lake(args.lake))
 
 
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Land CSV files byte for byte, replace Silver with their records, and account for every file."""
+    _deliver(load_folder(spark, args.csv, Lake(args.lake)), args)
+
+
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from the stored Bronze."""
     lake = Lake(args.lake)
@@ -79,6 +89,16 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     merge_revisions(spark.read.parquet(args.revisions), Lake(args.lake))
 
 
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Replace in Silver only the provinces of one named sheet."""
+    reload_sheet(read_workbook_files(spark, args.workbooks), args.sheet, Lake(args.lake))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the stored Silver."""
+    logger.info("Compacted %d provinces", len(compact_silver(spark, Lake(args.lake), args.file_rows)))
+
+
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the marts, and any database tables, from the stored Silver."""
     lake = Lake(args.lake)
@@ -102,7 +122,7 @@ def _inspect(spark: SparkSession, args: Namespace) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show how the first rows of each sheet will reshape."""
-    rows = select_sheets(decode_workbooks(read_workbook_files(spark, args.workbooks)), include=args.sheet)
+    rows = decode_workbooks(read_workbook_files(spark, args.workbooks), include=args.sheet)
     loaded, _ = isolate_bad_sheets(rows)
     _deliver(preview_sheets(rows, loaded), args)
 
@@ -119,8 +139,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]
     "refresh": (_refresh, ["workbooks", "lake", "--run-id"]),
     "bronze": (_bronze, ["workbooks", "lake"]),
     "land": (_land, ["csv", "lake"]),
+    "load": (_load, ["csv", "lake", "--output", "--show"]),
     "silver": (_silver, ["lake", "--infer-types"]),
     "merge": (_merge, ["revisions", "lake"]),
+    "reload": (_reload, ["workbooks", "sheet", "lake"]),
+    "compact": (_compact, ["lake", "--file-rows"]),
     "gold": (_gold, ["lake"]),
     "check": (_check, ["lake", "--output", "--show"]),
     "inspect": (_inspect, ["workbooks", "--row", "--output", "--show"]),

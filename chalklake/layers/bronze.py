@@ -1,34 +1,73 @@
 """Bronze: one long table of unchanged text, with a row per school and indicator."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chalklake.errors import NothingToLoadError
 from chalklake.execution import materialize, side_by_side
+from chalklake.functions.text import empty_to_null, named
 from chalklake.layers.lake import Lake
+from chalklake.operators.alignment import ColumnSet
 from chalklake.operators.columns import ensure_column, extract_code, normalize_names, rename_columns, union_sheets
 from chalklake.operators.reshape import METRIC, SEPARATOR, VALUE, pivot_first, split_key, unpivot_measures
 from chalklake.schema import INDICATOR, PROVINCE
-from chalklake.sheets.reshape import bronze_columns, reshape_sheets
-from chalklake.sheets.triage import SKIPPED_SHEETS, isolate_bad_sheets
+from chalklake.sheets.reshape import STANDARD_COLUMNS, further_columns, reshape_sheets
+from chalklake.sheets.triage import LOADED, SKIPPED_SHEETS, loaded_sheets, rejected_sheets, select_sheets, sheet_layouts
+from chalklake.sources import files
 from chalklake.sources.storage import LINE_END, read_csv, write_csv, write_parquet
 from chalklake.sources.workbooks import scan_workbooks
 
 logger = logging.getLogger(__name__)
 
+# The columns that say where a streamed row came from.
+ORIGIN = ("workbook_id", "sheet")
 
-def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """The rows of the workbooks' data sheets, decoded once for the two passes that the reshape makes."""
-    return materialize(scan_workbooks(workbooks, skip=SKIPPED_SHEETS))
+
+def decode_workbooks(workbooks: DataFrame, include: Collection[str] | None = None) -> DataFrame:
+    """The rows of the data sheets, or of those in `include`, decoded once for the two passes of the reshape."""
+    return materialize(scan_workbooks(workbooks, skip=SKIPPED_SHEETS, include=include, mark_empty=True))
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Sheet rows with their stored layouts, and all that the reshape has to know of the sheets that load."""
+
+    rows: DataFrame
+    layouts: DataFrame
+    columns: ColumnSet
+    # The highest row index of a sheet that loads, or None if none does.
+    last_row: int | None
+
+    @classmethod
+    def triage(cls, rows: DataFrame) -> "Delivery":
+        """Judge every sheet. The columns and the last row are gathered in the same pass."""
+        loads, seen = F.col("outcome") == LOADED, Observation()
+        facts = F.collect_set(F.when(loads, further_columns())), F.max(F.when(loads, F.col("last_row")))
+        layouts = materialize(sheet_layouts(select_sheets(rows)).observe(seen, *facts))
+        found, last_row = seen.get.values()
+        return cls(rows, layouts, ColumnSet.of(STANDARD_COLUMNS.headings, set().union(*found)), last_row)
+
+    def bronze(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The long rows of the sheets that load, with every identifier and metric found in them."""
+        return reshape_sheets(self.rows, loaded_sheets(self.layouts), self.columns, keep, self.last_row)
+
+    def report_rejects(self, path: str) -> int:
+        return quarantine(rejected_sheets(self.layouts), path, "sheets or workbooks")
+
+    def require_a_sheet(self) -> None:
+        if self.last_row is None:
+            reasons = dict(rejected_sheets(self.layouts).groupBy("reason").count().collect())
+            raise NothingToLoadError(f"no sheet could be loaded; rejected sheets by reason: {reasons}")
 
 
 def build_bronze(rows: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Bronze from sheet rows, with every identifier and metric found in them, and the rejected sheets."""
-    loaded, rejected = isolate_bad_sheets(rows)
-    return reshape_sheets(rows, loaded, bronze_columns(loaded), keep), rejected
+    delivery = Delivery.triage(rows)
+    return delivery.bronze(keep), rejected_sheets(delivery.layouts)
 
 
 def quarantine(rejected: DataFrame, path: str, what: str) -> int:
@@ -44,33 +83,42 @@ def load_bronze(rows: DataFrame, lake: Lake) -> int:
 
     Rejected sheets are quarantined and the rest go on. If no sheet loads, nothing is written.
     """
-    loaded, rejected = isolate_bad_sheets(rows)
-    if loaded.isEmpty():
-        reasons = dict(rejected.groupBy("reason").count().collect())
-        raise NothingToLoadError(f"no sheet could be loaded; rejected sheets by reason: {reasons}")
+    delivery = Delivery.triage(rows)
+    delivery.require_a_sheet()
     row_count, _ = side_by_side(
         rows.sparkSession,
-        lambda: store_bronze(reshape_sheets(rows, loaded, bronze_columns(loaded)), lake),
-        lambda: quarantine(rejected, lake.quarantine("sheets"), "sheets or workbooks"),
+        lambda: store_bronze(delivery.bronze(), lake),
+        lambda: delivery.report_rejects(lake.quarantine("sheets")),
     )
     return row_count
 
 
 def store_bronze(bronze: DataFrame, lake: Lake) -> int:
-    """Replace the stored Bronze with a table that is already long, and return its row count."""
+    """Replace the stored Bronze with a table that is already long, and return its row count. Streamed batches go."""
     row_count = write_csv(bronze, lake.bronze)
     logger.info("Bronze holds %d rows", row_count)
     return row_count
 
 
-def land_bronze(spark: SparkSession, source: str, lake: Lake) -> int:
-    """Replace the stored Bronze with the records of CSV files, their values unchanged."""
-    return store_bronze(read_csv(spark, source), lake)
+def read_bronze(spark: SparkSession, lake: Lake, keep_empty: bool = False, infer_types: bool = False) -> DataFrame:
+    """The last load, with the options of `read_csv`, and all that was streamed since. Raises if there is neither."""
+    is_streamed, parts = files.exists(spark, lake.bronze_batches), []
+    if not is_streamed or files.is_committed(spark, lake.bronze):
+        parts.append(read_csv(spark, lake.bronze, infer_types=infer_types, line_end=LINE_END, keep_empty=keep_empty))
+    if is_streamed:
+        streamed = read_streamed_bronze(spark, lake).drop(*ORIGIN)
+        parts.append(streamed if keep_empty else as_read_back(streamed))
+    return union_sheets(parts) if is_streamed else parts[0]
+
 
+def read_streamed_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
+    """All batches of the streamed Bronze, with their `ORIGIN` and every column that any of them has."""
+    return spark.read.parquet(lake.bronze_batches, mergeSchema=True, recursiveFileLookup=True)
 
-def read_bronze(spark: SparkSession, lake: Lake, keep_empty: bool = False, infer_types: bool = False) -> DataFrame:
-    """The stored Bronze, with the options of `read_csv`. Raises if it is missing or unreadable."""
-    return read_csv(spark, lake.bronze, infer_types=infer_types, line_end=LINE_END, keep_empty=keep_empty)
+
+def as_read_back(bronze: DataFrame) -> DataFrame:
+    """Bronze rows as Silver gets them from the stored CSV, where empty text is null."""
+    return bronze.withColumns({name: empty_to_null(named(name)) for name, kind in bronze.dtypes if kind == "string"})
 
 
 def bronze_from_wide_tables(tables: Mapping[str, DataFrame], order_by: str) -> DataFrame:

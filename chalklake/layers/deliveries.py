@@ -3,21 +3,28 @@
 The input is a table with one row per file: `drop_id`, `file_name`, `received_at` and `csv_text`.
 """
 
+import logging
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalklake.errors import NothingToLoadError
-from chalklake.execution import materialize
+from chalklake.execution import materialize, scratch_scope
 from chalklake.functions.text import empty_to_null
-from chalklake.layers.bronze import quarantine
+from chalklake.layers.bronze import quarantine, store_bronze
 from chalklake.layers.lake import Lake
+from chalklake.layers.reconciliation import SOURCE, store_traced_silver
 from chalklake.layers.silver import build_silver, store_silver
 from chalklake.operators.alignment import ColumnSet
 from chalklake.schema import DISTRICT, FACT_COLUMNS, INDICATOR, INDICATOR_CODE, LABEL, PROVINCE, SCHOOL_TYPE
+from chalklake.sources import files
 from chalklake.sources.csv_text import align_records, explode_records, with_header
 from chalklake.sources.keyed_table import KeyedTable
+from chalklake.sources.storage import write_parquet
+
+logger = logging.getLogger(__name__)
 
 # The columns that the marts group by.
 REQUIRED_COLUMNS = (PROVINCE, DISTRICT, SCHOOL_TYPE, INDICATOR, INDICATOR_CODE, LABEL)
@@ -31,21 +38,38 @@ def landing_store(spark: SparkSession, lake: Lake) -> KeyedTable:
     return KeyedTable(spark, lake.landing, schema, keys=["file_name"], version=["received_at", "drop_id"])
 
 
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """A file, or the files in a folder, as a delivery. `csv_text` has every byte, whether it is UTF-8 or not."""
+    filled = spark.read.load(path, "binaryFile").withColumn("file_name", F.substring_index("path", "/", -1))
+    times = files.empty_files(spark, path)
+    columns = [pa.array(times, pa.string()), pa.array(times.values(), pa.timestamp("ms", "UTC"))]
+    empty = spark.createDataFrame(pa.table(columns, ["file_name", "modificationTime"]))
+    return filled.unionByName(empty, allowMissingColumns=True).select(
+        F.xxhash64("file_name").alias("drop_id"),
+        "file_name",
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.coalesce(F.col("content").cast("string"), F.lit("")).alias("csv_text"),
+    )
+
+
 def land_files(drops: DataFrame, lake: Lake) -> None:
-    """Store each file's bytes as they came. A later file replaces an earlier one of the same name."""
+    """Store each file's bytes as they came. A later file replaces an earlier one of the same name.
+
+    Only the files that win are written, and none that is stored already is read or moved.
+    """
     delivered = drops.where(F.col("csv_text").isNotNull()).withColumn("content", F.col("csv_text").cast("binary"))
-    landing_store(drops.sparkSession, lake).upsert(delivered)
+    store = landing_store(drops.sparkSession, lake)
+    with scratch_scope(drops.sparkSession):
+        store.upsert(store.unseen(delivered))
 
 
 def landed_files(spark: SparkSession, lake: Lake) -> DataFrame:
     """The size and SHA-256 digest of every stored file."""
-    stored = landing_store(spark, lake).read()
-    return stored.select(
-        "file_name",
-        "drop_id",
-        F.octet_length("content").cast("bigint").alias("byte_count"),
-        F.sha2("content", 256).alias("content_sha256"),
-    )
+    return landing_store(spark, lake).read(*_size_and_digest(F.col("content"))).drop("received_at")
+
+
+def _size_and_digest(content: Column) -> list[Column]:
+    return [F.octet_length(content).cast("bigint").alias("byte_count"), F.sha2(content, 256).alias("content_sha256")]
 
 
 def union_by_name(drops: DataFrame, headings: Sequence[str] = (*FACT_COLUMNS, *SENDER_COLUMNS)) -> DataFrame:
@@ -131,6 +155,10 @@ def load_silver(drops: DataFrame, lake: Lake) -> int:
     Every column of those files is kept, and counts when exact repeats are dropped. The other files
     are quarantined; if none is left, nothing is written. Returns Silver's row count.
     """
+    return store_silver(build_silver(_accepted_records(drops, lake)), lake)
+
+
+def _accepted_records(drops: DataFrame, lake: Lake, *keep: str) -> DataFrame:
     reason = F.when(F.size("header") == 0, "empty_file").when(~_has_province_column(), "no_province_column")
     judged = with_header(drops).withColumn("reason", reason)
     verdicts = materialize(judged.select("drop_id", "file_name", "header", "reason"))
@@ -140,5 +168,47 @@ def load_silver(drops: DataFrame, lake: Lake) -> int:
     quarantine(verdicts.where(~is_accepted), lake.quarantine("csv_files"), "CSV files")
 
     headings = verdicts.where(is_accepted).select(F.explode(F.array_distinct("header")))
-    records = align_records(judged.where(is_accepted).select("csv_text"), ColumnSet.discover(headings, FACT_COLUMNS))
-    return store_silver(build_silver(records.drop("record_no")), lake)
+    accepted = judged.where(is_accepted).select(*keep, "csv_text")
+    return align_records(accepted, ColumnSet.discover(headings, FACT_COLUMNS)).drop("record_no")
+
+
+def land_bronze(spark: SparkSession, source: str, lake: Lake) -> int:
+    """Land CSV files byte for byte, replace the stored Bronze with their records, and return how many there are."""
+    landed = _land_folder(spark, source, lake)
+    found = ColumnSet.discover(with_header(landed).select(F.explode("header"))).headings
+    if not found:
+        raise NothingToLoadError(f"no file at {source} has a header")
+    columns = ColumnSet.of([name for name in FACT_COLUMNS if name in found], found)
+    return store_bronze(align_records(landed.select("csv_text"), columns).drop("record_no"), lake)
+
+
+def load_folder(spark: SparkSession, source: str, lake: Lake) -> DataFrame:
+    """Land CSV files byte for byte, replace Silver from the landed copies as `load_silver` does, and account for each.
+
+    Gives each file's size and digest, whether it is `accepted`, its records, the ragged ones, and its
+    `silver_rows`. Of equal records, the one in the file with the least name counts.
+    """
+    landed = _land_folder(spark, source, lake)
+    fates = store_traced_silver(_accepted_records(landed.withColumn(SOURCE, F.col("file_name")), lake, SOURCE), lake)
+    checks = validate_files(landed).select("drop_id", "accepted", "record_count", "ragged_records")
+    return (
+        landed.select("file_name", "drop_id", *_size_and_digest(F.col("csv_text").cast("binary")))
+        .join(checks, "drop_id")
+        .join(fates.select(F.col(SOURCE).alias("file_name"), "silver_rows"), "file_name", "left")
+        .drop("drop_id")
+        .fillna(0)
+    )
+
+
+def _land_folder(spark: SparkSession, source: str, lake: Lake) -> DataFrame:
+    """Land the files at `source`, report their ragged records, and return the landed copies as a delivery."""
+    drops = read_csv_files(spark, source)
+    land_files(drops, lake)
+    stored = landing_store(spark, lake).read(F.col("content").cast("string").alias("csv_text"), among=drops)
+    landed = materialize(stored)
+
+    sized = with_header(landed).select("file_name", "csv_text", F.size("header").alias("width"))
+    ragged = explode_records(sized).where(F.array_size("fields") != F.col("width"))
+    if count := write_parquet(ragged.hint("rebalance"), lake.report("ragged_records")):
+        logger.warning("%d records were padded or cut to their header; see %s", count, lake.report("ragged_records"))
+    return landed

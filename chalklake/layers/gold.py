@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from chalklake.sources.storage import write_parquet
 
 logger = logging.getLogger(__name__)
 
+# Tables are replaced one by one, since some databases deadlock over changes to their catalog.
+_database_turn = Lock()
+
 LABEL_COUNT = "jumlah_indikator"
 ISSUE_COUNT = "jumlah_isu_kritis"
 
@@ -110,7 +114,8 @@ def publish_mart(mart: Mart, silver: DataFrame, lake: Lake, database: Database |
     """
     row_count = _store_mart(mart, silver, lake)
     if database is not None:
-        write_jdbc(read_mart(silver.sparkSession, mart, lake), database, mart.table, row_count)
+        with _database_turn:
+            write_jdbc(read_mart(silver.sparkSession, mart, lake), database, mart.table, row_count)
     return row_count
 
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalklake.errors import ChalklakeError
@@ -12,25 +12,30 @@ from chalklake.functions.labels import GOOD, RED, TOTAL, is_good, is_red
 from chalklake.layers.gold import REGION_PERFORMANCE, with_good_share
 from chalklake.layers.lake import Lake
 from chalklake.layers.revisions import VERSION, is_withdrawn, winning_revisions
-from chalklake.schema import FACT, LABEL, REGION
+from chalklake.schema import FACT, LABEL, REGION, SCHOOL_CODE
 from chalklake.sources import files
 from chalklake.sources.storage import write_parquet
 
 # An entry adds `weight` rows with its label to its region. Opening entries have no version.
 _ENTRY_SCHEMA = (
     ", ".join(f"{name} string" for name in (*FACT, *REGION, LABEL))
-    + ", weight bigint, revised_at timestamp_ntz, revision_id bigint"
+    + ", weight bigint, revised_at timestamp_ntz, revision_id bigint, cluster int"
 )
 
+# Entries are sorted into this many clusters of schools, so that a batch reads only those it revises.
+CLUSTERS = 16_384
+# The cluster in which every page keeps the mart's running counts.
+_COUNTS = -1
+
 
 @dataclass(frozen=True)
 class PerformanceLedger:
-    """The mart of one `release`, as its opening counts plus a journal of corrections.
+    """The mart of one `release`, as a journal: a page of opening facts, then a page for each batch of corrections.
 
-    A batch writes one journal page: for each fact that it revises past the version already
-    booked, entries that cancel the fact's standing rows, and one for its new row. The mart is then
-    summed anew from the opening counts and the pages. A repeated or stale batch books nothing, and
-    a page counts only once it is completely written, so any batch can safely be applied again.
+    For each fact that a batch revises past the version already booked, its page has entries that
+    cancel the fact's standing rows, and one for its new row. It also has the counts of the page
+    before, carried forward by these entries. A repeated or stale batch books nothing, and a page
+    counts only once it is completely written, so any batch can safely be applied again.
     """
 
     spark: SparkSession
@@ -39,13 +44,12 @@ class PerformanceLedger:
 
     def open(self, silver: DataFrame) -> None:
         """Take the unrevised Silver as the starting point, and store its mart."""
-        if self._pages():
+        if len(self._pages()) > 1:
             raise ChalklakeError(f"release {self.release} already has corrections booked")
         # Counting a fact's rows here keeps a much-reported fact from becoming a hot key of every later batch.
         facts = silver.groupBy(*FACT, *REGION, LABEL).agg(F.count("*").alias("weight"))
-        write_parquet(facts, self._path("opening_facts"))
-        counts = self._read(self._path("opening_facts")).groupBy(*REGION, LABEL).agg(F.sum("weight").alias("weight"))
-        write_parquet(counts, self._path("opening_counts"))
+        with scratch_scope(self.spark):
+            self._write_page(facts, [])
         self._publish()
 
     def apply(self, batch: DataFrame) -> None:
@@ -56,28 +60,42 @@ class PerformanceLedger:
 
     def _book(self, batch: DataFrame) -> None:
         pages = self._pages()
-        winners = winning_revisions(batch)
-        if pages:
-            booked = self._read(*pages).groupBy(*FACT).agg(F.max(F.struct(*VERSION)).alias("booked"))
-            is_newer = F.col("booked").isNull() | (F.struct(*VERSION) > F.col("booked"))
-            winners = winners.join(booked, list(FACT), "left").where(is_newer)
+        if not pages:
+            raise ChalklakeError(f"release {self.release} has not been opened")
+        winners = materialize(winning_revisions(batch))
+        clusters = ", ".join(str(cluster) for (cluster,) in winners.select(_cluster()).distinct().collect())
+        standing = self._read(*pages).where(f"cluster IN ({clusters or 'NULL'})").join(winners, list(FACT), "left_semi")
+        standing = materialize(standing)
+
+        booked = standing.dropna(subset="revision_id").groupBy(*FACT).agg(F.max(F.struct(*VERSION)).alias("booked"))
+        is_newer = F.col("booked").isNull() | (F.struct(*VERSION) > F.col("booked"))
+        winners = winners.join(booked, list(FACT), "left").where(is_newer)
         weight = (~is_withdrawn()).cast("bigint").alias("weight")
-        additions = materialize(winners.select(*FACT, *REGION, LABEL, *VERSION, weight))
+        additions = winners.select(*FACT, *REGION, LABEL, *VERSION, weight)
 
         cancellations = (
-            self._read(self._path("opening_facts"), *pages)
-            .drop(*VERSION)
+            standing.drop(*VERSION)
             .join(additions.select(*FACT, *VERSION), list(FACT))
             .groupBy(*FACT, *REGION, LABEL, *VERSION)
             .agg((-F.sum("weight")).alias("weight"))
             .where(F.col("weight") != 0)
         )
-        write_parquet(additions.unionByName(cancellations), self._page(len(pages)))
+        self._write_page(additions.unionByName(cancellations), pages)
+
+    def _write_page(self, entries: DataFrame, earlier: list[str]) -> None:
+        entries = materialize(entries.withColumn("cluster", _cluster()))
+        changes = entries.unionByName(self._counts(earlier[-1])) if earlier else entries
+        counts = changes.groupBy(*REGION, LABEL).agg(F.sum("weight").alias("weight"), F.lit(_COUNTS).alias("cluster"))
+        page = entries.unionByName(counts, allowMissingColumns=True)
+        write_parquet(page.repartitionByRange("cluster").sortWithinPartitions("cluster"), self._page(len(earlier)))
+
+    def _counts(self, page: str) -> DataFrame:
+        return self._read(page).where(F.col("cluster") == _COUNTS)
 
     def _publish(self) -> None:
         weight = F.col("weight")
         counts = (
-            self._read(self._path("opening_counts"), *self._pages())
+            self._counts(self._pages()[-1])
             .groupBy(*REGION)
             .agg(
                 F.sum(weight).alias(TOTAL),
@@ -87,11 +105,8 @@ class PerformanceLedger:
         )
         write_parquet(with_good_share(counts.where(F.col(TOTAL) > 0)), self.lake.gold(REGION_PERFORMANCE.folder))
 
-    def _path(self, name: str) -> str:
-        return self.lake.state(f"performance_ledger/{self.release}/{name}")
-
     def _page(self, number: int) -> str:
-        return self._path(f"journal/{number:06d}")
+        return self.lake.state(f"performance_ledger/{self.release}/{number:06d}")
 
     def _pages(self) -> list[str]:
         return list(takewhile(lambda page: files.is_committed(self.spark, page), map(self._page, count())))
@@ -100,9 +115,19 @@ class PerformanceLedger:
         return self.spark.read.schema(_ENTRY_SCHEMA).parquet(*paths)
 
 
-def monthly_batches(revisions: DataFrame) -> list[DataFrame]:
-    """The revisions of each calendar month of arrival, oldest first."""
+def _cluster() -> Column:
+    return F.pmod(F.hash(SCHOOL_CODE), F.lit(CLUSTERS))
+
+
+def arrival_months(*tables: DataFrame) -> dict[str, Column]:
+    """Each calendar month in which any of these tables received a row, oldest first, with its condition."""
     received = F.col("received_at")
-    months = sorted(row[0] for row in revisions.select(F.trunc(received.cast("date"), "month")).distinct().collect())
+    firsts = (table.select(F.trunc(received.cast("date"), "month")).dropna().distinct() for table in tables)
+    months = sorted({first for table in firsts for (first,) in table.collect()})
     # A range on the column itself lets the scan skip the other months.
-    return [revisions.where((received >= first) & (received < F.add_months(F.lit(first), 1))) for first in months]
+    return {f"{first:%Y-%m}": (received >= first) & (received < F.add_months(F.lit(first), 1)) for first in months}
+
+
+def monthly_batches(revisions: DataFrame) -> list[DataFrame]:
+    """The revisions of each calendar month of arrival, oldest first."""
+    return [revisions.where(in_month) for in_month in arrival_months(revisions).values()]

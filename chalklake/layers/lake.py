@@ -28,18 +28,26 @@ class Lake:
 
     @property
     def bronze_batches(self) -> str:
-        return f"{self.root}/bronze/batches"
+        """What streams add to Bronze. It lies hidden within, so that a load which replaces Bronze replaces it too."""
+        return f"{self.bronze}/_streamed/batches"
 
     @property
     def silver(self) -> str:
         return f"{self.root}/silver/fact_capaian_provinsi"
 
+    def silver_state(self, name: str) -> str:
+        """What is known about the stored Silver. It lies hidden within, so that a new release starts afresh."""
+        return f"{self.silver}/_state/{name}"
+
     def gold(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
     def quarantine(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 
+    def report(self, name: str) -> str:
+        return f"{self.root}/reports/{name}"
+
     def state(self, job: str) -> str:
         """What a job remembers between runs, such as a stream's checkpoint."""
         return f"{self.root}/state/{job}"

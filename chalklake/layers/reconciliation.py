@@ -1,12 +1,78 @@
-"""Whether the stored marts still describe the stored Silver."""
+"""Whether each stored layer accounts for the one before it."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalklake.errors import ChalklakeError
+from chalklake.execution import materialize
+from chalklake.functions.text import named
+from chalklake.layers.bronze import ORIGIN, Delivery, as_read_back, decode_workbooks, read_bronze, store_bronze
 from chalklake.layers.gold import build_gold, stack_marts
+from chalklake.layers.lake import Lake
+from chalklake.layers.silver import clean_rows, has_province, read_silver, store_silver
+from chalklake.operators.joins import join_null_safe
 from chalklake.schema import PROVINCE
+from chalklake.sheets.triage import SKIPPED
+
+# The column that says where a raw row came from. No heading becomes a name like this.
+SOURCE = "_source"
+
+
+def store_traced_silver(rows: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the stored Silver with that of these raw rows, and tell which `SOURCE` it has them from.
+
+    Of equal rows, the one with the least source is kept. Returns each source's `kept_rows`, and the
+    `silver_rows` among them that name a province.
+    """
+    values = [named(name) for name in rows.columns if name != SOURCE]
+    kept = materialize(rows.groupBy(*values).agg(F.min(SOURCE).alias(SOURCE)))
+    store_silver(clean_rows(kept.drop(SOURCE)), lake)
+    return kept.groupBy(SOURCE).agg(F.count("*").alias("kept_rows"), F.count_if(has_province()).alias("silver_rows"))
+
+
+def reconciled_load(workbooks: DataFrame, lake: Lake) -> DataFrame:
+    """Replace Bronze and Silver from workbooks, and trace every tab and unopenable file to the rows it gave.
+
+    A tab's `bronze_rows` are `repeat_rows` of an earlier tab or of itself, `no_province_rows`, or
+    `silver_rows`. Raises if the totals are not those of the layers as they are read back.
+    """
+    delivery = Delivery.triage(decode_workbooks(workbooks))
+    delivery.require_a_sheet()
+    delivery.report_rejects(lake.quarantine("sheets"))
+    tabs = materialize(delivery.rows.select(*ORIGIN, F.struct("workbook_id", "sheet_idx").alias(SOURCE)).distinct())
+
+    # Should a workbook list one name twice, the tabs are reshaped as one sheet and the first is credited.
+    firsts = materialize(tabs.groupBy(*ORIGIN).agg(F.min(SOURCE).alias(SOURCE)))
+    bronze = materialize(delivery.bronze(keep=ORIGIN).join(firsts, list(ORIGIN)).drop(*ORIGIN))
+    store_bronze(bronze.drop(SOURCE), lake)
+    fates = store_traced_silver(as_read_back(bronze), lake)
+
+    given, kept, silver = (F.zeroifnull(name) for name in ("count", "kept_rows", "silver_rows"))
+    report = materialize(
+        join_null_safe(tabs, delivery.layouts.select(*ORIGIN, "outcome"), ORIGIN, "left")
+        .join(bronze.groupBy(SOURCE).count(), SOURCE, "left")
+        .join(fates, SOURCE, "left")
+        .select(
+            f"{SOURCE}.*",
+            "sheet",
+            F.coalesce("outcome", F.lit(SKIPPED)).alias("outcome"),
+            given.alias("bronze_rows"),
+            (given - kept).alias("repeat_rows"),
+            (kept - silver).alias("no_province_rows"),
+            silver.alias("silver_rows"),
+        )
+    )
+    spark = workbooks.sparkSession
+    _require_totals(report, bronze_rows=read_bronze(spark, lake), silver_rows=read_silver(spark, lake))
+    return report
+
+
+def _require_totals(report: DataFrame, **layers: DataFrame) -> None:
+    for (column, layer), total in zip(layers.items(), report.agg(*map(F.sum, layers)).first(), strict=True):
+        if total != (stored := layer.count()):
+            raise ChalklakeError(f"the tabs account for {total} {column}, but {stored} are stored")
 
 
 def stale_marts(silver: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:

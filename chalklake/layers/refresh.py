@@ -4,7 +4,7 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cache, partial
@@ -12,7 +12,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chalklake.errors import StepFailedError
-from chalklake.execution import scratch_scope
+from chalklake.execution import scratch_scope, side_by_side
 from chalklake.layers.bronze import decode_workbooks, load_bronze, read_bronze, store_bronze
 from chalklake.layers.gold import MARTS, Mart, publish_mart
 from chalklake.layers.lake import Lake
@@ -38,8 +38,8 @@ class Refresh:
     """One run over a lake, in five steps: Bronze, Silver and each of the three marts.
 
     Every step replaces its output whole and then records itself in the run's report. The run stops
-    at the first step that fails. Started again under the same `run_id`, it skips the steps
-    recorded as done, and so ends with the rows of an unbroken run.
+    at the first layer that fails; the marts are built side by side. Started again under the same `run_id`,
+    it skips the steps recorded as done, and so ends with the rows of an unbroken run.
 
     `before_step` is told of each step about to run, and may raise to call the run off.
     """
@@ -75,8 +75,7 @@ class Refresh:
         def publish(mart: Mart) -> int:
             return publish_mart(mart, silver(), self.lake, self.database)
 
-        for mart in MARTS:
-            self._step(mart.table, partial(publish, mart))
+        self._steps({mart.table: partial(publish, mart) for mart in MARTS})
 
     def report(self) -> DataFrame:
         """One row per step tried: its end, status, stored rows, elapsed seconds, rows per second and any error."""
@@ -88,19 +87,34 @@ class Refresh:
         self.from_stored_bronze()
 
     def _step(self, layer: str, action: Callable[[], int]) -> None:
-        if self._is_done(layer):
-            logger.info("Run %s: %s is already done", self.run_id, layer)
-            return
+        self._steps({layer: action})
+
+    def _steps(self, actions: Mapping[str, Callable[[], int]]) -> None:
+        """Run independent steps at once. If one is called off, those before it still run."""
+        due = []
+        try:
+            for layer, action in actions.items():
+                if self._is_done(layer):
+                    logger.info("Run %s: %s is already done", self.run_id, layer)
+                    continue
+                if self.before_step is not None:
+                    self._attempt(layer, partial(self.before_step, layer))
+                due.append(partial(self._perform, layer, action))
+        finally:
+            if due:
+                side_by_side(self.spark, *due)
+
+    def _perform(self, layer: str, action: Callable[[], int]) -> None:
+        row_count, seconds = self._attempt(layer, action)
+        self._record(layer, status="done", row_count=row_count, seconds=seconds, rows_per_second=row_count / seconds)
+
+    def _attempt(self, layer: str, action: Callable[[], int | None]) -> tuple[int | None, float]:
         started = time.perf_counter()
         try:
-            if self.before_step is not None:
-                self.before_step(layer)
-            row_count = action()
+            return action(), time.perf_counter() - started
         except Exception as error:
             self._record(layer, status="failed", seconds=time.perf_counter() - started, error=str(error))
             raise StepFailedError(self.run_id, layer) from error
-        seconds = time.perf_counter() - started
-        self._record(layer, status="done", row_count=row_count, seconds=seconds, rows_per_second=row_count / seconds)
 
     def _record_path(self, layer: str) -> str:
         return f"{self.lake.run(self.run_id)}/{layer}.json"
@@ -111,12 +125,7 @@ class Refresh:
         logger.info("Run %s: %s", self.run_id, record)
 
     def _is_done(self, layer: str) -> bool:
-        path = self._record_path(layer)
-        try:
-            return files.exists(self.spark, path) and json.loads(files.read_text(self.spark, path))["status"] == "done"
-        except json.JSONDecodeError:
-            # The run died while writing the record; doing the step again is always safe.
-            return False
+        return (files.read_json(self.spark, self._record_path(layer)) or {}).get("status") == "done"
 
 
 def run_pipeline(

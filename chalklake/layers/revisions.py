@@ -4,20 +4,24 @@ A revision has `revision_id`, `revised_at`, `received_at` and `withdrawn`, and t
 fact in Bronze's columns. Revisions may arrive late, out of order and more than once.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalklake.execution import materialize
-from chalklake.functions.text import clean
+from chalklake.execution import materialize, scratch_scope
+from chalklake.functions.text import clean, named
 from chalklake.layers.lake import Lake
-from chalklake.layers.silver import clean_rows, coded_rows, read_silver, store_silver
+from chalklake.layers.silver import clean_rows, coded_rows
+from chalklake.layers.updates import DATA_FILE, ROW_NO, read_located, replace_provinces
 from chalklake.operators.ranking import latest_rows
 from chalklake.schema import FACT, LABEL, PROVINCE
-from chalklake.sources.storage import replace_partitions
+from chalklake.sources.keyed_table import KeyedTable
 
 # Of two revisions of a fact, the one that is higher in these columns wins.
 VERSION = ("revised_at", "revision_id")
 
+# The stored rows of one fact are joined in blocks of at most this many.
+ROWS_PER_BLOCK = 65_536
+
 
 def is_withdrawn() -> Column:
     """Whether a revision retracts its fact. Null means it does not."""
@@ -34,35 +38,51 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return latest_rows(clean_revisions(revisions), FACT, VERSION)
 
 
+def applied_revisions(spark: SparkSession, lake: Lake) -> KeyedTable:
+    """The version of each fact that has been merged into the stored Silver."""
+    schema = f"{FACT[0]} string, {FACT[1]} string, revised_at timestamp_ntz, revision_id bigint"
+    return KeyedTable(spark, lake.silver_state("applied_revisions"), schema, FACT, VERSION)
+
+
+def unrevised(rows: DataFrame, lake: Lake) -> DataFrame:
+    """The rows whose fact no merged revision has settled. A revision also overrides rows that come after it."""
+    settled = applied_revisions(rows.sparkSession, lake).versions_of(rows).select(*FACT)
+    return rows.join(materialize(settled.distinct()), list(FACT), "left_anti").select(*map(named, rows.columns))
+
+
 def merge_revisions(revisions: DataFrame, lake: Lake) -> None:
-    """Apply each fact's winning revision to the stored Silver. Doing it twice changes nothing.
+    """Apply each fact's winning revision to the stored Silver, unless it or a newer one was merged before.
 
     The winner deletes the fact's rows if it is a withdrawal; otherwise it replaces them with one
     row, possibly in another province, or adds the fact. Only provinces that lose or gain a row are
-    rewritten. Silver holds no versions, so pass all revisions of a fact together.
+    rewritten.
     """
-    silver = read_silver(revisions.sparkSession, lake)
-    winners = materialize(winning_revisions(revisions))
-    revised = winners.select(*FACT, F.lit(True).alias("revised"))
-    new_rows = winners.where(~is_withdrawn()).drop(*VERSION, "received_at", "withdrawn")
+    applied = applied_revisions(revisions.sparkSession, lake)
+    with scratch_scope(revisions.sparkSession):
+        silver = read_located(revisions.sparkSession, lake)
+        winners = applied.unseen(materialize(winning_revisions(revisions)))
+        if not winners.isEmpty():
+            _replace_facts(silver, winners, lake)
+            applied.upsert(winners)
 
-    is_revised = F.col("revised").isNotNull()
-    fates = silver.join(revised, list(FACT), "left").select(PROVINCE, is_revised.alias("changes"), ~is_revised)
-    provinces = (
-        fates.union(new_rows.select(PROVINCE, F.lit(True), F.lit(True)))
-        .toDF(PROVINCE, "changes", "keeps_rows")
-        .groupBy(PROVINCE)
-        .agg(F.bool_or("changes").alias("changes"), F.bool_or("keeps_rows").alias("keeps_rows"))
-    )
-    # One row per Silver folder at most.
-    touched = provinces.where("changes").collect()
-
-    merged = silver.join(revised, list(FACT), "left_anti").unionByName(new_rows, allowMissingColumns=True)
-    if all(province.keeps_rows for province in touched) and len(merged.columns) == len(silver.columns):
-        replace_partitions(merged.where(F.col(PROVINCE).isin([row[PROVINCE] for row in touched])), lake.silver)
-    else:
-        # Replacing folders can neither remove an emptied one nor add a column to the others.
-        store_silver(materialize(merged), lake)
+
+def _replace_facts(silver: DataFrame, winners: DataFrame, lake: Lake) -> None:
+    new_rows = winners.where(~is_withdrawn()).drop(*VERSION, "received_at", "withdrawn")
+    # Where a row lies salts its fact, so neither a much-reported fact nor the rows without codes fill one task.
+    salted = silver.withColumn("_block", F.xxhash64(DATA_FILE, F.floor(F.col(ROW_NO) / ROWS_PER_BLOCK)))
+    places = coded_rows(salted).groupBy(PROVINCE, *FACT, "_block").count()
+    doomed = materialize(places.join(winners, list(FACT), "left_semi"))
+
+    # Each of these has one entry per Silver folder at most.
+    losses = dict(doomed.groupBy(PROVINCE).sum("count").collect())
+    gaining = {row[PROVINCE] for row in new_rows.select(PROVINCE).distinct().collect()}
+    shrinking = silver.where(F.col(PROVINCE).isin(losses.keys() - gaining))
+    sizes = shrinking.groupBy(PROVINCE).agg(F.count("*"), F.min(DATA_FILE)).collect()
+    emptied = [data_file for province, size, data_file in sizes if size == losses[province]]
+
+    touched = salted.where(F.col(PROVINCE).isin(losses.keys() | gaining))
+    kept = touched.join(doomed, [*FACT, "_block"], "left_anti").drop("_block", DATA_FILE, ROW_NO)
+    replace_provinces(kept.unionByName(new_rows, allowMissingColumns=True), lake, emptied)
 
 
 def _join_periods(periods: DataFrame, stretch: Column) -> DataFrame:

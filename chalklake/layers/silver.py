@@ -19,6 +19,7 @@ from chalklake.operators.cleaning import (
     standardize_text,
 )
 from chalklake.schema import FACT, INDICATOR_CODE, PROVINCE, SCORE, UNKNOWN
+from chalklake.sources import files
 from chalklake.sources.storage import counted, read_partitioned, write_partitioned
 
 logger = logging.getLogger(__name__)
@@ -51,6 +52,7 @@ def build_silver(bronze: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 def store_silver(silver: DataFrame, lake: Lake) -> int:
     """Replace the whole stored Silver, so that provinces it lacks disappear, and return its row count."""
     row_count = write_partitioned(require_columns(silver), lake.silver)
+    note_schema(silver, lake)
     logger.info("Silver holds %d rows", row_count)
     return row_count
 
@@ -68,11 +70,23 @@ def rebuild_silver(bronze: DataFrame, lake: Lake) -> int:
 
 
 def read_silver(spark: SparkSession, lake: Lake, schema: StructType | None = None) -> DataFrame:
-    """The stored Silver. Raises if it is missing or unreadable."""
+    """The stored Silver, with the province last unless a `schema` is given. Raises if it is missing or unreadable."""
+    schema = schema or _noted_schema(spark, lake)
     # Spark files empty text under the folder for nulls, and no Silver row has a null province.
     return read_partitioned(spark, lake.silver, schema).withColumn(PROVINCE, F.coalesce(PROVINCE, F.lit("")))
 
 
+def note_schema(silver: DataFrame, lake: Lake) -> None:
+    """Record these as the columns of the stored Silver, whose files may each have only some of them."""
+    fields = sorted(silver.schema.fields, key=lambda field: field.name == PROVINCE)
+    files.write_text(silver.sparkSession, lake.silver_state("schema.json"), StructType(fields).json())
+
+
+def _noted_schema(spark: SparkSession, lake: Lake) -> StructType | None:
+    noted = files.read_json(spark, lake.silver_state("schema.json"))
+    return noted and StructType.fromJson(noted)
+
+
 def replace_silver(silver: DataFrame, lake: Lake) -> DataFrame:
     """Replace the stored Silver, and count each province's stored rows before and after.
 

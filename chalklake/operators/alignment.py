@@ -1,6 +1,6 @@
 """Turn arrays of cells into named columns when every file orders its cells differently."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from chalklake.execution import computed_once
 
-MAX_FURTHER_COLUMNS = 200
-# "Other columns": a JSON list of the cells whose headings got no column of their own.
-OVERFLOW_COLUMN = "kolom_lain"
-
 
 @dataclass(frozen=True)
 class ColumnSet:
@@ -22,23 +18,20 @@ class ColumnSet:
     """
 
     headings: tuple[str, ...]
-    overflow: bool = False
 
     @classmethod
-    def discover(cls, headings: DataFrame, standard: Sequence[str], limit: int = MAX_FURTHER_COLUMNS) -> "ColumnSet":
-        """The standard headings, then the further ones found in a one-column table of headings.
+    def of(cls, standard: Sequence[str], found: Iterable[str]) -> "ColumnSet":
+        """The standard headings, then every further one that was found, in order."""
+        return cls((*standard, *sorted(set(found) - set(standard))))
 
-        The `limit` most common further headings become columns. Cells under rarer ones are kept
-        together in the overflow column, so stray headings neither lose data nor widen the table
-        without end.
-        """
-        counted = headings.toDF("heading").where(~F.col("heading").isin(*standard)).groupBy("heading").count()
-        further = [row.heading for row in counted.orderBy(F.desc("count"), "heading").take(limit + 1)]
-        return cls((*standard, *sorted(further[:limit])), overflow=len(further) > limit)
+    @classmethod
+    def discover(cls, headings: DataFrame, standard: Sequence[str] = ()) -> "ColumnSet":
+        """The standard headings, then every further one in a one-column table of headings."""
+        return cls.of(standard, (heading for (heading,) in headings.dropna().distinct().collect()))
 
     def names(self, reserved: Sequence[str] = ()) -> list[str]:
         """A column name per heading that is not empty and differs from all others in more than case."""
-        taken = {"", OVERFLOW_COLUMN, *reserved}
+        taken = {"", *reserved}
         names = []
         for heading in self.headings:
             name, copy = heading, 0
@@ -58,21 +51,14 @@ class ColumnSet:
         def position(heading: Column) -> Column:
             return F.get("located.positions", F.array_position("located.headings", heading).cast("int") - 1)
 
-        own = F.lit(list(self.headings))
-        fields = [F.transform(own, position).alias("own")]
-        if self.overflow:
-            others = F.sort_array(F.array_except("located.headings", own))
-            fields += [others.alias("other_headings"), F.transform(others, position).alias("others")]
+        own = F.transform(F.lit(list(self.headings)), position)
         header = computed_once(F.struct(headings.alias("headings"), positions.alias("positions")))
-        return headers.withColumn("located", header).withColumn("located", F.struct(*fields))
+        return headers.withColumn("located", header).withColumn("located", own)
 
     def read(self, rows: DataFrame, cells: str, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and then this set's, from rows with `located` and `cells`. Blank cells are null."""
         # One loop, rather than a lookup per column, keeps the generated code small enough for the JVM to compile.
         cell = f"get({cells}, at)"
-        picked = rows.withColumn("picked", F.expr(f"transform(located.own, at -> if({cell} != '', {cell}, NULL))"))
+        picked = rows.withColumn("picked", F.expr(f"transform(located, at -> if({cell} != '', {cell}, NULL))"))
         columns = {name: F.get("picked", index) for index, name in enumerate(self.names(keep))}
-        if self.overflow:
-            pairs = f"zip_with(located.other_headings, located.others, (heading, at) -> array(heading, {cell}))"
-            columns[OVERFLOW_COLUMN] = F.expr(f"nullif(to_json(filter({pairs}, pair -> pair[1] != '')), '[]')")
         return picked.select(*keep, *columns.values()).toDF(*keep, *columns)

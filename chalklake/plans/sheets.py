@@ -34,8 +34,8 @@ def workbook_header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the daily load: what would become of each sheet with a value, and of each unopenable file."""
-    layouts = sheet_layouts(scan_workbooks(read_table(spark, data_dir, "workbooks")))
+    """A dry run of the daily load: what would become of every tab, empty ones too, and of each unopenable file."""
+    layouts = sheet_layouts(scan_workbooks(read_table(spark, data_dir, "workbooks"), mark_empty=True))
     return layouts.select("workbook_id", "file_name", "sheet", "outcome", "data_rows")
 
 

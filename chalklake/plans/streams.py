@@ -5,13 +5,17 @@ Run again with the same `root`, each resumes from its checkpoint and reads only
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalklake.layers.gold import REGION_PERFORMANCE, read_mart
+from chalklake.layers.bronze import ORIGIN, read_streamed_bronze
+from chalklake.layers.gold import REGION_PERFORMANCE, read_gold, read_mart, stack_marts
+from chalklake.layers.incremental import arrival_months
 from chalklake.layers.lake import Lake
 from chalklake.layers.silver import read_silver
 from chalklake.plans import inputs
 from chalklake.schema import BRONZE_COLUMNS
-from chalklake.sources.tables import stream_table
+from chalklake.sources.database import Database
+from chalklake.sources.tables import read_table, stream_table
 from chalklake.streaming import layers, revisions
+from chalklake.streaming.live import LiveLake
 from chalklake.streaming.runner import catch_up
 
 
@@ -19,7 +23,7 @@ def stream_workbooks_to_bronze(spark: SparkSession, data_dir: str, root: str | N
     """Add workbooks to Bronze as they arrive, each exactly once."""
     lake = Lake.at(spark, root)
     catch_up(spark, layers.bronze_writer(stream_table(spark, data_dir, "workbooks"), lake))
-    return layers.read_streamed_bronze(spark, lake).select("workbook_id", "sheet", *BRONZE_COLUMNS)
+    return read_streamed_bronze(spark, lake).select(*ORIGIN, *BRONZE_COLUMNS)
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -29,6 +33,16 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str, root: str | None
     return read_silver(spark, lake, bronze.schema)
 
 
+def live_lake_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load Silver, then each month stream in workbooks, merge corrections and update the marts, returned stacked."""
+    live = LiveLake(spark, Lake.at(spark, root), Database.from_session(spark))
+    live.open(inputs.silver(spark, data_dir))
+    arriving, corrections = stream_table(spark, data_dir, "workbooks"), inputs.revisions(spark, data_dir)
+    for month, in_month in arrival_months(read_table(spark, data_dir, "workbooks"), corrections).items():
+        live.advance(arriving.where(in_month), corrections.where(in_month), feed=month)
+    return stack_marts(read_gold(spark, live.lake))
+
+
 def stream_region_performance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the region performance mart current while Silver rows arrive."""
     lake = Lake.at(spark, root)

@@ -6,7 +6,7 @@ works on blocks of a sheet rather than on the sheet, so a sheet of any length sp
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalklake.functions.text import empty_to_null, quoted
@@ -84,26 +84,31 @@ def _merge_within_blocks(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_repeated_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def merge_repeated_rows(rows: DataFrame, layouts: DataFrame, last_row: int | None = None) -> DataFrame:
     """One row of `cells` per sheet and identifier values, in one of the sheet's blocks.
 
     Rows with a blank identifier are dropped. Rows with equal identifiers merge cell by cell, the
     topmost value winning. They merge within each block and then across blocks, so no group holds
     more than one block's rows, or one row per block, however often an identifier repeats. The
-    second pass costs a shuffle, and is left out if every sheet fits in one block.
+    second pass costs a shuffle, and is left out if the `last_row` of any sheet is known to be in the first block.
     """
     merged = _merge_within_blocks(identified_rows(rows, layouts, "last_row").where("filled"))
-    if not layouts.where(F.col("last_row") >= ROWS_PER_BLOCK).isEmpty():
+    if last_row is None or last_row >= ROWS_PER_BLOCK:
         # Identifiers are dealt out over the sheet's blocks, so one shuffle serves this merge and the next join.
         dealt = merged.withColumn("block", F.expr(f"pmod(xxhash64(ids), last_row DIV {ROWS_PER_BLOCK} + 1)"))
         merged = _merge_within_blocks(dealt.repartition(*_block_key(rows)))
     return merged.select(*_block_key(rows), "ids", "cells")
 
 
+def further_columns() -> Column:
+    """The identifiers and metrics of a layout that are not among the standard columns."""
+    names = F.array_union("identifiers.column_name", "measures.column_name")
+    return F.sort_array(F.array_except(names, F.lit(list(STANDARD_COLUMNS.headings))))
+
+
 def bronze_columns(layouts: DataFrame) -> ColumnSet:
     """The standard columns, and every further identifier and metric of these sheets."""
-    names = layouts.select(F.explode(F.array_union("identifiers.column_name", "measures.column_name")))
-    return ColumnSet.discover(names, STANDARD_COLUMNS.headings)
+    return ColumnSet.discover(layouts.select(F.explode(further_columns())), STANDARD_COLUMNS.headings)
 
 
 def _indicator_cells(layouts: DataFrame, columns: ColumnSet, carried: Sequence[str]) -> DataFrame:
@@ -128,7 +133,11 @@ def _indicator_cells(layouts: DataFrame, columns: ColumnSet, carried: Sequence[s
 
 
 def reshape_sheets(
-    rows: DataFrame, layouts: DataFrame, columns: ColumnSet = STANDARD_COLUMNS, keep: Sequence[str] = ()
+    rows: DataFrame,
+    layouts: DataFrame,
+    columns: ColumnSet = STANDARD_COLUMNS,
+    keep: Sequence[str] = (),
+    last_row: int | None = None,
 ) -> DataFrame:
     """One Bronze row per sheet in `layouts`, identifier values, and indicator with any value.
 
@@ -136,7 +145,7 @@ def reshape_sheets(
     `keep` names columns to carry along: any of `layouts`, or `ids` for the identifier values.
     """
     carried = [name for name in keep if name in layouts.columns and name not in sheet_key(rows)]
-    long = _join_blocks(merge_repeated_rows(rows, layouts), _indicator_cells(layouts, columns, carried))
+    long = _join_blocks(merge_repeated_rows(rows, layouts, last_row), _indicator_cells(layouts, columns, carried))
     filled = long.where("exists(metric_positions, at -> get(cells, at) != '')")
     bronze = (
         columns.read(filled, "cells", keep=[*keep, INDICATOR, INDICATOR_CODE, "default_province"])
@@ -163,7 +172,7 @@ def preview_sheets(
     rows: DataFrame, layouts: DataFrame, n_in: int = 5, n_out: int = 5, header: tuple[int, int] = HEADER_ROWS
 ) -> DataFrame:
     """Reshape each sheet's first `n_in` data rows, and keep `n_out` results by identifiers and indicator."""
-    key = sheet_key(rows)
-    long = reshape_sheets(rows.where(F.col("row_idx") <= header[1] + n_in), layouts, keep=[*key, "ids"])
+    key, last_row = sheet_key(rows), header[1] + n_in
+    long = reshape_sheets(rows.where(F.col("row_idx") <= last_row), layouts, keep=[*key, "ids"], last_row=last_row)
     first = top_rows(long, key, ["ids", INDICATOR], n_out, "preview_no")
     return first.select(*key, "preview_no", *_SHOWN_IDENTIFIERS, INDICATOR, INDICATOR_CODE, *METRIC_COLUMNS)

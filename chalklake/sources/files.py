@@ -1,5 +1,6 @@
 """Small file operations on any Hadoop URI (`file:`, `hdfs:`, `s3a:`), with the session's credentials."""
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -37,6 +38,28 @@ def is_committed(spark: SparkSession, uri: str) -> bool:
     return exists(spark, f"{uri}/_SUCCESS")
 
 
+def empty_files(spark: SparkSession, uri: str) -> dict[str, int]:
+    """The files without a byte at or in `uri`, which Spark's readers pass over: name to time of change in ms."""
+    file_system, path = _resolve(spark, uri)
+    found = (status for match in file_system.globStatus(path) for status in file_system.listStatus(match.getPath()))
+    empty = (status for status in found if status.getLen() == 0 and status.isFile())
+    times = {status.getPath().getName(): status.getModificationTime() for status in empty}
+    return {name: time for name, time in times.items() if not name.startswith((".", "_"))}
+
+
+def publish_files(spark: SparkSession, staged: str, dataset: str) -> None:
+    """Move the data files in the folders of `staged` to the same folders of `dataset`. Can be resumed at any point."""
+    file_system, source = _resolve(spark, staged)
+    join = spark._jvm.org.apache.hadoop.fs.Path
+    for folder in (status.getPath() for status in file_system.listStatus(source) if status.isDirectory()):
+        target = join(f"{dataset}/{folder.getName()}")
+        file_system.mkdirs(target)
+        for file in (status.getPath() for status in file_system.listStatus(folder)):
+            published = join(target, file.getName())
+            if not file_system.exists(published) and not file_system.rename(file, published):
+                raise ChalklakeError(f"could not publish {file.toString()}")
+
+
 def read_text(spark: SparkSession, uri: str) -> str:
     file_system, path = _resolve(spark, uri)
     stream = file_system.open(path)
@@ -46,6 +69,14 @@ def read_text(spark: SparkSession, uri: str) -> str:
         stream.close()
 
 
+def read_json(spark: SparkSession, uri: str) -> dict | None:
+    """A small JSON record, or None if it is missing or its writer died halfway."""
+    try:
+        return json.loads(read_text(spark, uri)) if exists(spark, uri) else None
+    except json.JSONDecodeError:
+        return None
+
+
 def write_text(spark: SparkSession, uri: str, text: str) -> None:
     file_system, path = _resolve(spark, uri)
     stream = file_system.create(path)
@@ -55,6 +86,16 @@ def write_text(spark: SparkSession, uri: str, text: str) -> None:
         stream.close()
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name under `parent`. It goes if the block ends well, and else stays for recovery."""
+    uri = f"{parent}/{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, uri)
+    file_system.mkdirs(path)
+    yield uri
+    file_system.delete(path, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a fresh name under `parent`. That folder alone goes when the application ends."""
     uri = f"{parent.rstrip('/')}/chalklake-{uuid.uuid4().hex}"

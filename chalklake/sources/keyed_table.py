@@ -5,22 +5,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chalklake.execution import materialize, scratch_scope
+from chalklake.execution import materialize
+from chalklake.operators.joins import join_null_safe
 from chalklake.operators.ranking import latest_rows
 from chalklake.sources import files
-from chalklake.sources.storage import replace_partitions, write_parquet
-
-_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table that keeps, for each key, the row with the highest `version`.
+    """A stored table that shows, for each key, the row with the highest `version`.
 
-    Rows lie in folders by a hash of their key, so an upsert rewrites only the folders it touches
-    and a lookup reads one. `buckets` sets their number when the table is first written. Upserting
-    a row again, or an older one, changes nothing.
+    An upsert only appends, so it costs what its batch costs, and reading picks each key's latest row.
+    A row that is appended twice, or after a newer one, therefore changes nothing.
     """
 
     spark: SparkSession
@@ -28,63 +26,61 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     version: Sequence[str]
-    buckets: int | None = None
 
     def upsert(self, changes: DataFrame) -> None:
-        self._finish_pending()
-        changes = changes.select(*self.read().columns).withColumn(_BUCKET, self._bucket(*map(F.col, self.keys)))
-        if not files.exists(self.spark, self._rows):
-            replace_partitions(self._latest(changes), self._rows, _BUCKET)
-            return
-
-        with scratch_scope(self.spark):
-            changes = materialize(self._latest(changes))
-            touched = [row[_BUCKET] for row in changes.select(_BUCKET).distinct().collect()]
-            stored = self._read(self._rows).where(F.col(_BUCKET).isin(touched))
-            write_parquet(self._latest(stored.unionByName(changes)), self._pending)
-        self._finish_pending()
-
-    def read(self) -> DataFrame:
-        return self._read(self._rows).drop(_BUCKET)
+        rows = changes.select(*StructType.fromDDL(self.schema).names)
+        self._latest(rows).write.parquet(self._folder(self._generation()), "append")
+
+    def versions_of(self, rows: DataFrame) -> DataFrame:
+        """The keys and versions that are stored for the keys of these rows."""
+        return self._rows_among(rows).select(*self.keys, *self.version)
+
+    def unseen(self, changes: DataFrame) -> DataFrame:
+        """The changes that would win, judged on keys and versions alone. Worth asking where rows are large."""
+        label = [*self.keys, *self.version]
+        offered = materialize(self._latest(changes.select(*label)))
+        stored = self.versions_of(offered).withColumn("is_stored", F.lit(True))
+        both = stored.union(offered.withColumn("is_stored", F.lit(False)))
+        winners = latest_rows(both, self.keys, [*self.version, "is_stored"]).where(~F.col("is_stored"))
+        return join_null_safe(changes, materialize(winners.select(*label)), label, "semi")
+
+    def read(self, *values: Column, among: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key, or of each key `among` some rows.
+
+        Any `values` replace the other columns before the shuffle that finds the latest.
+        """
+        rows = self._rows() if among is None else self._rows_among(among)
+        return self._latest(rows.select(*self.keys, *self.version, *values) if values else rows)
 
     def lookup(self, *key: str) -> DataFrame:
-        """The row with these values in its text `keys`, read from a single folder."""
-        rows = self._read(self._rows).where(F.col(_BUCKET) == self._bucket(*map(F.lit, key)))
+        """The row with these values in its `keys`. Files are sorted by key, so the scan skips most pages."""
+        rows = self._rows()
         for name, value in zip(self.keys, key, strict=True):
             rows = rows.where(F.col(name) == value)
-        return rows.drop(_BUCKET)
+        return self._latest(rows)
 
-    @property
-    def _rows(self) -> str:
-        return f"{self.path}/rows"
+    def compact(self) -> None:
+        """Carry on with the latest rows alone. They go to the other of two folders, which counts once it is whole."""
+        generation = self._generation() + 1
+        self.read().write.parquet(self._folder(generation), "overwrite")
+        files.write_text(self.spark, f"{self._folder(generation)}/_generation", str(generation))
 
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}/pending"
+    def _generation(self) -> int:
+        notes = [f"{self._folder(number)}/_generation" for number in range(2)]
+        texts = [files.read_text(self.spark, note) for note in notes if files.exists(self.spark, note)]
+        return max(map(int, filter(None, texts)), default=0)
 
-    def _finish_pending(self) -> None:
-        """Swap in the folders of the last merge.
-
-        Swapping folders is not atomic. The merged rows are therefore stored apart first, and a
-        swap that a crash cut short is done again from them.
-        """
-        done = f"{self._pending}/_SWAPPED"
-        if files.is_committed(self.spark, self._pending) and not files.exists(self.spark, done):
-            replace_partitions(self._read(self._pending), self._rows, _BUCKET)
-            files.write_text(self.spark, done, "")
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/{generation % 2}"
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.keys, self.version)
 
-    def _read(self, path: str) -> DataFrame:
-        schema = f"{self.schema}, {_BUCKET} int"
-        if not files.exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _bucket(self, *key: Column) -> Column:
-        setting = f"{self.path}/bucket_count"
-        if not files.exists(self.spark, self._rows):
-            count = self.buckets or self.spark.conf.get("spark.sql.shuffle.partitions")
-            files.write_text(self.spark, setting, str(count))
-        return F.pmod(F.xxhash64(*key), int(files.read_text(self.spark, setting))).cast("int")
+    def _rows_among(self, rows: DataFrame) -> DataFrame:
+        return join_null_safe(self._rows(), rows.select(*self.keys).distinct(), self.keys, "semi")
+
+    def _rows(self) -> DataFrame:
+        folder = self._folder(self._generation())
+        if not files.exists(self.spark, folder):
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(folder)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from chalklake.functions.text import quoted
 from chalklake.schema import PROVINCE
-from chalklake.sources.files import require_unicode_names
+from chalklake.sources.files import is_committed, publish_files, require_unicode_names
 
 # RFC 4180 quoting, under which padding, quotes, backslashes and line breaks all survive.
 _CSV_DIALECT = {
@@ -22,6 +22,8 @@ _IMPOSSIBLE_TEXT = "\ufdd0\ufdef"
 # A file with quoted line breaks cannot be split among tasks, so files are kept near 128 MB.
 _CSV_ROWS_PER_FILE = 1_000_000
 
+FILE_NO = "_file_no"
+
 
 def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     """The same rows, and an observation whose `rows` counts them as the next action runs."""
@@ -64,36 +66,47 @@ def write_parquet(df: DataFrame, path: str) -> int:
 
 def write_partitioned(df: DataFrame, path: str, by: str = PROVINCE) -> int:
     """Replace a whole Parquet dataset, one folder per value of `by`. No earlier folder remains."""
-    row_count = _write_folders(df, path, by, "static")
+    row_count = _write_folders(df, path, by, partitionOverwriteMode="static")
     if row_count == 0:
         # No rows means no folders; an empty file keeps the schema readable.
         df.limit(0).write.parquet(path, "overwrite")
     return row_count
 
 
-def replace_partitions(df: DataFrame, path: str, by: str = PROVINCE) -> int:
+def replace_partitions(df: DataFrame, path: str, by: str = PROVINCE, max_file_rows: int = 0) -> int:
     """Replace only the folders that `df` has rows for.
 
-    Spark swaps the folders after the last task has finished, so `df` may be read from `path`.
+    If `df` has the column `FILE_NO`, rows that share its value go to one file of their folder, and files
+    are cut at `max_file_rows`. Spark swaps the folders one by one after the last task has finished.
     """
-    return _write_folders(df, path, by, "dynamic")
+    return _write_folders(df, path, by, partitionOverwriteMode="dynamic", maxRecordsPerFile=max_file_rows)
+
+
+def append_partitioned(df: DataFrame, path: str, staging: str, by: str = PROVINCE) -> None:
+    """Add rows to a dataset exactly once, however often this is called or cut short with the same `staging`."""
+    spark = df.sparkSession
+    require_unicode_names(spark, path)
+    if not is_committed(spark, staging):
+        df.write.option("partitionOverwriteMode", "static").parquet(staging, "overwrite", partitionBy=by)
+    publish_files(spark, staging, path)
 
 
-def _write_folders(df: DataFrame, path: str, by: str, overwrite_mode: str) -> int:
+def _write_folders(df: DataFrame, path: str, by: str, **options: object) -> int:
     require_unicode_names(df.sparkSession, path)
     # Rebalancing gives a small folder one file, and splits a large one over many tasks.
-    rows, written = counted(df.hint("rebalance", by))
-    rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(path, "overwrite", partitionBy=by)
+    dealt = df.repartition(by, FILE_NO).drop(FILE_NO) if FILE_NO in df.columns else df.hint("rebalance", by)
+    rows, written = counted(dealt)
+    rows.write.options(**options).parquet(path, "overwrite", partitionBy=by)
     return written.get["rows"]
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None, by: str = PROVINCE) -> DataFrame:
     """Read a partitioned dataset with `by` as text, so that folder '01' does not come back as 1.
 
-    A known `schema` saves listing the folders twice, and puts `by` back in its place among the columns.
+    A known `schema` saves opening every file, and puts `by` back in its place among the columns.
     """
     require_unicode_names(spark, path)
     if schema is None:
-        found = spark.read.parquet(path).schema
+        found = spark.read.parquet(path, mergeSchema=True).schema
         schema = StructType([StructField(by, StringType()) if field.name == by else field for field in found])
     return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))

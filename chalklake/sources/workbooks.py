@@ -1,6 +1,7 @@
 """Scan many XLSX workbooks into one table of sheet rows."""
 
 from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chalklake.execution import leaves_cores_idle, ship_with_tasks
+from chalklake.execution import ship_with_tasks
 from chalklake.sources.xlsx import Workbook
 
 ship_with_tasks(__name__)
@@ -26,11 +27,19 @@ _SHEET_ROW = pa.schema(
 )
 _ROWS_PER_BATCH = 2_000
 
-# A workbook gets one reader per this many bytes, and its readers share out its sheets. The first
-# size holds while cores would otherwise stand idle, the second in a delivery that fills the cluster.
-BYTES_PER_READER_WHEN_IDLE = 256 * 1024
-BYTES_PER_READER = 32 * 1024 * 1024
-_MAX_READERS = 32
+# The readers of a workbook share out its sheets. Each needs a copy of the file, so their number grows
+# only with the square root of its size: two from this many bytes on, three from four times as many.
+SHARED_FROM_BYTES = 256 * 1024
+
+
+@dataclass(frozen=True)
+class _Choice:
+    """Which sheets and rows a scan returns."""
+
+    include: Collection[str] | None
+    skip: Collection[str]
+    last_row: int | None
+    mark_empty: bool
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
@@ -41,17 +50,26 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_workbooks(workbooks: DataFrame, skip: Collection[str] = (), last_row: int | None = None) -> DataFrame:
+def scan_workbooks(
+    workbooks: DataFrame,
+    skip: Collection[str] = (),
+    last_row: int | None = None,
+    include: Collection[str] | None = None,
+    mark_empty: bool = False,
+) -> DataFrame:
     """One row per sheet row that has a value, with `cells` listing its texts from column A.
 
     Faults become rows: a missing or malformed sheet gives a single row with `read_error` set, and
     so does a file that cannot be opened, with a null `sheet`. Sheets whose lower-cased name is in
-    `skip` are never decoded. Rows after `last_row` are checked for faults but not returned.
+    `skip` are never decoded, and with `include` the scan sees only the sheets of exactly those names.
+    Rows after `last_row` are checked for faults but not returned. With `mark_empty`, an empty or
+    skipped sheet gives one row that only names it.
     """
+    choice = _Choice(include, skip, last_row, mark_empty)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shares = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
-        return _merge_small(part for share in shares for part in _decode_share(share, skip, last_row))
+        return _merge_small(part for share in shares for part in _decode_share(share, choice))
 
     files = workbooks.select(F.col("workbook_id").cast("bigint"), "file_name", "xlsx_bytes")
     return _share_out(files).mapInArrow(decode, from_arrow_schema(_SHEET_ROW))
@@ -68,22 +86,13 @@ def header_catalog(rows: DataFrame, header_row: int = 0) -> DataFrame:
 
 
 def _share_out(files: DataFrame) -> DataFrame:
-    """One row per workbook and reader. In a delivery that fills the cluster, only outsize workbooks move."""
-    size = F.zeroifnull(F.length("xlsx_bytes"))
-    cores = files.sparkSession.sparkContext.defaultParallelism
+    """One row per workbook and reader, dealt evenly. Moving the zipped bytes costs little beside decoding them."""
+    readers = F.floor(F.sqrt(F.zeroifnull(F.length("xlsx_bytes")) / SHARED_FROM_BYTES)) + 1
+    shares = files.withColumn("readers", readers).selectExpr("*", "explode(sequence(0, readers - 1)) AS reader")
+    return shares.repartition(max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()))
 
-    def deal(workbooks: DataFrame, bytes_per_reader: int) -> DataFrame:
-        readers = F.least(F.floor(size / bytes_per_reader) + 1, F.lit(min(cores, _MAX_READERS)))
-        shares = workbooks.withColumn("readers", readers).selectExpr("*", "explode(sequence(0, readers - 1)) AS reader")
-        return shares.repartition(cores)
 
-    if leaves_cores_idle(files):
-        return deal(files, BYTES_PER_READER_WHEN_IDLE)
-    ordinary = files.where(size < BYTES_PER_READER).withColumns({"readers": F.lit(1), "reader": F.lit(0)})
-    return deal(files.where(size >= BYTES_PER_READER), BYTES_PER_READER).unionByName(ordinary)
-
-
-def _decode_share(share: dict, skip: Collection[str], last_row: int | None) -> Iterator[pa.RecordBatch]:
+def _decode_share(share: dict, choice: _Choice) -> Iterator[pa.RecordBatch]:
     """Decode one reader's sheets of a workbook.
 
     A damaged archive can raise nearly anything, so every error counts as a fault of the file,
@@ -100,23 +109,22 @@ def _decode_share(share: dict, skip: Collection[str], last_row: int | None) -> I
         return
 
     for sheet_idx, name in islice(enumerate(workbook.sheet_names), share["reader"], None, share["readers"]):
-        if name.lower() in skip:
-            continue
-        sheet = (*file, sheet_idx, name)
-        try:
-            # The sheet waits in Arrow's compact form until its end proves it whole.
-            parts = list(
-                _to_batches(
-                    (*sheet, row_idx, cells, None)
-                    for row_idx, cells in workbook.rows(sheet_idx)
-                    if last_row is None or row_idx <= last_row
-                )
-            )
-        except MemoryError:
-            raise
-        except Exception as fault:
-            parts = _fault_row(sheet, fault)
-        yield from parts
+        if choice.include is None or name in choice.include:
+            sheet = (*file, sheet_idx, name)
+            parts = [] if name.lower() in choice.skip else _decode_sheet(workbook, sheet, choice.last_row)
+            yield from parts or _to_batches([(*sheet, None, None, None)] if choice.mark_empty else [])
+
+
+def _decode_sheet(workbook: Workbook, sheet: tuple, last_row: int | None) -> list[pa.RecordBatch]:
+    """A sheet's rows, which wait in Arrow's compact form until its end proves it whole, or else its fault."""
+    *_, sheet_idx, _ = sheet
+    try:
+        rows = (row for row in workbook.rows(sheet_idx) if last_row is None or row[0] <= last_row)
+        return list(_to_batches((*sheet, row_idx, cells, None) for row_idx, cells in rows))
+    except MemoryError:
+        raise
+    except Exception as fault:
+        return list(_fault_row(sheet, fault))
 
 
 def _fault_row(sheet: tuple, fault: Exception) -> Iterator[pa.RecordBatch]:

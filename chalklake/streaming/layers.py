@@ -1,56 +1,71 @@
 """Bronze, Silver and Gold, fed by streams. A stream that stops resumes without losing or doubling a row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chalklake.execution import scratch_scope
+from chalklake.execution import materialize, scratch_scope
 from chalklake.functions.hashing import fingerprint
-from chalklake.layers.bronze import build_bronze, decode_workbooks, quarantine
+from chalklake.layers.bronze import ORIGIN, Delivery, decode_workbooks
 from chalklake.layers.gold import Mart
 from chalklake.layers.lake import Lake
+from chalklake.layers.revisions import unrevised
 from chalklake.layers.silver import clean_rows
+from chalklake.layers.updates import append_silver
 from chalklake.schema import PROVINCE
 from chalklake.sources.files import require_unicode_names
 from chalklake.sources.storage import write_parquet
 from chalklake.streaming.repeats import drop_repeats
 
 
-def bronze_writer(workbooks: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Append each arriving workbook's rows to Bronze, with its `workbook_id` and `sheet`.
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that a batch keeps when it is replayed, and that no batch of another stream or checkpoint has."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+def append_bronze(workbooks: DataFrame, lake: Lake, batch: str) -> DataFrame:
+    """Add these workbooks' rows to Bronze, with their `ORIGIN`, and return them as stored.
 
     Every batch has a folder of its own, which a replay of that batch replaces. The folders are
     Parquet, since a later batch may bring columns that an earlier CSV header would lack.
     """
+    folder = f"{lake.bronze_batches}/{batch}"
+    with scratch_scope(workbooks.sparkSession):
+        delivery = Delivery.triage(decode_workbooks(workbooks))
+        delivery.report_rejects(f"{lake.quarantine('streamed_sheets')}/batch={batch}")
+        write_parquet(bronze := delivery.bronze(keep=ORIGIN), folder)
+    return workbooks.sparkSession.read.schema(bronze.schema).parquet(folder)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            bronze, rejected = build_bronze(decode_workbooks(batch), keep=("workbook_id", "sheet"))
-            quarantine(rejected, f"{lake.quarantine('streamed_sheets')}/batch={batch_id}", "sheets or workbooks")
-            write_parquet(bronze, f"{lake.bronze_batches}/{batch_id}")
 
-    return workbooks.writeStream.foreachBatch(load).option("checkpointLocation", lake.state("bronze_stream"))
+def bronze_writer(workbooks: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Append each arriving workbook's rows to Bronze, from which Silver can be rebuilt as after any load."""
 
+    def load(batch: DataFrame, batch_id: int) -> None:
+        append_bronze(batch, lake, batch_name(batch, batch_id))
 
-def read_streamed_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
-    """All batches of the streamed Bronze, with every column that any of them has."""
-    return spark.read.parquet(lake.bronze_batches, mergeSchema=True, recursiveFileLookup=True)
+    return workbooks.writeStream.foreachBatch(load).option("checkpointLocation", lake.state("bronze_stream"))
 
 
 def silver_writer(bronze: DataFrame, lake: Lake, files_per_province: int | None = None) -> DataStreamWriter:
     """Append cleaned rows to Silver, dropping exact repeats however far apart they arrive.
 
+    Rows that are stored already stay, and rows of a fact whose revision has been merged are left out.
     No row may ever be forgotten, so the state holds only a 16-byte fingerprint of each raw row.
     In each batch, every task writes a file per province. With thousands of tasks that is too many:
     `files_per_province` then bounds their number, at the price of a second shuffle.
     """
     require_unicode_names(bronze.sparkSession, lake.silver)
     halves = fingerprint(bronze.columns)
-    silver = drop_repeats(clean_rows(bronze.withColumns(halves)), list(halves))
-    if files_per_province is not None:
-        silver = silver.repartition(PROVINCE, F.pmod(F.hash(*halves, PROVINCE), files_per_province))
-    writer = silver.drop(*halves).writeStream.format("parquet").partitionBy(PROVINCE)
-    return writer.options(path=lake.silver, checkpointLocation=lake.state("silver_stream"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            silver = unrevised(materialize(batch), lake)
+            if files_per_province is not None:
+                silver = silver.repartition(PROVINCE, F.pmod(F.hash(*halves, PROVINCE), files_per_province))
+            append_silver(silver.drop(*halves), lake, batch_name(batch, batch_id))
+
+    new_rows = drop_repeats(clean_rows(bronze.withColumns(halves)), list(halves))
+    return new_rows.writeStream.foreachBatch(append).option("checkpointLocation", lake.state("silver_stream"))
 
 
 def mart_writer(silver: DataFrame, mart: Mart, lake: Lake) -> DataStreamWriter:

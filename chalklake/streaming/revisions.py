@@ -15,6 +15,7 @@ from chalklake.sources.storage import write_parquet
 from chalklake.streaming.repeats import drop_repeats
 
 LATE_AFTER = "INTERVAL 24 HOURS"
+BATCHES_PER_COMPACTION = 200
 
 
 def _text_columns(*names: str) -> str:
@@ -24,6 +25,12 @@ def _text_columns(*names: str) -> str:
 _VERSION_COLUMNS = "revision_id bigint, revised_at timestamp_ntz"
 
 
+def _upsert(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    table.upsert(batch)
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        table.compact()
+
+
 def _latest_revisions(spark: SparkSession, lake: Lake) -> KeyedTable:
     schema = f"{_text_columns(*FACT)}, {_VERSION_COLUMNS}, {_text_columns(PROVINCE, LABEL, SCORE)}, withdrawn boolean"
     return KeyedTable(spark, lake.gold("current_labels"), schema, keys=FACT, version=VERSION)
@@ -36,8 +43,8 @@ def current_labels_writer(revisions: DataFrame, lake: Lake) -> DataStreamWriter:
     arriving later can neither overwrite a fact nor revive it.
     """
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        _latest_revisions(batch.sparkSession, lake).upsert(batch)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        _upsert(_latest_revisions(batch.sparkSession, lake), batch, batch_id)
 
     writer = clean_revisions(revisions).writeStream.foreachBatch(upsert)
     return writer.option("checkpointLocation", lake.state("current_labels_stream"))
@@ -55,7 +62,7 @@ def _daily_counts(spark: SparkSession, lake: Lake) -> KeyedTable:
     )
     # A day's count only ever grows, so it also tells the newer of two rows.
     keys = (PROVINCE, "revised_on")
-    return KeyedTable(spark, lake.gold("daily_revisions"), schema, keys, version=["revision_count"], buckets=4)
+    return KeyedTable(spark, lake.gold("daily_revisions"), schema, keys, version=["revision_count"])
 
 
 def daily_revisions_writer(revisions: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -79,8 +86,8 @@ def daily_revisions_writer(revisions: DataFrame, lake: Lake) -> DataStreamWriter
         )
     )
 
-    def upsert(changed_days: DataFrame, _batch_id: int) -> None:
-        _daily_counts(changed_days.sparkSession, lake).upsert(changed_days)
+    def upsert(changed_days: DataFrame, batch_id: int) -> None:
+        _upsert(_daily_counts(changed_days.sparkSession, lake), changed_days, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     return writer.option("checkpointLocation", lake.state("daily_revisions_stream"))

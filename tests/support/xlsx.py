@@ -88,7 +88,7 @@ def _sheet_rows(xml: bytes, strings: list[str]) -> Iterator[tuple[int, list]]:
             yield int(row.getAttribute("r")) - 1, cells
 
 
-def _workbook_rows(content: bytes | None) -> Iterator[tuple]:
+def _workbook_rows(content: bytes | None, mark_empty: bool) -> Iterator[tuple]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         parts = {name: archive.read(name) for name in archive.namelist()}
@@ -105,15 +105,17 @@ def _workbook_rows(content: bytes | None) -> Iterator[tuple]:
             rows = list(_sheet_rows(parts[targets[tab.getAttribute("r:id")]], strings))
         except (KeyError, ExpatError):
             rows = [(None, None)]
+        if mark_empty and not rows:
+            yield sheet_idx, None, tab.getAttribute("name"), None, False
         for row_idx, cells in rows:
             yield sheet_idx, row_idx, tab.getAttribute("name"), cells, cells is None
 
 
-def read_workbooks_plainly(data_dir: str) -> pa.Table:
-    """The sheet rows of a folder's `workbooks` table."""
+def read_workbooks_plainly(data_dir: str, mark_empty: bool = False) -> pa.Table:
+    """The sheet rows of a folder's `workbooks` table, with a row for each empty tab if asked."""
     files = pq.read_table(Path(data_dir) / "workbooks.parquet").to_pylist()
     return table(
-        ((file["workbook_id"], *row) for file in files for row in _workbook_rows(file["xlsx_bytes"])),
+        ((file["workbook_id"], *row) for file in files for row in _workbook_rows(file["xlsx_bytes"], mark_empty)),
         workbook_id=pa.int64(),
         sheet_idx=pa.int32(),
         row_idx=pa.int32(),

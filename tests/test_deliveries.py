@@ -62,6 +62,7 @@ def test_landed_bytes_are_unchanged_and_only_a_later_file_replaces_them(spark, l
         deliveries.land_files(delivery, lake)
         stored = deliveries.landing_store(spark, lake).lookup("../same name.csv")
         assert rows_of(stored.select("drop_id", "content")) == [(2, texts[1].encode())]
+    assert spark.read.parquet(lake.landing, recursiveFileLookup=True).count() == 1
 
 
 def test_loading_keeps_further_columns_and_quarantines_unusable_files(spark, lake):

@@ -38,7 +38,7 @@ def test_workbook_files_become_marts_and_a_second_copy_changes_nothing(spark, tm
         (tmp_path / "inbox" / f"{copies}.xlsx").write_bytes(content)
         report = run_pipeline(spark, str(tmp_path / "inbox"), lake.root, database)
         in_order = report.orderBy("ended_at").select("layer", "row_count").collect()
-        assert in_order == list(zip(STEPS, [4 * copies, 4, 3, 1, 1], strict=True))
+        assert in_order[:2] + sorted(in_order[2:]) == list(zip(STEPS, [4 * copies, 4, 3, 1, 1], strict=True))
         assert report.where("status = 'done' AND seconds > 0 AND rows_per_second > 0").count() == len(STEPS)
         assert rows_of(gold.read_gold(spark, lake)["gold_performa_wilayah"]) == [("utara", "kota a", 4, 2, 1, 50.0)]
         assert_same_rows(gold.stack_marts(gold.read_gold_tables(spark, database)), stored_marts(spark, lake))

@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalklake.errors import ChalklakeError
+from chalklake.layers import incremental
+from chalklake.layers import revisions as merging
 from chalklake.layers.gold import REGION_PERFORMANCE
 from chalklake.layers.incremental import PerformanceLedger
 from chalklake.layers.revisions import label_history, merge_revisions
-from chalklake.layers.silver import build_silver, read_silver, store_silver
+from chalklake.layers.silver import build_silver, clean_rows, read_silver, store_silver
 from chalklake.plans import inputs
 from chalklake.plans.statements import statement
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.plans import data_files, province_folders, settings
+from tests.support.plans import data_files, physical_plan, settings
 from tests.support.tables import facts, hour, revisions, write_tables
 
 RELEASE = facts({}, {"catatan": "again"}, {"kode_sekolah": None}, {"kode_sekolah": "003", "provinsi": "Timur"})
@@ -46,9 +48,37 @@ def test_the_winner_replaces_all_rows_of_its_fact_and_other_provinces_are_not_re
     assert untouched < data_files(stored.silver)
 
 
-def test_a_province_that_loses_its_last_row_loses_its_folder(spark, stored):
-    assert len(merge(spark, stored, {"revision_id": 1, "kode_sekolah": "003", "withdrawn": True})) == 3
-    assert province_folders(stored.silver) == {"utara"}
+def test_emptying_a_province_rewrites_no_other(spark, stored):
+    others = {path for path in data_files(stored.silver) if "utara" in path}
+    left = merge(spark, stored, {"revision_id": 1, "kode_sekolah": "003", "withdrawn": True})
+    assert [province for province, *_ in left] == ["utara"] * 3
+    assert others < data_files(stored.silver)
+
+
+def test_an_older_revision_merged_later_changes_nothing_until_a_new_release(spark, stored):
+    newer = [{"label_capaian": "Sedang"}, {"kode_sekolah": "003", "withdrawn": True}]
+    older = [{"revision_id": 8}, {"revision_id": 9, "kode_sekolah": "003", "revised_at": None}]
+    merged = merge(spark, stored, *({"revision_id": at, "revised_at": hour(5), **row} for at, row in enumerate(newer)))
+    before = data_files(stored.silver)
+    assert merge(spark, stored, *older) == merged
+    assert data_files(stored.silver) == before
+
+    store_silver(build_silver(spark.createDataFrame(RELEASE)), stored)
+    assert merge(spark, stored, *older) == [("utara", "002", "baik"), ("utara", "003", "baik"), ("utara", None, "baik")]
+
+
+def test_a_fact_with_a_third_of_the_rows_does_not_fill_one_task(spark, lake, monkeypatch):
+    def measure(rows, *_):
+        shares.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    shares, codes = [], ["hot"] * 2000 + [None] * 2000 + [str(code) for code in range(2000)]
+    store_silver(clean_rows(spark.createDataFrame(facts(*({"kode_sekolah": code} for code in codes)))), lake)
+    monkeypatch.setattr(merging, "ROWS_PER_BLOCK", 50)
+    monkeypatch.setattr(merging, "replace_provinces", measure)
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {**unaided, "spark.sql.shuffle.partitions": "16"}):
+        merge(spark, lake, {"revision_id": 1, "kode_sekolah": "7"})
+    assert sum(shares) == len(codes) and max(shares) < 1000
 
 
 def mart(spark, lake):
@@ -78,6 +108,19 @@ def test_a_batch_that_was_not_committed_is_booked_again(spark, lake):
         ledger.open(silver)
 
 
+def test_a_batch_reads_only_the_clusters_of_its_own_schools(spark, lake, monkeypatch):
+    def noting_the_plan(df):
+        plans.append(physical_plan(df, "formatted"))
+        return materialize(df)
+
+    ledger, plans, materialize = PerformanceLedger(spark, lake, "2025"), [], incremental.materialize
+    ledger.open(build_silver(spark.createDataFrame(RELEASE)))
+    monkeypatch.setattr(incremental, "materialize", noting_the_plan)
+    ledger.apply(spark.createDataFrame(revisions({"revision_id": 1})))
+    (scan,) = (plan for plan in plans if "performance_ledger" in plan)
+    assert "EqualTo(cluster," in scan
+
+
 def test_history_joins_equal_labels_and_ends_at_withdrawals(spark, tmp_path):
     labels = {0: "Baik", 0.5: " BAIK", 30: "Baik", 30.2: "Kurang", 30.4: "Baik", 30.6: None, 31: "Baik", 99: "Baik"}
     changes = [

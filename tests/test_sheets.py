@@ -1,13 +1,12 @@
 """Headers, triage and the reshape from wide sheets to Bronze."""
 
-import json
 from pathlib import Path
 
 import pytest
 
 from chalklake.errors import NothingToLoadError
 from chalklake.layers.bronze import bronze_from_wide_tables, build_bronze, load_bronze, read_bronze
-from chalklake.operators.alignment import MAX_FURTHER_COLUMNS, OVERFLOW_COLUMN
+from chalklake.layers.silver import read_silver, rebuild_silver
 from chalklake.schema import BRONZE_COLUMNS, REGION
 from chalklake.sheets.headers import header_columns
 from chalklake.sheets.reshape import ROWS_PER_BLOCK
@@ -115,13 +114,13 @@ def test_further_identifiers_and_metrics_are_stored(spark, lake):
     assert_same_rows(read_bronze(spark, lake).select("provinsi", "`no._urut`", "peringkat"), expected)
 
 
-def test_a_flood_of_stray_headings_loses_no_cell(spark):
-    names = [f"m{number:03d}" for number in range(MAX_FURTHER_COLUMNS + 3)]
-    bronze, _ = build_bronze(frame(spark, Barat=sheet(["A.1"], names, names)))
-    row = bronze.first().asDict()
-    assert len(row) == len(BRONZE_COLUMNS) + MAX_FURTHER_COLUMNS + 1
-    values = row | dict(json.loads(row[OVERFLOW_COLUMN]))
-    assert [values[name] for name in names] == names
+def test_each_of_a_flood_of_stray_headings_is_a_column_of_bronze_and_silver(spark, lake):
+    names = [f"m{number:03d}" for number in range(250)]
+    load_bronze(frame(spark, Barat=sheet(["A.1"], names, names)), lake)
+    rebuild_silver(read_bronze(spark, lake), lake)
+    for layer in (read_bronze(spark, lake), read_silver(spark, lake)):
+        assert len(layer.columns) == len(BRONZE_COLUMNS) + len(names)
+        assert rows_of(layer.select(names)) == [tuple(names)]
 
 
 def test_wide_tables_reshape_as_sheets_do(spark):

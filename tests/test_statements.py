@@ -3,30 +3,62 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from chalklake.errors import ChalklakeError
+from chalklake.execution import materialize
 from chalklake.plans.catalog import JOBS
 from chalklake.plans.statements import has_statement, statement
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plans import physical_plan
 
 # These jobs refuse to replace a stored layer with nothing.
-LOADS = {"full_refresh", "refresh_restart", "workbooks_to_bronze", "sheets_to_bronze", "csv_drops_to_silver"}
+LOADS = {
+    "full_refresh",
+    "refresh_restart",
+    "load_reconciliation",
+    "workbooks_to_bronze",
+    "sheets_to_bronze",
+    "csv_drops_to_silver",
+}
 UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython|InMemoryTableScan"
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is written during the test."""
+    plans, write = [], DataFrame.write.fget
+
+    def noting_the_plan(df):
+        plans.append(df._jdf.queryExecution().simpleString())
+        return write(df)
+
+    monkeypatch.setattr(DataFrame, "write", property(noting_the_plan))
+    return plans
+
+
+def unscalable_steps(result, written_plans):
+    return re.findall(UNSCALABLE_STEPS, "".join([*written_plans, physical_plan(result)]))
+
+
+def test_a_cross_join_before_a_write_is_noticed(spark, written_plans):
+    assert unscalable_steps(materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))), written_plans)
+
+
 @pytest.mark.parametrize("name", list(filter(has_statement, JOBS)))
-def test_job_matches_its_statement(spark, data_dir, name):
+def test_job_matches_its_statement(spark, data_dir, written_plans, name):
     expected = run_sql(statement(name), data_dir)
     assert len(expected) > 0
     result = JOBS[name](spark, data_dir)
-    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+    assert not unscalable_steps(result, written_plans)
     assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - LOADS))
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), run_sql(statement(name), empty_dir) if has_statement(name) else [])
+def test_job_copes_with_empty_tables(spark, empty_dir, written_plans, name):
+    result = JOBS[name](spark, empty_dir)
+    assert not unscalable_steps(result, written_plans)
+    assert_same_rows(result, run_sql(statement(name), empty_dir) if has_statement(name) else [])
 
 
 @pytest.mark.parametrize("name", sorted(LOADS))

@@ -5,8 +5,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from chalklake.errors import ChalklakeError
-from chalklake.layers.bronze import land_bronze, read_bronze
-from chalklake.sources import files, keyed_table
+from chalklake.layers.bronze import read_bronze
+from chalklake.layers.deliveries import land_bronze, landing_store
+from chalklake.sources import files
 from chalklake.sources.database import SETTING_PREFIX, Database, read_jdbc, write_jdbc
 from chalklake.sources.keyed_table import KeyedTable
 from chalklake.sources.storage import LINE_END, read_csv, read_partitioned, write_csv, write_parquet, write_partitioned
@@ -35,6 +36,18 @@ def test_landing_a_csv_file_keeps_its_values(spark, tmp_path, lake):
     assert rows_of(read_bronze(spark, lake)) == [(" 01 ", 'a "b"\nc')]
 
 
+def test_quoted_line_ends_and_ragged_records_are_landed_byte_for_byte(spark, tmp_path, lake):
+    # The last file is not UTF-8, on purpose.
+    contents = {"a 50%.csv": b'provinsi,catatan\r\nx,"a\r\nb"\r\ny,c,surplus\r\n', "empty.csv": b"", "z.csv": b"\xff"}
+    (tmp_path / "inbox").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "inbox" / name).write_bytes(content)
+    assert land_bronze(spark, str(tmp_path / "inbox"), lake) == 2
+    assert dict(rows_of(landing_store(spark, lake).read().select("file_name", "content"))) == contents
+    assert rows_of(read_bronze(spark, lake).select("provinsi", "catatan")) == [("x", "a\r\nb"), ("y", "c")]
+    assert rows_of(spark.read.parquet(lake.report("ragged_records"))) == [("a 50%.csv", 2, 2, ["y", "c", "surplus"])]
+
+
 @pytest.mark.parametrize("read", [read_csv, read_partitioned])
 def test_a_missing_dataset_is_an_error(spark, tmp_path, read):
     with pytest.raises(AnalysisException):
@@ -104,7 +117,7 @@ def test_a_database_can_be_named_in_the_session_and_never_shows_its_password(spa
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "name string, version int, value string", ["name"], ["version"], buckets=8)
+    return KeyedTable(spark, str(tmp_path), "name string, version int, value string", ["name"], ["version"])
 
 
 def upsert(table, *rows):
@@ -120,22 +133,20 @@ def test_upserts_keep_the_highest_version(keyed):
     assert rows_of(keyed.lookup("b")) == [("b", 2, "second")]
 
 
-def test_an_upsert_rewrites_only_the_folders_it_touches(keyed):
+def test_an_upsert_touches_no_stored_file(keyed):
     upsert(keyed, *((str(number), 1, "old") for number in range(100)))
-    before = data_files(f"{keyed.path}/rows")
-    upsert(keyed, ("7", 2, "new"))
-    assert len(before) == 8
-    assert len(before - data_files(f"{keyed.path}/rows")) == 1
-
-
-def test_an_upsert_cut_short_is_finished_by_the_next(keyed, monkeypatch):
-    def lose_the_rows(rows, path, by):
-        write_partitioned(rows.where("name = 'b'"), path, by)
-        raise OSError("lost in the middle of the swap")
-
-    upsert(keyed, ("a", 1, "old"), ("b", 1, "old"))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(keyed_table, "replace_partitions", lose_the_rows)
-        upsert(keyed, ("a", 2, "new"), ("b", 2, "new"))
-    upsert(keyed, ("c", 1, "later"))
-    assert rows_of(keyed.read()) == [("a", 2, "new"), ("b", 2, "new"), ("c", 1, "later")]
+    before = data_files(keyed.path)
+    upsert(keyed, *((str(number), 2, "new") for number in range(0, 100, 5)))
+    assert before < data_files(keyed.path)
+    assert keyed.versions_of(keyed.read()).count() == 120
+
+
+def test_a_compaction_counts_only_once_it_is_whole(keyed, monkeypatch):
+    for version in range(3):
+        upsert(keyed, ("a", version, "value"), (str(version), 1, "value"))
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(files, "write_text", lambda *arguments: 1 / 0)
+            keyed.compact()
+        upsert(keyed, ("b", version, "value"))
+        keyed.compact()
+    assert rows_of(keyed.versions_of(keyed.read())) == [("0", 1), ("1", 1), ("2", 1), ("a", 2), ("b", 2)]

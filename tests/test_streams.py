@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalklake.errors import SchemaError
+from chalklake.layers.bronze import read_streamed_bronze
 from chalklake.layers.silver import read_silver
 from chalklake.plans import streams
 from chalklake.plans.statements import statement
 from chalklake.sources.tables import stream_table
-from chalklake.streaming.layers import read_streamed_bronze, silver_writer
+from chalklake.streaming import revisions
+from chalklake.streaming.layers import silver_writer
 from chalklake.streaming.runner import catch_up, start
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plans import data_files
@@ -36,7 +38,8 @@ def forget_last_commit(lake):
 
 
 @pytest.mark.parametrize("job", FEEDS)
-def test_a_restarted_stream_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, lake, job):
+def test_a_restarted_stream_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, lake, monkeypatch, job):
+    monkeypatch.setattr(revisions, "BATCHES_PER_COMPACTION", 2)
     feed, inbox = FEEDS[job], tmp_path / "inbox"
     if feed != "bronze_capaian":
         write_tables(inbox, bronze_capaian=pq.read_table(f"{awkward_dir}/bronze_capaian.parquet"))

@@ -5,10 +5,10 @@ import pytest
 
 from chalklake.plans import layers, sheets, streams
 from chalklake.plans.statements import statement
-from chalklake.sources import workbooks
 from chalklake.sources.workbooks import read_workbook_files, scan_workbooks
 from tests.support import tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.plans import physical_plan
 from tests.support.xlsx import read_workbooks_plainly, rows_xml, workbook
 
 
@@ -19,10 +19,10 @@ def scan(spark, *contents, **options):
 def over_plainly_read_sheets(sql, data_dir):
     """Run SQL over `sheet_rows` that hold the folder's workbooks, each named by its id."""
     as_sheet_rows = """
-        SELECT CAST(workbook_id AS TEXT) AS file_name, sheet, coalesce(row_idx, 0) AS row_idx, cells,
+        SELECT CAST(workbook_id AS TEXT) AS file_name, sheet, sheet_idx, coalesce(row_idx, 0) AS row_idx, cells,
             CASE WHEN failed THEN 'failed' END AS read_error
         FROM scanned WHERE sheet IS NOT NULL"""
-    rows = run_sql(as_sheet_rows, data_dir, scanned=read_workbooks_plainly(data_dir))
+    rows = run_sql(as_sheet_rows, data_dir, scanned=read_workbooks_plainly(data_dir, mark_empty=True))
     return run_sql(sql, data_dir, sheet_rows=rows)
 
 
@@ -75,15 +75,23 @@ def test_the_sheets_of_a_large_workbook_are_shared_among_tasks(spark):
     assert rows.select("task").distinct().count() > 1
 
 
-def test_in_a_large_delivery_only_outsize_workbooks_are_shared(spark, monkeypatch):
-    monkeypatch.setattr(workbooks, "leaves_cores_idle", lambda files: False)
-    monkeypatch.setattr(workbooks, "BYTES_PER_READER", 10_000)
-    small, outsize = (workbook({f"S{number}": {0: ["x" * size]} for number in range(8)}) for size in (1, 10_000))
+def test_only_outsize_workbooks_are_shared(spark):
+    small, outsize = (workbook({f"S{number}": {0: ["x" * size]} for number in range(8)}) for size in (1, 40_000))
     rows = scan(spark, small, outsize, None).selectExpr("workbook_id", "spark_partition_id() AS task").toPandas()
     assert rows.groupby("workbook_id").size().tolist() == [8, 8, 1]
     assert (rows.groupby("workbook_id").task.nunique() > 1).tolist() == [False, True, False]
 
 
+def test_the_bytes_are_scanned_once(spark, small_dir):
+    assert physical_plan(sheets.workbook_scan(spark, small_dir)).count("FileScan") == 1
+
+
+def test_only_included_sheets_are_decoded_and_empty_ones_can_be_marked(spark):
+    content = workbook({"utara": "<row", "Utara": {0: ["a"]}, "Kosong": {3: ["NA"]}})
+    rows = scan(spark, content, include=["Utara", "Kosong"], mark_empty=True).select("sheet", "cells", "read_error")
+    assert rows_of(rows) == [("Kosong", None, None), ("Utara", ["a"], None)]
+
+
 def test_files_are_found_in_nested_folders(spark, tmp_path):
     (tmp_path / "inner").mkdir()
     for name in ("a.xlsx", "inner/a.XLSX", "notes.txt"):
@@ -129,3 +137,54 @@ def test_streamed_bronze_names_the_workbook_and_sheet_of_each_row(spark, data_di
         SELECT CAST(file_name AS BIGINT) AS workbook_id, * EXCLUDE (file_name, ids, all_values)
         FROM ({statement("reshaped_sheets")})"""
     assert_same_rows(streams.stream_workbooks_to_bronze(spark, data_dir), over_plainly_read_sheets(sql, data_dir))
+
+
+STORED_BRONZE = f"""
+    SELECT * EXCLUDE (ids) REPLACE (nullif(indikator, '') AS indikator, nullif(kode_indikator, '') AS kode_indikator)
+    FROM ({statement("reshaped_sheets")})"""
+
+
+def silver_of_sheets(condition="true"):
+    bronze = f"SELECT * EXCLUDE (file_name, sheet) FROM ({STORED_BRONZE}) WHERE {condition}"
+    return f"WITH bronze_capaian AS ({bronze}) SELECT * EXCLUDE (all_values) FROM ({statement('silver')})"
+
+
+def test_every_tab_is_traced_to_its_rows_and_empty_ones_are_quarantined(spark, data_dir, lake):
+    sql = f"""
+        WITH tabs AS (
+            SELECT DISTINCT file_name, CAST(file_name AS BIGINT) AS id, sheet_idx, sheet, outcome
+            FROM sheet_rows JOIN ({statement("sheet_triage")}) USING (file_name, sheet)),
+        fates AS (
+            SELECT id, sheet, lower(trim(provinsi, ' ')) NOT IN ('', 'tidak diketahui') AS is_placed,
+                row_number() OVER (PARTITION BY provinsi, indikator, all_values ORDER BY id, sheet_idx) = 1 AS is_kept
+            FROM ({STORED_BRONZE}) JOIN tabs USING (file_name, sheet))
+        SELECT id, sheet_idx, sheet, outcome, count(is_kept), count(*) FILTER (NOT is_kept),
+            count(*) FILTER (is_kept AND NOT is_placed), count(*) FILTER (is_kept AND is_placed)
+        FROM tabs LEFT JOIN fates USING (id, sheet) GROUP BY ALL"""
+    unopenable = [row[0] for row in rows_of(read_workbooks_plainly(data_dir)) if row[1] is None]
+    expected = rows_of(over_plainly_read_sheets(sql, data_dir))
+    expected += [(workbook_id, None, None, "read_error", 0, 0, 0, 0) for workbook_id in unopenable]
+    assert_same_rows(layers.load_reconciliation(spark, data_dir, lake.root), expected)
+    rejected = spark.read.parquet(lake.quarantine("sheets")).select("workbook_id", "sheet", "reason")
+    assert_same_rows(rejected, [(row[0], *row[2:4]) for row in expected if row[3] not in ("loaded", "skipped")])
+
+
+def test_a_reloaded_province_has_the_rows_of_its_sheet(spark, data_dir):
+    commonest = f"SELECT mode(sheet) FROM ({STORED_BRONZE}) WHERE NOT contains(sheet, chr(39))"
+    ((name,),) = rows_of(over_plainly_read_sheets(commonest, data_dir))
+    sql = f"""
+        WITH reloaded AS ({silver_of_sheets(f"sheet = '{name}'")}),
+        facts AS (FROM silver_prior ANTI JOIN reloaded USING (provinsi) UNION ALL BY NAME FROM reloaded)
+        FROM ({statement("marts_of_facts")})"""
+    assert_same_rows(layers.province_sheet_reload(spark, data_dir, sheet=name), over_plainly_read_sheets(sql, data_dir))
+
+
+def test_a_live_lake_ends_as_if_all_was_loaded_first_and_merged_once(spark, data_dir):
+    sql = f"""
+        WITH facts AS (
+            FROM ({statement("silver_upsert_revisions")})
+            UNION ALL BY NAME
+            FROM ({silver_of_sheets()})
+            ANTI JOIN ({statement("winning_revisions")}) USING (kode_sekolah, kode_indikator))
+        FROM ({statement("marts_of_facts")})"""
+    assert_same_rows(streams.live_lake_refresh(spark, data_dir), over_plainly_read_sheets(sql, data_dir))
