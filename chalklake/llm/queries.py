@@ -63,7 +63,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without its credentials, and where they stood."""
-    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), starter_forest(spark))
+    scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), starter_forest(spark))
+    return scanned.withColumn("n_secrets", F.size("secrets"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with surrogates in place of its personal data."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY).encode()
-    return replace_personal_data(read_table(spark, data_dir, "documents"), key)
+    replaced = replace_personal_data(read_table(spark, data_dir, "documents"), key)
+    return replaced.withColumn("n_replaced", F.size("surrogates"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
