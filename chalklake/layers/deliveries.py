@@ -60,7 +60,7 @@ def land_files(drops: DataFrame, lake: Lake) -> None:
     delivered = drops.where(F.col("csv_text").isNotNull()).withColumn("content", F.col("csv_text").cast("binary"))
     store = landing_store(drops.sparkSession, lake)
     with scratch_scope(drops.sparkSession):
-        store.upsert(store.unseen(delivered))
+        store.upsert(store.winners(delivered))
 
 
 def landed_files(spark: SparkSession, lake: Lake) -> DataFrame:

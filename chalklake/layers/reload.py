@@ -17,6 +17,7 @@ def reload_sheet(workbooks: DataFrame, sheet: str, lake: Lake) -> None:
 
     No other sheet is decoded and no other province rewritten. Before anything is replaced, a preview of
     the sheets is stored as the report `sheet_preview`, and faulty sheets and files are quarantined.
+    Corrections to these provinces go with their rows, so merge them again afterwards.
     """
     with scratch_scope(workbooks.sparkSession):
         delivery = Delivery.triage(decode_workbooks(workbooks, include=[sheet]))

@@ -51,16 +51,16 @@ def unrevised(rows: DataFrame, lake: Lake) -> DataFrame:
 
 
 def merge_revisions(revisions: DataFrame, lake: Lake) -> None:
-    """Apply each fact's winning revision to the stored Silver, unless it or a newer one was merged before.
+    """Apply each fact's winning revision to the stored Silver, unless a newer one was merged before.
 
     The winner deletes the fact's rows if it is a withdrawal; otherwise it replaces them with one
     row, possibly in another province, or adds the fact. Only provinces that lose or gain a row are
-    rewritten.
+    rewritten. Doing it twice changes no row.
     """
     applied = applied_revisions(revisions.sparkSession, lake)
     with scratch_scope(revisions.sparkSession):
         silver = read_located(revisions.sparkSession, lake)
-        winners = applied.unseen(materialize(winning_revisions(revisions)))
+        winners = applied.winners(materialize(winning_revisions(revisions)), on_ties=True)
         if not winners.isEmpty():
             _replace_facts(silver, winners, lake)
             applied.upsert(winners)

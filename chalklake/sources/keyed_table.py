@@ -35,13 +35,14 @@ class KeyedTable:
         """The keys and versions that are stored for the keys of these rows."""
         return self._rows_among(rows).select(*self.keys, *self.version)
 
-    def unseen(self, changes: DataFrame) -> DataFrame:
-        """The changes that would win, judged on keys and versions alone. Worth asking where rows are large."""
+    def winners(self, changes: DataFrame, on_ties: bool = False) -> DataFrame:
+        """The changes that are newer than what is stored, or as new if `on_ties`, judged on keys and versions alone."""
         label = [*self.keys, *self.version]
         offered = materialize(self._latest(changes.select(*label)))
         stored = self.versions_of(offered).withColumn("is_stored", F.lit(True))
         both = stored.union(offered.withColumn("is_stored", F.lit(False)))
-        winners = latest_rows(both, self.keys, [*self.version, "is_stored"]).where(~F.col("is_stored"))
+        both = both.withColumn("wins_ties", F.col("is_stored") != on_ties)
+        winners = latest_rows(both, self.keys, [*self.version, "wins_ties"]).where(~F.col("is_stored"))
         return join_null_safe(changes, materialize(winners.select(*label)), label, "semi")
 
     def read(self, *values: Column, among: DataFrame | None = None) -> DataFrame:
