@@ -4,11 +4,14 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 the last return the columns that they were given, further ones included. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalklake.execution import materialize
 from chalklake.llm import decontamination, near_duplicates, quality, queries, secret_scan
+from chalklake.session import create_session
 from chalklake.sources.tables import read_table
 
 
@@ -55,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.data_dir).write.parquet(arguments.output)
