@@ -31,6 +31,7 @@ TITLES = {
 NAME_KINDS = ("female", "male", "given", "family")
 DIGIT_KINDS = ("card", "ssn", "phone")
 
+_CARD_NETWORK_DIGITS = "23456"
 _IMPERSONAL_ADDRESSES = ("0.0.0.0", "127.0.0.1", "255.255.255.0", "255.255.255.255")
 _GENDERS = {name: gender for (gender, _), names in GIVEN_NAMES.items() for name in names}
 _TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
@@ -101,4 +102,4 @@ def _mentions_of(match: "regex.Match") -> Iterator[Mention]:
 def _is_valid(mention: Mention) -> bool:
     if mention.kind == "ip":
         return mention.value not in _IMPERSONAL_ADDRESSES and max(map(int, mention.value.split("."))) < 256
-    return mention.kind != "card" or luhn_remainder(mention.value) == 0
+    return mention.kind != "card" or (mention.value[0] in _CARD_NETWORK_DIGITS and luhn_remainder(mention.value) == 0)

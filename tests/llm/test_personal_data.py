@@ -21,7 +21,10 @@ TEXTS = [
     "Jo.Doe7@mail.example.com, jo.doe7@mail.example.com",
     "4111 1111 1111 1111 from 203.0.113.7 as 078-05-1120",
 ]
-HARMLESS = ["Order 4111111111111112 of version 1.2.3.4.5 or 300.1.1.1", "Maria saw New York on 2025-03-01 at 127.0.0.1"]
+HARMLESS = [
+    "Order 4111111111111112 or 9000000000000001 of version 1.2.3.4.5 or 300.1.1.1",
+    "Maria saw New York on 2025-03-01 at 127.0.0.1",
+]
 
 
 def shape(text):
