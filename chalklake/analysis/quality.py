@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalklake.execution import materialize
 from chalklake.functions.labels import GOOD_PCT, is_good, is_red
 from chalklake.functions.numbers import percentage
 from chalklake.functions.text import fold, named, strip
@@ -90,19 +89,18 @@ def duplicate_inflation(bronze: DataFrame) -> DataFrame:
 def label_conflicts(bronze: DataFrame) -> DataFrame:
     """The facts that Silver holds with two or more known labels, and whether good meets red.
 
-    Repeats cannot make or hide a conflict, so conflicts are found on three columns first, and only
-    their rows are deduplicated and counted.
+    Repeats cannot make or hide a conflict, so conflicts are found on three columns. They are joined to
+    counts per fact rather than to rows, so a much-reported fact is no hot key.
     """
     is_labelled = F.col(LABEL) != UNKNOWN
     facts = list_distinct(coded_rows(clean_rows(bronze)).where(is_labelled), FACT, USUAL_LABELS, label=F.col(LABEL))
-    conflicts = materialize(facts.where(F.col("label_count") > 1).withColumnRenamed("label", "label_list"))
-    # Stored first, because Spark splits a hot key of a join only if no aggregate relies on that join's partitioning.
-    conflicting_rows = materialize(condense(bronze, [PROVINCE, *FACT, LABEL]).join(conflicts, list(FACT)))
+    conflicts = facts.where(F.col("label_count") > 1).withColumnRenamed("label", "label_list")
     return (
-        build_silver(conflicting_rows)
+        coded_rows(build_silver(bronze, [*FACT, LABEL]))
         .where(is_labelled)
-        .groupBy(*conflicts.columns)
+        .groupBy(*FACT)
         .agg(F.count("*").alias("row_count"), (F.bool_or(is_good()) & F.bool_or(is_red())).alias("good_and_red"))
+        .join(conflicts, list(FACT))
         .select(*FACT, "row_count", "label_count", "label_list", "good_and_red")
     )
 
