@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalklake.execution import materialize
+from chalklake.execution import scratch_folder, scratch_scope
 from chalklake.llm import decontamination, near_duplicates, quality, queries, secret_scan
 from chalklake.session import create_session
 from chalklake.sources.tables import read_table
@@ -55,8 +55,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder, and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    folder = scratch_folder(spark)
+    for name, stage in STAGES:
+        # A stage's intermediate tables go as soon as its result is stored.
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
