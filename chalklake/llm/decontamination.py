@@ -13,13 +13,15 @@ id are each judged on their own text. Other columns are ignored.
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalklake.execution import computed_once, materialize
 from chalklake.llm.expressions import ascii_lower
 from chalklake.llm.grouping import broadcast_if_small, with_serials
-from chalklake.llm.words import bounds_of, in_chunks, split_words, window_hashes, window_starts
+from chalklake.llm.sieve import Sieve
+from chalklake.llm.words import chunk_ranges, in_chunks, split_words, window_hashes, window_starts, word_lists
 from chalklake.operators.joins import join_null_safe
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -54,11 +56,12 @@ def find_passages(docs: DataFrame, passages: DataFrame, percent: int = 100, shin
     tokens = materialize(tokens.withColumnRenamed("n_words", "length").distinct())
 
     texts = _identified(docs)
-    wanted = broadcast_if_small(tokens.select("shingle"))
-    occurrences = _hashed_shingles(texts, widths).join(wanted, "shingle", "semi").drop("width")
-    occurrences = materialize(occurrences.distinct())
+    # The sieve keeps nearly all other shingles out of the join, however large the benchmark is.
+    sieve = docs.sparkSession.sparkContext.broadcast(Sieve.of(tokens.select("shingle")))
+    occurrences = _hashed_shingles(texts, widths, sieve).join(tokens, "shingle", "semi")
+    occurrences = materialize(occurrences.drop("width").distinct())
 
-    longest = probes.agg(F.max(F.size("words"))).first()[0] or 0
+    longest = probes.agg(F.max("length")).first()[0] or 0
     candidates = materialize(_candidates(occurrences, _prefix_tokens(tokens, occurrences), longest))
     return materialize(_verified(candidates, probes, texts))
 
@@ -77,10 +80,10 @@ def contamination_report(docs: DataFrame, passages: DataFrame, matches: DataFram
         .groupBy(*_DOCUMENT)
         .agg(F.sum("n_hit").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    sized = _identified(docs).select(*_DOCUMENT, F.regexp_count("text", F.lit(_WORD)).alias("n_words"))
+    sized = _identified(docs).select(*_DOCUMENT, _word_count(F.col("text")).alias("n_words"))
     return join_null_safe(sized, materialize(hits), _DOCUMENT, "left").select(
         "doc_id",
-        F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"),
+        F.zeroifnull("n_words").alias("n_words"),
         F.zeroifnull("n_hit").alias("n_hit"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         F.col("n_hit").isNotNull().alias("contaminated"),
@@ -102,40 +105,53 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
 
 
+def _word_count(text: Column) -> Column:
+    @F.arrow_udf("long")
+    def count_words(texts: pa.Array) -> pa.Array:
+        lists = (word_lists(texts[rows], lower=False, at_punctuation=True) for rows in chunk_ranges(texts))
+        return pa.concat_arrays([words.value_lengths().cast(pa.int64()) for words in lists])
+
+    return count_words(text)
+
+
 def _shingles(words: str) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - F.col("width") + 1)
     return F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice(words, at, F.col("width")), " ")))
 
 
 def _probes(passages: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Each distinct passage with its `words`, its `shingles` of `width` words, and how many are `needed`."""
+    """Each distinct passage with its `length`, the `width` of its shingles, their `size`, and how many are `needed`."""
     return (
         passages.select("passage")
         .distinct()
         .withColumn("words", computed_once(F.split("passage", " ")))
         .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
-        .withColumn("shingles", computed_once(_shingles("words")))
-        .withColumn("needed", F.ceil(F.size("shingles").cast("long") * percent / 100))
+        .select("passage", F.size("words").alias("length"), "width", F.size(_shingles("words")).alias("size"))
+        .withColumn("needed", F.ceil(F.col("size").cast("long") * percent / 100))
     )
 
 
-def _hashed_shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _hashed_shingles(texts: DataFrame, widths: Sequence[int], sieve: Broadcast | None = None) -> DataFrame:
     """Replace `text` by its `n_words` and a row for the hashed `shingle` of each `width` at each `position`."""
 
     def hash_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             words = split_words(batch["text"], at_punctuation=True)
-            hashes = words.hashes()
+            hashes, owners = words.hashes(), words.owners()
             sized = batch.drop_columns("text").append_column("n_words", pa.array(words.counts(), pa.int32()))
             for width in widths:
-                starts, counts = window_starts(words, width)
-                shingles = pa.ListArray.from_arrays(bounds_of(counts), window_hashes(hashes, width)[starts].view("i8"))
-                marked = sized.append_column("width", pa.repeat(pa.scalar(width, pa.int32()), len(batch)))
-                yield marked.append_column("shingles", shingles)
+                starts = window_starts(words, width)
+                shingles = window_hashes(hashes, width)
+                starts = starts[sieve.value.passing(shingles[starts])] if sieve else starts
+                yield (
+                    sized.take(owners[starts])
+                    .append_column("width", pa.repeat(pa.scalar(width, pa.int32()), len(starts)))
+                    .append_column("position", pa.array(starts - words.bounds[owners[starts]], pa.int32()))
+                    .append_column("shingle", pa.array(shingles[starts].view("int64")))
+                )
 
-    schema = f"{texts.drop('text').schema.toDDL()}, n_words int, width int, shingles array<long>"
-    hashed = texts.mapInArrow(hash_texts, schema)
-    return hashed.select("*", F.posexplode("shingles").alias("position", "shingle")).drop("shingles")
+    schema = f"{texts.drop('text').schema.toDDL()}, n_words int, width int, position int, shingle long"
+    return texts.mapInArrow(hash_texts, schema)
 
 
 def _prefix_tokens(tokens: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -172,21 +188,24 @@ def _candidates(occurrences: DataFrame, prefix: DataFrame, longest: int) -> Data
 def _verified(candidates: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
     """Count, on the words themselves, how much of its passage each candidate window holds."""
     windows = candidates.join(probes, "serial").groupBy(*_DOCUMENT)
-    windows = windows.agg(F.collect_set(F.struct("start", "words", "width", "shingles", "needed")).alias("windows"))
+    windows = windows.agg(F.collect_set(F.struct("start", "passage", "width", "size", "needed")).alias("windows"))
     suspects = join_null_safe(texts, broadcast_if_small(candidates.select(*_DOCUMENT).distinct()), _DOCUMENT, "semi")
+    verbatim = F.col("window") == F.col("words")
+    in_common = F.size(F.array_intersect(_shingles("window"), _shingles("words")))
     return (
         join_null_safe(suspects.distinct(), windows, _DOCUMENT)
         .withColumn("text_words", computed_once(_words(F.col("text"))))
         .select(*_DOCUMENT, "text_words", F.inline("windows"))
+        .withColumn("words", computed_once(F.split("passage", " ")))
         .withColumn("window", computed_once(F.slice("text_words", F.col("start") + 1, F.size("words"))))
-        .withColumn("held", computed_once(F.size(F.array_intersect(_shingles("window"), "shingles"))))
+        .withColumn("held", computed_once(F.when(verbatim, F.col("size")).otherwise(in_common)))
         .where(F.col("held") >= F.col("needed"))
         .select(
             *_DOCUMENT,
-            F.array_join("words", " ").alias("passage"),
+            "passage",
             "start",
             F.size("window").alias("length"),
-            (F.col("held") / F.size("shingles")).alias("containment"),
-            (F.col("window") == F.col("words")).alias("verbatim"),
+            (F.col("held") / F.col("size")).alias("containment"),
+            verbatim.alias("verbatim"),
         )
     )

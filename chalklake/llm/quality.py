@@ -155,7 +155,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:
-    starts, _ = window_starts(words, _REPEAT_WINDOW)
+    starts = window_starts(words, _REPEAT_WINDOW)
     # With the number of its text added, a window equals only windows of the same text.
     windows = window_hashes(words.hashes(), _REPEAT_WINDOW)[starts] + words.owners()[starts].astype(np.uint64)
     repeated = starts[pd.Index(windows).duplicated(keep=False)]

@@ -87,7 +87,12 @@ def encode_lists(lists: pa.Array) -> Words:
 
 
 def split_words(texts: pa.Array, lower: bool = True, at_punctuation: bool = False) -> Words:
-    """Cut texts at ASCII white space, or at every ASCII character that is no letter or digit.
+    """The `word_lists` of these texts, numbered."""
+    return encode_lists(word_lists(texts, lower, at_punctuation))
+
+
+def word_lists(texts: pa.Array, lower: bool = True, at_punctuation: bool = False) -> pa.Array:
+    """Cut texts at ASCII white space, or at every ASCII character that is no letter or digit. Null if none is left.
 
     `lower` changes A to Z only, so that words do not depend on a locale or a Unicode version.
     """
@@ -95,7 +100,7 @@ def split_words(texts: pa.Array, lower: bool = True, at_punctuation: bool = Fals
         data, bounds = utf8_bytes(texts)
         texts = texts_between(data.tobytes().translate(_PUNCTUATION_AS_SPACE), bounds)
     texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts) if lower else texts)
-    return encode_lists(pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts)))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -108,7 +113,6 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return windows
 
 
-def window_starts(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each run of `width` words that lies within one text, and their number per text."""
-    counts = np.maximum(words.counts() - width + 1, 0)
-    return indices_of_runs(words.bounds[:-1], counts), counts
+def window_starts(words: Words, width: int) -> np.ndarray:
+    """The first word of each run of `width` words that lies within one text."""
+    return indices_of_runs(words.bounds[:-1], np.maximum(words.counts() - width + 1, 0))

@@ -5,7 +5,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from chalklake.llm import grouping, queries
+from chalklake.llm import grouping, queries, sieve
 from chalklake.llm.decontamination import benchmark_passages, contamination_report, drop_contaminated, find_passages
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -48,8 +48,9 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), documents=docs, benchmark=benchmark)
 
 
-@pytest.mark.parametrize(("folder", "broadcast_rows"), [("medium_dir", 100_000), ("odd_dir", 0)])
-def test_overlap_matches_its_statement(spark, request, monkeypatch, folder, broadcast_rows):
+@pytest.mark.parametrize(("folder", "broadcast_rows", "cell_bits"), [("medium_dir", 100_000, 22), ("odd_dir", 0, 1)])
+def test_overlap_matches_its_statement(spark, request, monkeypatch, folder, broadcast_rows, cell_bits):
+    monkeypatch.setattr(sieve, "MAX_CELL_BITS", cell_bits)
     monkeypatch.setattr(grouping, "BROADCAST_ROWS", broadcast_rows)
     data_dir = request.getfixturevalue(folder)
     expected = run_sql(queries.statement("benchmark_overlap"), data_dir)
