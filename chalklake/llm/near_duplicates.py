@@ -1,10 +1,11 @@
 """Near-duplicate detection by MinHash banding, without ever listing the pairs of a bucket.
 
 1. Texts with equal shingle sets are linked to the first of them, which alone goes on.
-2. In each band bucket, every text is compared with the bucket's first: signatures, then full sets.
+2. Every text is compared with the first of each band bucket that it is in: signatures, then full sets.
    That settles a bucket of near copies in linear time, however large it is.
-3. Buckets that still hold several components are cut into tiles of bounded size, in which the
-   remaining pairs are compared. So no candidate is dropped and no bucket is capped.
+3. The buckets with the same first make a circle. Circles that still hold several components are cut
+   into tiles of bounded size, in which the remaining pairs are compared. So no candidate is dropped
+   and no bucket is capped.
 """
 
 import pyarrow as pa
@@ -18,8 +19,9 @@ from chalklake.llm.grouping import broadcast_if_small, with_group_summary, with_
 from chalklake.llm.minhash import MINIMUM_BYTES, SKETCH_SCHEMA, MinHash
 from chalklake.operators.ranking import top_rows
 
-# A tile is two blocks, each with about this many bytes of texts and signatures.
+# A tile is two blocks, each with about this many bytes of text, and this many texts at most.
 BLOCK_BYTES = 2 << 20
+_BLOCK_TEXTS = 128
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -36,7 +38,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_b
 
     copies = materialize(_later_members(linkable.select("doc_id", "fingerprint"), "fingerprint"))
     originals = linkable.join(broadcast_if_small(copies), ["doc_id", "fingerprint"], "anti")
-    members = materialize(_later_members(originals.select("doc_id", _buckets(minhash)), "bucket"))
+    members = _later_members(originals.select("doc_id", _buckets(minhash)), "bucket")
     spokes = materialize(members.select("doc_id", "first").distinct())
     ends = spokes.select(F.explode(F.array("doc_id", "first")).alias("doc_id"))
     involved = broadcast_if_small(materialize(ends.distinct()))
@@ -45,7 +47,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_b
 
     links = _verified(spokes, signatures, suspects.drop("serial"), minhash)
     components = star_components(links.union(copies.select("doc_id", "first")))
-    unsettled = _unsettled(_with_component(members.withColumn("component", F.col("doc_id")), components))
+    unsettled = _unsettled(_with_component(spokes.withColumn("component", F.col("doc_id")), components))
     merges = star_components(_links_in_tiles(unsettled, suspects, minhash, block_bytes))
 
     labelled = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
@@ -111,10 +113,10 @@ def _verified(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, minhash
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one component."""
+    """The members of the circles that hold more than one component."""
     mixed = (F.min("component") < F.max("component")).alias("mixed")
-    found = with_group_summary(members, "bucket", "doc_id", mixed, having=F.col("mixed"))
-    return materialize(found.select("bucket", "doc_id", "component").distinct())
+    found = with_group_summary(members, "first", "doc_id", mixed, having=F.col("mixed"))
+    return materialize(found.select(F.col("first").alias("circle"), "doc_id", "component"))
 
 
 def _without_loners(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -138,12 +140,12 @@ def _without_loners(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal each bucket's members into blocks, and send each to the tiles, or pairs of blocks, that it is in.
+    """Deal each circle's members into blocks, and send each to the tiles, or pairs of blocks, that it is in.
 
-    The bucket's largest component gets blocks of its own, which need not meet one another.
+    The circle's largest component gets blocks of its own, which need not meet one another.
     """
-    parts = members.groupBy("bucket", "component").agg(F.sum("bytes").alias("bytes"))
-    plans = parts.groupBy("bucket").agg(
+    parts = members.groupBy("circle", "component").agg(F.sum("bytes").alias("bytes"))
+    plans = parts.groupBy("circle").agg(
         F.max_by("component", "bytes").alias("core"),
         F.ceil(F.max("bytes") / block_bytes).alias("core_blocks"),
         F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("outer_blocks"),
@@ -152,15 +154,15 @@ def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     block = F.when(in_core, outer + F.pmod(F.xxhash64("serial"), core)).otherwise(F.pmod(F.xxhash64("serial"), outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
     return (
-        members.join(materialize(plans.where(outer > 0)), "bucket")
-        .select("bucket", "serial", "component", block.alias("block"), F.explode(partners).alias("partner"))
+        members.join(materialize(plans.where(outer > 0)), "circle")
+        .select("circle", "serial", "component", block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
         .withColumns({"block": F.least("block", "partner"), "partner": F.greatest("block", "partner")})
     )
 
 
 def _links_in_tiles(unsettled: DataFrame, texts: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
-    """Pairs of components that are joined by near copies within a bucket."""
+    """Pairs of components that are joined by near copies within a circle."""
 
     def link_tile(tile: pa.Table) -> pa.Table:
         links = minhash.spanning_links(tile["text"].combine_chunks(), tile["component"].to_numpy())
@@ -168,8 +170,9 @@ def _links_in_tiles(unsettled: DataFrame, texts: DataFrame, minhash: MinHash, bl
 
     wanted = materialize(unsettled.select("doc_id").distinct())
     texts = _without_loners(texts.join(broadcast_if_small(wanted), "doc_id", "semi"), minhash)
-    sizes = texts.select("doc_id", "serial", (F.octet_length("text") + minhash.minima * MINIMUM_BYTES).alias("bytes"))
+    charged = F.greatest(F.octet_length("text"), F.lit(block_bytes // _BLOCK_TEXTS))
+    sizes = texts.select("doc_id", "serial", charged.alias("bytes"))
     tiles = _tiles(materialize(unsettled.join(sizes, "doc_id")), block_bytes).join(texts.drop("doc_id"), "serial")
-    tile = ["bucket", "block", "partner"]
+    tile = ["circle", "block", "partner"]
     spread = tiles.repartition(task_count(texts.sparkSession), *tile)
     return spread.groupBy(*tile).applyInArrow(link_tile, "one long, other long")
