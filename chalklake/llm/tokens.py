@@ -1,5 +1,6 @@
 """Token ids for many texts at once, as done inside one task."""
 
+import re
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
@@ -12,16 +13,18 @@ from chalklake.llm.words import bounds_of, chunk_ranges, texts_between, utf8_byt
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 400_000
-_CACHED_WORD_BYTES = 40
-_WORDS_PER_CALL = 128
+# The cache of words stops growing at about this size. An entry costs this much beyond its word and ids.
+_CACHE_BYTES = 80 << 20
+_ENTRY_BYTES = 130
+
+_WORDS_PER_CALL = 256
 
 
 class Encoder:
     """Gives the ids of a `tokenizers` tokenizer, but encodes each distinct word once where that is sound.
 
-    A byte-level tokenizer never joins a visible character with the white space after it. Its texts
-    can therefore be cut there into words, whose ids do not depend on their neighbours.
+    A byte-level tokenizer never joins a visible character with the white space after it, nor a letter
+    with a full stop or comma. Its texts can be cut there into words, whose ids do not depend on their neighbours.
     """
 
     def __init__(self, definition: str):
@@ -34,13 +37,14 @@ class Encoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(" " < min(token.content) and token.content.isascii() and not token.rstrip for token in added)
-            and not any(token.lstrip for token in added)
+            and all(token.content.isascii() and not re.search(r"[\s.,]", token.content) for token in added)
+            and not any(token.lstrip or token.rstrip for token in added)
         )
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._cache: dict[bytes, bytes] = {}
+        self._cache_room = _CACHE_BYTES
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids, as `ID_TYPE` numbers in a row. A null text has none."""
@@ -59,7 +63,7 @@ class Encoder:
         at_edge = np.zeros(len(cuts), bool)
         at_edge[first_words] = at_edge[first_words - 1] = True
         inner = np.zeros(len(words.dictionary), bool)
-        inner[words.indices.to_numpy()[~at_edge[:-1]]] = True
+        inner[words.indices.to_numpy()[~at_edge[:-1] & (data[cuts[:-1]] <= ord(" "))]] = True
 
         distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False), inner)
         ids, id_bounds = utf8_bytes(distinct.take(words.indices))
@@ -75,12 +79,14 @@ class Encoder:
         run = words[new & inner].tolist()
         lines = [b"".join(run[at : at + _WORDS_PER_CALL]).decode() for at in range(0, len(run), _WORDS_PER_CALL)]
         run_ids = self._ids(lines)
-        ends = np.searchsorted(bounds_of(self._token_bytes[run_ids]), bounds_of(list(map(len, run))))
+        word_bounds = bounds_of(np.fromiter(map(len, run), np.int64, len(run)))
+        ends = np.searchsorted(bounds_of(self._token_bytes[run_ids]), word_bounds)
         found = texts_between(run_ids, ends * ID_TYPE.itemsize).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         ids[new & inner] = found
 
-        if len(self._cache) < _CACHED_WORDS:
-            self._cache.update(entry for entry in zip(run, found) if len(entry[0]) <= _CACHED_WORD_BYTES)
+        self._cache_room -= _ENTRY_BYTES * len(run) + word_bounds[-1] + run_ids.nbytes
+        if self._cache_room > 0:
+            self._cache.update(zip(run, found))
         return pa.array(ids, pa.large_binary())
 
     def _ids(self, texts: list[str]) -> np.ndarray:
@@ -90,10 +96,11 @@ class Encoder:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or newline that follows a character known not to be white space."""
+    """The ends of the texts, each space or newline after a visible character, and each stop or comma after a to z."""
     gaps = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
     last, lead = data[gaps - 1], data[gaps - 2]
     visible_ascii, two_byte_letter = (last > 0x20) & (last < 0x7F), (lead > 0xC2) & (lead < 0xE0)
     cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     cut[gaps[visible_ascii | two_byte_letter]] = cut[text_bounds] = True
     return np.flatnonzero(cut)

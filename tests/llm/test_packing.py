@@ -24,7 +24,7 @@ from chalklake.llm.tokens import ID_TYPE, Encoder
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows, rows_of
 
-_FRAGMENTS = [*" \n\t\r\xa0\x85\u2003\u3000aZ9é字😀.'", "  ", "'s", " the", "<|endoftext|>"]
+_FRAGMENTS = [*" \n\t\r\xa0\x85\u2003\u3000aZ9é字😀.,'", "  ", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[queries.PACKING_TOKENIZER, "word_bpe_49k.json"])
