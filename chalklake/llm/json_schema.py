@@ -60,7 +60,9 @@ def _own_violations(node: Column) -> Column:
     missing = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_fields(node)))
 
     def broken_keywords(kind: Column) -> Column:
-        number, length = json.try_cast("double"), F.when(kind == "string", F.length(node.value.cast("string")))
+        # Only numbers are cast, since a cast that fails costs an exception.
+        number = F.when(kind.isin("integer", "number"), json.try_cast("double"))
+        length = F.when(kind == "string", F.length(node.value.cast("string")))
         broken = {
             "not allowed": F.to_json(node.schema) == "false",
             "type": ~(F.array_contains(allowed, kind) | (kind == "integer") & F.array_contains(allowed, "number")),
