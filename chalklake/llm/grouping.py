@@ -1,11 +1,12 @@
 """Joins and row numbers that stay even when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalklake.execution import materialize
+from chalklake.execution import materialize, task_count
 from chalklake.operators.joins import join_null_safe
 
 # So many rows of a few numbers each make a hash table of some 100 MB.
@@ -14,12 +15,54 @@ BROADCAST_ROWS = 1_000_000
 # One salt for each bit of a long.
 _SALTS = 64
 
+# A key is hot if it has more than one of so many even shares of a table's rows.
+_SHARES_PER_TASK = 4
+
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if its count allows. Otherwise a join shuffles it."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys with more than an even share of the rows, and the `salts` that cut each down to one share.
+
+    However many rows there are, such keys are fewer than the shares, so the table is safe to broadcast.
+    """
+    share = max(math.ceil(rows.count() / (_SHARES_PER_TASK * task_count(rows.sparkSession))), 1)
+    keys = rows.groupBy(*on).agg(F.ceil(F.count("*") / share).alias("salts"))
+    return materialize(keys.where(F.col("salts") > 1))
+
+
+def join_salted(
+    rows: DataFrame,
+    values: DataFrame,
+    on: Sequence[str],
+    members: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left or semi join in which no key of `rows` fills a task.
+
+    The rows of a hot key are dealt over its salts by their `members` columns, and its values are copied to
+    each salt. Finding the hot keys reads `rows` again, so store them first, or pass `hot` keys found before.
+    """
+    hot = F.broadcast(hot_keys(rows, on) if hot is None else hot)
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = join_null_safe(rows, hot, on, "left").withColumn("salt", F.pmod(F.xxhash64(*members), salts))
+    copies = join_null_safe(values, hot, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("salts").join(copies.drop("salts"), [*on, "salt"], how).drop("salt")
+
+
+def look_up(
+    rows: DataFrame, stored: DataFrame, on: Sequence[str], members: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a stored table of narrow rows: by broadcast if its count allows, and else by `join_salted`."""
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), list(on), how)
+    return join_salted(rows, stored, on, members, how)
+
+
 def with_serials(rows: DataFrame) -> DataFrame:
     """Store the rows, each with a unique `serial`. Once stored, a serial cannot change when a task is retried."""
     return materialize(rows.withColumn("serial", F.monotonically_increasing_id()))

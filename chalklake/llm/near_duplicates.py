@@ -2,7 +2,7 @@
 
 1. Texts with equal shingle sets are linked to the first of them, which alone goes on.
 2. Every text is compared with the first of each band bucket that it is in: signatures, then full sets.
-   That settles a bucket of near copies in linear time, however large it is.
+   That settles a bucket of near copies in linear time, and over many tasks, however large it is.
 3. The buckets with the same first make a circle. Circles that still hold several components are cut
    into tiles of bounded size, in which the remaining pairs are compared. So no candidate is dropped
    and no bucket is capped.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chalklake.execution import materialize, task_count
 from chalklake.functions.text import named
 from chalklake.llm.components import star_components
-from chalklake.llm.grouping import broadcast_if_small, with_group_summary, with_serials
+from chalklake.llm.grouping import broadcast_if_small, hot_keys, join_salted, with_group_summary, with_serials
 from chalklake.llm.minhash import MINIMUM_BYTES, SKETCH_SCHEMA, MinHash
 from chalklake.operators.ranking import top_rows
 
@@ -46,12 +46,11 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_b
     suspects = with_serials(texts.join(involved, "doc_id", "semi").distinct())
 
     links = _verified(spokes, signatures, suspects.drop("serial"), minhash)
-    components = star_components(links.union(copies.select("doc_id", "first")))
-    unsettled = _unsettled(_with_component(spokes.withColumn("component", F.col("doc_id")), components))
-    merges = star_components(_links_in_tiles(unsettled, suspects, minhash, block_bytes))
+    settled = star_components(links.union(copies.select("doc_id", "first")))
+    unsettled = _unsettled(_with_component(spokes, settled))
+    components = star_components(settled.union(_links_in_tiles(unsettled, suspects, minhash, block_bytes)))
 
-    labelled = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
-    return _with_component(_with_component(labelled, components), merges).select(
+    return _with_component(sketches.select("doc_id", "n_shingles"), components).select(
         "doc_id",
         "n_shingles",
         F.col("component").alias("component_id"),
@@ -89,16 +88,18 @@ def _later_members(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace `component` by its root, where it has one."""
-    followed = rows.join(broadcast_if_small(components.toDF("component", "root")), "component", "left")
-    return followed.withColumn("component", F.coalesce("root", "component")).drop("root")
+    """Add each document's `component`: its root where it has one, and else its own id."""
+    followed = rows.join(broadcast_if_small(components.toDF("doc_id", "root")), "doc_id", "left")
+    return followed.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
 def _verified(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs of `doc_id` and `first` that are near copies. Only those whose signatures agree get their texts."""
+    hubs = hot_keys(pairs, ["first"])
 
     def with_both(df: DataFrame, values: DataFrame) -> DataFrame:
-        return df.join(values.toDF("doc_id", "one"), "doc_id").join(values.toDF("first", "other"), "first")
+        with_one = df.join(values.toDF("doc_id", "one"), "doc_id")
+        return join_salted(with_one, values.toDF("first", "other"), ["first"], ["doc_id"], hot=hubs)
 
     def agrees(at: Column) -> Column:
         return F.substring("one", at, F.lit(MINIMUM_BYTES)) == F.substring("other", at, F.lit(MINIMUM_BYTES))
@@ -154,7 +155,7 @@ def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     block = F.when(in_core, outer + F.pmod(F.xxhash64("serial"), core)).otherwise(F.pmod(F.xxhash64("serial"), outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
     return (
-        members.join(materialize(plans.where(outer > 0)), "circle")
+        join_salted(members, materialize(plans.where(outer > 0)), ["circle"], ["serial"])
         .select("circle", "serial", "component", block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
         .withColumns({"block": F.least("block", "partner"), "partner": F.greatest("block", "partner")})
