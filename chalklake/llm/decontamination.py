@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chalklake.execution import computed_once, materialize
 from chalklake.llm.expressions import ascii_lower
-from chalklake.llm.grouping import broadcast_if_small, with_serials
+from chalklake.llm.grouping import broadcast_if_small, join_salted, look_up, with_serials
 from chalklake.llm.sieve import Sieve
 from chalklake.llm.words import chunk_ranges, in_chunks, split_words, window_hashes, window_starts, word_lists
 from chalklake.operators.joins import join_null_safe
@@ -58,8 +58,8 @@ def find_passages(docs: DataFrame, passages: DataFrame, percent: int = 100, shin
     texts = _identified(docs)
     # The sieve keeps nearly all other shingles out of the join, however large the benchmark is.
     sieve = docs.sparkSession.sparkContext.broadcast(Sieve.of(tokens.select("shingle")))
-    occurrences = _hashed_shingles(texts, widths, sieve).join(tokens, "shingle", "semi")
-    occurrences = materialize(occurrences.drop("width").distinct())
+    sieved = materialize(_hashed_shingles(texts, widths, sieve).drop("width"))
+    occurrences = materialize(look_up(sieved, tokens, ["shingle"], _DOCUMENT, "semi").distinct())
 
     longest = probes.agg(F.max("length")).first()[0] or 0
     candidates = materialize(_candidates(occurrences, _prefix_tokens(tokens, occurrences), longest))
@@ -75,7 +75,7 @@ def contamination_report(docs: DataFrame, passages: DataFrame, matches: DataFram
     earlier = Window.partitionBy(*_DOCUMENT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(end - F.greatest("start", F.max(end).over(earlier)), F.lit(0))
     hits = (
-        matches.join(passages, "passage")
+        join_salted(matches, passages, ["passage"], _DOCUMENT)
         .select(*_DOCUMENT, "item_id", newly_hit.alias("n_hit"))
         .groupBy(*_DOCUMENT)
         .agg(F.sum("n_hit").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -177,9 +177,9 @@ def _candidates(occurrences: DataFrame, prefix: DataFrame, longest: int) -> Data
     def spans_enough(start: Column) -> Column:
         return F.size(F.filter("nearby", lambda at: at.between(start, start + length - width))) >= needed
 
+    surrounded = occurrences.withColumn("nearby", F.collect_list("position").over(around))
     return (
-        occurrences.withColumn("nearby", F.collect_list("position").over(around))
-        .join(broadcast_if_small(prefix), "shingle")
+        look_up(surrounded, prefix, ["shingle"], _DOCUMENT)
         .where(F.col("n_words") - width + 1 >= needed)
         .select(*_DOCUMENT, "serial", F.explode(F.filter(starts, spans_enough)).alias("start"))
     )
@@ -187,7 +187,7 @@ def _candidates(occurrences: DataFrame, prefix: DataFrame, longest: int) -> Data
 
 def _verified(candidates: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
     """Count, on the words themselves, how much of its passage each candidate window holds."""
-    windows = candidates.join(probes, "serial").groupBy(*_DOCUMENT)
+    windows = join_salted(candidates, probes, ["serial"], _DOCUMENT).groupBy(*_DOCUMENT)
     windows = windows.agg(F.collect_set(F.struct("start", "passage", "width", "size", "needed")).alias("windows"))
     suspects = join_null_safe(texts, broadcast_if_small(candidates.select(*_DOCUMENT).distinct()), _DOCUMENT, "semi")
     verbatim = F.col("window") == F.col("words")

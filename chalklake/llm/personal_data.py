@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from chalklake.execution import materialize
 from chalklake.llm.entities import HINT, find_mentions
-from chalklake.llm.grouping import with_serials
+from chalklake.llm.grouping import join_salted, with_serials
 from chalklake.llm.surrogates import in_format_of, propose
 
 _ENTITY = ["kind", "value"]
@@ -54,7 +54,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     affected = with_serials(hinted.withColumn("mentions", mentions_in("text")))
     mentions = affected.select("serial", F.inline("mentions"))
     replacements = (
-        mentions.join(assign_surrogates(mentions, key), _ENTITY)
+        join_salted(mentions, assign_surrogates(mentions, key), _ENTITY, ["serial"])
         .groupBy("serial")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("replacements"))
     )
