@@ -28,6 +28,7 @@ MEASUREMENTS = {
     "n_upper_words": "words whose letters are all capitals",
     "n_bullet_lines": "lines that start with a bullet",
     "n_ellipsis_lines": "lines that end in an ellipsis",
+    "n_doubled_words": "words that equal the word before them",
 }
 
 # When each rule fails. A rule's place here is its bit in stored ledgers, so new rules go at the end.
@@ -42,6 +43,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "repeated_lines": lambda text: 100 * text.n_dup_lines > 30 * text.n_lines,
     "bullet_list": lambda text: 100 * text.n_bullet_lines > 90 * text.n_lines,
     "teasers": lambda text: 100 * text.n_ellipsis_lines > 30 * text.n_lines,
+    "stuttering": lambda text: 100 * text.n_doubled_words > 35 * text.n_words,
 }
 
 _REPEAT_WINDOW = 5
@@ -67,12 +69,12 @@ class Policy:
 
 BASE = Policy("base-1", ("fragment", "repetitive"))
 STANDARD = Policy(
-    "standard-1",
-    hard=(*BASE.hard, "symbol_heavy", "few_letters", "shouting", "odd_word_length"),
+    "standard-2",
+    hard=(*BASE.hard, "symbol_heavy", "few_letters", "shouting", "odd_word_length", "stuttering"),
     soft=("short", "repeated_lines", "bullet_list", "teasers"),
     tolerated=1,
 )
-STRICT = Policy("strict-1", (*STANDARD.hard, *STANDARD.soft))
+STRICT = Policy("strict-2", (*STANDARD.hard, *STANDARD.soft))
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
@@ -150,10 +152,17 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "n_upper_words": total(words, pc.utf8_is_upper(words.distinct)),
         "n_bullet_lines": total(lines, pc.match_substring_regex(trimmed, "^[-*•‣◦▪·]")),
         "n_ellipsis_lines": total(lines, pc.or_(pc.ends_with(trimmed, "..."), pc.ends_with(trimmed, "…"))),
+        "n_doubled_words": words.sum_per_text(_doubled(words)),
     }
     return pa.StructArray.from_arrays([columns[name] for name in MEASUREMENTS], list(MEASUREMENTS))
 
 
+def _doubled(words: Words) -> np.ndarray:
+    doubled = words.codes == np.roll(words.codes, 1)
+    doubled[words.bounds[:-1][words.counts() > 0]] = False
+    return doubled
+
+
 def _in_repeated_window(words: Words) -> np.ndarray:
     starts = window_starts(words, _REPEAT_WINDOW)
     # With the number of its text added, a window equals only windows of the same text.

@@ -54,6 +54,16 @@ def test_each_rule_has_its_own_bit(ledger):
     assert [failures[doc_id] for doc_id in range(len(SPOILED) + 1)] == [*(quality.mask_of([r]) for r in SPOILED), 0]
 
 
+def test_stuttering_is_rejected_though_no_run_of_five_repeats(spark):
+    # The last word of each text is the first of the next, which must not count as doubled.
+    stutter = " ".join(word for word in prose(8, 30).split() for _ in range(2))
+    texts = [f"so {stutter} so", None, f"so that that {prose(9, 60)} so", "so"]
+    docs = documents(spark, enumerate(texts)).coalesce(1).sortWithinPartitions("doc_id")
+    judged = quality.apply_policy(quality.build_ledger(docs))
+    expected = [(0, 30, 0, False), (1, 0, 0, False), (2, 1, 0, True), (3, 0, 0, False)]
+    assert_same_rows(judged.select("doc_id", "n_doubled_words", "n_repeat_words", "kept"), expected)
+
+
 def test_policies_judge_the_same_ledger_differently(ledger):
     def kept(policy):
         return sorted(row.doc_id for row in quality.apply_policy(ledger, policy).where("kept").collect())
