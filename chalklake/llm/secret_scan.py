@@ -47,7 +47,10 @@ _PRIVATE_KEY = rf"-----BEGIN {_KEY_LINE}(?:[A-Za-z0-9+/=\s]*+-----END {_KEY_LINE
 _LONG_TOKEN = rf"(?={_TOKEN}{{16}})(?![A-Z]?[a-z]++(?!{_TOKEN})){_TOKEN}++(?:==?(?![^\s\"',;]))?"
 _CREDENTIAL_NAME = r"(?i:key|passwd|password|pwd|secret|token)"
 _ASSIGNED = rf"(?<=[=:\"']|[=:] )(?<={_CREDENTIAL_NAME}[\"']? ?[=:] ?[\"']?)[^\s\"',;]{{8,}}+"
-CANDIDATE = rf"(?<!{_TOKEN})(?:{_PRIVATE_KEY}|{_ASSIGNED}|{_LONG_TOKEN})"
+_URL_USER = r"://[^\s:/@]{0,32}:"
+_URL_PASSWORD = rf"(?<=:)(?<={_URL_USER})[^\s/@]++(?=@)"
+_WEB_TOKEN = rf"eyJ{_TOKEN}{{8,}}+(?:\.{_TOKEN}++){{2}}"
+CANDIDATE = rf"(?<!{_TOKEN})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED}|{_WEB_TOKEN}|{_LONG_TOKEN})"
 
 
 class Forest(NamedTuple):
@@ -117,6 +120,8 @@ def redact_secrets(docs: DataFrame, forest: Forest, path: str = "source", thresh
 def finding_features(path: Column, before: Column, value: Column, after: Column) -> Column:
     """The array of numbers that the forest judges a finding by."""
     length = F.greatest(F.length(value), F.lit(1))
+    # Standing after the user name of a URL says of a value what the word would.
+    before = F.regexp_replace(before, rf"{_URL_USER}\z", " password:")
 
     def per_character(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
