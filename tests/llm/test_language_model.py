@@ -1,6 +1,7 @@
 """Lattice sums against listing every segmentation, and document scores against a plain count."""
 
 import math
+import struct
 import zlib
 from collections import Counter
 from random import Random
@@ -49,6 +50,20 @@ def test_the_lattice_sums_every_segmentation(vocabulary):
     assert np.allclose(lattice.expected_counts(pa.array(WORDS), np.arange(1, 7)), uses)
 
 
+def test_a_unigram_model_weighs_segmentations_by_its_own_scores(tmp_path):
+    def entry(piece, probability, kind=1):
+        """One piece of a SentencePiece model file, in protocol buffer encoding. Kind 2 is the unknown piece."""
+        spelling, score = piece.encode(), struct.pack("<f", math.log(probability))
+        fields = bytes([0x0A, len(spelling), *spelling, 0x15, *score, 0x18, kind])
+        return bytes([0x0A, len(fields), *fields])
+
+    pieces = {"▁": 0.1, "a": 0.2, "b": 0.3, "▁a": 0.15, "ab": 0.25, "z": 1e-12}
+    model = tmp_path / "unigram.model"
+    model.write_bytes(entry("<unk>", 1, kind=2) + b"".join(entry(*piece) for piece in pieces.items()))
+    (marginal,) = Lattice(read_vocabulary(str(model))).log_marginals(pa.array(["ab"]))
+    assert math.exp(marginal) == pytest.approx(0.1 * 0.2 * 0.3 + 0.15 * 0.3 + 0.1 * 0.25)
+
+
 @pytest.mark.parametrize("common_words", [0, 5, 100_000])
 def test_scores_are_the_sums_over_all_words(spark, vocabulary, common_words):
     random = Random(0)
