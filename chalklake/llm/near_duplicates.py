@@ -131,7 +131,8 @@ def _without_loners(texts: DataFrame, minhash: MinHash) -> DataFrame:
         return pa.array([shingles.view("int64") for shingles in minhash.shingle_sets(batch)], pa.list_(pa.int64()))
 
     sets = texts.select("serial", shingles_of("text").alias("shingles"))
-    held = sets.select("serial", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    # Before a plain explode Spark would filter out empty sets, and compute each set twice, in two Python workers.
+    held = sets.withColumn("size", F.size("shingles").cast("long")).withColumn("shingle", F.explode_outer("shingles"))
     holders = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("serial").alias("serial"), F.min("size").alias("size")
     )

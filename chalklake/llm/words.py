@@ -47,7 +47,14 @@ def chunk_ranges(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sl
     """Runs of whole texts, each of at most `chunk_bytes` plus its last text."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // chunk_bytes, prepend=-1)).tolist()
-    return (slice(*ends) for ends in pairwise([*cuts, len(texts)]))
+    yield from (slice(*ends) for ends in pairwise([*cuts, len(texts)]))
+    _release_unused_memory()
+
+
+def _release_unused_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. A worker outlives its task, and would else stay at its peak size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def in_chunks(

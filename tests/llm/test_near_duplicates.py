@@ -1,9 +1,11 @@
 """Near-duplicate groups against the exact similarity of all pairs."""
 
+import re
 from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from chalklake.llm import grouping, near_duplicates, queries
 from chalklake.llm.components import star_components
@@ -11,6 +13,7 @@ from chalklake.llm.minhash import MinHash
 from chalklake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents, edited, lower, prose, words
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.plans import physical_plan
 
 
 def shingles(text):
@@ -63,6 +66,18 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_same_rows(kept, {row for row in rows_of(docs) if row[:2] not in gone})
 
 
+def test_no_task_needs_a_second_python_worker(spark, monkeypatch):
+    steps, write = [], DataFrame.write.fget
+
+    def recorded(df):
+        steps.append(re.findall(r"(?:ArrowEvalPython|InArrow) .{0,30}", physical_plan(df)))
+        return write(df)
+
+    monkeypatch.setattr(DataFrame, "write", property(recorded))
+    near_duplicate_groups(documents(spark, ODD_ROWS))
+    assert any(steps) and not [python for python in steps if len(python) > 1]
+
+
 def test_stars_find_the_least_node_of_a_shuffled_chain_and_a_hub(spark):
     chain = Random(0).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), *((500, node) for node in range(100, 300)), (7, 7), (None, 900), (901, 901)]
