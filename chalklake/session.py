@@ -32,6 +32,10 @@ _SETTINGS = {
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
+    # A batch run wants throughput from its collector rather than short pauses.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=256m",
+    # Every sort and aggregate of a task clears a whole page before its first row, by default up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # Facts and sheets compress about twentyfold, so even a file or shuffle of 2 MB is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
