@@ -41,16 +41,27 @@ DICTIONARY = """
 # How the keys of well-known issuers start.
 ISSUER_PREFIXES = r"-----BEGIN|A[KS]IA[A-Z0-9]{16}$|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|hf_|[rs]k_live_|sk-|xox[abp]-"
 
+# A private key runs to its last line, also within a string literal. One that was cut off ends where its Base64 does.
+_KEY_LINE = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADER = r"(?:Charset|Comment|DEK-Info|Proc-Type|Version): (?:(?!-----)[^\r\n\\])*+"
+_BASE64 = "[A-Za-z0-9+/=]"
+_BREAK = r"(?:\s|\\++[rn])"
+_WHOLE_BODY = rf"(?:{_BREAK}|{_KEY_HEADER}|{_BASE64}++|[\"']|\\++)*+-----END {_KEY_LINE}"
+_CUT_BODY = rf"(?:{_BREAK}++(?:{_KEY_HEADER}|{_BASE64}{{32,}}+))*+"
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LINE}(?:{_WHOLE_BODY}|{_CUT_BODY})"
+
+# The first look behind is a quick test that spares most words the second.
+_CREDENTIAL_NAME = r"(?i:key|passwd|password|pwd|secret|token)"
+_ASSIGNS = r"[\"']?[ \t]{0,24}(?::=|=>|[=:])[ \t]{0,4}[\"']?"
+_VALUE = r"(?<=\")[^\s\"]{8,}+(?=\")|(?<=')[^\s']{8,}+(?=')|(?![=>])[^\s\"',;]{8,}+"
+_ASSIGNED = rf"(?<=[\"']|[=:>][ \t]{{0,4}})(?<={_CREDENTIAL_NAME}{_ASSIGNS})(?!{_BREAK}*+-----BEGIN )(?:{_VALUE})"
+
 _TOKEN = "[A-Za-z0-9_+/-]"
-_KEY_LINE = "[A-Z ]{0,20}PRIVATE KEY-----"
-_PRIVATE_KEY = rf"-----BEGIN {_KEY_LINE}(?:[A-Za-z0-9+/=\s]*+-----END {_KEY_LINE})?"
 _LONG_TOKEN = rf"(?={_TOKEN}{{16}})(?![A-Z]?[a-z]++(?!{_TOKEN})){_TOKEN}++(?:==?(?![^\s\"',;]))?"
-_CREDENTIAL_NAME = r"(?i:key|passwd|password|pwd|secret|token)"
-_ASSIGNED = rf"(?<=[=:\"']|[=:] )(?<={_CREDENTIAL_NAME}[\"']? ?[=:] ?[\"']?)[^\s\"',;]{{8,}}+"
 _URL_USER = r"://[^\s:/@]{0,32}:"
 _URL_PASSWORD = rf"(?<=:)(?<={_URL_USER})[^\s/@]++(?=@)"
 _WEB_TOKEN = rf"eyJ{_TOKEN}{{8,}}+(?:\.{_TOKEN}++){{2}}"
-CANDIDATE = rf"(?<!{_TOKEN})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED}|{_WEB_TOKEN}|{_LONG_TOKEN})"
+CANDIDATE = rf"{_PRIVATE_KEY}|(?<!{_TOKEN})(?:{_URL_PASSWORD}|{_ASSIGNED}|{_WEB_TOKEN}|{_LONG_TOKEN})"
 
 
 class Forest(NamedTuple):
@@ -120,8 +131,9 @@ def redact_secrets(docs: DataFrame, forest: Forest, path: str = "source", thresh
 def finding_features(path: Column, before: Column, value: Column, after: Column) -> Column:
     """The array of numbers that the forest judges a finding by."""
     length = F.greatest(F.length(value), F.lit(1))
-    # Standing after the user name of a URL says of a value what the word would.
-    before = F.regexp_replace(before, rf"{_URL_USER}\z", " password:")
+    # Standing after the user name of a URL, or in a basic authorization, says of a value what the word would.
+    before = F.regexp_replace(before, rf"(?:{_URL_USER}|(?i:authorization\W{{1,4}}basic ))\z", " password:")
+    before = F.regexp_replace(F.regexp_replace(before, ":=|=>", "="), r"[ \t]+", " ")
 
     def per_character(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
