@@ -1,6 +1,7 @@
 """Mentions of personal data in one text."""
 
 from collections.abc import Iterator
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import regex
@@ -28,8 +29,11 @@ TITLES = {
     "given": "Dr Prof".split(),
 }
 
+# Words that open a family name.
+PARTICLES = "bin, binti, da, de, de la, del, della, di, du, van, van den, van der, von".split(", ")
+
 NAME_KINDS = ("female", "male", "given", "family")
-DIGIT_KINDS = ("card", "ssn", "phone")
+NUMBER_KINDS = ("card", "iban", "ssn", "phone")
 
 _CARD_NETWORK_DIGITS = "23456"
 _IMPERSONAL_ADDRESSES = ("0.0.0.0", "127.0.0.1", "255.255.255.0", "255.255.255.255")
@@ -38,24 +42,32 @@ _TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title i
 
 _ALNUM = r"\p{L}\p{N}"
 _NAME = r"(?:O'|Mc)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
-_EMAIL = rf"(?<email>[{_ALNUM}][{_ALNUM}._%+-]{{0,63}}+@(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}+)"
+_MAILBOX = rf"(?:[Oo]')?[{_ALNUM}][{_ALNUM}._%+-]{{0,63}}+"
+_EMAIL = rf"(?<email>{_MAILBOX}@(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}+)"
+_IBAN = r"(?<iban>[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: [0-9]{4}){2,6}(?: [0-9]{1,3})?))"
+_IPV6 = r"(?i:(?<ipv6>(?:[23][0-9a-f]|f[cde])[0-9a-f]{2}(?:::?[0-9a-f]{1,4}+){2,7}+)(?![.:][0-9a-f]))"
 _NUMBERS = (
     r"(?<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})",
     r"(?<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})",
     r"(?<![0-9]\.)(?<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.[0-9])",
     r"(?:\+[0-9]{1,3}[ .-]?)?(?<phone>(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})",
-    r"\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(?<dialled>[0-9](?:[ .-]?[0-9]){7,11})",
+    r"\+(?:[0-9]{1,3}(?: ?\(0\) ?|[ .-])|[17]|[0-9]{2})(?<phone>[0-9](?:[ .-]?[0-9]){7,11})",
 )
-_TITLED = rf"(?<title>{'|'.join(_TITLE_GENDERS)})\.? (?:(?<given>{_NAME}) )?"
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLED}|(?<listed>{'|'.join(_GENDERS)}) )(?<family>{_NAME})"
+_LISTED = rf"(?<given>{'|'.join(_GENDERS)})"
+_TITLED = rf"(?<title>{'|'.join(_TITLE_GENDERS)})\.?(?: (?<given>{_NAME})(?= \p{{Lu}}))?"
+_MIDDLE = rf"{_LISTED}|\p{{Lu}}\.|(?<family>\p{{Lu}}\p{{Ll}}+(?:вич|вна))"
+_PARTICLE = rf"(?:(?:{'|'.join(PARTICLES)}) )?"
+_GOES_ON = rf"\.? {_PARTICLE}\p{{Lu}}"
+_PERSON = rf"(?={_NAME}{_GOES_ON})(?:{_TITLED}|{_LISTED}) (?:(?:{_MIDDLE}) ){{0,3}}{_PARTICLE}(?<family>{_NAME})"
 
 # A text without a match of this has no mention. It needs no backtracking, so RE2 tests it in one quick pass.
 HINT = (
-    r"[^ ]@|[0-9](?:[ .()-]{0,2}[0-9]){7}|(?:\.[0-9]+){3}"
-    rf"|(?:{'|'.join(_TITLE_GENDERS | _GENDERS)})\.? \p{{Lu}}"
+    r"[^ ]@|[0-9](?:[ .()-]{0,2}[0-9]){7}|(?:\.[0-9]+){3}|[A-Z]{2}[0-9]{2}[A-Z0-9]|[0-9a-fA-F]::?[0-9a-fA-F]+:"
+    rf"|(?:{'|'.join(_TITLE_GENDERS | _GENDERS)}){_GOES_ON}"
 )
 
-_MENTION = regex.compile(rf"(?<![{_ALNUM}])(?:{_EMAIL}|(?=[0-9+(])(?:{'|'.join(_NUMBERS)})|{_PERSON})(?![{_ALNUM}])")
+_ANY_KIND = rf"{_EMAIL}|(?=[0-9+(])(?:{'|'.join(_NUMBERS)})|{_IBAN}|{_IPV6}|{_PERSON}"
+_MENTION = regex.compile(rf"(?<![{_ALNUM}])(?:{_ANY_KIND})(?![{_ALNUM}])")
 _LONE_NAME = regex.compile(rf"(?<![{_ALNUM}]){_NAME}(?![{_ALNUM}])")
 
 
@@ -71,8 +83,9 @@ class Mention(NamedTuple):
 def find_mentions(text: str) -> list[Mention]:
     """All mentions, in order and without overlaps.
 
-    A person is a listed given name or a title before a capitalised name. Either part of such a name is
-    then a mention wherever else the text has it.
+    A person is a listed given name or a title before a capitalised name. Further listed names, patronymics,
+    initials and a particle may stand between; the last two are no mentions. Every other part of such a name
+    is then a mention wherever else the text has it.
     """
     found = [mention for match in _MENTION.finditer(text) for mention in _mentions_of(match) if _is_valid(mention)]
     kinds = {mention.value: mention.kind for mention in found if mention.kind in NAME_KINDS}
@@ -88,18 +101,37 @@ def luhn_remainder(digits: str) -> int:
     return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10
 
 
+def iban_remainder(iban: str) -> int:
+    """1 for an account number whose check digits are right."""
+    return int("".join(str(int(char, 36)) for char in iban[4:] + iban[:4])) % 97
+
+
 def _mentions_of(match: "regex.Match") -> Iterator[Mention]:
-    for group, written in match.groupdict().items():
-        if written is None or group == "title":
-            continue
-        kind = "phone" if group == "dialled" else group
-        if group in ("given", "listed"):
-            kind = _GENDERS.get(written) or _TITLE_GENDERS[match["title"]]
-        value = "".join(filter(str.isdigit, written)) if kind in DIGIT_KINDS else written
-        yield Mention(*match.span(group), kind, value.lower() if kind == "email" else value)
+    spans = ((*span, group) for group in _MENTION.groupindex if group != "title" for span in match.spans(group))
+    for start, end, group in sorted(spans):
+        written = match.string[start:end]
+        kind = (_GENDERS.get(written) or _TITLE_GENDERS[match["title"]]) if group == "given" else group
+        yield Mention(start, end, kind, _unformatted(kind, written))
+
+
+def _unformatted(kind: str, written: str) -> str:
+    """The one spelling of an entity. It is empty for what only looks like an IPv6 address."""
+    if kind == "ipv6":
+        try:
+            return IPv6Address(written).compressed
+        except AddressValueError:
+            return ""
+    if kind in NUMBER_KINDS:
+        return "".join(filter(str.isalnum, written))
+    return written.lower() if kind == "email" else written
 
 
 def _is_valid(mention: Mention) -> bool:
+    value = mention.value
     if mention.kind == "ip":
-        return mention.value not in _IMPERSONAL_ADDRESSES and max(map(int, mention.value.split("."))) < 256
-    return mention.kind != "card" or (mention.value[0] in _CARD_NETWORK_DIGITS and luhn_remainder(mention.value) == 0)
+        return value not in _IMPERSONAL_ADDRESSES and max(map(int, value.split("."))) < 256
+    if mention.kind == "card":
+        return value[0] in _CARD_NETWORK_DIGITS and luhn_remainder(value) == 0
+    if mention.kind == "iban":
+        return iban_remainder(value) == 1
+    return bool(value)

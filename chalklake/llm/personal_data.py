@@ -1,6 +1,6 @@
 """Replacing personal data by surrogates, so that texts stay natural and still tell people apart.
 
-E-mail addresses, phone, card and social security numbers, IPv4 addresses and names are replaced. One entity
+E-mail and IP addresses, phone, card, bank account and social security numbers, and names are replaced. One entity
 has one surrogate throughout the corpus, however it is formatted, and two entities never share one.
 """
 

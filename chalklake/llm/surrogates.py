@@ -2,12 +2,13 @@
 
 import hashlib
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
 from itertools import count
 
-from chalklake.llm.entities import DIGIT_KINDS, GIVEN_NAMES, luhn_remainder
+from chalklake.llm.entities import GIVEN_NAMES, NUMBER_KINDS, iban_remainder, luhn_remainder
 
 # After each so many collisions a surrogate grows, so that a crowded format cannot run out.
 ATTEMPTS_PER_LENGTH = 4
@@ -23,12 +24,15 @@ _CLASSES = (
     "βγδζθκλμνξπρστφχψ",
 )
 
-# Endings of family names that tell a gender.
-_GENDERED_ENDINGS = "dóttir ova ová ska ski son ая ев ева ий ин ина ов ова ας ης ος ου".split()
+# Endings of family names and patronymics that tell a gender.
+_GENDERED_ENDINGS = "dóttir ova ová ska ski son ая ев ева евич евна ий ин ина ов ова ович овна ας ης ος ου".split()
 
 # The octets that are written with one, two and three digits.
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
 
+# A group of an IPv6 address without its leading zeros. These are the same however the address is written.
+_HEX_GROUP = re.compile("[1-9a-f][0-9a-f]*", re.IGNORECASE)
+
 
 class _Draws:
     """Choices that follow from a secret key and a label, and tell nothing of the label without the key."""
@@ -47,13 +51,19 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind == "email":
         local, domain = value.split("@")
         domain, top_level = domain.rsplit(".", 1)
-        return f"{_scrambled(local + '0' * growth, draws)}@{_scrambled(domain, draws)}.{top_level}"
+        *prefix, local = local.rpartition("'")
+        return f"{''.join(prefix)}{_scrambled(local + '0' * growth, draws)}@{_scrambled(domain, draws)}.{top_level}"
     if kind == "ip":
         return ".".join(str(draws.choice(range(256) if growth else _OCTETS[len(part)])) for part in value.split("."))
+    if kind == "ipv6":
+        return value[:4] + _HEX_GROUP.sub(lambda group: _hex_number(4 if growth else len(group[0]), draws), value[4:])
+    if kind == "iban":
+        country, account = value[:2], _scrambled(value[4:], draws)
+        return f"{country}{98 - iban_remainder(country + '00' + account):02}{account}"
     if kind == "card":
         body = value[0] + _scrambled(value[1:-1], draws)
         return body + str(-luhn_remainder(body + "0") % 10)
-    if kind in DIGIT_KINDS:
+    if kind in NUMBER_KINDS:
         return draws.choice("2345678") + _scrambled(value[1:] + "0" * (growth // ATTEMPTS_PER_LENGTH), draws)
     if names := GIVEN_NAMES.get((kind, _script(value[0]))):
         if value in names and not attempt:
@@ -68,15 +78,22 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 def in_format_of(written: str, kind: str, surrogate: str) -> str:
     """The surrogate, punctuated and capitalised as the mention that it replaces was written."""
-    if kind in DIGIT_KINDS:
+    if kind in NUMBER_KINDS:
         digits = iter(surrogate)
-        return "".join(next(digits) if char.isdigit() else char for char in written) + "".join(digits)
+        return "".join(next(digits) if char.isalnum() else char for char in written) + "".join(digits)
+    if kind == "ipv6":
+        groups = iter(_HEX_GROUP.findall(surrogate.upper() if written.isupper() else surrogate))
+        return _HEX_GROUP.sub(lambda _: next(groups), written)
     if kind == "email":
         pattern = written.ljust(len(surrogate))
         return "".join(new.upper() if old.isupper() else new for old, new in zip(pattern, surrogate))
     return surrogate
 
 
+def _hex_number(digits: int, draws: _Draws) -> str:
+    return f"{draws.choice(range(16 ** (digits - 1), 16**digits)):x}"
+
+
 def _script(char: str) -> str:
     return unicodedata.name(char, "?").split()[0]
 

@@ -1,6 +1,7 @@
 """Surrogates keep kind, format, gender, script and who is who. All people, addresses and numbers are made up."""
 
 import re
+from ipaddress import IPv6Address
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,10 +21,13 @@ TEXTS = [
     "Call +1 (511) 555-6887 or 511.555.6887, not +44 20 7946 0958.",
     "Jo.Doe7@mail.example.com, jo.doe7@mail.example.com",
     "4111 1111 1111 1111 from 203.0.113.7 as 078-05-1120",
+    "Pay to GB82 WEST 1234 5698 7654 32, or GB82WEST12345698765432, not BE68 5390 0754 7034 BIC unknown.",
+    "Write to o'brien@example.org or ring +44 (0)20 7946 0958.",
 ]
 HARMLESS = [
     "Order 4111111111111112 or 9000000000000001 of version 1.2.3.4.5 or 300.1.1.1",
     "Maria saw New York on 2025-03-01 at 127.0.0.1",
+    "Part GB83 WEST 1234 5698 7654 32 was logged at 2025:03:01 by face::add::bee",
 ]
 
 
@@ -56,6 +60,32 @@ def test_names_keep_their_script(replaced):
     assert re.fullmatch(r"[一-鿿]{2}@[a-z]{4}\.cn", propose(KEY, "email", "小明@mail.cn", 0))
 
 
+def test_no_part_of_a_longer_name_is_left(spark):
+    names = {
+        "Mary Jane Watson left.": ("{} {} {} left.", ["female", "female", "family"]),
+        "Ask John F. Okafor": ("Ask {} F. {}", ["male", "family"]),
+        "Dr. Hans von Taub": ("Dr. {} von {}", ["male", "family"]),
+        "Mr. van der Berg": ("Mr. van der {}", ["family"]),
+        "Señor Ibarra de Madrid": ("Señor {} de Madrid", ["family"]),
+        "Анна Сергеевна Иванова": ("{} {} {}", ["female", "family", "family"]),
+    }
+    rows = sorted(replace_personal_data(documents(spark, enumerate(names)), KEY).collect())
+    for row, (template, kinds) in zip(rows, names.values(), strict=True):
+        assert [span.kind for span in row.surrogates] == kinds
+        assert row.text == template.format(*surrogates(row))
+        assert not re.search("Watson|Okafor|Taub|Berg|Ibarra|Серге|Иванов", row.text)
+    assert re.fullmatch(r"\w+ \w+евна \w+ова", rows[-1].text)
+
+
+def test_an_ipv6_address_has_one_surrogate_however_it_is_written(spark):
+    written = ["2001:db8:85a3::8a2e:370:7334", "2001:0DB8:85A3:0000:0000:8A2E:0370:7334", "fd12:abcd::a"]
+    rows = sorted(replace_personal_data(documents(spark, enumerate(written)), KEY).collect())
+    short, full, other = (IPv6Address(row.text) for row in rows)
+    assert short == full != other and not {short, other} & set(map(IPv6Address, written))
+    assert [row.text for row in rows[:2]] == [short.compressed, short.exploded.upper()]
+    assert [len(row.text) for row in rows] == list(map(len, written))
+
+
 def test_numbers_and_addresses_keep_their_format_and_validity(replaced):
     assert [shape(row.text) for row in replaced[2:]] == list(map(shape, TEXTS[2:]))
     for row, text in zip(replaced[2:], TEXTS[2:]):
@@ -64,6 +94,7 @@ def test_numbers_and_addresses_keep_their_format_and_validity(replaced):
         assert not {mention.value for mention in before} & {mention.value for mention in after}
         assert len({mention.value for mention in after}) == len({mention.value for mention in before})
     assert luhn_remainder(surrogates(replaced[4])[0].replace(" ", "")) == 0
+    assert [[span.kind for span in row.surrogates] for row in replaced[5:]] == [["iban"] * 3, ["email", "phone"]]
 
 
 def test_the_key_decides():
