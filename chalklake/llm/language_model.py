@@ -21,7 +21,7 @@ from chalklake.llm.grouping import with_serials
 from chalklake.llm.lattice import Lattice, Vocabulary
 from chalklake.llm.words import bounds_of, in_chunks, split_words
 
-# At most this many frequent words, each of at most this many bytes, are sent to every task.
+# At most this many frequent words are sent to every task, within an allowance of this many bytes for each.
 COMMON_WORDS = 1 << 18
 _COMMON_WORD_BYTES = 64
 
@@ -132,16 +132,21 @@ def _word_values(words: DataFrame, vocabulary: Vocabulary, totals: _Totals) -> D
     )
 
 
-def _most_common(values: DataFrame, limit: int) -> pa.RecordBatch:
-    """The values of the short words above the lowest frequency that leaves at most `limit` of them."""
-    short = values.where(F.octet_length("word") <= _COMMON_WORD_BYTES).withColumn("tier", F.floor(4 * F.log2("seen")))
-    taken, cutoff = 0, -1
-    for tier, count in sorted(short.groupBy("tier").count().collect(), reverse=True):
-        taken += count
-        if taken > limit:
+def most_common(values: DataFrame, limit: int) -> pa.RecordBatch:
+    """The rows of the most often `seen` words: as many frequency tiers as fit into `limit` words and their allowance.
+
+    The allowance is pooled, so a frequent word is taken even if it is long. Many words, or many bytes of words,
+    are then about as frequent as any that is left out, and it cannot be a large share of the corpus.
+    """
+    tiered = values.withColumn("tier", F.floor(4 * F.log2("seen")))
+    tiers = tiered.groupBy("tier").agg(F.count("*"), F.sum(F.octet_length("word")))
+    words_left, bytes_left, cutoff = limit, limit * _COMMON_WORD_BYTES, -1
+    for tier, count, size in sorted(tiers.collect(), reverse=True):
+        words_left, bytes_left = words_left - count, bytes_left - size
+        if min(words_left, bytes_left) < 0:
             cutoff = tier
             break
-    common = short.where(F.col("tier") > cutoff).select("word", *_SUMS).toArrow()
+    common = tiered.where(F.col("tier") > cutoff).drop("seen", "tier").toArrow()
     return pa.record_batch([column.combine_chunks() for column in common.columns], common.column_names)
 
 
@@ -151,7 +156,7 @@ def _sum_over_words(texts: DataFrame, values: DataFrame, common_words: int) -> D
     Common words are looked up where the text is read. Only the rest are joined to the table of all
     words, which keeps that shuffle small and free of hot keys.
     """
-    common = texts.sparkSession.sparkContext.broadcast(_most_common(values, common_words))
+    common = texts.sparkSession.sparkContext.broadcast(most_common(values, common_words))
 
     def add_common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [np.append(common.value[name].to_numpy(), 0) for name in _SUMS]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chalklake.execution import materialize
 from chalklake.llm import near_duplicates
 from chalklake.llm.grouping import hot_keys, join_salted
+from chalklake.llm.language_model import most_common
 from tests.llm.corpus import documents, prose
 from tests.support.compare import assert_same_rows
 from tests.support.plans import settings
@@ -58,3 +59,10 @@ def test_a_crowd_of_near_copies_is_verified_in_many_tasks(spark, monkeypatch):
     groups = near_duplicates.near_duplicate_groups(crowd)
     assert_same_rows(groups.groupBy("component_id").count(), [(0, 400)])
     assert shares[0] < 0.2
+
+
+@pytest.mark.parametrize("rest", [[(f"w{number}", 2) for number in range(500)], [("y" * 10_000, 2)]])
+def test_a_long_frequent_word_stays_out_of_the_join_and_the_broadcast_stays_bounded(spark, rest):
+    frequent = [("the", 3000), ("=" * 200, 2000)]
+    common = most_common(spark.createDataFrame(frequent + rest, ["word", "seen"]), limit=100)
+    assert set(common["word"].to_pylist()) == {word for word, _ in frequent}
