@@ -9,8 +9,12 @@ from chalklake.llm.expressions import let
 def violations(value: Column, schema: Column) -> Column:
     """What is wrong with a value, as an array of texts like `$.city: required`.
 
-    Understands `type`, `enum`, `minimum`, `maximum`, `minLength`, `maxLength`, `required`, `properties`,
-    `additionalProperties` and `items`, at any depth. Other keywords are ignored, as is a null schema.
+    Understands `type`, `enum`, `const`, inclusive and exclusive bounds on numbers, bounds on the length of texts
+    and arrays, `required`, `properties`, `additionalProperties`, `items`, `allOf` and `anyOf`, at any depth.
+    Other keywords are ignored, as is a null schema.
+
+    Of the branches of an `anyOf`, the one that admits the value's type is applied. With none the value is
+    `not allowed`, and with several it passes, so that a valid value is never reported.
     """
 
     def descend(state: Column, _: Column) -> Column:
@@ -40,6 +44,17 @@ def _fields(node: Column) -> Column:
     return F.try_variant_get(node.value, "$", "map<string, variant>")
 
 
+def _elements(node: Column) -> Column:
+    return F.try_variant_get(node.value, "$", "array<variant>")
+
+
+def _admits(schema: Column, kind: Column) -> Column:
+    """Whether a schema allows values of this type. One without a `type` allows all."""
+    one, several = (F.try_variant_get(schema, "$.type", form) for form in ("string", "array<string>"))
+    names = F.when(kind == "integer", F.lit(["integer", "number"])).otherwise(F.array(kind))
+    return F.coalesce(F.arrays_overlap(F.coalesce(several, F.array(one)), names), F.lit(True))
+
+
 def _type_of(json: Column) -> Column:
     first = F.left(json, F.lit(1))
     return (
@@ -55,7 +70,6 @@ def _type_of(json: Column) -> Column:
 
 def _own_violations(node: Column) -> Column:
     json = F.to_json(node.value)
-    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
     choices = F.transform(_keyword(node, "enum", "array<variant>"), lambda choice: F.to_json(choice))
     missing = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_fields(node)))
 
@@ -63,14 +77,21 @@ def _own_violations(node: Column) -> Column:
         # Only numbers are cast, since a cast that fails costs an exception.
         number = F.when(kind.isin("integer", "number"), json.try_cast("double"))
         length = F.when(kind == "string", F.length(node.value.cast("string")))
+        size = F.when(kind == "array", F.size(_elements(node)))
         broken = {
             "not allowed": F.to_json(node.schema) == "false",
-            "type": ~(F.array_contains(allowed, kind) | (kind == "integer") & F.array_contains(allowed, "number")),
+            "type": ~_admits(node.schema, kind),
             "enum": ~F.array_contains(choices, json),
+            "const": F.to_json(_keyword(node, "const", "variant")) != json,
             "minimum": number < _keyword(node, "minimum", "double"),
             "maximum": number > _keyword(node, "maximum", "double"),
+            # Older drafts give these two as flags. Read as text, a flag is not taken for the number 0 or 1.
+            "exclusiveMinimum": number <= _keyword(node, "exclusiveMinimum", "string").try_cast("double"),
+            "exclusiveMaximum": number >= _keyword(node, "exclusiveMaximum", "string").try_cast("double"),
             "minLength": length < _keyword(node, "minLength", "long"),
             "maxLength": length > _keyword(node, "maxLength", "long"),
+            "minItems": size < _keyword(node, "minItems", "long"),
+            "maxItems": size > _keyword(node, "maxItems", "long"),
         }
         return F.array(*(F.when(fails, F.concat(node.path, F.lit(f": {name}"))) for name, fails in broken.items()))
 
@@ -79,7 +100,7 @@ def _own_violations(node: Column) -> Column:
 
 
 def _children(node: Column) -> Column:
-    """The fields or elements of a value, each with the schema that applies to it, where one does."""
+    """A value's fields or elements, each with the schema that applies to it, and the value with further schemas."""
 
     def of_field(field: Column) -> Column:
         listed = F.try_element_at(_keyword(node, "properties", "map<string, variant>"), field.key)
@@ -89,6 +110,17 @@ def _children(node: Column) -> Column:
     def of_element(element: Column, at: Column) -> Column:
         return _node(F.format_string("%s[%d]", node.path, at), element, _keyword(node, "items", "variant"))
 
-    fields = F.transform(F.map_entries(_fields(node)), of_field)
-    elements = F.transform(F.try_variant_get(node.value, "$", "array<variant>"), of_element)
-    return F.filter(F.coalesce(fields, elements, F.array()), lambda child: child.schema.isNotNull())
+    fields, elements = F.transform(F.map_entries(_fields(node)), of_field), F.transform(_elements(node), of_element)
+    further = F.array_append(F.coalesce(_keyword(node, "allOf", "array<variant>"), _nothing("variant")), _branch(node))
+    again = F.transform(further, lambda schema: _node(node.path, node.value, schema))
+    return F.filter(F.concat(F.coalesce(fields, elements, F.array()), again), lambda child: child.schema.isNotNull())
+
+
+def _branch(node: Column) -> Column:
+    """The one branch of `anyOf` that admits the value's type, the schema `false` if none does, and else null."""
+
+    def only(fitting: Column) -> Column:
+        return F.when(F.size(fitting) == 0, F.parse_json(F.lit("false"))).when(F.size(fitting) == 1, fitting[0])
+
+    kind = _type_of(F.to_json(node.value))
+    return let(F.filter(_keyword(node, "anyOf", "array<variant>"), lambda branch: _admits(branch, kind)), only)

@@ -113,6 +113,28 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert {text: sorted(broken) for text, broken in found.collect()} == ARGUMENTS
 
 
+def test_optional_and_combined_schemas_and_further_bounds(spark):
+    optional = {"anyOf": [{"type": "array", "items": {"type": "number", "exclusiveMinimum": 0}}, {"type": "null"}]}
+    cases = [
+        (optional, None, []),
+        (optional, [1, 0.5], []),
+        (optional, [1, 0], ["$[1]: exclusiveMinimum"]),
+        (optional, "1", ["$: not allowed"]),
+        ({"anyOf": [{"const": "a"}, {"const": "b"}]}, "b", []),
+        ({"allOf": [{"required": ["a"]}, {"required": ["b"]}]}, {"a": 1}, ["$.b: required"]),
+        ({"const": {"a": [1], "b": None}}, {"b": None, "a": [1]}, []),
+        ({"const": 1}, "1", ["$: const"]),
+        ({"exclusiveMaximum": 5}, 5, ["$: exclusiveMaximum"]),
+        ({"maximum": 5, "exclusiveMaximum": True}, 3, []),
+        ({"minItems": 1}, [], ["$: minItems"]),
+        ({"minItems": 1, "maxItems": 1}, [1, 2], ["$: maxItems"]),
+        ({"minItems": 1}, "", []),
+    ]
+    rows = spark.createDataFrame([(json.dumps(schema), json.dumps(value)) for schema, value, _ in cases], ["s", "v"])
+    found = rows.select(violations(F.parse_json("v"), F.parse_json("s"))).collect()
+    assert [broken for (broken,) in found] == [broken for *_, broken in cases]
+
+
 def test_no_record_grows_with_its_conversation(spark):
     endless = [("endless", turn, "user", str(turn)) for turn in range(95)]
     endless += [("endless", 9, *asks(call("a"))), ("endless", 90, *answer("a"))]
