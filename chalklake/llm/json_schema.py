@@ -69,17 +69,16 @@ def _type_of(json: Column) -> Column:
 
 
 def _own_violations(node: Column) -> Column:
-    json = F.to_json(node.value)
     choices = F.transform(_keyword(node, "enum", "array<variant>"), lambda choice: F.to_json(choice))
     missing = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_fields(node)))
 
-    def broken_keywords(kind: Column) -> Column:
+    def broken_keywords(json: Column, kind: Column) -> Column:
         # Only numbers are cast, since a cast that fails costs an exception.
         number = F.when(kind.isin("integer", "number"), json.try_cast("double"))
         length = F.when(kind == "string", F.length(node.value.cast("string")))
         size = F.when(kind == "array", F.size(_elements(node)))
         broken = {
-            "not allowed": F.to_json(node.schema) == "false",
+            "not allowed": ~F.try_variant_get(node.schema, "$", "boolean"),
             "type": ~_admits(node.schema, kind),
             "enum": ~F.array_contains(choices, json),
             "const": F.to_json(_keyword(node, "const", "variant")) != json,
@@ -96,7 +95,8 @@ def _own_violations(node: Column) -> Column:
         return F.array(*(F.when(fails, F.concat(node.path, F.lit(f": {name}"))) for name, fails in broken.items()))
 
     required = F.transform(missing, lambda name: F.concat(node.path, F.lit("."), name, F.lit(": required")))
-    return F.array_compact(F.concat(let(_type_of(json), broken_keywords), F.coalesce(required, _nothing("string"))))
+    found = let(F.to_json(node.value), lambda json: let(_type_of(json), lambda kind: broken_keywords(json, kind)))
+    return F.array_compact(F.concat(found, F.coalesce(required, _nothing("string"))))
 
 
 def _children(node: Column) -> Column:
