@@ -57,7 +57,8 @@ def find_passages(docs: DataFrame, passages: DataFrame, percent: int = 100, shin
 
     texts = _identified(docs)
     # The sieve keeps nearly all other shingles out of the join, however large the benchmark is.
-    sieve = docs.sparkSession.sparkContext.broadcast(Sieve.of(tokens.select("shingle")))
+    # It travels as a plain tuple: a broadcast names classes by module, which executors need not have installed.
+    sieve = docs.sparkSession.sparkContext.broadcast(tuple(Sieve.of(tokens.select("shingle"))))
     sieved = materialize(_hashed_shingles(texts, widths, sieve).drop("width"))
     occurrences = materialize(look_up(sieved, tokens, ["shingle"], _DOCUMENT, "semi").distinct())
 
@@ -142,7 +143,7 @@ def _hashed_shingles(texts: DataFrame, widths: Sequence[int], sieve: Broadcast |
             for width in widths:
                 starts = window_starts(words, width)
                 shingles = window_hashes(hashes, width)
-                starts = starts[sieve.value.passing(shingles[starts])] if sieve else starts
+                starts = starts[Sieve(*sieve.value).passing(shingles[starts])] if sieve else starts
                 yield (
                     sized.take(owners[starts])
                     .append_column("width", pa.repeat(pa.scalar(width, pa.int32()), len(starts)))
