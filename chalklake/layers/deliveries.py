@@ -155,7 +155,8 @@ def load_silver(drops: DataFrame, lake: Lake) -> int:
     Every column of those files is kept, and counts when exact repeats are dropped. The other files
     are quarantined; if none is left, nothing is written. Returns Silver's row count.
     """
-    return store_silver(build_silver(_accepted_records(drops, lake)), lake)
+    with scratch_scope(drops.sparkSession):
+        return store_silver(build_silver(materialize(_accepted_records(drops, lake))), lake, clustered=True)
 
 
 def _accepted_records(drops: DataFrame, lake: Lake, *keep: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from chalklake.execution import scratch_scope
+from chalklake.execution import materialize, scratch_scope
 from chalklake.layers.bronze import Delivery, as_read_back, decode_workbooks
 from chalklake.layers.lake import Lake
 from chalklake.layers.silver import build_silver
@@ -23,4 +23,4 @@ def reload_sheet(workbooks: DataFrame, sheet: str, lake: Lake) -> None:
         delivery = Delivery.triage(decode_workbooks(workbooks, include=[sheet]))
         write_parquet(preview_sheets(delivery.rows, loaded_sheets(delivery.layouts)), lake.report("sheet_preview"))
         delivery.report_rejects(lake.quarantine("reloaded_sheets"))
-        replace_provinces(build_silver(as_read_back(delivery.bronze())), lake)
+        replace_provinces(build_silver(materialize(as_read_back(delivery.bronze()))), lake)
