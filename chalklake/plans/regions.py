@@ -53,7 +53,7 @@ def red_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_drilldown(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store Silver, and break down the province with the most red labels from its folder alone."""
     lake, silver = Lake.at(spark, root), inputs.silver(spark, data_dir)
-    store_silver(silver, lake)
+    store_silver(silver, lake, clustered=True)
     return regions.reddest_province_breakdown(read_silver(spark, lake, silver.schema))
 
 

@@ -47,3 +47,7 @@ def test_neither_a_much_repeated_row_nor_one_huge_school_fills_a_task(spark):
         shares = [share for _, share in build_silver(bronze).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 4001 and max(shares) < 2000
     assert costs.shuffled_rows < 5000
+
+
+def test_the_drilldown_takes_no_more_task_memory_for_a_larger_release(spark, tmp_path, monkeypatch):
+    assert task_memory_growth(spark, tmp_path, monkeypatch, regions.province_drilldown) < 1.5
