@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from chalklake.functions.labels import GOOD_PCT, is_good, is_red
 from chalklake.functions.numbers import percentage
 from chalklake.functions.text import fold, named, strip
-from chalklake.layers.silver import build_silver, clean_rows, coded_rows, has_province
-from chalklake.operators.cleaning import condense, dedupe_rows
+from chalklake.layers.silver import build_silver, clean_rows, coded_rows, has_province, silver_order
+from chalklake.operators.cleaning import COPIES, condense, count_copies, dedupe_rows
 from chalklake.operators.columns import add_percentage
 from chalklake.operators.reshape import unpivot_measures
 from chalklake.operators.sets import list_distinct
@@ -43,12 +43,11 @@ def dropped_rows(bronze: DataFrame) -> DataFrame:
 
     Of n equal rows, n - 1 go as a 'repeat'. The last goes too, as 'no_province', if it has none.
     """
-    losses = F.create_map(F.lit("repeat"), F.col("copies") - 1, F.lit("no_province"), (~has_province()).cast("bigint"))
+    losses = F.create_map(F.lit("repeat"), F.col(COPIES) - 1, F.lit("no_province"), (~has_province()).cast("bigint"))
     columns = [named(name) for name in bronze.columns]
     return (
-        bronze.groupBy(*columns)
-        .agg(F.count("*").alias("copies"))
-        .where((F.col("copies") > 1) | ~has_province())
+        count_copies(bronze, silver_order(bronze))
+        .where((F.col(COPIES) > 1) | ~has_province())
         .select(*columns, F.explode(losses).alias("reason", "dropped_rows"))
         .where(F.col("dropped_rows") > 0)
         .select("reason", *columns, "dropped_rows")

@@ -51,3 +51,14 @@ def test_neither_a_much_repeated_row_nor_one_huge_school_fills_a_task(spark):
 
 def test_the_drilldown_takes_no_more_task_memory_for_a_larger_release(spark, tmp_path, monkeypatch):
     assert task_memory_growth(spark, tmp_path, monkeypatch, regions.province_drilldown) < 1.5
+
+
+def test_the_quarantine_takes_no_more_task_memory_for_a_larger_release(spark, tmp_path, monkeypatch):
+    assert task_memory_growth(spark, tmp_path, monkeypatch, quality.bronze_quarantine) < 1.5
+
+
+def test_the_quarantine_counts_much_and_little_repeated_rows_exactly(spark, tmp_path):
+    release = facts(*[{"provinsi": None}] * 20_000, *[{}] * 3, {"catatan": "once"})
+    dropped = quality.bronze_quarantine(spark, write_tables(tmp_path, bronze_capaian=release))
+    counts = sorted(rows_of(dropped.select("reason", "dropped_rows")))
+    assert counts == [("no_province", 1), ("repeat", 2), ("repeat", 19_999)]
