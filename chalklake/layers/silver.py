@@ -70,7 +70,7 @@ def store_silver(silver: DataFrame, lake: Lake, clustered: bool = False) -> int:
 def rebuild_silver(bronze: DataFrame, lake: Lake) -> int:
     """Replace the stored Silver with that of `bronze`, and return its row count. Bronze is counted on the way."""
     rows, seen = counted(bronze)
-    row_count = store_silver(build_silver(rows), lake)
+    row_count = store_silver(build_silver(rows), lake, clustered=True)
     if row_count:
         logger.info("Silver was built from %d Bronze rows", seen.get["rows"])
     else:

@@ -62,3 +62,9 @@ def test_the_quarantine_counts_much_and_little_repeated_rows_exactly(spark, tmp_
     dropped = quality.bronze_quarantine(spark, write_tables(tmp_path, bronze_capaian=release))
     counts = sorted(rows_of(dropped.select("reason", "dropped_rows")))
     assert counts == [("no_province", 1), ("repeat", 2), ("repeat", 19_999)]
+
+
+def test_rows_cross_one_shuffle_from_bronze_to_silver(spark, tmp_path):
+    with measured(spark) as costs:
+        assert layers.bronze_to_silver(spark, write_tables(tmp_path, bronze_capaian=noted_release())).count() == SCHOOLS
+    assert costs.shuffled_bytes < 1.5 * SCHOOLS * NOTE_BYTES
