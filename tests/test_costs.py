@@ -68,3 +68,10 @@ def test_rows_cross_one_shuffle_from_bronze_to_silver(spark, tmp_path):
     with measured(spark) as costs:
         assert layers.bronze_to_silver(spark, write_tables(tmp_path, bronze_capaian=noted_release())).count() == SCHOOLS
     assert costs.shuffled_bytes < 1.5 * SCHOOLS * NOTE_BYTES
+
+
+def test_rows_cross_one_shuffle_in_a_run_over_all_layers(spark, tmp_path):
+    with measured(spark) as costs:
+        counts = dict(rows_of(layers.layer_counts(spark, write_tables(tmp_path, bronze_capaian=noted_release()))))
+    assert (counts["bronze"], counts["silver"]) == (SCHOOLS, SCHOOLS)
+    assert costs.shuffled_bytes < 1.5 * SCHOOLS * NOTE_BYTES
