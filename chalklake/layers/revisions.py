@@ -11,7 +11,8 @@ from chalklake.execution import materialize, scratch_scope
 from chalklake.functions.text import clean, named
 from chalklake.layers.lake import Lake
 from chalklake.layers.silver import clean_rows, coded_rows
-from chalklake.layers.updates import DATA_FILE, ROW_NO, read_located, replace_provinces
+from chalklake.layers.updates import read_located, replace_provinces
+from chalklake.operators.masks import DATA_FILE, MARKED, ROWS_PER_BLOCK, RowMask
 from chalklake.operators.ranking import latest_rows
 from chalklake.schema import FACT, LABEL, PROVINCE
 from chalklake.sources.keyed_table import KeyedTable
@@ -19,9 +20,6 @@ from chalklake.sources.keyed_table import KeyedTable
 # Of two revisions of a fact, the one that is higher in these columns wins.
 VERSION = ("revised_at", "revision_id")
 
-# The stored rows of one fact are joined in blocks of at most this many.
-ROWS_PER_BLOCK = 65_536
-
 
 def is_withdrawn() -> Column:
     """Whether a revision retracts its fact. Null means it does not."""
@@ -55,12 +53,12 @@ def merge_revisions(revisions: DataFrame, lake: Lake) -> None:
 
     The winner deletes the fact's rows if it is a withdrawal; otherwise it replaces them with one
     row, possibly in another province, or adds the fact. Only provinces that lose or gain a row are
-    rewritten. Doing it twice changes no row.
+    rewritten, and only the keys of their rows are shuffled. Doing it twice changes no row.
     """
     applied = applied_revisions(revisions.sparkSession, lake)
     with scratch_scope(revisions.sparkSession):
         silver = read_located(revisions.sparkSession, lake)
-        winners = applied.winners(materialize(winning_revisions(revisions)), on_ties=True)
+        winners = materialize(applied.winners(materialize(winning_revisions(revisions)), on_ties=True))
         if not winners.isEmpty():
             _replace_facts(silver, winners, lake)
             applied.upsert(winners)
@@ -68,21 +66,18 @@ def merge_revisions(revisions: DataFrame, lake: Lake) -> None:
 
 def _replace_facts(silver: DataFrame, winners: DataFrame, lake: Lake) -> None:
     new_rows = winners.where(~is_withdrawn()).drop(*VERSION, "received_at", "withdrawn")
-    # Where a row lies salts its fact, so neither a much-reported fact nor the rows without codes fill one task.
-    salted = silver.withColumn("_block", F.xxhash64(DATA_FILE, F.floor(F.col(ROW_NO) / ROWS_PER_BLOCK)))
-    places = coded_rows(salted).groupBy(PROVINCE, *FACT, "_block").count()
-    doomed = materialize(places.join(winners, list(FACT), "left_semi"))
+    doomed = RowMask.of_matches(coded_rows(silver), winners, FACT, [PROVINCE], ROWS_PER_BLOCK)
 
     # Each of these has one entry per Silver folder at most.
-    losses = dict(doomed.groupBy(PROVINCE).sum("count").collect())
+    losses = dict(doomed.blocks.groupBy(PROVINCE).sum(MARKED).collect())
     gaining = {row[PROVINCE] for row in new_rows.select(PROVINCE).distinct().collect()}
     shrinking = silver.where(F.col(PROVINCE).isin(losses.keys() - gaining))
     sizes = shrinking.groupBy(PROVINCE).agg(F.count("*"), F.min(DATA_FILE)).collect()
     emptied = [data_file for province, size, data_file in sizes if size == losses[province]]
 
-    touched = salted.where(F.col(PROVINCE).isin(losses.keys() | gaining))
-    kept = touched.join(doomed, [*FACT, "_block"], "left_anti").drop("_block", DATA_FILE, ROW_NO)
-    replace_provinces(kept.unionByName(new_rows, allowMissingColumns=True), lake, emptied)
+    kept = doomed.drop_from(silver.where(F.col(PROVINCE).isin(losses.keys() | gaining)))
+    added = new_rows.hint("rebalance", PROVINCE).sortWithinPartitions(PROVINCE, *FACT)
+    replace_provinces(kept.unionByName(added, allowMissingColumns=True), lake, emptied)
 
 
 def _join_periods(periods: DataFrame, stretch: Column) -> DataFrame:

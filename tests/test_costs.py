@@ -75,3 +75,25 @@ def test_rows_cross_one_shuffle_in_a_run_over_all_layers(spark, tmp_path):
         counts = dict(rows_of(layers.layer_counts(spark, write_tables(tmp_path, bronze_capaian=noted_release()))))
     assert (counts["bronze"], counts["silver"]) == (SCHOOLS, SCHOOLS)
     assert costs.shuffled_bytes < 1.5 * SCHOOLS * NOTE_BYTES
+
+
+def test_a_merge_shuffles_only_the_keys_of_stored_rows(spark, lake):
+    store_silver(clean_rows(spark.createDataFrame(noted_release())), lake)
+    withdrawal = spark.createDataFrame(revisions({"revision_id": 1, "kode_sekolah": "7", "withdrawn": True}))
+    with measured(spark) as costs, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        merge_revisions(withdrawal, lake)
+    assert read_silver(spark, lake).count() == SCHOOLS - 1
+    assert costs.shuffled_bytes < 0.2 * SCHOOLS * NOTE_BYTES
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_merge_drops_exactly_its_rows_wherever_they_lie_in_their_files(spark, lake, broadcast_limit):
+    stored = [(province, f"{province}{number}") for province in "ab" for number in range(9000)]
+    withdrawn = {f"a{number}" for number in (0, 31, 32, 63, 64, 4095, 4096, 8999)} | {"b1"}
+    rows = facts(*({"provinsi": province, "kode_sekolah": code} for province, code in stored))
+    changes = [{"revision_id": at, "kode_sekolah": code, "withdrawn": True} for at, code in enumerate(withdrawn)]
+    store_silver(clean_rows(spark.createDataFrame(rows)).coalesce(1), lake)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        merge_revisions(spark.createDataFrame(revisions(*changes)), lake)
+    left = rows_of(read_silver(spark, lake).select("provinsi", "kode_sekolah"))
+    assert sorted(left) == sorted(row for row in stored if row[1] not in withdrawn)
