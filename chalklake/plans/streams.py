@@ -36,7 +36,7 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str, root: str | None
 def live_lake_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load Silver, then each month stream in workbooks, merge corrections and update the marts, returned stacked."""
     live = LiveLake(spark, Lake.at(spark, root), Database.from_session(spark))
-    live.open(inputs.silver(spark, data_dir))
+    live.open(inputs.silver(spark, data_dir), clustered=True)
     arriving, corrections = stream_table(spark, data_dir, "workbooks"), inputs.revisions(spark, data_dir)
     for month, in_month in arrival_months(read_table(spark, data_dir, "workbooks"), corrections).items():
         live.advance(arriving.where(in_month), corrections.where(in_month), feed=month)

@@ -13,8 +13,10 @@ from chalklake.layers.bronze import ORIGIN, as_read_back
 from chalklake.layers.gold import publish_gold
 from chalklake.layers.lake import Lake
 from chalklake.layers.revisions import merge_revisions, unrevised
-from chalklake.layers.silver import clean_rows, read_silver, store_silver
+from chalklake.layers.silver import clean_rows, read_silver, silver_order, store_silver
 from chalklake.layers.updates import append_silver
+from chalklake.operators.cleaning import dedupe_rows
+from chalklake.operators.masks import RowMask, located
 from chalklake.sources import files
 from chalklake.sources.database import Database
 from chalklake.sources.storage import write_parquet
@@ -30,11 +32,11 @@ class LiveLake:
     lake: Lake
     database: Database | None = None
 
-    def open(self, silver: DataFrame) -> None:
-        """Store the Silver to start from and its marts, unless an earlier run has."""
+    def open(self, silver: DataFrame, clustered: bool = False) -> None:
+        """Store the Silver to start from, as `store_silver` does, and its marts, unless an earlier run has."""
         opened = self.lake.silver_state("opened")
         if not files.exists(self.spark, opened):
-            store_silver(silver, self.lake)
+            store_silver(silver, self.lake, clustered)
             self._publish()
             files.write_text(self.spark, opened, "")
 
@@ -62,11 +64,11 @@ class LiveLake:
         # JSON leaves nulls out, so a row reads the same whichever columns the rest of its batch has.
         filled = F.to_json(F.struct(*map(named, sorted(bronze.columns))), {"ignoreNullFields": "true"})
         halves, seen = fingerprint(["_filled"]), self.lake.silver_state("streamed_rows")
-        rows = as_read_back(bronze).distinct().withColumn("_filled", filled).withColumns(halves).drop("_filled")
-        rows = materialize(rows)
+        rows = dedupe_rows(as_read_back(bronze), order=silver_order(bronze))
+        rows = located(materialize(rows.withColumn("_filled", filled).withColumns(halves).drop("_filled")))
 
         write_parquet(rows.select(*halves), f"{seen}/batch={batch}")
         others = bronze.sparkSession.read.parquet(seen).where(F.col("batch") != batch)
-        repeats = materialize(others.join(rows, list(halves), "left_semi"))
-        new_rows = clean_rows(rows.join(repeats, list(halves), "left_anti").drop(*halves))
+        repeats = RowMask.of_matches(rows, others, list(halves))
+        new_rows = clean_rows(repeats.drop_from(rows).drop(*halves))
         append_silver(unrevised(new_rows, self.lake), self.lake, batch)

@@ -97,3 +97,17 @@ def test_a_merge_drops_exactly_its_rows_wherever_they_lie_in_their_files(spark,
         merge_revisions(spark.createDataFrame(revisions(*changes)), lake)
     left = rows_of(read_silver(spark, lake).select("provinsi", "kode_sekolah"))
     assert sorted(left) == sorted(row for row in stored if row[1] not in withdrawn)
+
+
+def test_a_live_lake_shuffles_its_loaded_rows_only_once(spark, tmp_path, lake):
+    card = sheet([None, "A.1 x"], ["Kode Sekolah", LABEL_HEADING], ["new", "Baik"])
+    inbox = write_tables(
+        tmp_path / "inbox",
+        bronze_capaian=noted_release(),
+        capaian_revisions=revisions({"revision_id": 1, "kode_sekolah": "7"}),
+        workbooks=workbooks(workbook({"Timur": card})),
+    )
+    with measured(spark) as costs:
+        streams.live_lake_refresh(spark, inbox, lake.root)
+    assert read_silver(spark, lake).count() == SCHOOLS + 1
+    assert costs.shuffled_bytes < 1.5 * SCHOOLS * NOTE_BYTES
