@@ -95,7 +95,7 @@ def load_bronze(rows: DataFrame, lake: Lake) -> int:
 
 def store_bronze(bronze: DataFrame, lake: Lake) -> int:
     """Replace the stored Bronze with a table that is already long, and return its row count. Streamed batches go."""
-    row_count = write_csv(bronze, lake.bronze)
+    row_count = write_csv(bronze, lake.bronze, compressed=True)
     logger.info("Bronze holds %d rows", row_count)
     return row_count
 

@@ -19,11 +19,15 @@ from chalklake.operators.cleaning import (
     standardize_text,
 )
 from chalklake.schema import FACT, INDICATOR_CODE, PROVINCE, SCHOOL_CODE, SCHOOL_NAME, SCORE, UNKNOWN
+from chalklake.session import default_settings
 from chalklake.sources import files
 from chalklake.sources.storage import counted, read_partitioned, write_partitioned
 
 logger = logging.getLogger(__name__)
 
+# Spark fills a task by stored bytes. Its usual 128 MB of compressed Bronze are so many rows that their shuffle spills.
+_BRONZE_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def has_province() -> Column:
     """Whether a raw row names a province, without which it does not reach Silver."""
@@ -70,7 +74,8 @@ def store_silver(silver: DataFrame, lake: Lake, clustered: bool = False) -> int:
 def rebuild_silver(bronze: DataFrame, lake: Lake) -> int:
     """Replace the stored Silver with that of `bronze`, and return its row count. Bronze is counted on the way."""
     rows, seen = counted(bronze)
-    row_count = store_silver(build_silver(rows), lake, clustered=True)
+    with default_settings(bronze.sparkSession, _BRONZE_SPLITS):
+        row_count = store_silver(build_silver(rows), lake, clustered=True)
     if row_count:
         logger.info("Silver was built from %d Bronze rows", seen.get["rows"])
     else:

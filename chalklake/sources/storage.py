@@ -20,8 +20,10 @@ LINE_END = "\n"
 # Spark reads empty text as null unless it is given another marker. Unicode bars these from any exchange.
 _IMPOSSIBLE_TEXT = "\ufdd0\ufdef"
 
-# A file with quoted line breaks cannot be split among tasks, so files are kept near 128 MB.
+# A file with quoted line breaks cannot be split among tasks, so files are kept near 128 MB of text.
 _CSV_ROWS_PER_FILE = 1_000_000
+# Long rows repeat their places, schools and indicators, so even the fastest level saves most of the bytes.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 FILE_NO = "_file_no"
 
@@ -35,10 +37,11 @@ def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(seen, F.count("*").alias("rows")), seen
 
 
-def write_csv(df: DataFrame, path: str) -> int:
-    """Replace a folder of CSV files, each with a header."""
+def write_csv(df: DataFrame, path: str, compressed: bool = False) -> int:
+    """Replace a folder of CSV files, each with a header. `compressed` ones are gzipped; `read_csv` takes both."""
     rows, written = counted(df)
-    rows.write.options(**_CSV_DIALECT, lineSep=LINE_END, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path, "overwrite")
+    options = _CSV_DIALECT | (_FAST_GZIP if compressed else {})
+    rows.write.options(**options, lineSep=LINE_END, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path, "overwrite")
     return written.get["rows"]
 
 

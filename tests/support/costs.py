@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 class Costs:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    written_bytes: int = 0
     # The highest mean of any stage, in bytes that its tasks took for sorts and hash tables.
     task_memory: float = 0
 
@@ -33,4 +34,5 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
     for stage in _stages(spark, -1 if newest is None else newest.stageId()):
         costs.shuffled_rows += stage.shuffleWriteRecords()
         costs.shuffled_bytes += stage.shuffleWriteBytes()
+        costs.written_bytes += stage.outputBytes()
         costs.task_memory = max(costs.task_memory, stage.peakExecutionMemory() / max(1, stage.numTasks()))

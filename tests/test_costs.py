@@ -5,8 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from chalklake.layers.bronze import read_bronze, store_bronze
 from chalklake.layers.revisions import merge_revisions
-from chalklake.layers.silver import build_silver, clean_rows, read_silver, store_silver
+from chalklake.layers.silver import build_silver, clean_rows, read_silver, rebuild_silver, store_silver
 from chalklake.operators import cleaning
 from chalklake.plans import layers, quality, regions, streams
 from tests.support.compare import rows_of
@@ -77,6 +78,23 @@ def test_rows_cross_one_shuffle_in_a_run_over_all_layers(spark, tmp_path):
     assert costs.shuffled_bytes < 1.5 * SCHOOLS * NOTE_BYTES
 
 
+def test_a_run_over_all_layers_writes_far_less_than_the_text_of_its_release(spark, tmp_path):
+    release = facts(*({"kode_sekolah": str(number)} for number in range(20_000)))
+    text_bytes = sum(len(value or "") for column in release.columns for value in column.to_pylist())
+    with measured(spark) as costs:
+        counts = dict(rows_of(layers.layer_counts(spark, write_tables(tmp_path, bronze_capaian=release))))
+    assert (counts["bronze"], counts["silver"]) == (20_000, 20_000)
+    assert 0 < costs.written_bytes < text_bytes / 2
+
+
+def test_silver_is_rebuilt_from_one_full_bronze_file_per_task(spark, lake):
+    store_bronze(spark.createDataFrame(noted_release()).repartition(6), lake)
+    # Each small file weighs as much as a full one, and no idle core asks for smaller tasks.
+    with settings(spark, {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}):
+        assert rebuild_silver(read_bronze(spark, lake).withColumn("task", F.spark_partition_id()), lake) == SCHOOLS
+    assert read_silver(spark, lake).select("task").distinct().count() == 6
+
+
 def test_a_merge_shuffles_only_the_keys_of_stored_rows(spark, lake):
     store_silver(clean_rows(spark.createDataFrame(noted_release())), lake)
     withdrawal = spark.createDataFrame(revisions({"revision_id": 1, "kode_sekolah": "7", "withdrawn": True}))

@@ -1,11 +1,14 @@
 """CSV, Parquet, keyed tables and databases give back what was put in."""
 
+import csv
+import gzip
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from chalklake.errors import ChalklakeError
-from chalklake.layers.bronze import read_bronze
+from chalklake.layers.bronze import read_bronze, store_bronze
 from chalklake.layers.deliveries import land_bronze, landing_store
 from chalklake.sources import files
 from chalklake.sources.database import SETTING_PREFIX, Database, read_jdbc, write_jdbc
@@ -24,6 +27,22 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), line_end=LINE_END), rows.replace("", None))
 
 
+def test_bronze_is_gzipped_csv_that_keeps_every_text(spark, lake):
+    rows = spark.createDataFrame([(text, text) for text in TEXTS], "first string, last string")
+    assert store_bronze(rows.coalesce(1), lake) == len(TEXTS)
+    assert_same_rows(read_bronze(spark, lake, keep_empty=True), rows)
+    (name,) = data_files(lake.bronze)
+    with gzip.open(f"{lake.bronze}/{name}", "rt", encoding="utf-8", newline="") as file:
+        assert list(csv.reader(file)) == [["first", "last"], *([text or ""] * 2 for text in TEXTS)]
+
+
+def test_bronze_stored_as_plain_csv_is_read_too(spark, lake):
+    rows = spark.createDataFrame([(text, text) for text in TEXTS], "first string, last string")
+    write_csv(rows, lake.bronze)
+    assert all(name.endswith(".csv") for name in data_files(lake.bronze))
+    assert_same_rows(read_bronze(spark, lake, keep_empty=True), rows)
+
+
 def test_types_are_inferred_only_on_request(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'code,share,comma\r\n007,1.10,"1,5"\r\n')
     assert rows_of(read_csv(spark, str(tmp_path))) == [("007", "1.10", "1,5")]
