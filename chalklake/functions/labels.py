@@ -22,13 +22,21 @@ def is_red() -> Column:
     return F.col(LABEL).isin(*RED_LABELS)
 
 
-def label_counts(good: Sequence[str] = GOOD_LABELS, red: Sequence[str] = RED_LABELS) -> list[Column]:
-    """Aggregates for all, good and red rows. Any other label adds to the total alone."""
-    return [
-        F.count("*").alias(TOTAL),
-        F.count_if(F.col(LABEL).isin(*good)).alias(GOOD),
-        F.count_if(F.col(LABEL).isin(*red)).alias(RED),
-    ]
+def count_rows(weight: str | None = None) -> Column:
+    """An aggregate that counts each row once, or as often as its column `weight` says."""
+    return F.count("*") if weight is None else F.sum(weight)
+
+
+def label_counts(
+    good: Sequence[str] = GOOD_LABELS, red: Sequence[str] = RED_LABELS, weight: str | None = None
+) -> list[Column]:
+    """Aggregates for all, good and red rows, counted as in `count_rows`. Any other label adds to the total alone."""
+
+    def labelled(labels: Sequence[str]) -> Column:
+        matches = F.col(LABEL).isin(*labels)
+        return F.count_if(matches) if weight is None else F.sum(F.when(matches, F.col(weight)).otherwise(0))
+
+    return [count_rows(weight).alias(TOTAL), labelled(good).alias(GOOD), labelled(red).alias(RED)]
 
 
 def summed_label_counts() -> list[Column]:

@@ -1,4 +1,7 @@
-"""Gold: the three marts that dashboards read. Every count is of Silver rows."""
+"""Gold: the three marts that dashboards read. Every count is of Silver rows.
+
+A mart can also be built from rows that each stand for several, by naming the column with their number as `weight`.
+"""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -6,12 +9,12 @@ from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from chalklake.execution import side_by_side
-from chalklake.functions.labels import GOOD, GOOD_PCT, RED, TOTAL, label_counts
+from chalklake.execution import materialize, scratch_scope, side_by_side
+from chalklake.functions.labels import GOOD, GOOD_PCT, RED, TOTAL, count_rows, is_red, label_counts
 from chalklake.layers.lake import Lake
 from chalklake.operators.cleaning import filter_labels
 from chalklake.operators.columns import add_percentage, union_sheets
@@ -36,14 +39,15 @@ _COLUMN_TYPES = {
 }
 
 
-def label_distribution(silver: DataFrame) -> DataFrame:
+def label_distribution(silver: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows per province, school type and label. The type is never cleaned, so 'SD' and 'sd' differ."""
-    return silver.groupBy(PROVINCE, SCHOOL_TYPE, LABEL).agg(F.count("*").alias(LABEL_COUNT))
+    return silver.groupBy(PROVINCE, SCHOOL_TYPE, LABEL).agg(count_rows(weight).alias(LABEL_COUNT))
 
 
-def critical_issues(silver: DataFrame, red: Sequence[str] = RED_LABELS) -> DataFrame:
+def critical_issues(silver: DataFrame, red: Sequence[str] = RED_LABELS, weight: str | None = None) -> DataFrame:
     """Red rows per district and indicator, without zero counts."""
-    return filter_labels(silver, red).groupBy(*REGION, INDICATOR_CODE, INDICATOR).agg(F.count("*").alias(ISSUE_COUNT))
+    issues = filter_labels(silver, red).groupBy(*REGION, INDICATOR_CODE, INDICATOR)
+    return issues.agg(count_rows(weight).alias(ISSUE_COUNT))
 
 
 def with_good_share(counts: DataFrame) -> DataFrame:
@@ -51,10 +55,14 @@ def with_good_share(counts: DataFrame) -> DataFrame:
 
 
 def region_performance(
-    silver: DataFrame, by: Sequence[str] = REGION, good: Sequence[str] = GOOD_LABELS, red: Sequence[str] = RED_LABELS
+    silver: DataFrame,
+    by: Sequence[str] = REGION,
+    good: Sequence[str] = GOOD_LABELS,
+    red: Sequence[str] = RED_LABELS,
+    weight: str | None = None,
 ) -> DataFrame:
     """All, good and red rows, and the good share, per district or per any other columns."""
-    return with_good_share(silver.groupBy(*by).agg(*label_counts(good, red)))
+    return with_good_share(silver.groupBy(*by).agg(*label_counts(good, red, weight)))
 
 
 @dataclass(frozen=True)
@@ -63,7 +71,7 @@ class Mart:
 
     table: str
     folder: str
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     columns: tuple[str, ...]
 
     @property
@@ -101,8 +109,14 @@ def read_mart(spark: SparkSession, mart: Mart, lake: Lake) -> DataFrame:
     return spark.read.schema(mart.schema).parquet(lake.gold(mart.folder))
 
 
-def _store_mart(mart: Mart, silver: DataFrame, lake: Lake) -> int:
-    row_count = write_parquet(mart.build(silver).to(mart.schema), lake.gold(mart.folder))
+def _tally(silver: DataFrame) -> DataFrame:
+    """The `TOTAL` of each set of rows that no mart tells apart. Only a red row's indicator matters to any."""
+    indicators = {name: F.when(is_red(), F.col(name)) for name in (INDICATOR_CODE, INDICATOR)}
+    return silver.withColumns(indicators).groupBy(*MART_KEYS).agg(count_rows().alias(TOTAL))
+
+
+def _store_mart(mart: Mart, silver: DataFrame, lake: Lake, weight: str | None = None) -> int:
+    row_count = write_parquet(mart.build(silver, weight=weight).to(mart.schema), lake.gold(mart.folder))
     logger.info("%s holds %d rows", mart.table, row_count)
     return row_count
 
@@ -120,10 +134,12 @@ def publish_mart(mart: Mart, silver: DataFrame, lake: Lake, database: Database |
 
 
 def publish_gold(silver: DataFrame, lake: Lake, database: Database | None = None) -> None:
-    """Replace the three stored marts at once, and then any database tables one by one."""
-    spark, stores = silver.sparkSession, [partial(_store_mart, mart, silver, lake) for mart in MARTS]
-    silver_rows, *row_counts = side_by_side(spark, silver.count, *stores)
-    logger.info("Gold was built from %d Silver rows", silver_rows)
+    """Replace the three stored marts at once, from one pass over Silver, and then any database tables one by one."""
+    spark, seen = silver.sparkSession, Observation()
+    with scratch_scope(spark):
+        tally = materialize(_tally(silver).observe(seen, F.sum(TOTAL).alias("rows")))
+        row_counts = side_by_side(spark, *(partial(_store_mart, mart, tally, lake, TOTAL) for mart in MARTS))
+    logger.info("Gold was built from %d Silver rows", seen.get["rows"] or 0)
     if database is not None:
         for mart, row_count in zip(MARTS, row_counts, strict=True):
             write_jdbc(read_mart(spark, mart, lake), database, mart.table, row_count)

@@ -4,7 +4,7 @@ A revision has `revision_id`, `revised_at`, `received_at` and `withdrawn`, and t
 fact in Bronze's columns. Revisions may arrive late, out of order and more than once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalklake.execution import materialize, scratch_scope
@@ -55,22 +55,23 @@ def merge_revisions(revisions: DataFrame, lake: Lake) -> None:
     row, possibly in another province, or adds the fact. Only provinces that lose or gain a row are
     rewritten, and only the keys of their rows are shuffled. Doing it twice changes no row.
     """
-    applied = applied_revisions(revisions.sparkSession, lake)
+    applied, seen = applied_revisions(revisions.sparkSession, lake), Observation()
+    summary = F.count("*").alias("winners"), F.collect_set(F.when(~is_withdrawn(), F.col(PROVINCE))).alias("gaining")
     with scratch_scope(revisions.sparkSession):
         silver = read_located(revisions.sparkSession, lake)
-        winners = materialize(applied.winners(materialize(winning_revisions(revisions)), on_ties=True))
-        if not winners.isEmpty():
-            _replace_facts(silver, winners, lake)
+        winners = applied.winners(materialize(winning_revisions(revisions)), on_ties=True)
+        winners = materialize(winners.observe(seen, *summary))
+        if winner_count := seen.get["winners"]:
+            _replace_facts(silver, winners, winner_count, set(seen.get["gaining"]), lake)
             applied.upsert(winners)
 
 
-def _replace_facts(silver: DataFrame, winners: DataFrame, lake: Lake) -> None:
+def _replace_facts(silver: DataFrame, winners: DataFrame, winner_count: int, gaining: set[str], lake: Lake) -> None:
     new_rows = winners.where(~is_withdrawn()).drop(*VERSION, "received_at", "withdrawn")
-    doomed = RowMask.of_matches(coded_rows(silver), winners, FACT, [PROVINCE], ROWS_PER_BLOCK)
+    doomed = RowMask.of_matches(coded_rows(silver), winners, FACT, [PROVINCE], ROWS_PER_BLOCK, winner_count)
 
     # Each of these has one entry per Silver folder at most.
     losses = dict(doomed.blocks.groupBy(PROVINCE).sum(MARKED).collect())
-    gaining = {row[PROVINCE] for row in new_rows.select(PROVINCE).distinct().collect()}
     shrinking = silver.where(F.col(PROVINCE).isin(losses.keys() - gaining))
     sizes = shrinking.groupBy(PROVINCE).agg(F.count("*"), F.min(DATA_FILE)).collect()
     emptied = [data_file for province, size, data_file in sizes if size == losses[province]]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chalklake.execution import materialize
 from chalklake.functions.hashing import fingerprint
+from chalklake.sources.storage import counted
 
 DATA_FILE, ROW_NO = "_data_file", "_row_no"
 MARKED = "_marked_rows"
@@ -35,13 +36,13 @@ def _may_broadcast(df: DataFrame) -> bool:
     return not df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
-def _possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+def _possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str], other_count: int | None) -> DataFrame:
     """Every row that equals any of `others` in the columns `on`, and some more, sieved out by a Bloom filter."""
     # Equal values of different types have different hashes.
     if not _may_broadcast(rows) or rows.select(*on).dtypes != others.select(*on).dtypes:
         return rows
-    key = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(key, 18), min(others.count() // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS))
+    key, other_count = F.xxhash64(*on), others.count() if other_count is None else other_count
+    word = F.pmod(F.shiftright(key, 18), min(other_count // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS))
     positions = (F.pmod(F.shiftright(key, shift), _WORD_BITS).cast("int") for shift in (0, 6, 12))
     bits = F.lit(0)
     for position in positions:
@@ -57,6 +58,7 @@ class RowMask:
 
     blocks: DataFrame
     block_rows: int
+    block_count: int
 
     @classmethod
     def of_matches(
@@ -66,13 +68,17 @@ class RowMask:
         on: Sequence[str],
         folder_columns: Sequence[str] = (),
         block_rows: int = ROWS_PER_BLOCK,
+        other_count: int | None = None,
     ) -> "RowMask":
-        """Mark the rows that equal any of `others` in the columns `on`. Each block keeps its `folder_columns`."""
+        """Mark the rows that equal any of `others` in the columns `on`. Each block keeps its `folder_columns`.
+
+        A known `other_count` spares the pass that counts `others`. It only sizes the sieve.
+        """
         key = _block_key(block_rows)
         block = [*folder_columns, *key]
         places = rows.withColumns(key).select(*on, *block, (F.col(ROW_NO) % block_rows).cast("int").alias("_at"))
         words = (
-            _possible_matches(places, others, on)
+            _possible_matches(places, others, on, other_count)
             .join(others, list(on), "left_semi")
             .groupBy(*block, F.expr(f"_at DIV {_WORD_BITS}").alias("_word"))
             .agg(F.expr(f"bit_or(shiftleft(1L, _at % {_WORD_BITS}))").alias("_bits"))
@@ -82,7 +88,9 @@ class RowMask:
             F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_mask"),
         )
         dense = f"transform(sequence(0L, {(block_rows - 1) // _WORD_BITS}L), word -> coalesce(_mask[word], 0L))"
-        return cls(materialize(sparse.withColumn("_mask", F.expr(dense))), block_rows)
+        blocks, written = counted(sparse.withColumn("_mask", F.expr(dense)))
+        blocks = materialize(blocks)
+        return cls(blocks, block_rows, written.get["rows"])
 
     def drop_from(self, rows: DataFrame) -> DataFrame:
         """The unmarked ones of these `located` rows, without their location.
@@ -92,7 +100,7 @@ class RowMask:
         """
         key = _block_key(self.block_rows)
         masks = self.blocks.select(*key, "_mask")
-        if _may_broadcast(rows) and masks.count() <= MAX_BROADCAST_BLOCKS:
+        if _may_broadcast(rows) and self.block_count <= MAX_BROADCAST_BLOCKS:
             masks = F.broadcast(masks)
         else:
             # Sparse masks compress so well that Spark would take them for small enough to broadcast.

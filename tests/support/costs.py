@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Costs:
+    read_rows: int = 0
+    # The stages that read any stored row.
+    scans: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     written_bytes: int = 0
@@ -32,6 +35,8 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
     costs, newest = Costs(), next(_stages(spark, -1), None)
     yield costs
     for stage in _stages(spark, -1 if newest is None else newest.stageId()):
+        costs.read_rows += stage.inputRecords()
+        costs.scans += stage.inputRecords() > 0
         costs.shuffled_rows += stage.shuffleWriteRecords()
         costs.shuffled_bytes += stage.shuffleWriteBytes()
         costs.written_bytes += stage.outputBytes()

@@ -1,4 +1,7 @@
-"""The jobs that store Silver shuffle its rows once at most, in tasks that do not grow with the release."""
+"""The jobs that store Silver shuffle its rows once at most, in tasks that do not grow with the release.
+
+Those that publish and correct it read it no more often than they must.
+"""
 
 from random import Random
 
@@ -6,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalklake.layers.bronze import read_bronze, store_bronze
+from chalklake.layers.gold import publish_gold
 from chalklake.layers.revisions import merge_revisions
 from chalklake.layers.silver import build_silver, clean_rows, read_silver, rebuild_silver, store_silver
 from chalklake.operators import cleaning
@@ -129,3 +133,17 @@ def test_a_live_lake_shuffles_its_loaded_rows_only_once(spark, tmp_path, lake):
         streams.live_lake_refresh(spark, inbox, lake.root)
     assert read_silver(spark, lake).count() == SCHOOLS + 1
     assert costs.shuffled_bytes < 1.5 * SCHOOLS * NOTE_BYTES
+
+
+def test_publishing_reads_silver_once_for_all_marts(spark, lake):
+    store_silver(clean_rows(spark.createDataFrame(noted_release())), lake)
+    with measured(spark) as costs:
+        publish_gold(read_silver(spark, lake), lake)
+    assert SCHOOLS <= costs.read_rows < 1.1 * SCHOOLS
+
+
+def test_a_merge_reads_nothing_again_only_to_count_it(spark, lake):
+    store_silver(clean_rows(spark.createDataFrame(facts({}, {"kode_sekolah": "003"}))), lake)
+    with measured(spark) as costs:
+        merge_revisions(spark.createDataFrame(revisions({"revision_id": 1})), lake)
+    assert costs.scans <= 13

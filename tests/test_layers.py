@@ -116,6 +116,17 @@ def test_publishing_twice_leaves_each_mart_once_in_both_places(spark, silver, la
     assert_same_rows(gold.stack_marts(gold.read_gold_tables(spark, database)), expected)
 
 
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_published_marts_count_null_empty_and_repeated_keys_as_the_plain_ones_do(spark, lake, caplog, copies):
+    odd = [{name: value} for name in gold.MART_KEYS for value in (None, "")]
+    rows = [{"label_capaian": label, **change} for label in ("baik", "sedang", "kurang", "rendah") for change in odd]
+    given = spark.createDataFrame(facts(*rows * copies))
+    with caplog.at_level("INFO", "chalklake"):
+        gold.publish_gold(given, lake)
+    assert rows_of(gold.stack_marts(gold.read_gold(spark, lake))) == rows_of(gold.stack_marts(gold.build_gold(given)))
+    assert f"built from {len(rows) * copies} Silver rows" in caplog.text
+
+
 def test_scores_and_changes_are_read_strictly(spark):
     cases = [
         ("007", 7.0, 7.0, "naik"),
