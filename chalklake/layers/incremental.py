Stop re-reading the performance journal

Symptom: gold_incremental_refresh read eight rows for every row of its input.
Evidence: A page's entries were staged and read three times, for counts, range bounds and the write. Each month then searched and shuffled the whole journal again, and read the matches twice.
Fix: Use each read for all that needs it. One aggregate makes a page and its counts, PerformanceLedger.apply takes several batches and searches the journal once for them, and one window books a batch. The mart is still stored after every month.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1162 -> 1185 s, shuffle 5.30 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.00 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7002 -> 5808 s, shuffle 68.28 -> 43.14 GB, spill 9.57 -> 9.57 GB, read 19.24 -> 5.94 GB, longest task 61 -> 79 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1130 -> 851 s, shuffle 5.35 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.02 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -1,9 +1,10 @@
 """Keep the region performance mart current under batches of revisions, without rebuilding it."""
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalklake.errors import ChalklakeError
@@ -46,48 +47,43 @@ class PerformanceLedger:
         """Take the unrevised Silver as the starting point, and store its mart."""
         if len(self._pages()) > 1:
             raise ChalklakeError(f"release {self.release} already has corrections booked")
-        # Counting a fact's rows here keeps a much-reported fact from becoming a hot key of every later batch.
-        facts = silver.groupBy(*FACT, *REGION, LABEL).agg(F.count("*").alias("weight"))
-        with scratch_scope(self.spark):
-            self._write_page(facts, [])
+        self._write_page(silver.select(*FACT, *REGION, LABEL, F.lit(1).alias("weight")), [])
         self._publish()
 
-    def apply(self, batch: DataFrame) -> None:
-        """Book a batch of revisions and update the stored mart."""
-        with scratch_scope(self.spark):
-            self._book(batch)
-        self._publish()
+    def apply(self, *batches: DataFrame) -> None:
+        """Book batches of revisions in turn, and update the stored mart after each.
 
-    def _book(self, batch: DataFrame) -> None:
-        pages = self._pages()
-        if not pages:
+        The journal is searched once in a call, so a backlog is best given all at once.
+        """
+        searched = self._pages()
+        if not searched:
             raise ChalklakeError(f"release {self.release} has not been opened")
-        winners = materialize(winning_revisions(batch))
-        clusters = ", ".join(str(cluster) for (cluster,) in winners.select(_cluster()).distinct().collect())
-        standing = self._read(*pages).where(f"cluster IN ({clusters or 'NULL'})").join(winners, list(FACT), "left_semi")
-        standing = materialize(standing)
-
-        booked = standing.dropna(subset="revision_id").groupBy(*FACT).agg(F.max(F.struct(*VERSION)).alias("booked"))
-        is_newer = F.col("booked").isNull() | (F.struct(*VERSION) > F.col("booked"))
-        winners = winners.join(booked, list(FACT), "left").where(is_newer)
-        weight = (~is_withdrawn()).cast("bigint").alias("weight")
-        additions = winners.select(*FACT, *REGION, LABEL, *VERSION, weight)
-
-        cancellations = (
-            standing.drop(*VERSION)
-            .join(additions.select(*FACT, *VERSION), list(FACT))
-            .groupBy(*FACT, *REGION, LABEL, *VERSION)
-            .agg((-F.sum("weight")).alias("weight"))
-            .where(F.col("weight") != 0)
-        )
-        self._write_page(additions.unionByName(cancellations), pages)
+        if not batches:
+            return
+        with scratch_scope(self.spark):
+            offers = [materialize(_offered_entries(batch)) for batch in batches]
+            found = materialize(self._entries_of(reduce(DataFrame.union, offers), searched))
+            for offered in offers:
+                pages, standing = self._pages(), found
+                if since := pages[len(searched) :]:
+                    standing = found.unionByName(self._read(*since).where(F.col("cluster") != _COUNTS))
+                self._write_page(_bookings(offered, standing), pages)
+                self._publish()
+
+    def _entries_of(self, facts: DataFrame, pages: list[str]) -> DataFrame:
+        clusters = ", ".join(str(cluster) for (cluster,) in facts.select(_cluster()).distinct().collect())
+        return self._read(*pages).where(f"cluster IN ({clusters or 'NULL'})").join(facts, list(FACT), "left_semi")
 
     def _write_page(self, entries: DataFrame, earlier: list[str]) -> None:
-        entries = materialize(entries.withColumn("cluster", _cluster()))
-        changes = entries.unionByName(self._counts(earlier[-1])) if earlier else entries
-        counts = changes.groupBy(*REGION, LABEL).agg(F.sum("weight").alias("weight"), F.lit(_COUNTS).alias("cluster"))
-        page = entries.unionByName(counts, allowMissingColumns=True)
-        write_parquet(page.repartitionByRange("cluster").sortWithinPartitions("cluster"), self._page(len(earlier)))
+        """Sum equal entries, which keeps a much-reported fact from becoming a hot key, and with them the counts."""
+        keys = entries.drop("weight").columns
+        changes = entries.unionByName(self._counts(earlier[-1]).drop("cluster")) if earlier else entries
+        cluster = F.when(F.grouping(SCHOOL_CODE) == 1, _COUNTS).otherwise(_cluster()).alias("cluster")
+        sums = changes.groupingSets([keys, [*REGION, LABEL]], *keys).agg(F.sum("weight").alias("weight"), cluster)
+        # No revision can name a row that lacks a code, so such rows and the earlier counts go into the counts alone.
+        is_coded = F.col(FACT[0]).isNotNull() & F.col(FACT[1]).isNotNull()
+        page = sums.where(is_coded | (F.col("cluster") == _COUNTS))
+        write_parquet(page.hint("rebalance", "cluster").sortWithinPartitions("cluster"), self._page(len(earlier)))
 
     def _counts(self, page: str) -> DataFrame:
         return self._read(page).where(F.col("cluster") == _COUNTS)
@@ -119,6 +115,27 @@ def _cluster() -> Column:
     return F.pmod(F.hash(SCHOOL_CODE), F.lit(CLUSTERS))
 
 
+def _offered_entries(batch: DataFrame) -> DataFrame:
+    """An entry for each fact's winning revision. That of a withdrawal has no weight, and only records its version."""
+    weight = (~is_withdrawn()).cast("bigint").alias("weight")
+    return winning_revisions(batch).select(*FACT, *REGION, LABEL, *VERSION, weight)
+
+
+def _bookings(offered: DataFrame, standing: DataFrame) -> DataFrame:
+    """The offered entries that are newer than their fact's booked version, and its standing ones, negated."""
+    is_offered, version, fact = F.col("is_offered"), F.struct(*VERSION), Window.partitionBy(*FACT)
+    standing = standing.drop("cluster").withColumn("is_offered", F.lit(False))
+    both = standing.unionByName(offered.withColumn("is_offered", F.lit(True))).withColumns(
+        {
+            "offered": F.max(F.when(is_offered, version)).over(fact),
+            "booked": F.max(F.when(~is_offered & F.col("revision_id").isNotNull(), version)).over(fact),
+        }
+    )
+    is_newer = F.col("offered").isNotNull() & (F.col("booked").isNull() | (F.col("offered") > F.col("booked")))
+    weight = F.when(is_offered, F.col("weight")).otherwise(-F.col("weight")).alias("weight")
+    return both.where(is_newer).select(*FACT, *REGION, LABEL, "offered.*", weight)
+
+
 def arrival_months(*tables: DataFrame) -> dict[str, Column]:
     """Each calendar month in which any of these tables received a row, oldest first, with its condition."""
     received = F.col("received_at")

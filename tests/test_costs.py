@@ -17,7 +17,7 @@ from chalklake.plans import layers, quality, regions, streams
 from tests.support.compare import rows_of
 from tests.support.costs import measured
 from tests.support.plans import settings
-from tests.support.tables import LABEL_HEADING, facts, revisions, sheet, workbooks, write_tables
+from tests.support.tables import LABEL_HEADING, facts, hour, revisions, sheet, workbooks, write_tables
 from tests.support.xlsx import workbook
 
 SCHOOLS, NOTE_BYTES = 2000, 1000
@@ -147,3 +147,16 @@ def test_a_merge_reads_nothing_again_only_to_count_it(spark, lake):
     with measured(spark) as costs:
         merge_revisions(spark.createDataFrame(revisions({"revision_id": 1})), lake)
     assert costs.scans <= 13
+
+
+def test_months_of_corrections_read_the_release_and_its_journal_once_each(spark, tmp_path):
+    size, months = 200_000, [hour(24 * 31 * number) for number in range(3)]
+    release = facts(*({"kode_sekolah": str(number)} for number in range(size)))
+    changes = [
+        {"revision_id": number, "kode_sekolah": str(number), "received_at": month, "withdrawn": True}
+        for number, month in enumerate(months * 50)
+    ]
+    inbox = write_tables(tmp_path, bronze_capaian=release, capaian_revisions=revisions(*changes))
+    with measured(spark) as costs:
+        assert layers.gold_incremental_refresh(spark, inbox).first().total_indikator == size - len(changes)
+    assert costs.read_rows < 2.5 * size

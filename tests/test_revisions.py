@@ -94,6 +94,25 @@ def test_the_mart_ends_the_same_under_shuffled_and_repeated_batches(spark, awkwa
     assert_same_rows(mart(spark, lake), run_sql(statement("gold_incremental_refresh"), awkward_dir))
 
 
+def test_a_backlog_of_odd_batches_updates_the_mart_after_each(spark, lake, monkeypatch):
+    def noting_the_mart(ledger):
+        publish(ledger)
+        marts.append([row[:5] for row in rows_of(mart(spark, lake))])
+
+    red = {"revision_id": 2, "revised_at": hour(5), "label_capaian": "Kurang"}
+    moved = {"revision_id": 3, "revised_at": None, "kode_sekolah": "003", "kabupaten_kota": None, "label_capaian": None}
+    stale = {"revision_id": 9, "revised_at": None, "withdrawn": True}
+    uncoded = {"revision_id": 4, "kode_sekolah": None, "withdrawn": True}
+    gone = {"revision_id": 5, "kode_sekolah": "003", "withdrawn": True}
+    backlog = [[red, red, moved], [], [stale, uncoded, gone], [red, moved]]
+    ledger, marts, publish = PerformanceLedger(spark, lake, "2025"), [], PerformanceLedger._publish
+    ledger.open(build_silver(spark.createDataFrame(RELEASE)))
+    monkeypatch.setattr(PerformanceLedger, "_publish", noting_the_mart)
+    ledger.apply(*(spark.createDataFrame(revisions(*batch)) for batch in backlog))
+    city, unknown = ("utara", "kota a", 2, 1, 1), ("utara", "tidak diketahui", 1, 0, 0)
+    assert marts == [[city, unknown], [city, unknown], [city], [city]]
+
+
 def test_a_batch_that_was_not_committed_is_booked_again(spark, lake):
     ledger, silver = PerformanceLedger(spark, lake, "2025"), build_silver(spark.createDataFrame(RELEASE))
     batch = spark.createDataFrame(revisions({"revision_id": 1, "kode_sekolah": "003", "label_capaian": "Kurang"}))
