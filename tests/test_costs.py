@@ -16,7 +16,7 @@ from chalklake.operators import cleaning
 from chalklake.plans import layers, quality, regions, streams
 from tests.support.compare import rows_of
 from tests.support.costs import measured
-from tests.support.plans import settings
+from tests.support.plans import province_folders, settings
 from tests.support.tables import LABEL_HEADING, facts, hour, revisions, sheet, workbooks, write_tables
 from tests.support.xlsx import workbook
 
@@ -46,6 +46,23 @@ def test_replacing_silver_takes_no_more_task_memory_for_a_larger_release(spark,
     assert task_memory_growth(spark, tmp_path, monkeypatch, layers.daily_replace) < 1.5
 
 
+def test_replacing_silver_does_not_shuffle_the_rows_that_it_replaces(spark, tmp_path):
+    inbox = write_tables(tmp_path, bronze_capaian=facts({}), silver_prior=noted_release())
+    with measured(spark) as costs:
+        outcomes = rows_of(layers.daily_replace(spark, inbox))
+    assert outcomes == [("Utara", SCHOOLS, 0, "removed"), ("utara", 0, 1, "added")]
+    assert costs.shuffled_bytes < 0.05 * SCHOOLS * NOTE_BYTES
+
+
+def test_replacing_silver_counts_null_and_repeated_rows_in_any_order(spark, tmp_path, lake):
+    gone = ["01", *map(str, range(70))]
+    prior = facts(*({"provinsi": name} for name in [None, "utara", *gone, ""] * 3))
+    inbox = write_tables(tmp_path / "inbox", bronze_capaian=facts({}, {}, {"provinsi": None}), silver_prior=prior)
+    expected = [("", 6, 0, "removed"), ("utara", 3, 1, "replaced"), *((name, 3, 0, "removed") for name in gone)]
+    assert rows_of(layers.daily_replace(spark, inbox, lake.root)) == rows_of(expected)
+    assert province_folders(lake.silver) == {"utara"}
+
+
 def test_neither_a_much_repeated_row_nor_one_huge_school_fills_a_task(spark):
     bronze = spark.createDataFrame(facts(*[{}] * 30_000, *({"catatan": str(number)} for number in range(4000))))
     with measured(spark) as costs:
